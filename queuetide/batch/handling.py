@@ -1,0 +1,42 @@
+"""Applying a caller's handler to stored messages and acknowledging the ones it could handle."""
+
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from queuetide import schemas
+from queuetide.operators.user_code import OUTCOMES, Shared, handle_messages
+from queuetide.sinks.batch_tables import BatchTable
+
+
+class HandlerRun:
+    """One pass of a handler over some deliveries. Outcomes and errors are stored before anything is acknowledged.
+
+    ``delete`` is a delete action such as :meth:`queuetide.sources.queues.QueueSource.delete`.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, delete: Callable[[DataFrame], DataFrame]):
+        self._delete = delete
+        self.outcomes = BatchTable(spark, f"{output}/outcomes", OUTCOMES)
+        self.acks = BatchTable(spark, f"{output}/acks", schemas.ACKNOWLEDGEMENTS)
+
+    def apply(
+        self,
+        deliveries: DataFrame,
+        set_up: Callable[[], AbstractContextManager[Shared]],
+        handler: Callable[[Shared, str | None], str | None],
+        batch_id: int = 0,
+    ) -> DataFrame:
+        """Return each delivery's ``status``, ``outcome`` and acknowledged handle. A finished batch isn't redone."""
+        outcomes = self.outcomes.write_once(handle_messages(deliveries, set_up, handler), batch_id)
+        done = F.col("error").isNull()
+        requests = outcomes.where(done).select("delivery_id", "queue_name", "receipt_handle")
+        self.acks.write_once(self._delete(requests), batch_id)
+        return outcomes.select(
+            "delivery_id",
+            F.when(done, "done").otherwise("failed").alias("status"),
+            "outcome",
+            F.when(done, F.col("receipt_handle")).alias("ack_handle"),
+        )
