@@ -64,4 +64,4 @@ def _check(written: DataFrame, summary: DataFrame) -> None:
     counted = written.groupBy(*_GROUP).agg(F.count("*").alias("written"))
     wrong = summary.join(counted, _GROUP, "full").fillna(0).where(F.col("written") != F.col("kept")).first()
     if wrong is not None:
-        raise ArchiveMismatch(f"{wrong.queue_name} on {wrong.received_date}: wrote {wrong.written} of {wrong.kept} rows")
+        raise ArchiveMismatch(f"{wrong.queue_name} on {wrong.received_date}: wrote {wrong.written} of {wrong.kept}")

@@ -22,6 +22,11 @@ def successful(requests: DataFrame) -> DataFrame:
     return requests.where(worked).select("receipt_handle", F.col("requested_at").alias("deleted_at"))
 
 
+def first_receipts(deliveries: DataFrame) -> DataFrame:
+    """One row per queue and handle, with its earliest ``received_at``, so that a delivery stored twice counts once."""
+    return deliveries.groupBy(*HANDLE, "queue_name").agg(F.min("received_at").alias("received_at"))
+
+
 def with_deleted_at(deliveries: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``deleted_at``: when the row's handle was first deleted, or null."""
     first_deletes = successful(requests).groupBy(*HANDLE).agg(F.min("deleted_at").alias("deleted_at"))
@@ -170,16 +175,32 @@ def with_deadline(deliveries: DataFrame, queues: DataFrame) -> DataFrame:
 def match_timely_deletes(deliveries: DataFrame, deletes: DataFrame) -> DataFrame:
     """Add ``deleted_at``: the first of ``deletes`` for the handle from ``received_at`` to ``deadline``, both included.
 
-    This is an as-of join along one timeline per handle, so many deliveries and deletes of a handle are never paired.
+    A handle's first and last delete settle nearly every delivery. Only one received between the two needs a search.
     """
+    spans = deletes.groupBy(*HANDLE).agg(F.min("deleted_at").alias("next_delete"), F.max("deleted_at").alias("last"))
+    received_at, next_delete = F.col("received_at"), F.col("next_delete")
+    in_between = F.coalesce((next_delete < received_at) & (received_at <= F.col("last")), F.lit(False))
+    spanned = lookup(deliveries, spans, HANDLE)
+    searched = _with_next_delete(spanned.where(in_between).select(*deliveries.columns), deletes)
+    timely = F.when(next_delete.between(received_at, F.col("deadline")), next_delete)
+    return (
+        spanned.where(~in_between)
+        .drop("last")
+        .unionByName(searched)
+        .select(*deliveries.columns, timely.alias("deleted_at"))
+    )
+
+
+def _with_next_delete(deliveries: DataFrame, deletes: DataFrame) -> DataFrame:
+    """An as-of join along one timeline per handle, so many deliveries and deletes of a handle are never paired."""
+    relevant = lookup(deletes, deliveries.select(*HANDLE).distinct(), HANDLE, "left_semi")
     timeline = (
         deliveries.select(*HANDLE, "received_at")
-        .unionByName(deletes.withColumn("received_at", F.col("deleted_at")), allowMissingColumns=True)
+        .unionByName(relevant.withColumn("received_at", F.col("deleted_at")), allowMissingColumns=True)
         .groupBy(*HANDLE, "received_at")
         .agg(F.min("deleted_at").alias("deleted_at"))
     )
     ahead = running_before(timeline, HANDLE, -F.unix_micros("received_at"), "later", F.min, F.col("deleted_at"))
-    next_delete = F.coalesce("deleted_at", "later")
     return lookup(deliveries, ahead, [*HANDLE, "received_at"]).select(
-        *deliveries.columns, F.when(next_delete <= F.col("deadline"), next_delete).alias("deleted_at")
+        *deliveries.columns, F.coalesce("deleted_at", "later").alias("next_delete")
     )

@@ -45,6 +45,15 @@ def fit_slots(counts: DataFrame) -> DataFrame:
     )
 
 
+def next_hour(counts: DataFrame) -> DataFrame:
+    """Predict the hour after the newest of :func:`slot_counts`. An hour is learned from once its last slot began."""
+    newest_slot_end = F.max(times.add_seconds(F.col("hour_start"), (F.col("slot") + 1) * SLOT))
+    complete_until = counts.agg(times.floor_time(newest_slot_end, times.HOUR)).scalar()
+    slot_start = times.add_seconds(counts.agg(F.max("hour_start")).scalar(), times.HOUR + F.col("slot") * SLOT)
+    fitted = fit_slots(counts.where(F.col("hour_start") < complete_until))
+    return fitted.select("queue_name", slot_start.alias("slot_start"), "forecast")
+
+
 def backtest(counts: DataFrame) -> DataFrame:
     """Predict the newest hour of :func:`slot_counts` from the earlier ones, with the ``actual`` counts alongside."""
     newest = counts.agg(F.max("hour_start")).scalar()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from queuetide.functions import times
 from queuetide.functions.text import checksum_matches, entries_text
 from queuetide.operators.skew import lookup, top_per_group
+from queuetide.session import materialize
 
 # The id comes first because sorts compare a prefix of their first column, and ids differ where queue names don't.
 MESSAGE = ["message_id", "queue_name"]
@@ -74,15 +75,18 @@ def redelivery_histogram(deliveries: DataFrame) -> DataFrame:
 
 
 def sample_messages(deliveries: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
-    """A repeatable sample per queue and hour: the messages whose ids hash lowest, and how many there were in all."""
+    """A repeatable sample per queue and hour: the messages whose ids hash lowest, and how many there were in all.
+
+    The sample is chosen without the bodies and stored. Spark then knows its size, and while that allows a broadcast
+    it fetches the chosen bodies without shuffling the others.
+    """
     stratum = ["queue_name", "hour_start"]
     hour = times.floor_time(F.col("received_at"), times.HOUR)
-    first = first_deliveries(deliveries, "received_at", "body").withColumn("hour_start", hour)
-    population = (
-        deliveries.groupBy(*MESSAGE)
-        .agg(F.min(hour).alias("hour_start"))
-        .groupBy(*stratum)
-        .agg(F.count("*").alias("population"))
+    first = first_deliveries(deliveries, "received_at", "delivery_id").withColumn("hour_start", hour)
+    population = first.groupBy(*stratum).agg(F.count("*").alias("population"))
+    chosen = lookup(top_per_group(first, stratum, [F.md5("message_id"), "message_id"], size), population, stratum)
+    return (
+        materialize(chosen, "message-sample")
+        .join(deliveries.select("delivery_id", "body"), "delivery_id")
+        .select("queue_name", "message_id", "hour_start", "body", "population")
     )
-    chosen = top_per_group(first, stratum, [F.md5("message_id"), "message_id"], size)
-    return lookup(chosen, population, stratum).select("queue_name", "message_id", "hour_start", "body", "population")

@@ -26,6 +26,11 @@ def address_events(events: DataFrame, queues: DataFrame) -> DataFrame:
     )
 
 
+def rows_as_messages(rows: DataFrame, queue_name: str) -> DataFrame:
+    """Add a JSON ``body`` that holds the whole row, and the ``queue_name`` to send it to."""
+    return rows.withColumns({"body": row_as_json(rows), "queue_name": F.lit(queue_name)})
+
+
 def row_as_json(rows: DataFrame) -> Column:
     """All columns of ``rows`` as one JSON object. Times are UTC to the millisecond; NaN and infinity become null."""
     members = []
@@ -40,7 +45,6 @@ def row_as_json(rows: DataFrame) -> Column:
 
 def lost_events(events: DataFrame, attempts: DataFrame) -> DataFrame:
     """The events that no attempt got into a queue, with the number of distinct attempts and the last error."""
-    sent = attempts.where(_sent_message_id().isNotNull()).select("invocation_id").distinct()
     failures = (
         attempts.where(_sent_message_id().isNull())
         .distinct()
@@ -50,10 +54,31 @@ def lost_events(events: DataFrame, attempts: DataFrame) -> DataFrame:
             F.max(F.struct("attempted_at", "error_code"))["error_code"].alias("last_error"),
         )
     )
-    lost = lookup(events, sent, ["invocation_id"], "left_anti").distinct()
+    lost = lookup(events, _sent_events(attempts), ["invocation_id"], "left_anti").distinct()
     return lookup(lost, failures, ["invocation_id"]).fillna({"attempts": 0})
 
 
+def send_failures(attempts: DataFrame) -> DataFrame:
+    """Per queue and error: the failed attempts, the events they hit, and how many of those were never sent at all."""
+    failures = attempts.where(_sent_message_id().isNull()).distinct()
+    per_event = failures.groupBy(*EVENT, "error_code").agg(
+        F.count("*").alias("attempts"),
+        F.min("attempted_at").alias("first_seen"),
+        F.max("attempted_at").alias("last_seen"),
+    )
+    return (
+        lookup(per_event, _sent_events(attempts).withColumn("sent", F.lit(True)), ["invocation_id"])
+        .groupBy("queue_name", "error_code")
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("sent").isNull()).alias("lost"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
 def publish_funnel(attempts: DataFrame, deliveries: DataFrame, requests: DataFrame) -> DataFrame:
     """Per queue: how many events were tried, sent, received and deleted, and how many were sent twice."""
     received = with_deleted_at(deliveries, requests).groupBy(*MESSAGE).agg(F.count("deleted_at").alias("deletes"))
@@ -90,6 +115,10 @@ def publish_latency(attempts: DataFrame, deliveries: DataFrame) -> DataFrame:
     return exact_percentiles(latencies, ["queue_name", "hour_start"], "latency_us", percents)
 
 
+def _sent_events(attempts: DataFrame) -> DataFrame:
+    return attempts.where(_sent_message_id().isNotNull()).select("invocation_id").distinct()
+
+
 def _sent_message_id() -> Column:
     """The id of the message that an attempt produced; null if the attempt failed."""
     return F.when(F.col("error_code").isNull(), F.col("message_id"))

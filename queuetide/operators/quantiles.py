@@ -25,7 +25,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     ranked = running_before(histogram, keys, F.col(value), "below", F.sum, F.col("here"))
     rank = F.col("here") + F.coalesce("below", F.lit(0))
     picks = [
-        F.min(F.when(rank * 100 >= F.col("n") * percent, F.col(value))).alias(name) for name, percent in percents.items()
+        F.min(F.when(rank * 100 >= F.col("n") * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
     ]
     return lookup(ranked, sizes, keys).groupBy(*keys, "n").agg(*picks)
 

@@ -20,9 +20,10 @@ def sender_activity(deliveries: DataFrame) -> DataFrame:
         "queue_name",
         attributes.sender_id(F.col("attributes")).alias("sender_id"),
         times.floor_time(F.col("received_at"), times.MINUTE).alias("minute_start"),
-        "received_at",
         "message_id",
         F.lit(1).cast("bigint").alias("deliveries"),
+        F.col("received_at").alias("first_at"),
+        F.col("received_at").alias("last_at"),
     ).where(F.col("sender_id").isNotNull())
 
 
@@ -30,7 +31,7 @@ def minute_spans(activity: DataFrame) -> DataFrame:
     """Each sender's first and last receipt of every minute, as a session of its own."""
     return (
         activity.groupBy(*SENDER, "minute_start")
-        .agg(F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"))
+        .agg(F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"))
         .select(*SESSION)
     )
 
@@ -42,7 +43,8 @@ def extend_sessions(known: DataFrame, spans: DataFrame) -> DataFrame:
     start is in ``replaces``, and one row with a null there.
     """
     in_order = Window.partitionBy(*SENDER).orderBy("session_start", "session_end")
-    reach = times.add_seconds(F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), times.MINUTE)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reach = times.add_seconds(F.max("session_end").over(earlier), times.MINUTE)
     session = Window.partitionBy(*SENDER, "session_no")
     return (
         known.select(*SESSION, F.col("session_start").alias("replaces"))

@@ -25,8 +25,8 @@ def assemble_lines(chunks: DataFrame) -> DataFrame:
 def place_chunks(chunks: DataFrame) -> DataFrame:
     """Drop copies, and place each read within its connection.
 
-    Adds ``line_no`` (the line that the read starts in), ``line_ends`` (how many lines it ends) and ``reads_before``.
-    A leading LF that only completes the previous read's CR is taken off ``payload``.
+    Adds ``line_no`` (the line that the read starts in), ``line_ends`` (how many lines it ends), ``reads_before``, and
+    ``split_crlf``, which is 1 if the read starts with an LF that only completes the previous read's CR.
 
     Windows run over blocks of ``2 ** BLOCK_BITS`` reads; a whole connection is put in order only as one row per block.
     """
@@ -69,9 +69,10 @@ def place_chunks(chunks: DataFrame) -> DataFrame:
     return (
         reads.join(blocks, block, "left")
         .withColumn("after_cr", F.coalesce("after_cr", "block_after_cr"))
-        .withColumns({"payload": F.substr(payload, 1 + split_crlf), "line_ends": F.col("line_ends") - split_crlf})
+        .withColumns({"split_crlf": split_crlf, "line_ends": F.col("line_ends") - split_crlf})
         .select(
             *chunks.columns,
+            "split_crlf",
             "line_ends",
             (F.col("block_line_no") + _total(F.col("line_ends"), earlier_reads)).alias("line_no"),
             (F.col("block_reads_before") + F.count("*").over(earlier_reads)).alias("reads_before"),
@@ -87,19 +88,30 @@ def lines_of(placed: DataFrame) -> DataFrame:
         "received_at",
         "line_no",
         "line_ends",
-        F.posexplode(_pieces(F.col("payload"))).alias("place", "piece"),
+        F.posexplode(_pieces(own_payload())).alias("place", "piece"),
     )
+    place, ended = F.col("place"), F.col("place") < F.col("line_ends")
+    pieces = pieces.withColumn("line_no", F.col("line_no") + place)
+    inside_read = (place > 0) & ended
+    whole = pieces.where(inside_read).select("connection_id", "line_no", "received_at", F.col("piece").alias("line"))
     in_order = F.sort_array(F.collect_list(F.when(F.col("piece") != "", F.struct("chunk_no", "piece"))))
-    return (
-        pieces.groupBy("connection_id", (F.col("line_no") + F.col("place")).alias("line_no"))
+    joined = (
+        pieces.where(~inside_read)
+        .groupBy("connection_id", "line_no")
         .agg(
             F.max_by("received_at", "chunk_no").alias("received_at"),
             F.array_join(in_order["piece"], "").alias("line"),
-            F.bool_or(F.col("place") < F.col("line_ends")).alias("ended"),
+            F.bool_or(ended).alias("ended"),
         )
         .where(F.col("ended") | (F.col("line") != ""))
-        .select("connection_id", "line_no", "received_at", _as_utf8(F.col("line")).alias("line"))
+        .drop("ended")
     )
+    return whole.unionByName(joined).withColumn("line", _as_utf8(F.col("line")))
+
+
+def own_payload() -> Column:
+    """The bytes of a placed read, without an LF that belongs to the line end of the read before."""
+    return F.substr("payload", 1 + F.col("split_crlf"))
 
 
 def _pieces(payload: Column) -> Column:

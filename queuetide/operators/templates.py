@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from queuetide.functions.text import WORD_SEPARATOR, words
 from queuetide.operators.skew import lookup
+from queuetide.session import materialize
 
 ANY_WORD = "<*>"
 ANY_NUMBER = "<number>"
@@ -19,7 +20,9 @@ MIN_MESSAGES = 5
 MIN_WORD_SHARE = 0.05
 
 
-def with_templates(messages: DataFrame, min_messages: int = MIN_MESSAGES, min_share: float = MIN_WORD_SHARE) -> DataFrame:
+def with_templates(
+    messages: DataFrame, min_messages: int = MIN_MESSAGES, min_share: float = MIN_WORD_SHARE
+) -> DataFrame:
     """Replace ``body`` by its ``template``, which is null for a null body."""
     body = F.col("body")
     members = F.when(body.startswith("{"), F.json_object_keys(body))
@@ -27,6 +30,8 @@ def with_templates(messages: DataFrame, min_messages: int = MIN_MESSAGES, min_sh
         messages.withColumn("members", members)
         .withColumn("words", F.when(F.col("members").isNull() & body.isNotNull(), F.transform(words(body), _masked)))
         .withColumn("word_count", F.array_size("words"))
+        .drop("body")
+        .transform(materialize, "body-shapes")
     )
     vocabulary = _fixed_words(shaped, min_messages, min_share)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from queuetide.functions import attributes, times
 from queuetide.operators.counting import in_batches
-from queuetide.operators.deletes import visible_again_at, with_deleted_at
+from queuetide.operators.deletes import first_receipts, visible_again_at, with_deleted_at
 from queuetide.operators.messages import MESSAGE, first_deliveries, of_first_delivery
 from queuetide.operators.skew import BLOCK_BITS, lookup, running_before
 
@@ -67,9 +67,8 @@ def in_flight_peaks(deliveries: DataFrame, requests: DataFrame, queues: DataFram
     The sweep over starts and ends runs in blocks of a few seconds. Each block reports its net change and its own
     peak, and only those are put in order per queue.
     """
-    received = deliveries.groupBy("queue_name", "receipt_handle").agg(F.min("received_at").alias("received_at"))
     flights = (
-        with_deleted_at(received, requests)
+        with_deleted_at(first_receipts(deliveries), requests)
         .join(queues, "queue_name")
         .withColumn("ended_at", F.least(visible_again_at(F.col("visibility_timeout_s")), "deleted_at"))
         .where(F.col("ended_at") > F.col("received_at"))

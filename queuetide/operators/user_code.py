@@ -18,6 +18,8 @@ KEYS_IN_MEMORY = 100_000
 OUTCOMES = "delivery_id bigint, queue_name string, receipt_handle string, outcome string, error string"
 
 Shared = TypeVar("Shared")
+SetUp = Callable[[], AbstractContextManager[Shared]]
+Handler = Callable[[Shared, str | None], str | None]
 
 
 def reduce_by_key(
@@ -85,11 +87,7 @@ def reduce_by_key_in_python(
     return partial.repartition(key_name).sortWithinPartitions(key_name).mapInArrow(combine_sorted, schema)
 
 
-def handle_messages(
-    deliveries: DataFrame,
-    set_up: Callable[[], AbstractContextManager[Shared]],
-    handler: Callable[[Shared, str | None], str | None],
-) -> DataFrame:
+def handle_messages(deliveries: DataFrame, set_up: SetUp[Shared], handler: Handler[Shared]) -> DataFrame:
     """Call ``handler(shared, body)`` for every delivery, giving its ``outcome`` or the ``error`` that it raised.
 
     ``set_up`` is entered once per task and yields what the handler shares between messages, such as a connection.
@@ -115,3 +113,19 @@ def handle_messages(
 
     bodies = deliveries.select("delivery_id", "queue_name", "receipt_handle", F.make_valid_utf8("body").alias("body"))
     return bodies.mapInArrow(handle, OUTCOMES)
+
+
+def handled(outcomes: DataFrame) -> DataFrame:
+    """The rows of :func:`handle_messages` whose handler returned; only these may be acknowledged."""
+    return outcomes.where(F.col("error").isNull())
+
+
+def statuses(outcomes: DataFrame) -> DataFrame:
+    """Per delivery: ``done`` with the outcome and the handle to acknowledge, or ``failed`` with neither."""
+    done = F.col("error").isNull()
+    return outcomes.select(
+        "delivery_id",
+        F.when(done, "done").otherwise("failed").alias("status"),
+        "outcome",
+        F.when(done, F.col("receipt_handle")).alias("ack_handle"),
+    )

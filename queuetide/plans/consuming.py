@@ -13,7 +13,12 @@ REPLAY_BATCHES = 3
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Colon-separated words per queue and 5-second batch; every delivery is acknowledged after its counts."""
+    """Count colon-separated words per queue and 5-second batch, to see what the queues are carrying.
+
+    Redeliveries count again, and a late row counts in the batch of its ``received_at``. Every delivery is acknowledged
+    after its counts are stored.
+    Columns: queue_name, batch_start, word, n.
+    """
     return counts.WordCountJob(StoredQueues(spark, data_dir), work_dir(spark, "word-count")).drain().result()
 
 
@@ -25,7 +30,11 @@ GROUP BY ALL
 
 
 def body_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identical whole bodies per queue and 5-second batch; every delivery is acknowledged after its counts."""
+    """Count identical whole bodies per queue and 5-second batch, to see which messages repeat.
+
+    Null bodies are counted together, apart from empty ones. Every delivery is acknowledged after its counts are stored.
+    Columns: queue_name, batch_start, body, n.
+    """
     return counts.BodyCountJob(StoredQueues(spark, data_dir), work_dir(spark, "body-count")).drain().result()
 
 
@@ -37,13 +46,22 @@ GROUP BY ALL
 
 
 def trigger_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words counted per micro-batch, then summed: the total, the batches holding the word, its largest count."""
+    """Count the words of each micro-batch on its own, then sum the stored batches to reconcile them with the input.
+
+    ``n`` is the same however the batches fall; the number of batches holding a word and its largest count in one depend
+    on the run.
+    Columns: word, n, batches, largest_n.
+    """
     source = StoredQueues(spark, data_dir, batches=REPLAY_BATCHES)
     return counts.MicroBatchWordCountJob(source, work_dir(spark, "micro-batch-words")).drain().result()
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words per queue in 5-second windows that start every 3 seconds."""
+    """Count words per queue in 5-second windows that start every 3 seconds, so that a burst isn't cut in two.
+
+    A row belongs to each window that holds its ``received_at``, start included, end excluded.
+    Columns: queue_name, window_start, word, n.
+    """
     return counts.SlidingWordCountJob(StoredQueues(spark, data_dir), work_dir(spark, "sliding-words")).drain().result()
 
 
@@ -55,7 +73,12 @@ GROUP BY ALL
 
 
 def sent_time_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words per queue in 5-second windows of their send time, with late arrivals counted apart."""
+    """Count words in 5-second windows of their send time, which shows the senders' rhythm and not the receivers'.
+
+    Rows received over a minute after they were sent are counted apart. Without a usable send time, the receipt stands
+    in.
+    Columns: queue_name, window_start, word, n_on_time, n_late.
+    """
     return counts.SentTimeWordCountJob(StoredQueues(spark, data_dir), work_dir(spark, "sent-words")).drain().result()
 
 
@@ -69,7 +92,11 @@ GROUP BY ALL
 
 
 def running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each queue's word counts since the start, from a table that every micro-batch updates."""
+    """Keep each queue's word counts since the start, in a table that every micro-batch updates.
+
+    Words never expire, and a late row never moves ``last_seen`` back.
+    Columns: queue_name, word, n, last_seen.
+    """
     source = StoredQueues(spark, data_dir, batches=REPLAY_BATCHES)
     return counts.RunningWordTotalsJob(source, work_dir(spark, "running-totals")).drain().result()
 
@@ -82,7 +109,11 @@ GROUP BY ALL
 
 
 def queue_body_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing table of bodies, each row with the acknowledgement that followed its landing."""
+    """Drain the queues into a table of bodies that other jobs can replay, since a deleted message is gone.
+
+    Every delivery of a poll is acknowledged, and only after it has landed. ``ack_url`` is null for an unlisted queue.
+    Columns: delivery_id, queue_name, received_at, body, ack_url, ack_handle.
+    """
     return landing.BodyLandingJob(StoredQueues(spark, data_dir), work_dir(spark, "body-landing")).drain().result()
 
 
@@ -93,7 +124,11 @@ FROM queue_messages LEFT JOIN queues USING (queue_name)
 
 
 def queue_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery landed as a JSON envelope, with nothing deleted."""
+    """Land every delivery as a JSON envelope and delete nothing, which leaves the acknowledgement to a later job.
+
+    Decoding an envelope gives back the delivery's values exactly, nulls included.
+    Columns: delivery_id, queue_name, envelope.
+    """
     job = landing.EnvelopeLandingJob(StoredQueues(spark, data_dir), work_dir(spark, "envelope-landing"))
     return job.drain().result().select(F.col("envelope_id").alias("delivery_id"), "queue_name", "envelope")
 
@@ -110,9 +145,15 @@ FROM queue_messages
 
 
 def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The searchable log of every delivery's id, handle, checksum, body and attributes."""
+    """Log every delivery's id, handle, checksum, body and attributes, for finding a message afterwards.
+
+    Values are stored unchanged; the attributes become one text of ``name=value`` entries.
+    Columns: delivery_id, log_date, message_id, receipt_handle, md5_of_body, body, attribute_text.
+    """
     log = landing.MessageLogJob(StoredQueues(spark, data_dir), work_dir(spark, "message-log")).drain().result()
-    return log.select("delivery_id", "log_date", "message_id", "receipt_handle", "md5_of_body", "body", "attribute_text")
+    return log.select(
+        "delivery_id", "log_date", "message_id", "receipt_handle", "md5_of_body", "body", "attribute_text"
+    )
 
 
 MESSAGE_LOG_SQL = f"""
@@ -124,7 +165,12 @@ FROM queue_messages
 
 
 def consume_once_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per queue, the sizes of the log, the word counts, the body counts and the acknowledgements from one read."""
+    """Write the log, word counts and body counts from one read of the queues, and check their sizes per queue.
+
+    A batch is acknowledged only after all three are written, so ``logged`` and ``body_total`` both equal the queue's
+    deliveries.
+    Columns: queue_name, logged, word_total, distinct_words, body_total, distinct_bodies, acknowledged.
+    """
     return landing.FanOutJob(StoredQueues(spark, data_dir), work_dir(spark, "fan-out")).drain().result()
 
 
@@ -142,5 +188,9 @@ GROUP BY queue_name
 
 
 def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One delivery of every message; the others are acknowledged and dropped."""
+    """Keep one delivery of every message, so that later jobs see each message once.
+
+    A message is a queue and a message id, and is remembered across restarts. Dropped redeliveries are acknowledged too.
+    Columns: queue_name, message_id, delivery_id, received_at, body.
+    """
     return once.DeduplicationJob(StoredQueues(spark, data_dir), work_dir(spark, "deduplication")).drain().result()

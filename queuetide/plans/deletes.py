@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from queuetide.batch.recovery import DeadLetterRouter
-from queuetide.operators import deletes
+from queuetide.operators import deletes, tuning
 from queuetide.plans import sql
 from queuetide.plans.consuming import REPLAY_BATCHES
 from queuetide.session import work_dir
@@ -13,7 +13,11 @@ from queuetide.streaming.matching import DeleteMatchJob, MessageStateJob
 
 
 def pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages received but never deleted, with the handle needed to delete them."""
+    """List the messages that were received but never deleted, with the newest handle, which can still delete them.
+
+    ``failed_deletes`` tells a consumer that tried and failed from one that never tried.
+    Columns: queue_name, message_id, deliveries, last_received_at, last_handle, failed_deletes.
+    """
     return deletes.pending_messages(read_deliveries(spark, data_dir), read_table(spark, data_dir, "delete_requests"))
 
 
@@ -27,7 +31,11 @@ HAVING count(request_id) FILTER (error_code IS NULL) = 0
 
 
 def poll_delete_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The polls that were only partly acknowledged, which exposes consumers that delete just the first message."""
+    """Find the polls that were only partly acknowledged.
+
+    ``first_only`` exposes consumers that delete just the first message of each poll and get all the others again.
+    Columns: queue_name, poll_id, received_at, handles, deleted, first_only.
+    """
     requests = read_table(spark, data_dir, "delete_requests")
     return deletes.partly_deleted_polls(read_deliveries(spark, data_dir), requests)
 
@@ -44,7 +52,11 @@ HAVING 0 < deleted AND deleted < handles
 
 
 def dead_letter_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The poison messages; those that haven't reached their dead-letter queue are routed to it."""
+    """Find poison messages, which used up their deliveries undeleted, and route them to their dead-letter queue.
+
+    Only those that haven't ``arrived`` there are routed. ``body`` is that of the first delivery.
+    Columns: queue_name, message_id, deliveries, body, dead_letter_queue, arrived.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("queue_messages", "delete_requests", "queues"))
     return DeadLetterRouter(spark, work_dir(spark, "dead-letters")).route(*tables)
 
@@ -62,7 +74,11 @@ WHERE deliveries >= max_receive_count
 
 
 def delete_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delete call explained: in time, late, stale, sent to the wrong queue, failed or unmatched."""
+    """Explain every delete call, to find out why acknowledged messages come back.
+
+    See :func:`queuetide.operators.deletes.audit_deletes` for the statuses.
+    Columns: request_id, delivery_id, status.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("delete_requests", "queue_messages", "queues"))
     return deletes.audit_deletes(*tables)
 
@@ -86,8 +102,36 @@ LEFT JOIN queues q ON q.queue_name = d.queue_name
 """
 
 
+def visibility_timeout_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each queue's visibility timeout with the time that its consumers take to delete a message.
+
+    A timeout below the 99th percentile is ``too_short``: it offers messages again that are still being handled. The
+    advice is twice that percentile.
+    Columns: queue_name, n, p50_ms, p99_ms, max_ms, visibility_timeout_s, too_short, advised_timeout_s.
+    """
+    tables = (read_table(spark, data_dir, name) for name in ("queue_messages", "delete_requests", "queues"))
+    return tuning.timeout_advice(*tables)
+
+
+TIMEOUT_ADVICE_SQL = f"""
+WITH handled AS (
+    SELECT queue_name, epoch_us(min(deleted_at)) // 1000 - epoch_us(min(received_at)) // 1000 AS ms
+    FROM {sql.DELIVERIES_WITH_DELETES} GROUP BY queue_name, receipt_handle HAVING ms >= 0)
+SELECT queue_name, n, ordered[(50 * n + 99) // 100] AS p50_ms, ordered[(99 * n + 99) // 100] AS p99_ms,
+    ordered[n] AS max_ms, visibility_timeout_s, p99_ms > 1000 * visibility_timeout_s::BIGINT AS too_short,
+    greatest((2 * p99_ms + 999) // 1000, 1) AS advised_timeout_s
+FROM (SELECT queue_name, count(*) AS n, list(ms ORDER BY ms) AS ordered FROM handled GROUP BY ALL)
+JOIN queues USING (queue_name)
+"""
+
+
 def delivery_delete_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery with its delete, flagged if none came within the visibility timeout."""
+    """Match the stream of deliveries with that of deletes, and flag deliveries that the queue will offer again.
+
+    A delete counts from the receipt to the end of the visibility timeout, both included; an unlisted queue has 30
+    seconds.
+    Columns: delivery_id, queue_name, deleted_at, unacknowledged.
+    """
     requests, queues = stream_table(spark, data_dir, "delete_requests"), read_table(spark, data_dir, "queues")
     job = DeleteMatchJob(StoredQueues(spark, data_dir), work_dir(spark, "delete-match"), requests, queues)
     return job.drain().result()
@@ -104,7 +148,12 @@ GROUP BY ALL
 
 
 def message_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of every message, kept from the streams of deliveries and deletes."""
+    """Keep one current row per message from the streams of deliveries and deletes.
+
+    ``state`` is ``deleted`` once any of the message's handles was deleted, even if it came again, and ``open`` until
+    then.
+    Columns: queue_name, message_id, deliveries, first_received_at, last_received_at, deleted_at, state.
+    """
     columns = ("receipt_handle", "requested_at", "error_code")
     requests = stream_table(spark, data_dir, "delete_requests", *columns, batches=REPLAY_BATCHES)
     source = StoredQueues(spark, data_dir, batches=REPLAY_BATCHES)

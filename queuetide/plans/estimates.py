@@ -12,30 +12,51 @@ from queuetide.streaming.counts import HeavyWordsJob
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct words per queue and hour and for their unions, from one stored sketch per queue and hour."""
+    """Estimate the distinct words per queue and hour, and of their unions, from one stored sketch per queue and hour.
+
+    A null queue or hour stands for all of them. The standard error is about 1.2%.
+    Columns: queue_name, hour_start, distinct_words.
+    """
     hourly = sketches.distinct_word_sketches(read_deliveries(spark, data_dir))
     return sketches.estimate_distinct_words(store_snapshot(hourly, work_dir(spark, "distinct-words")))
 
 
 def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's dominant words, tracked in memory that doesn't grow with the vocabulary."""
+    """Track the stream's dominant words in memory that doesn't grow with the vocabulary.
+
+    Every word with 0.5% of ``total`` is reported and none below 0.45%. An estimate is short by less than 0.05% of
+    ``total``.
+    Columns: word, estimate, total.
+    """
     return HeavyWordsJob(StoredQueues(spark, data_dir), work_dir(spark, "heavy-words")).drain().result()
 
 
 def approx_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word looked up in a stored, fixed-size summary of how often words occurred."""
+    """Look up every word in a stored summary of fixed size that tells about how often any word occurred.
+
+    An estimate is never too low, and for 99.9% of the words too high by at most 0.01% of ``total``.
+    Columns: word, estimate, total.
+    """
     deliveries = read_deliveries(spark, data_dir)
     sketch = store_snapshot(sketches.frequency_sketch(deliveries), work_dir(spark, "word-frequencies"))
     return sketches.estimate_frequencies(sketch, explode_words(deliveries).select("word").distinct())
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per queue, estimated percentiles of the time between sending and each delivery."""
+    """Estimate per queue how long messages wait between being sent and each delivery.
+
+    Rows without a usable send time are left out. An estimate's rank is off by at most 0.05%.
+    Columns: queue_name, n, p50_ms, p95_ms, p99_ms.
+    """
     return quantiles.wait_quantiles(read_deliveries(spark, data_dir))
 
 
 def approx_deleted_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries screened against a stored Bloom filter of deleted handles; false means a delete is still needed."""
+    """Screen deliveries against a stored Bloom filter of deleted handles, to find those that still need a delete.
+
+    False is certain; true is wrong for well under 1% of the undeleted handles.
+    Columns: delivery_id, maybe_deleted.
+    """
     deleted = deletes.successful(read_table(spark, data_dir, "delete_requests"))
     bloom = store_snapshot(sketches.handle_filter(deleted), work_dir(spark, "deleted-handles"))
     return sketches.screen_handles(read_deliveries(spark, data_dir), bloom)

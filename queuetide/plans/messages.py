@@ -11,7 +11,11 @@ from queuetide.sources.tables import read_deliveries, read_table
 
 
 def message_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The system attributes of every delivery, as rows of name and value."""
+    """List the attributes that the queue set on every delivery, as rows that can be filtered and joined.
+
+    Names and values are unchanged text; an entry with a null value still has its row.
+    Columns: delivery_id, message_id, attr_name, attr_value.
+    """
     return messages.system_attributes(read_deliveries(spark, data_dir))
 
 
@@ -22,7 +26,11 @@ FROM queue_messages
 
 
 def body_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries whose body cannot be verified against its MD5 checksum."""
+    """Find the deliveries whose body cannot be verified against its MD5 checksum, as when it was cut on the way.
+
+    ``status`` is ``no_body``, ``no_checksum`` or ``mismatch``. The case of the checksum doesn't matter.
+    Columns: delivery_id, queue_name, md5_of_body, actual_md5, status.
+    """
     return messages.unverified_bodies(read_deliveries(spark, data_dir))
 
 
@@ -35,7 +43,11 @@ WHERE (md5(body) = lower(md5_of_body)) IS NOT TRUE
 
 
 def redelivery_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per queue, how often messages are delivered and how long they keep coming back."""
+    """Show per queue how often messages are delivered and how long they keep coming back.
+
+    A message's deliveries are its distinct handles, so a delivery that was stored twice counts once.
+    Columns: queue_name, deliveries, messages, share, mean_span_s.
+    """
     return messages.redelivery_histogram(read_deliveries(spark, data_dir))
 
 
@@ -51,7 +63,11 @@ GROUP BY queue_name, deliveries
 
 
 def message_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten messages per queue and hour for inspection, the same on every run and unbiased by redeliveries."""
+    """Draw ten messages per queue and hour for inspection, the same on every run and unbiased by redeliveries.
+
+    A message has the hour and body of its first delivery. ``population`` is the number that the sample was drawn from.
+    Columns: queue_name, message_id, hour_start, body, population.
+    """
     return messages.sample_messages(read_deliveries(spark, data_dir))
 
 
@@ -64,7 +80,11 @@ QUALIFY row_number() OVER (PARTITION BY queue_name, hour_start ORDER BY md5(mess
 
 
 def message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive one row per unexpired message, and account for every input row by queue and date."""
+    """Archive one row per unexpired message, and account for every input row by queue and date.
+
+    Each row was kept, was a first delivery past its queue's retention, or was a repeat.
+    Columns: queue_name, received_date, kept, expired, repeats.
+    """
     archive = MessageArchive(spark, work_dir(spark, "archive"))
     return archive.rebuild(read_deliveries(spark, data_dir), read_table(spark, data_dir, "queues"))
 
@@ -81,13 +101,18 @@ GROUP BY ALL
 
 
 def forward_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every message, the original that it was forwarded from, so that a chain can be counted as one."""
+    """Trace every message back to the original that it was forwarded from, so that a chain can be counted as one.
+
+    Chains may have any depth. ``root_seen`` is false if the original isn't in the table; a cycle gives nulls.
+    Columns: message_id, root_id, hops, root_seen.
+    """
     return forward_roots(read_deliveries(spark, data_dir))
 
 
 FORWARD_ROOTS_SQL = """
 WITH RECURSIVE links AS (
-    SELECT message_id, min(message_attributes['ForwardedFrom'].string_value) AS parent FROM queue_messages GROUP BY ALL),
+    SELECT message_id, min(message_attributes['ForwardedFrom'].string_value) AS parent
+    FROM queue_messages GROUP BY ALL),
 rooted AS (
     SELECT message_id, coalesce(parent, message_id) AS root_id, (parent IS NOT NULL)::INT AS hops,
         parent IS NULL AS root_seen

@@ -11,14 +11,22 @@ from queuetide.sources.tables import read_deliveries
 
 
 def redelivery_risk(spark: SparkSession, data_dir: str, display: Display = to_stderr) -> DataFrame:
-    """Each message's predicted chance of being delivered again. The held-out quality is displayed."""
+    """Predict from each message's first delivery the chance that it will be delivered again.
+
+    A quarter of the messages is held out of the training, and the quality on those is displayed beside a baseline.
+    Columns: queue_name, message_id, held_out, redelivered, risk.
+    """
     scored = _scored_messages(spark, data_dir)
     show_rows("held-out quality", redelivery_model.ranking_quality(scored.where("held_out")), display)
     return scored.select("queue_name", "message_id", "held_out", "redelivered", "risk")
 
 
 def redelivery_risk_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the redelivery model ranks held-out messages, beside each queue's plain redelivered share."""
+    """Measure the redelivery model on held-out messages, to decide whether it is worth using.
+
+    The baseline predicts each queue's plain redelivered share.
+    Columns: predictor, messages, redelivered, roc_auc, brier_score.
+    """
     return redelivery_model.ranking_quality(_scored_messages(spark, data_dir).where("held_out"))
 
 
@@ -28,33 +36,61 @@ def _scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queue_load_forecast(spark: SparkSession, data_dir: str, display: Display = to_stderr) -> DataFrame:
-    """Each queue's newest hour in 5-minute slots, forecast from the earlier hours. The held-out error is displayed."""
+    """Forecast each queue's newest hour in 5-minute slots from the earlier hours, beside what really came.
+
+    This is the trial run of :func:`next_hour_load`. Its error is displayed beside those of two baselines.
+    Columns: queue_name, slot_start, actual, forecast.
+    """
     predictions = _backtest(spark, data_dir)
     show_rows("held-out error", load_forecast.backtest_errors(predictions), display)
     return predictions.select("queue_name", "slot_start", "actual", "forecast")
 
 
 def queue_load_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out error of the load forecast, beside those of the slot means and the queue means."""
+    """Measure the load forecast on the held-out hour, to decide whether it is worth using.
+
+    The baselines predict the queue's mean in the same slot of the hour, and its mean over all slots.
+    Columns: predictor, slots, squared_error, mean_error.
+    """
     return load_forecast.backtest_errors(_backtest(spark, data_dir))
 
 
+def next_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each queue's deliveries in the coming hour in 5-minute slots, to plan consumer capacity.
+
+    The coming hour is the one after the newest delivery. An hour that is still under way isn't learned from.
+    Columns: queue_name, slot_start, forecast.
+    """
+    return load_forecast.next_hour(_slot_counts(spark, data_dir))
+
+
 def _backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = materialize(load_forecast.slot_counts(read_deliveries(spark, data_dir)), "slot-counts")
-    return materialize(load_forecast.backtest(counts), "load-backtest")
+    return materialize(load_forecast.backtest(_slot_counts(spark, data_dir)), "load-backtest")
+
+
+def _slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(load_forecast.slot_counts(read_deliveries(spark, data_dir)), "slot-counts")
 
 
 def body_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with the template of its body, flagged as a misfit if few messages share that template."""
+    """Give every message the template of its body, and flag those that fit no recurring format.
+
+    Misfits point to broken senders and to bodies that were cut. ``template_messages`` is the size of the format, or 0.
+    Columns: queue_name, message_id, template, template_messages, misfit.
+    """
     templated = materialize(_templated_messages(spark, data_dir), "templated-messages")
     return templates.flag_misfits(templated, templates.template_catalog(templated))
 
 
 def body_template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring formats of message bodies, with the number of messages and queues that use each."""
+    """List the recurring formats of message bodies, which documents what the senders really send.
+
+    In a template ``<*>`` stands for a variable word and ``<number>`` for a number.
+    Columns: template, messages, queue_count.
+    """
     return templates.template_catalog(_templated_messages(spark, data_dir))
 
 
 def _templated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     first = first_deliveries(read_deliveries(spark, data_dir), "body").select("queue_name", "message_id", "body")
-    return templates.with_templates(materialize(first, "first-bodies"))
+    return templates.with_templates(first)

@@ -11,7 +11,11 @@ from queuetide.streaming.monitors import ObjectInventoryJob
 
 
 def object_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per notification record in the message bodies."""
+    """Unpack the object-store notifications in message bodies into one typed row per record.
+
+    Keys are URL-decoded. Whatever is missing or unusable gives null, and other bodies give no row.
+    Columns: delivery_id, record_no, event_name, event_time, bucket_name, object_key, size_bytes, sequencer.
+    """
     return notifications.typed_records(read_deliveries(spark, data_dir))
 
 
@@ -28,7 +32,12 @@ FROM {sql.records("queue_messages", "body")}
 
 
 def object_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventory of stored objects, each by its newest change."""
+    """Keep an inventory of stored objects from notifications that come repeated and out of order.
+
+    The change with the highest sequencer wins. A removed object keeps its row, so that an older creation cannot revive
+    it.
+    Columns: bucket_name, raw_key, present, sequencer, size_bytes.
+    """
     return ObjectInventoryJob(StoredQueues(spark, data_dir), work_dir(spark, "inventory")).drain().result()
 
 
@@ -44,7 +53,11 @@ QUALIFY row_number() OVER (
 
 
 def bucket_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that reached the publisher by bucket, kind and hour, without repeated notifications."""
+    """Summarize the changes that reached the publisher by bucket, kind and hour.
+
+    A change that was notified again counts once, in the hour of its first notification.
+    Columns: bucket_name, event_name, hour_start, changes, objects, total_bytes.
+    """
     return notifications.bucket_activity(read_table(spark, data_dir, "object_events"))
 
 
@@ -61,7 +74,12 @@ GROUP BY ALL
 
 
 def event_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape of the published events: every JSON path, its types and how often they occur."""
+    """Discover the shape of the published events, which the publisher passes on without looking inside.
+
+    Paths look like ``$.Records[].eventName``. ``n`` counts the values of a path and type, ``invocations`` the events
+    with one.
+    Columns: json_path, json_type, n, invocations.
+    """
     return notifications.field_profile(read_table(spark, data_dir, "object_events"))
 
 

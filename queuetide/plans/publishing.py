@@ -1,7 +1,6 @@
 """Publishing events and table rows as messages, and following them to the consumers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from queuetide.batch.recovery import Republisher
 from queuetide.operators import publishing
@@ -14,13 +13,21 @@ from queuetide.streaming.publisher import PublishedQueues, PublisherJob
 
 
 def event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages published for the object-store events, each body being the event's compact JSON."""
+    """Publish each object-store event to its queue, with the event's compact JSON as the body.
+
+    A repeated event gives two messages. Events that aren't JSON or name an unlisted queue are quarantined.
+    Columns: invocation_id, queue_url, body.
+    """
     publisher = _publisher(spark, data_dir, work_dir(spark, "publisher"))
     return publisher.drain().result().select("invocation_id", "queue_url", "body")
 
 
 def event_to_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole flow: events are published, received, and their words counted per queue and 5-second batch."""
+    """Run the whole flow: publish events, receive them, and count their words per queue and 5-second batch.
+
+    The consumer reads only what the publisher stored, and takes the time of the event as that of the receipt.
+    Columns: queue_name, batch_start, word, n.
+    """
     output = work_dir(spark, "event-words")
     source = PublishedQueues(_publisher(spark, data_dir, f"{output}/publisher"))
     return WordCountJob(source, f"{output}/consumer").drain().result()
@@ -31,14 +38,21 @@ def _publisher(spark: SparkSession, data_dir: str, output: str) -> PublisherJob:
 
 
 def table_rows_publish(spark: SparkSession, data_dir: str, queue_name: str = "events") -> DataFrame:
-    """Every row of the ``events`` table as a JSON message in the outbox of the given queue."""
-    events = read_table(spark, data_dir, "events")
-    messages = events.withColumns({"body": publishing.row_as_json(events), "queue_name": F.lit(queue_name)})
+    """Publish every row of the ``events`` table as a JSON message, to feed a queue from a table.
+
+    The members are the table's columns, in order and with nulls written out.
+    Columns: event_id, body.
+    """
+    messages = publishing.rows_as_messages(read_table(spark, data_dir, "events"), queue_name)
     return Outbox(spark, work_dir(spark, "row-outbox"), "event_id bigint").add(messages).select("event_id", "body")
 
 
 def republish_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that never reached a queue, and whether they could be published again."""
+    """Find the events that never reached a queue, because sending failed or was never tried, and publish them again.
+
+    Those that aren't JSON are quarantined instead, and ``republished`` is false.
+    Columns: invocation_id, queue_name, invoked_at, attempts, last_error, republished.
+    """
     events, attempts = read_table(spark, data_dir, "object_events"), read_table(spark, data_dir, "send_results")
     return Republisher(spark, work_dir(spark, "republisher")).republish(events, attempts)
 
@@ -53,8 +67,32 @@ HAVING count(message_id) FILTER (error_code IS NULL) = 0
 """
 
 
+def send_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the publisher's failed sends down by queue and error, to tell passing trouble from errors that lose events.
+
+    An event is ``lost`` if no attempt on any queue sent it. A null error is an attempt that got neither an error nor a
+    message id.
+    Columns: queue_name, error_code, attempts, events, lost, first_seen, last_seen.
+    """
+    return publishing.send_failures(read_table(spark, data_dir, "send_results"))
+
+
+SEND_FAILURES_SQL = """
+WITH sent AS (SELECT invocation_id FROM send_results WHERE error_code IS NULL AND message_id IS NOT NULL)
+SELECT queue_name, error_code, count(*) AS attempts, count(DISTINCT invocation_id) AS events,
+    count(DISTINCT invocation_id) FILTER (invocation_id NOT IN (FROM sent)) AS lost,
+    min(attempted_at) AS first_seen, max(attempted_at) AS last_seen
+FROM (SELECT DISTINCT * FROM send_results WHERE error_code IS NOT NULL OR message_id IS NULL)
+GROUP BY ALL
+"""
+
+
 def publish_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per queue: the events tried, sent, received, deleted and sent twice."""
+    """Follow each queue's events from the first attempt to the delete, to see at which step they go missing.
+
+    Every column counts distinct events. ``sent_twice`` are those that became two or more messages.
+    Columns: queue_name, tried, sent, received, deleted, sent_twice.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("send_results", "queue_messages", "delete_requests"))
     return publishing.publish_funnel(*tables)
 
@@ -75,7 +113,11 @@ GROUP BY ALL
 
 
 def publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per queue and hour: exact percentiles of the time from an event's first send attempt to its first receipt."""
+    """Report exact percentiles of the time from an event's first send attempt to its first receipt.
+
+    An event belongs to the hour of its first attempt. Events that never arrived are left out.
+    Columns: queue_name, hour_start, n, p50_us, p95_us, p99_us, max_us.
+    """
     attempts, deliveries = read_table(spark, data_dir, "send_results"), read_table(spark, data_dir, "queue_messages")
     return publishing.publish_latency(attempts, deliveries)
 

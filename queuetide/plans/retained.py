@@ -13,7 +13,12 @@ from queuetide.streaming.retained import AckLedgerJob, EnvelopeBodyCountJob, Sli
 
 
 def envelope_body_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole bodies of readable envelopes per queue and 5-second batch; only those envelopes are acknowledged."""
+    """Decode retained envelopes and count their whole bodies per queue and 5-second batch.
+
+    Readable envelopes are acknowledged after their counts are stored. The others are quarantined and stay in their
+    queue.
+    Columns: queue_name, batch_start, body, n.
+    """
     return EnvelopeBodyCountJob(StoredQueues(spark, data_dir), work_dir(spark, "envelope-bodies")).drain().result()
 
 
@@ -25,7 +30,11 @@ GROUP BY ALL
 
 
 def sliding_body_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole bodies of readable envelopes per queue in 5-second windows that start every 3 seconds."""
+    """Count whole bodies of retained envelopes per queue in 5-second windows that start every 3 seconds.
+
+    Unreadable envelopes are quarantined and count nowhere.
+    Columns: queue_name, window_start, body, n.
+    """
     return SlidingBodyCountJob(StoredQueues(spark, data_dir), work_dir(spark, "sliding-bodies")).drain().result()
 
 
@@ -35,7 +44,11 @@ SELECT queue_name, window_start, body, count(*) AS n FROM {sql.sliding_windows(s
 
 
 def verified_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words per queue of the envelopes that pass their checksum, with redeliveries counted once."""
+    """Count the words of retained messages exactly once: decode, verify the checksum, drop redeliveries, split.
+
+    Envelopes that are unreadable or fail the check are quarantined. All others are acknowledged, repeats too.
+    Columns: queue_name, word, n.
+    """
     return VerifiedWordCountJob(StoredQueues(spark, data_dir), work_dir(spark, "verified-words")).drain().result()
 
 
@@ -48,7 +61,11 @@ SELECT queue_name, word, count(*) AS n FROM (SELECT *, {sql.words("body")} AS wo
 
 
 def envelope_ack_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delete requests owed for readable envelopes, one per queue and receipt handle."""
+    """Keep a ledger of the deletes owed for readable envelopes, so that none is forgotten after a failure.
+
+    There is one row per queue and handle; ``copies`` counts the envelopes that had it.
+    Columns: queue_name, receipt_handle, queue_url, batch_start, copies.
+    """
     queues = read_table(spark, data_dir, "queues")
     return AckLedgerJob(StoredQueues(spark, data_dir), work_dir(spark, "ack-ledger"), queues).drain().result()
 
@@ -62,7 +79,12 @@ GROUP BY ALL
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readable envelopes as typed columns, each body checked against its checksum."""
+    """Decode readable envelopes into typed columns, and check each body against its checksum.
+
+    ``md5_ok`` is null if the body or the checksum is missing.
+    Columns: envelope_id, queue_name, message_id, receipt_handle, body, md5_of_body, md5_of_message_attributes,
+    attribute_count, custom_count, md5_ok.
+    """
     return envelopes.messages(read_table(spark, data_dir, "envelopes"))
 
 
@@ -76,7 +98,11 @@ FROM {sql.READABLE_ENVELOPES}
 
 
 def envelope_custom_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed attributes that senders set, one row per readable envelope and attribute."""
+    """List the typed attributes that senders set on retained messages, one row per envelope and attribute.
+
+    Values stay text, whatever their declared type.
+    Columns: envelope_id, attr_name, string_value, data_type.
+    """
     return envelopes.custom_attributes(read_table(spark, data_dir, "envelopes"))
 
 
@@ -90,7 +116,11 @@ FROM (
 
 
 def envelope_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift: the unknown members that get envelopes rejected, by queue, and since when."""
+    """Detect schema drift: the unknown members that get envelopes rejected, by queue, and since when.
+
+    Only top-level members count, and their case matters.
+    Columns: queue_name, member_name, n, first_seen, last_seen.
+    """
     return envelopes.unknown_members(read_table(spark, data_dir, "envelopes"))
 
 
@@ -102,10 +132,13 @@ GROUP BY ALL
 
 
 def envelope_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table: every unreadable envelope with its raw text and the reason."""
-    return quarantine_envelopes(read_table(spark, data_dir, "envelopes"), work_dir(spark, "quarantine")).drop(
-        "received_at"
-    )
+    """Set aside every unreadable envelope with its raw text, so that it can be examined and replayed.
+
+    ``reason`` is ``empty``, ``not_object``, ``unknown_member`` or ``wrong_type``.
+    Columns: envelope_id, queue_name, envelope, reason.
+    """
+    quarantine = quarantine_envelopes(read_table(spark, data_dir, "envelopes"), work_dir(spark, "quarantine"))
+    return quarantine.drop("received_at")
 
 
 UNREADABLE_ENVELOPES_SQL = f"""
@@ -114,7 +147,11 @@ SELECT envelope_id, queue_name, envelope, reason FROM {sql.DECODED_ENVELOPES} WH
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Body counts after the envelopes that were rejected only for unknown members have been replayed into them."""
+    """Correct the body counts by replaying the envelopes that were rejected only for unknown members.
+
+    ``n`` includes the ``n_recovered`` replayed ones. Replaying a second time changes nothing.
+    Columns: queue_name, batch_start, body, n, n_recovered.
+    """
     tables = ReplayableBodyCounts(spark, work_dir(spark, "quarantine-replay"))
     tables.load(read_table(spark, data_dir, "envelopes"))
     tables.replay()

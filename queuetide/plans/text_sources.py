@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from queuetide import storage
-from queuetide.operators import envelopes, word_reports
+from queuetide.operators import connections, envelopes, word_reports
 from queuetide.operators.counting import count_words, in_batches
 from queuetide.operators.socket_lines import assemble_lines
 from queuetide.plans import sql
@@ -14,18 +14,57 @@ from queuetide.streaming.lines import SocketLineJob, TextWordCountJob
 
 
 def socket_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of text lines in the bytes captured from TCP connections."""
+    """Turn the bytes captured from many TCP connections into a table of UTF-8 lines.
+
+    Reads may come in any order and end anywhere. A line has the time of the read that ended it.
+    Columns: connection_id, line_no, received_at, line.
+    """
     chunks = stream_table(spark, data_dir, "socket_chunks")
     return SocketLineJob(chunks, work_dir(spark, "socket-lines")).drain().result()
 
 
 def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of socket lines per 5-second batch, over all connections."""
+    """Count the colon-separated words of socket lines per 5-second batch, over all connections.
+
+    A word that was cut across reads counts once, whole.
+    Columns: batch_start, word, n.
+    """
     return count_words(in_batches(_socket_bodies(spark, data_dir)), "batch_start")
 
 
+def socket_reconnects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per TCP peer how often the connection was made anew and what that cost, to find unreliable feeds.
+
+    ``cut_lines`` counts connections whose last byte ended no line; ``down_us`` is the time between connections.
+    Columns: host_name, port_no, connections, total_bytes, cut_lines, down_us, longest_down_us.
+    """
+    return connections.reconnects(read_table(spark, data_dir, "socket_chunks"))
+
+
+RECONNECTS_SQL = """
+WITH connections AS (
+    SELECT connection_id, host_name, port_no, epoch_us(min(received_at)) AS opened,
+        epoch_us(max(received_at)) AS closed, sum(octet_length(payload)) AS size,
+        right(string_agg(hex(payload), '' ORDER BY chunk_no), 2) AS last_byte
+    FROM (SELECT DISTINCT * FROM socket_chunks) GROUP BY ALL),
+gaps AS (
+    SELECT *, greatest(0, opened - max(closed) OVER (
+        PARTITION BY host_name, port_no ORDER BY opened ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS down
+    FROM connections)
+SELECT host_name, port_no, count(*) AS connections, sum(size)::BIGINT AS total_bytes,
+    count(*) FILTER (last_byte NOT IN ('', '0A', '0D')) AS cut_lines, sum(down)::BIGINT AS down_us,
+    max(down) AS longest_down_us
+FROM gaps
+GROUP BY ALL
+"""
+
+
 def all_sources_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's count in plain deliveries, in readable envelopes and in socket lines."""
+    """Count words in plain deliveries, readable envelopes and socket lines side by side, to compare the sources.
+
+    A source that lacks a word has 0.
+    Columns: word, queue_n, envelope_n, socket_n.
+    """
     sources = {
         "queue_n": read_deliveries(spark, data_dir),
         "envelope_n": envelopes.readable(envelopes.decode(read_table(spark, data_dir, "envelopes"))),
@@ -39,7 +78,11 @@ def _socket_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identical lines in stored texts: how often each occurs, and in how many documents."""
+    """Cut stored texts into lines by the rules of the line sources, and count identical lines.
+
+    ``n`` counts a line's occurrences and ``docs`` the documents that hold it.
+    Columns: line, n, docs.
+    """
     return word_reports.line_totals(read_table(spark, data_dir, "documents"))
 
 
@@ -53,7 +96,11 @@ GROUP BY ALL
 
 
 def user_defined_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of web pages, which reach the counting job through a user-defined stream source."""
+    """Count the words of web pages that reach the unchanged counting job through a user-defined stream source.
+
+    This is the worked example for :mod:`queuetide.sources.custom`; each page is one body.
+    Columns: word, n.
+    """
     path = storage.qualified(spark, table_path(data_dir, "pages"))
     pages = custom_bodies(spark, ParquetColumnSource, path=path, column="html")
     return TextWordCountJob(pages, work_dir(spark, "page-words")).drain().result()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queuetide.operators import traffic
+from queuetide.operators import traffic, tuning
 from queuetide.plans import sql
 from queuetide.session import work_dir
 from queuetide.sources.queues import StoredQueues
@@ -11,7 +11,11 @@ from queuetide.streaming.monitors import SenderSessionsJob, SpikeAlertJob
 
 
 def batch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load of every 5-second batch, empty ones included, for sizing the consumers."""
+    """Report the load of every 5-second batch, to size the consumers.
+
+    Each hour with any traffic has all its 720 batches; empty ones show 0.
+    Columns: batch_start, deliveries, polls, messages, body_bytes.
+    """
     return traffic.batch_throughput(read_deliveries(spark, data_dir))
 
 
@@ -28,8 +32,31 @@ GROUP BY ALL
 """
 
 
+def poll_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per queue and hour how full the polls come back, to tune the receivers.
+
+    Many full polls call for more receivers, many single ones for a longer poll pause.
+    Columns: queue_name, hour_start, polls, single_polls, full_polls, mean_size.
+    """
+    return tuning.poll_fill(read_deliveries(spark, data_dir))
+
+
+POLL_FILL_SQL = f"""
+SELECT queue_name, {sql.floor_time("polled_at", 3600)} AS hour_start, count(*) AS polls,
+    count(*) FILTER (size = 1) AS single_polls, count(*) FILTER (size >= 10) AS full_polls, avg(size) AS mean_size
+FROM (
+    SELECT queue_name, poll_id, min(received_at) AS polled_at, count(DISTINCT receipt_handle) AS size
+    FROM queue_messages GROUP BY ALL)
+GROUP BY ALL
+"""
+
+
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each queue's backlog of sent but undeleted messages, minute by minute."""
+    """Trace each queue's backlog of sent but undeleted messages, to see when its consumers fell behind.
+
+    There is a row for each minute in which a message entered or left; ``backlog`` is the level at its end.
+    Columns: queue_name, minute_start, entered, removed, backlog.
+    """
     return traffic.backlog_by_minute(read_deliveries(spark, data_dir), read_table(spark, data_dir, "delete_requests"))
 
 
@@ -51,7 +78,11 @@ SELECT *, sum(entered - removed) OVER (PARTITION BY queue_name ORDER BY minute_s
 
 
 def in_flight_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest number of deliveries that each queue had in flight at once."""
+    """Find the most deliveries that each listed queue had in flight at once, which queue services limit.
+
+    A delivery is in flight from its receipt until it is deleted or its visibility timeout ends.
+    Columns: queue_name, deliveries, peak, peak_at.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("queue_messages", "delete_requests", "queues"))
     return traffic.in_flight_peaks(*tables)
 
@@ -74,7 +105,11 @@ GROUP BY ALL
 
 
 def receiver_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silences of each queue's receiver; messages sent meanwhile tell an outage from idle time."""
+    """Find the silences of over a minute in each queue's receipts.
+
+    Messages that were sent meanwhile, and so were ``waiting``, tell an outage from idle time.
+    Columns: queue_name, gap_start, gap_end, waiting, oldest_sent_at.
+    """
     return traffic.receiver_silences(read_deliveries(spark, data_dir))
 
 
@@ -92,7 +127,11 @@ GROUP BY ALL
 
 
 def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sender, how many messages were overtaken by ones sent later, and by how much."""
+    """Measure per sender how many messages were overtaken by ones sent later, for consumers that rely on order.
+
+    Only first deliveries with a sender and a usable send time count.
+    Columns: queue_name, sender_id, messages, overtaken, max_lag_ms.
+    """
     return traffic.overtaken_messages(read_deliveries(spark, data_dir))
 
 
@@ -111,7 +150,11 @@ GROUP BY ALL
 
 
 def sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's sessions of activity, separated by more than a minute of silence."""
+    """Group each sender's deliveries into sessions, separated by more than a minute of silence.
+
+    Open sessions are included, and a late delivery can join two sessions into one.
+    Columns: queue_name, sender_id, session_start, session_end, deliveries, messages.
+    """
     return SenderSessionsJob(StoredQueues(spark, data_dir), work_dir(spark, "sessions")).drain().result()
 
 
@@ -131,7 +174,11 @@ GROUP BY queue_name, sender_id, session_no
 
 
 def traffic_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes in which a queue had at least ten deliveries and over five times its recent rate."""
+    """Alert on minutes in which a queue had at least ten deliveries and over five times its recent rate.
+
+    ``previous_n`` counts the ten minutes before. An alert that late rows disprove is withdrawn.
+    Columns: queue_name, minute_start, n, previous_n.
+    """
     return SpikeAlertJob(StoredQueues(spark, data_dir), work_dir(spark, "spikes")).drain().result()
 
 

@@ -6,15 +6,19 @@ from contextlib import AbstractContextManager, nullcontext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuetide.batch.handling import HandlerRun
 from queuetide.operators.user_code import reduce_by_key
 from queuetide.session import work_dir
 from queuetide.sources.queues import StoredQueues
 from queuetide.sources.tables import read_deliveries
+from queuetide.streaming.user_code import HandlerJob
 
 
 def user_function_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, sum, minimum and maximum of the numbers in bodies, by queue and by the label that stands before them."""
+    """Run the counting flow with rules of your own; here, statistics of the labelled numbers in bodies.
+
+    In ``dev-1:temp:21.5`` the number 21.5 has the label ``temp``. Sums are exact decimals.
+    Columns: queue_name, label, n, total, low, high.
+    """
     return reduce_by_key(read_deliveries(spark, data_dir), _labelled_numbers, _by_queue_and_label, _statistics)
 
 
@@ -46,9 +50,13 @@ GROUP BY ALL
 
 
 def user_message_handler(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome for every delivery of a handler that extracts the second word and fails if there is none."""
-    run = HandlerRun(spark, work_dir(spark, "handler"), StoredQueues(spark, data_dir).delete)
-    return run.apply(read_deliveries(spark, data_dir), _compile_pattern, _second_word)
+    """Apply a handler of your own to every message; here, one that takes the second word and fails without one.
+
+    A failure is recorded and stops nothing. Only handled messages are acknowledged.
+    Columns: delivery_id, status, outcome, ack_handle.
+    """
+    job = HandlerJob(StoredQueues(spark, data_dir), work_dir(spark, "handler"), _compile_pattern, _second_word)
+    return job.drain().result()
 
 
 def _compile_pattern() -> AbstractContextManager[re.Pattern]:

@@ -12,7 +12,11 @@ _WORDS = f"(SELECT *, {sql.words('body')} AS word FROM queue_messages)"
 
 
 def colon_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per word of every delivery, with its place in the body."""
+    """Split every body at its colons into one row per word, keeping each word's place, for analyses of your own.
+
+    Joining a delivery's words in order gives its body without the trailing colons.
+    Columns: delivery_id, word_no, word.
+    """
     return word_reports.numbered_words(read_deliveries(spark, data_dir))
 
 
@@ -24,7 +28,11 @@ WHERE NOT regexp_full_match(body, ':+')
 
 
 def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backfilled table of every word's count, its reach, and its first and last sighting."""
+    """Backfill a table of every word's count, its reach, and its first and last sighting.
+
+    ``deliveries`` counts the rows that hold the word at least once.
+    Columns: word, n, deliveries, first_seen, last_seen.
+    """
     return reports.store_word_totals(read_deliveries(spark, data_dir), work_dir(spark, "word-totals"))
 
 
@@ -37,7 +45,11 @@ GROUP BY ALL
 
 
 def body_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of whole bodies that tell those sent often from those only redelivered."""
+    """Count whole bodies over all queues, telling those that are sent often from those that are only redelivered.
+
+    ``n`` counts deliveries and ``messages`` the distinct messages among them. Null bodies form one row.
+    Columns: body, n, messages, queue_count.
+    """
     return word_reports.body_totals(read_deliveries(spark, data_dir))
 
 
@@ -50,7 +62,11 @@ GROUP BY ALL
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent words, with their shares."""
+    """Show the ten most frequent words of all stored deliveries.
+
+    Ties go to the word that comes first in code point order. ``share`` is of all words, not only these ten.
+    Columns: place, word, n, share.
+    """
     return word_reports.top_words(read_deliveries(spark, data_dir))
 
 
@@ -62,7 +78,11 @@ QUALIFY place <= 10
 
 
 def batch_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent words of each queue and 5-second batch."""
+    """Show ten counts for each queue and 5-second batch: those of its most frequent words.
+
+    Ties go to the word that comes first in code point order.
+    Columns: queue_name, batch_start, place, word, n.
+    """
     return word_reports.batch_top_words(read_deliveries(spark, data_dir))
 
 
@@ -77,7 +97,11 @@ QUALIFY place <= 10
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per minute, the ten words that gained most against the minute before."""
+    """Find the ten words that gained most in each minute against the minute before, to see what is starting up.
+
+    Only words that gained are listed, over all queues.
+    Columns: minute_start, place, word, n, previous_n.
+    """
     return word_reports.trending_words(read_deliveries(spark, data_dir))
 
 
@@ -96,7 +120,11 @@ QUALIFY place <= 10
 
 
 def adjacent_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which word follows which, which shows the values that go with each label."""
+    """Count which word follows which, to show the values that go with each label.
+
+    Pairs never span bodies. The shares of all that follow one word add up to 1.
+    Columns: word, next_word, n, share.
+    """
     return word_reports.adjacent_pairs(read_deliveries(spark, data_dir))
 
 
@@ -109,7 +137,11 @@ GROUP BY a.word, b.word
 
 
 def word_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard table of word counts by hour and day, per queue and over all queues."""
+    """Roll word counts up to UTC hours and days, per queue and over all queues, into a table for dashboards.
+
+    ``grain`` is ``hour`` or ``day``; a null queue stands for all queues.
+    Columns: grain, period_start, queue_name, word, n.
+    """
     return reports.store_word_rollup(read_deliveries(spark, data_dir), work_dir(spark, "word-rollup"))
 
 
@@ -124,7 +156,11 @@ GROUP BY grain, period_start, word, ROLLUP (queue_name)
 
 
 def redelivery_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far redeliveries inflate each queue's word counts."""
+    """Show how far redeliveries inflate each queue's word counts, to decide whether they need removing.
+
+    ``n_all`` counts every delivery, ``n_once`` only the first of each message.
+    Columns: queue_name, word, n_all, n_once, excess.
+    """
     return word_reports.redelivery_overcount(read_deliveries(spark, data_dir))
 
 

@@ -5,14 +5,29 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# No result depends on these. They show times in UTC and cut the fixed cost of a micro-batch: generated code is
+# compiled once instead of once per streaming query, and building an expression doesn't record its Python call site.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "queuetide") -> SparkSession:
-    """Return a session that shows times in UTC. Master, memory and parallelism are left to the deployment."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    """Return a session with those ``SESSION_DEFAULTS`` that the deployment hasn't set itself.
+
+    Master, memory and parallelism are always left to the deployment.
+    """
+    deployed = SparkContext.getOrCreate(SparkConf().setAppName(app_name)).getConf()
+    missing = {key: value for key, value in SESSION_DEFAULTS.items() if not deployed.contains(key)}
+    return SparkSession.builder.config(map=missing).getOrCreate()
 
 
 def work_dir(spark: SparkSession, label: str) -> str:

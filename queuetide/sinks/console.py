@@ -20,7 +20,8 @@ def to_stderr(text: str) -> None:
 def show_rows(title: str, rows: DataFrame, display: Display) -> None:
     """Display up to ten rows, one JSON object per line. Long texts are shortened on the screen only."""
     cells = [
-        F.left(name, F.lit(SHOWN_WIDTH)).alias(name) if data_type == "string" else name for name, data_type in rows.dtypes
+        F.left(name, F.lit(SHOWN_WIDTH)).alias(name) if data_type == "string" else name
+        for name, data_type in rows.dtypes
     ]
     shown = rows.limit(SHOWN_ROWS).select(F.to_json(F.struct(*cells), {"ignoreNullFields": "false"})).collect()
     display("\n".join([title, *(f"  {line}" for (line,) in shown)]))

@@ -8,7 +8,7 @@ next level, which keeps the number of files low while a row is rewritten at most
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,23 +47,35 @@ class MergeTable:
         self._compact(before=batch_id)
         return self._write(0, rows, batch_id)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The merged table.
 
-        ``before`` gives the table as it was when that batch began, which is what a replay of the batch has to see.
-        ``matching`` holds values of key columns; other keys are dropped before the merge shuffles anything.
+        :param before: gives the table as it was when that batch began, which is what a replay of it has to see
+        :param matching: values of key columns; other keys are dropped before the merge shuffles anything
+        :param where: a condition on the stored changes; one on time lets Parquet statistics skip old files
         """
         parts = self._parts(before)
-        stored = [level.read_folders(batches.values()) for level, batches in zip(self._levels, parts) if batches]
-        if not stored:
-            return self._levels[0].read_folders([])
-        rows = reduce(DataFrame.unionByName, stored)
+        rows = self._stored(parts)
+        if not any(parts):
+            return rows
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
         if sum(map(len, parts)) > 1:
             rows = self._merge(rows)
         return rows.select(*self._levels[0].schema.names)
 
+    def changes(self) -> DataFrame:
+        """The stored rows without merging them, for a reader that aggregates them anyway."""
+        return self._stored(self._parts(before=None))
+
+    def _stored(self, parts: list[dict[int, str]]) -> DataFrame:
+        stored = [level.read_folders(batches.values()) for level, batches in zip(self._levels, parts) if batches]
+        return reduce(DataFrame.unionByName, stored) if stored else self._levels[0].read_folders([])
+
     def _parts(self, before: int | None) -> list[dict[int, str]]:
         """Per level, the batches that no higher level covers. A compacted batch has the last number it covers."""
         parts, covered = [], -1

@@ -86,6 +86,11 @@ class QueueOptions:
         if self.poll_pause_ms < 0 or self.retry_pause_ms < 0 or self.attempts < 1:
             raise ValueError("pauses cannot be negative, and there has to be at least one attempt")
 
+    def pause_after_poll(self) -> None:
+        """Wait for the poll pause, if there is one."""
+        if self.poll_pause_ms:
+            time.sleep(self.poll_pause_ms / 1000)
+
     def pause_before(self, attempt: int) -> None:
         """Back off before a repeated attempt; attempts count from 0."""
         if attempt:
@@ -120,6 +125,11 @@ class Connection:
             self._urls[queue_name] = self.call(lambda client: client.queue_url(queue_name))
         return self._urls[queue_name]
 
+    def receive(self, queue_name: str) -> Sequence[Message]:
+        """Poll a queue once."""
+        queue_url = self.queue_url(queue_name)
+        return self.call(lambda client: client.receive(queue_url))
+
     def close(self) -> None:
         """Release the client, even a broken one."""
         client, self._client = self._client, None

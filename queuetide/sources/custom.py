@@ -1,5 +1,7 @@
 """Plugging in a stream source of your own, with one worked example."""
 
+import signal
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,10 +15,27 @@ SPLIT_BYTES = 128 << 20
 ROWS_PER_READ = 1024
 
 
-def custom_bodies(spark: SparkSession, source: type[DataSource], **options: str) -> DataFrame:
-    """A stream of ``body`` from any Python data source that has one string column."""
+def open_stream(spark: SparkSession, source: type[DataSource], **options: str) -> DataFrame:
+    """Register a Python data source and read it as a stream."""
+    # Spark looks the source up in the calling thread's active session, and only the first thread has one.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(source)
-    stream = spark.readStream.format(source.name()).options(**options).load()
+    return spark.readStream.format(source.name()).options(**options).load()
+
+
+def custom_bodies(spark: SparkSession, source: type[DataSource], **options: str) -> DataFrame:
+    """A stream of ``body`` from any Python data source that has one string column.
+
+    When the query stops, the reader's ``stop`` is called. Spark alone would end the reader's process without that.
+    """
+
+    class Stopping(source):
+        def streamReader(self, schema):
+            signal.signal(signal.SIGTERM, lambda *_: sys.exit())
+            return source.streamReader(self, schema)
+
+    Stopping.__name__ = source.__name__
+    stream = open_stream(spark, Stopping, **options)
     if [field.dataType for field in stream.schema] != [StringType()]:
         raise TypeError(f"a source of bodies has one string column, not {stream.schema.simpleString()}")
     return stream.toDF("body")

@@ -6,36 +6,44 @@ from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from queuetide import schemas
 from queuetide.sources.client import MESSAGES_PER_CALL, Connection, QueueOptions
+from queuetide.sources.custom import open_stream
 
 # A delivery id is the batch number, the receiver's number and the row's number, side by side in 63 bits.
 _RECEIVER_BITS = 14
 _ROW_BITS = 20
 
+_ROWS_PER_HANDOVER = 1_000
+
 
 @dataclass(frozen=True)
 class PollLimits:
     """How hard each batch polls. Messages beyond these limits stay in the queue for the next batch.
 
-    :param receivers_per_queue: tasks that poll one queue side by side
+    :param receivers: tasks that poll side by side. With more receivers than queues, several share a queue; with
+        fewer, each takes turns between several queues. Each holds a core, so leave some for the jobs downstream.
     :param seconds: how long a receiver goes on; keep it well below the queues' visibility timeout
     :param messages: the number of messages after which a receiver stops polling
     """
 
-    receivers_per_queue: int = 2
+    receivers: int = 4
     seconds: float = 4.0
     messages: int = 100_000
 
 
 @dataclass
 class _Receiver(InputPartition):
-    queue_name: str
+    queue_names: list[str]
     first_id: int
 
 
@@ -48,12 +56,13 @@ class QueueReader(DataSourceStreamReader):
     def __init__(self, options: QueueOptions, limits: PollLimits):
         if not options.queues or options.client_factory is None:
             raise ValueError("polling needs at least one queue and a client_factory")
-        if not 0 < len(options.queues) * limits.receivers_per_queue <= 1 << _RECEIVER_BITS:
+        if not 0 < limits.receivers <= 1 << _RECEIVER_BITS:
             raise ValueError(f"there can be 1 to {1 << _RECEIVER_BITS} receivers")
-        if not 0 < limits.messages <= (1 << _ROW_BITS) - MESSAGES_PER_CALL:
+        if not 0 < limits.messages <= (1 << _ROW_BITS) - MESSAGES_PER_CALL * len(options.queues):
             raise ValueError("a receiver takes at most a million messages per batch; add receivers instead")
         self._options = options
         self._limits = limits
+        self._schema = to_arrow_schema(StructType.fromDDL(schemas.DELIVERIES))
 
     def initialOffset(self) -> dict:
         return {"time_ns": 0}
@@ -62,24 +71,31 @@ class QueueReader(DataSourceStreamReader):
         return {"time_ns": time.time_ns()}
 
     def partitions(self, start: dict, end: dict) -> list[_Receiver]:
-        queues = list(self._options.queues) * self._limits.receivers_per_queue
-        return [_Receiver(queue_name, number << _ROW_BITS) for number, queue_name in enumerate(queues)]
+        queues, count = list(self._options.queues), self._limits.receivers
+        return [_Receiver(queues[number % len(queues) :: count], number << _ROW_BITS) for number in range(count)]
 
-    def read(self, partition: _Receiver) -> Iterator[tuple]:
-        deadline = time.monotonic() + self._limits.seconds
-        next_id = partition.first_id
+    def read(self, partition: _Receiver) -> Iterator[pa.RecordBatch]:
         with closing(Connection(self._options)) as connection:
-            queue_url = connection.queue_url(partition.queue_name)
-            while True:
-                messages = connection.call(lambda client: client.receive(queue_url))
+            deliveries = self._deliveries(connection, partition)
+            while rows := list(islice(deliveries, _ROWS_PER_HANDOVER)):
+                yield pa.record_batch([list(column) for column in zip(*rows)], schema=self._schema)
+
+    def _deliveries(self, connection: Connection, receiver: _Receiver) -> Iterator[tuple]:
+        """Poll the queues in turn until each is empty. Limits apply after a full turn, so that no queue starves."""
+        deadline = time.monotonic() + self._limits.seconds
+        next_id, busy = receiver.first_id, list(receiver.queue_names)
+        while busy:
+            for queue_name in list(busy):
+                messages = connection.receive(queue_name)
                 received_at = datetime.now(timezone.utc)
                 for place, message in enumerate(messages):
-                    yield (next_id + place, partition.queue_name, next_id, place, received_at, *message)
+                    yield (next_id + place, queue_name, next_id, place, received_at, *message)
                 next_id += len(messages)
-                time.sleep(self._options.poll_pause_ms / 1000)
-                enough = next_id - partition.first_id >= self._limits.messages
-                if not messages or enough or time.monotonic() >= deadline:
-                    return
+                if not messages:
+                    busy.remove(queue_name)
+                self._options.pause_after_poll()
+            if next_id - receiver.first_id >= self._limits.messages or time.monotonic() >= deadline:
+                return
 
 
 def poll_queues(spark: SparkSession, options: QueueOptions, limits: PollLimits) -> DataFrame:
@@ -101,8 +117,7 @@ def poll_queues(spark: SparkSession, options: QueueOptions, limits: PollLimits)
         def streamReader(self, schema) -> QueueReader:
             return reader
 
-    spark.dataSource.register(Queues)
-    return spark.readStream.format(format_name).load()
+    return open_stream(spark, Queues)
 
 
 def number_deliveries(polled: DataFrame, batch_id: int) -> DataFrame:

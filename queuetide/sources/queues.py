@@ -1,6 +1,5 @@
 """The queues that a job consumes: a stream of deliveries, and a way to acknowledge them."""
 
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -68,7 +67,7 @@ class StoredQueues(QueueSource):
         return recorded_deletes(requests, self._catalog())
 
     def pause(self) -> None:
-        time.sleep(self._options.poll_pause_ms / 1000)
+        self._options.pause_after_poll()
 
     def _catalog(self) -> DataFrame:
         return read_table(self.spark, self._data_dir, "queues")

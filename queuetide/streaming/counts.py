@@ -150,7 +150,8 @@ class HeavyWordsJob(QueueJob):
 
     def __init__(self, source: QueueSource, output: str):
         super().__init__(source, output)
-        self.summary = MergeTable(self.spark, f"{self.output}/summary", "word string, n bigint", sketches.shrink_tallies)
+        tally = "word string, n bigint"
+        self.summary = MergeTable(self.spark, f"{self.output}/summary", tally, sketches.shrink_tallies)
 
     def stream(self) -> DataFrame:
         return self.source.deliveries("body")

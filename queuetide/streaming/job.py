@@ -25,6 +25,9 @@ BATCH_INTERVAL = f"{times.BATCH} seconds"
 
 _WATCH_SECONDS = 0.05
 
+# A query copies the session's settings as it starts, so jobs that set their own must start one at a time.
+_STARTING = threading.Lock()
+
 log = logging.getLogger(__name__)
 
 
@@ -82,8 +85,9 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start this job's query alone, with the arguments of ``DataStreamWriter.trigger``."""
-        with settings(self.spark, self.query_settings):
-            writer = self.sink(self.stream()).option("checkpointLocation", f"{self.output}/checkpoint")
+        rows = self.stream()
+        with _STARTING, settings(self.spark, self.query_settings):
+            writer = self.sink(rows).option("checkpointLocation", f"{self.output}/checkpoint")
             return writer.trigger(**trigger).start()
 
     def _with_upstream(self) -> list["StreamJob"]:
@@ -141,9 +145,11 @@ class BatchwiseJob(StreamJob):
         return rows.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         with cached(batch) if self.cache_batches else nullcontext():
             if not batch.isEmpty():
                 self.process(batch, batch_id)
+                log.info("%s wrote batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
 
 
 class QueueJob(BatchwiseJob):

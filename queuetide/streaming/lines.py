@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from queuetide.operators.counting import count_words
 from queuetide.operators.skew import lookup
-from queuetide.operators.socket_lines import lines_of, place_chunks
+from queuetide.operators.socket_lines import lines_of, own_payload, place_chunks
 from queuetide.session import cached
-from queuetide.sinks.console import Display, show_counts
+from queuetide.sinks.console import Display, show_counts, to_stderr
 from queuetide.sinks.merge_tables import LatestTable, MergeTable, count_table
 from queuetide.streaming.job import BatchwiseJob
 
@@ -23,7 +23,7 @@ class TextWordCountJob(BatchwiseJob):
     # A user-defined source may be costly to read, so each batch is read only once.
     cache_batches = True
 
-    def __init__(self, bodies: DataFrame, output: str, display: Display | None = None):
+    def __init__(self, bodies: DataFrame, output: str, display: Display = to_stderr):
         super().__init__(bodies.sparkSession, output)
         self.totals = count_table(self.spark, f"{self.output}/totals", "word string")
         self._bodies = bodies
@@ -33,9 +33,7 @@ class TextWordCountJob(BatchwiseJob):
         return self._bodies.select("body")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.totals.upsert_merged(count_words(batch), batch_id)
-        if self._display is not None:
-            show_counts(stored, batch_id, self._display)
+        show_counts(self.totals.upsert_merged(count_words(batch), batch_id), batch_id, self._display)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -95,7 +93,10 @@ def _tails(placed: DataFrame) -> DataFrame:
         .agg(F.max("chunk_no").alias("resume_chunk"), F.max("line_no").alias("resume_line"))
     )
     moved = lookup(placed.drop("resume_chunk", "resume_line"), resumes, CONNECTION)
-    return moved.where(F.col("resume_chunk").isNull() | (F.col("chunk_no") >= F.col("resume_chunk")))
+    chunk_no, resume_chunk = F.col("chunk_no"), F.col("resume_chunk")
+    # The first read loses its predecessor, and with it a shared line end. The others may yet get a new predecessor.
+    payload = F.when(chunk_no == resume_chunk, own_payload()).otherwise(F.col("payload"))
+    return moved.where(resume_chunk.isNull() | (chunk_no >= resume_chunk)).withColumn("payload", payload)
 
 
 def _newest_tails(tails: DataFrame) -> DataFrame:

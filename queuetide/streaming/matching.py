@@ -4,9 +4,10 @@ Either side may come first, by any amount of time. A stream-stream join would ha
 of a handle. These jobs store both sides by handle instead, and a batch looks up just the handles that it mentions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queuetide.functions import times
 from queuetide.operators import deletes
 from queuetide.operators.deletes import HANDLE
 from queuetide.operators.messages import MESSAGE
@@ -17,6 +18,8 @@ from queuetide.streaming.job import QueueJob
 
 DELETES = "receipt_handle string, deleted_at timestamp"
 
+_RECEIPTS = {"first_received_at": F.min, "last_received_at": F.max}
+
 
 class DeleteMatchJob(QueueJob):
     """Match each delivery with its first delete within the visibility timeout, and flag those without one."""
@@ -41,12 +44,10 @@ class DeleteMatchJob(QueueJob):
         arrived, new_deletes = _sides(batch)
         new_deletes = self.deletes.upsert(new_deletes, batch_id)
         # The bounds in time let Parquet statistics skip the part of history that nothing in this batch can match.
-        waiting = self.matches.read(before=batch_id, matching=new_deletes.select(*HANDLE)).where(
-            F.col("deadline") >= new_deletes.agg(F.min("deleted_at")).scalar()
-        )
-        early_deletes = self.deletes.read(before=batch_id, matching=arrived.select(*HANDLE)).where(
-            F.col("deleted_at") >= arrived.agg(F.min("received_at")).scalar()
-        )
+        still_open = F.col("deadline") >= new_deletes.agg(F.min("deleted_at")).scalar()
+        waiting = self.matches.read(before=batch_id, matching=new_deletes.select(*HANDLE), where=still_open)
+        not_too_early = F.col("deleted_at") >= arrived.agg(F.min("received_at")).scalar()
+        early_deletes = self.deletes.read(before=batch_id, matching=arrived.select(*HANDLE), where=not_too_early)
         deliveries = deletes.with_deadline(arrived, self._queues).unionByName(waiting.drop("deleted_at"))
         matched = deletes.match_timely_deletes(deliveries, new_deletes.unionByName(early_deletes))
         self.matches.upsert_merged(matched, batch_id)
@@ -57,25 +58,30 @@ class DeleteMatchJob(QueueJob):
 
 
 class MessageStateJob(QueueJob):
-    """Keep one row per message: its deliveries, its first and last receipt, and whether it has been deleted."""
+    """Keep one row per message: its deliveries, its first and last receipt, and whether it has been deleted.
 
-    def __init__(self, source: QueueSource, output: str, requests: DataFrame):
+    By default a batch searches all earlier handles and deletes. If no two uses of a handle can be more than
+    ``handle_lifetime_s`` apart, as the queues' retention ensures, pass that, and older files aren't read.
+    """
+
+    def __init__(self, source: QueueSource, output: str, requests: DataFrame, handle_lifetime_s: int | None = None):
         super().__init__(source, output)
         self._requests = requests
-        receipts = {"first_received_at": F.min, "last_received_at": F.max}
-        message, span = "queue_name string, message_id string", "first_received_at timestamp, last_received_at timestamp"
+        self._handle_lifetime_s = handle_lifetime_s
+        message = "queue_name string, message_id string"
+        span = "first_received_at timestamp, last_received_at timestamp"
         self.deletes = MergeTable(self.spark, f"{self.output}/deletes", DELETES, merge_by(*HANDLE, deleted_at=F.min))
         self.handles = MergeTable(
             self.spark,
             f"{self.output}/handles",
             f"receipt_handle string, {message}, {span}",
-            merge_by(*HANDLE, *MESSAGE, **receipts),
+            merge_by(*HANDLE, *MESSAGE, **_RECEIPTS),
         )
         self.states = MergeTable(
             self.spark,
             f"{self.output}/states",
             f"{message}, deliveries bigint, {span}, deleted_at timestamp",
-            merge_by(*MESSAGE, deliveries=F.sum, **receipts, deleted_at=F.min),
+            merge_by(*MESSAGE, deliveries=F.sum, **_RECEIPTS, deleted_at=F.min),
         )
 
     def stream(self) -> DataFrame:
@@ -84,19 +90,26 @@ class MessageStateJob(QueueJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived, new_deletes = _sides(batch)
-        receipts = dict.fromkeys(["first_received_at", "last_received_at"], F.col("received_at"))
-        arrived = self.handles.upsert(arrived.withColumns(receipts), batch_id)
-        mentioned = arrived.select(*HANDLE).unionByName(self.deletes.upsert(new_deletes, batch_id).select(*HANDLE))
-        known = self.handles.read(before=batch_id, matching=mentioned)
+        arrived = self.handles.upsert(arrived.withColumns(dict.fromkeys(_RECEIPTS, F.col("received_at"))), batch_id)
+        new_deletes = self.deletes.upsert(new_deletes, batch_id)
+        uses = arrived.select(*HANDLE, "first_received_at").union(new_deletes).toDF(*HANDLE, "used_at")
+        mentioned = uses.select(*HANDLE)
+        known = self.handles.read(before=batch_id, matching=mentioned, where=self._in_reach("last_received_at", uses))
+        deleted = self.deletes.read(matching=mentioned, where=self._in_reach("deleted_at", uses))
         # A handle adds a delivery only the first time that it is seen.
-        merge = merge_by(*HANDLE, *MESSAGE, deliveries=F.min, first_received_at=F.min, last_received_at=F.max)
-        touched = merge(arrived.withColumn("deliveries", F.lit(1)).unionByName(known.withColumn("deliveries", F.lit(0))))
-        self.states.upsert(lookup(touched, self.deletes.read(matching=mentioned), HANDLE), batch_id)
+        sightings = arrived.withColumn("deliveries", F.lit(1)).unionByName(known.withColumn("deliveries", F.lit(0)))
+        touched = sightings.transform(merge_by(*HANDLE, *MESSAGE, deliveries=F.min, **_RECEIPTS))
+        self.states.upsert(lookup(touched, deleted, HANDLE), batch_id)
 
     def result(self) -> DataFrame:
         state = F.when(F.col("deleted_at").isNull(), "open").otherwise("deleted")
         return self.states.read().withColumn("state", state)
 
+    def _in_reach(self, time: str, uses: DataFrame) -> Column | None:
+        if self._handle_lifetime_s is None:
+            return None
+        return F.col(time) >= uses.agg(times.add_seconds(F.min("used_at"), -self._handle_lifetime_s)).scalar()
+
 
 def _sides(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Take a batch of the united streams apart into deliveries and deletes."""

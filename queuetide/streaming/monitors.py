@@ -7,7 +7,7 @@ from queuetide.functions import times
 from queuetide.operators import notifications, sessions, traffic
 from queuetide.operators.sessions import SENDER
 from queuetide.session import cached
-from queuetide.sinks.merge_tables import LatestTable, MergeTable, count_table
+from queuetide.sinks.merge_tables import LatestTable, MergeTable, count_table, merge_by
 from queuetide.sources.queues import QueueSource
 from queuetide.streaming.job import QueueJob
 
@@ -41,8 +41,12 @@ class SenderSessionsJob(QueueJob):
     def __init__(self, source: QueueSource, output: str):
         super().__init__(source, output)
         sender = "queue_name string, sender_id string"
-        self.activity = count_table(
-            self.spark, f"{self.output}/activity", f"{sender}, minute_start timestamp, message_id string", ["deliveries"]
+        self.activity = MergeTable(
+            self.spark,
+            f"{self.output}/activity",
+            f"""{sender}, minute_start timestamp, message_id string, deliveries bigint, first_at timestamp,
+            last_at timestamp""",
+            merge_by(*SENDER, "minute_start", "message_id", deliveries=F.sum, first_at=F.min, last_at=F.max),
         )
         self.sessions = LatestTable(
             self.spark,
@@ -57,10 +61,10 @@ class SenderSessionsJob(QueueJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         active = self.activity.upsert(batch, batch_id)
         known = self.sessions.read(before=batch_id, matching=active.select(*SENDER))
-        with cached(sessions.extend_sessions(known, sessions.minute_spans(batch))) as extended:
+        with cached(sessions.extend_sessions(known, sessions.minute_spans(active))) as extended:
             current = extended.where(F.col("replaces").isNull())
             since = current.agg(times.floor_time(F.min("session_start"), times.MINUTE)).scalar()
-            measured = sessions.measure_sessions(current, self.activity.read().where(F.col("minute_start") >= since))
+            measured = sessions.measure_sessions(current, self.activity.changes().where(F.col("minute_start") >= since))
             replaced = extended.select(*SENDER, F.col("replaces").alias("session_start")).dropna()
             self.sessions.upsert(measured, batch_id, remove=replaced)
 
@@ -75,9 +79,8 @@ class SpikeAlertJob(QueueJob):
         super().__init__(source, output)
         minute = "queue_name string, minute_start timestamp"
         self.minutes = count_table(self.spark, f"{self.output}/minutes", minute)
-        self.alerts = LatestTable(
-            self.spark, f"{self.output}/alerts", f"{minute}, n bigint, previous_n bigint", ["queue_name", "minute_start"]
-        )
+        alert = f"{minute}, n bigint, previous_n bigint"
+        self.alerts = LatestTable(self.spark, f"{self.output}/alerts", alert, ["queue_name", "minute_start"])
 
     def stream(self) -> DataFrame:
         return self.source.deliveries("queue_name", "received_at")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from queuetide import schemas
+from queuetide import schemas, storage
 from queuetide.functions.text import folder_name
 from queuetide.operators.publishing import address_events
 from queuetide.sinks.batch_tables import BatchTable
@@ -58,6 +58,7 @@ class PublisherJob(AppendJob):
 
     def follow(self) -> DataFrame:
         """The outbox as a stream that has each message exactly once."""
+        storage.make_folder(self.spark, self.table_path)
         return _outbox(stream_files(self.spark, self.table_path, self.schema))
 
 

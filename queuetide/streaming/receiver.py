@@ -45,10 +45,11 @@ class ReceiverJob(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         landed = self.landing.write_once(batch, batch_id)
         if self.delete_on_receipt:
-            requests = landed.select("delivery_id", "queue_name", "receipt_handle")
-            # Deletes wait on the network, so they get as many tasks as the polls had, however small the files are.
-            spread = requests.repartition(len(self.options.queues) * self._limits.receivers_per_queue)
-            self.acks.write_once(delete_messages(spread, self.options), batch_id)
+            self.acks.write_once(self.delete(landed.select("delivery_id", "queue_name", "receipt_handle")), batch_id)
+
+    def delete(self, requests: DataFrame) -> DataFrame:
+        """Delete messages. Deletes wait on the network, so they get as many tasks as the polls, however few rows."""
+        return delete_messages(requests.repartition(self._limits.receivers), self.options)
 
     def result(self) -> DataFrame:
         """Per queue: the deliveries and messages landed, and the deletes that worked and failed."""
@@ -91,7 +92,8 @@ class ReceiverJob(BatchwiseJob):
 class LiveQueues(QueueSource):
     """Live queues as the source of a job, by way of a receiver's landing table.
 
-    If the receiver doesn't delete on receipt, a message is deleted when the job acknowledges it.
+    If the receiver doesn't delete on receipt, a message is deleted when the job acknowledges it. Otherwise the job's
+    acknowledgement only records that it is done with the row, and the receiver's ``acks`` has the deletes.
     """
 
     def __init__(self, receiver: ReceiverJob):
@@ -104,4 +106,4 @@ class LiveQueues(QueueSource):
     def delete(self, requests: DataFrame) -> DataFrame:
         if self._receiver.delete_on_receipt:
             return requests.withColumns(dict.fromkeys(["queue_url", "error"], F.lit(None).cast("string")))
-        return delete_messages(requests, self._receiver.options)
+        return self._receiver.delete(requests)

@@ -4,7 +4,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 
 def words(text: str | None) -> list[str]:
@@ -24,6 +24,10 @@ def floor_time(time: datetime, seconds: int) -> datetime:
     return datetime.fromtimestamp(time.timestamp() // seconds * seconds, timezone.utc)
 
 
+def epoch_ms(time: datetime) -> int:
+    return (time - datetime.fromtimestamp(0, timezone.utc)) // timedelta(milliseconds=1)
+
+
 def socket_lines(chunks: Iterable[dict]) -> list[tuple]:
     """Rows of connection, line number, time and line."""
     connections = defaultdict(dict)

@@ -1,25 +1,49 @@
+"""The shared session and tables, and the running of tests side by side.
+
+A Spark job on a few rows spends its time planning and waiting, on one core. Tests therefore run in threads of one
+session; set ``TEST_THREADS=1`` to run them the ordinary way. A test may ask for ``tmp_path`` and for the fixtures
+in this file. One that needs more, such as ``monkeypatch`` or the main thread, is marked ``alone`` and runs last.
+"""
+
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import tangled
+from queuetide import schemas
+from queuetide.session import SESSION_DEFAULTS
+from tests import long_tail, tangled
 from tests.support import write_tables
 
+THREADS = int(os.environ.get("TEST_THREADS", min(8, os.cpu_count())))
+
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def extra_settings():
+    """Further settings for the session."""
+    return {}
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, extra_settings):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_DEFAULTS)
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # Half an hour off UTC, so that anything which depends on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "20")
+        .config(map=extra_settings)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -39,6 +63,47 @@ def tangled_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tangled"), **tangled.tables(seed=1))
 
 
-@pytest.fixture(params=["sample_dir", "tangled_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, tangled_dir, tmp_path_factory):
+    """All data folders, for tests that are run on several of them by name."""
+    return {
+        "sample": sample_dir,
+        "tangled": tangled_dir,
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(schemas.BY_TABLE, ())),
+        "long_tail": long_tail.write(tmp_path_factory.mktemp("long-tail")),
+    }
+
+
+@pytest.fixture(scope="session", autouse=True)
+def side_by_side(request, spark, tmp_path_factory):
+    """Start the selected tests in threads. Each is then reported when pytest comes to it."""
+
+    def argument(item, name):
+        given = item.callspec.params if hasattr(item, "callspec") else {}
+        if name in given:
+            return given[name]
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(THREADS)
+    for item in request.session.items:
+        if THREADS > 1 and not _runs_alone(item):
+            arguments = {name: argument(item, name) for name in inspect.signature(item.obj).parameters}
+            item.stash[_OUTCOME] = pool.submit(item.obj, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_runs_alone)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+def _runs_alone(item) -> bool:
+    return item.get_closest_marker("alone") is not None

@@ -1,15 +1,17 @@
 """Building small tables and comparing results."""
 
 import math
+import time
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyarrow import parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,12 +19,50 @@ from queuetide import schemas
 
 START = datetime(2025, 3, 11, 23, 0, tzinfo=timezone.utc)
 
+on_all_data = pytest.mark.parametrize("data", ["sample", "tangled", "empty"])
+
 
 def at(seconds: float) -> datetime:
     """A time relative to the start of the test traffic, which is an hour before midnight UTC."""
     return START + timedelta(seconds=seconds)
 
 
+def delivery(number: int, body: str | None = "a:b", **columns) -> dict:
+    """An ordinary row of ``queue_messages``; ``columns`` replaces some of its values."""
+    ordinary = {
+        "delivery_id": number,
+        "queue_name": "jobs",
+        "poll_id": number,
+        "poll_pos": 0,
+        "received_at": START,
+        "message_id": f"m{number}",
+        "receipt_handle": f"h{number}",
+        "body": body,
+    }
+    return ordinary | columns
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """A DataFrame of the given rows. Columns that a mapping leaves out are null."""
+    columns = StructType.fromDDL(schema)
+    named = [row if isinstance(row, Mapping) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
+
+
+def evaluate(spark: SparkSession, function: Callable, texts: Iterable[str | None]) -> list:
+    """A column function's value for each of the texts, in order."""
+    rows = frame(spark, "place int, text string", enumerate(texts)).repartition(2)
+    return [value for _, value in sorted(rows.select("place", function(rows["text"])).collect())]
+
+
+def wait_until(condition: Callable[[], object], seconds: float = 300) -> None:
+    """Wait for something that another thread brings about."""
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "waited too long"
+        time.sleep(0.2)
+
+
 def add_file(data_dir: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add one Parquet file to a table. Columns that a row leaves out are null."""
     schema = to_arrow_schema(StructType.fromDDL(schemas.BY_TABLE[table]))

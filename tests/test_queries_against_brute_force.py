@@ -10,14 +10,17 @@ from queuetide.operators import socket_lines
 from queuetide.plans import consuming, publishing, sql, text_sources
 from queuetide.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_rows, load_rows, rows_of, run_sql, write_tables
+from tests.support import assert_rows, load_rows, on_all_data, rows_of, run_sql, write_tables
 
 
-def test_socket_lines(spark, data_dir):
+@on_all_data
+def test_socket_lines(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     expected = brute_force.socket_lines(load_rows(data_dir, "socket_chunks"))
     assert_rows(text_sources.socket_line_scan(spark, data_dir), expected)
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize("block_bits", [0, 2])
 def test_socket_lines_do_not_depend_on_where_blocks_end(spark, tangled_dir, monkeypatch, block_bits):
     monkeypatch.setattr(socket_lines, "BLOCK_BITS", block_bits)
@@ -25,7 +28,9 @@ def test_socket_lines_do_not_depend_on_where_blocks_end(spark, tangled_dir, monk
     assert_rows(lines, brute_force.socket_lines(load_rows(tangled_dir, "socket_chunks")))
 
 
-def test_socket_words(spark, data_dir):
+@on_all_data
+def test_socket_words(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     counts = Counter(
         (brute_force.floor_time(received_at, 5), word)
         for _, _, received_at, line in brute_force.socket_lines(load_rows(data_dir, "socket_chunks"))
@@ -34,7 +39,9 @@ def test_socket_words(spark, data_dir):
     assert_rows(text_sources.socket_word_count(spark, data_dir), [(*key, n) for key, n in counts.items()])
 
 
-def test_words_of_all_sources(spark, data_dir):
+@on_all_data
+def test_words_of_all_sources(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     sources = [
         brute_force.word_counts(row["body"] for row in load_rows(data_dir, "queue_messages")),
         brute_force.word_counts(run_sql(f"FROM {sql.READABLE_ENVELOPES}", data_dir)["body"].to_pylist()),
@@ -44,26 +51,34 @@ def test_words_of_all_sources(spark, data_dir):
     assert_rows(text_sources.all_sources_word_count(spark, data_dir), expected)
 
 
-def test_published_messages(spark, data_dir):
+@on_all_data
+def test_published_messages(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     messages = brute_force.published(load_rows(data_dir, "object_events"), load_rows(data_dir, "queues"))
     expected = [(message["invocation_id"], message["queue_url"], message["body"]) for message in messages]
     assert_rows(publishing.event_publish_job(spark, data_dir), expected)
 
 
-def test_words_of_published_messages(spark, data_dir):
+@on_all_data
+def test_words_of_published_messages(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     messages = brute_force.published(load_rows(data_dir, "object_events"), load_rows(data_dir, "queues"))
     assert_rows(publishing.event_to_word_count_job(spark, data_dir), brute_force.published_word_counts(messages))
 
 
-def test_micro_batch_counts_add_up_to_the_whole(spark, data_dir):
+@on_all_data
+def test_micro_batch_counts_add_up_to_the_whole(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     counts = brute_force.word_counts(row["body"] for row in load_rows(data_dir, "queue_messages"))
     result = rows_of(consuming.trigger_word_count(spark, data_dir))
     assert [(word, n) for word, n, _, _ in result] == sorted(counts.items())
     assert all(largest + batches - 1 <= n <= largest * batches for _, n, batches, largest in result)
-    assert max(batches for _, _, batches, _ in result) == consuming.REPLAY_BATCHES
+    assert not counts or max(batches for _, _, batches, _ in result) == consuming.REPLAY_BATCHES
 
 
-def test_deduplication_keeps_first_deliveries_within_one_batch(spark, data_dir):
+@on_all_data
+def test_deduplication_keeps_first_deliveries_within_one_batch(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     first = f"SELECT queue_name, message_id, delivery_id, received_at, body FROM {sql.FIRST_DELIVERIES}"
     assert_rows(consuming.dedup_messages(spark, data_dir), rows_of(run_sql(first, data_dir)))
 
@@ -78,7 +93,8 @@ def test_published_table_rows_read_back(spark, sample_dir):
 
 
 def test_odd_table_rows_are_published_whole(spark, tmp_path):
-    full = {"event_id": 1, "ts": datetime(1969, 12, 31, 23, 59, 59, 999_999), "value": float("nan"), "props": '{"k": 1}'}
+    before_epoch = datetime(1969, 12, 31, 23, 59, 59, 999_999)
+    full = {"event_id": 1, "ts": before_epoch, "value": float("nan"), "props": '{"k": 1}'}
     bare = {"event_id": 2, "value": float("-inf")}
     full_body = (
         '{"event_id":1,"ts":"1969-12-31T23:59:59.999Z","user_id":null,"event_type":null,"value":null,'

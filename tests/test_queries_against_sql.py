@@ -14,7 +14,7 @@ from queuetide.plans import (
     user_code,
     words,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, on_all_data
 
 STATEMENTS = {
     consuming.word_count_job: consuming.BATCH_WORD_COUNTS_SQL,
@@ -36,6 +36,7 @@ STATEMENTS = {
     retained.envelope_quarantine: retained.UNREADABLE_ENVELOPES_SQL,
     retained.quarantine_replay: retained.CORRECTED_BODY_COUNTS_SQL,
     publishing.republish_lost_events: publishing.LOST_EVENTS_SQL,
+    publishing.send_failures: publishing.SEND_FAILURES_SQL,
     publishing.publish_funnel: publishing.PUBLISH_FUNNEL_SQL,
     publishing.publish_latency: publishing.PUBLISH_LATENCY_SQL,
     words.colon_split: words.NUMBERED_WORDS_SQL,
@@ -47,6 +48,7 @@ STATEMENTS = {
     words.adjacent_word_pairs: words.ADJACENT_PAIRS_SQL,
     words.word_count_rollup: words.WORD_ROLLUP_SQL,
     words.redelivery_overcount: words.OVERCOUNT_SQL,
+    text_sources.socket_reconnects: text_sources.RECONNECTS_SQL,
     text_sources.document_line_count: text_sources.LINE_TOTALS_SQL,
     user_code.user_function_reduce: user_code.LABELLED_NUMBER_STATISTICS_SQL,
     user_code.user_message_handler: user_code.SECOND_WORD_OUTCOMES_SQL,
@@ -60,9 +62,11 @@ STATEMENTS = {
     deletes.poll_delete_gaps: deletes.PARTLY_DELETED_POLLS_SQL,
     deletes.dead_letter_routing: deletes.POISON_MESSAGES_SQL,
     deletes.delete_audit: deletes.DELETE_STATUSES_SQL,
+    deletes.visibility_timeout_advice: deletes.TIMEOUT_ADVICE_SQL,
     deletes.delivery_delete_match: deletes.TIMELY_DELETES_SQL,
     deletes.message_state_merge: deletes.MESSAGE_STATES_SQL,
     traffic.batch_throughput: traffic.BATCH_LOAD_SQL,
+    traffic.poll_fill: traffic.POLL_FILL_SQL,
     traffic.queue_backlog: traffic.BACKLOG_SQL,
     traffic.in_flight_peak: traffic.IN_FLIGHT_PEAKS_SQL,
     traffic.receiver_outages: traffic.RECEIVER_SILENCES_SQL,
@@ -76,9 +80,10 @@ STATEMENTS = {
 }
 
 
+@on_all_data
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_statement(spark, data_dirs, data, query):
+    assert_matches_sql(query(spark, data_dirs[data]), STATEMENTS[query], data_dirs[data])
 
 
 def test_page_words_match_their_statement(spark, sample_dir):

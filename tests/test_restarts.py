@@ -7,10 +7,8 @@ writes in turn, and a new job takes over from the checkpoint. The third slice fi
 from collections.abc import Callable
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from queuetide.plans import consuming, deletes, objects, retained, sql, traffic
-from queuetide.sinks.batch_tables import BatchTable
 from queuetide.sinks.merge_tables import MergeTable
 from queuetide.sources.queues import StoredQueues
 from queuetide.sources.tables import read_table, stream_table
@@ -18,6 +16,7 @@ from queuetide.streaming import counts, landing, lines, matching, monitors, once
 from queuetide.streaming import retained as retained_jobs
 from queuetide.streaming.job import StreamJob
 from tests import brute_force, tangled
+from tests.crashes import run_with_crashes, tables_of
 from tests.support import add_file, assert_matches_sql, assert_rows, rows_of, run_sql
 
 SLICES = 3
@@ -28,15 +27,13 @@ VERIFIED = f"{READABLE} AND message_id IS NOT NULL AND md5(body) = lower(md5_of_
 
 
 class Scenario:
-    def __init__(self, spark, folder, monkeypatch):
+    def __init__(self, spark, folder):
         self.spark = spark
         self.tables = tangled.tables(seed=2)
         self.data_dir = str(folder / "data")
         self.output = str(folder / "output")
         self._folder = folder / "data"
-        self._monkeypatch = monkeypatch
         add_file(self._folder, "queues", self.tables["queues"])
-        monkeypatch.setattr(MergeTable, "fan_in", 2)
 
     def source(self):
         return StoredQueues(self.spark, self.data_dir)
@@ -48,38 +45,23 @@ class Scenario:
         return read_table(self.spark, self.data_dir, "queues")
 
     def play(self, make_job: Callable[[], StreamJob]) -> StreamJob:
+        def make_eager_job():
+            job = make_job()
+            for table in tables_of(job):
+                if isinstance(table, MergeTable):
+                    table.fan_in = 2
+            return job
+
         for number in range(SLICES):
             for table, rows in self.tables.items():
                 if table != "queues":
                     add_file(self._folder, table, rows[number::SLICES])
-            job = self._drain_with_crashes(make_job) if number == 1 else make_job().drain()
+            job = run_with_crashes(make_eager_job, StreamJob.drain) if number == 1 else make_eager_job().drain()
         return job
 
-    def _drain_with_crashes(self, make_job):
-        write, crashed_at = BatchTable.write, set()
-
-        def write_then_crash(table, rows, batch_id):
-            stored = write(table, rows, batch_id)
-            if table.path not in crashed_at:
-                crashed_at.add(table.path)
-                raise RuntimeError("crash made up for the test")
-            return stored
-
-        with self._monkeypatch.context() as patch:
-            patch.setattr(BatchTable, "write", write_then_crash)
-            while True:
-                try:
-                    return make_job().drain()
-                except StreamingQueryException as error:
-                    assert "crash made up for the test" in str(error)
-
     def assert_acknowledged(self, job, statement):
-        assert_rows(job.acks.read().select("delivery_id", "receipt_handle"), rows_of(run_sql(statement, self.data_dir)))
-
-
-@pytest.fixture
-def scenario(spark, tmp_path, monkeypatch):
-    return Scenario(spark, tmp_path, monkeypatch)
+        expected = rows_of(run_sql(statement, self.data_dir))
+        assert_rows(job.acks.read().select("delivery_id", "receipt_handle"), expected)
 
 
 JOBS = {
@@ -100,7 +82,8 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job_class", JOBS, ids=lambda job_class: job_class.__name__)
-def test_queue_job(scenario, job_class):
+def test_queue_job(spark, tmp_path, job_class):
+    scenario = Scenario(spark, tmp_path)
     result, acknowledged = JOBS[job_class]
     job = scenario.play(lambda: job_class(scenario.source(), scenario.output))
     assert_matches_sql(job.result(), result, scenario.data_dir)
@@ -113,14 +96,17 @@ def test_queue_job(scenario, job_class):
         assert_matches_sql(quarantined, retained.UNREADABLE_ENVELOPES_SQL, scenario.data_dir)
 
 
-def test_ack_ledger(scenario):
+def test_ack_ledger(spark, tmp_path):
+    scenario = Scenario(spark, tmp_path)
     job = scenario.play(lambda: retained_jobs.AckLedgerJob(scenario.source(), scenario.output, scenario.queues()))
     assert_matches_sql(job.result(), retained.OWED_DELETES_SQL, scenario.data_dir)
     request = ["queue_name", "receipt_handle"]
     assert_rows(job.acks.read().select(*request).distinct(), rows_of(job.result().select(*request)))
 
 
-def test_delete_matching(scenario):
+def test_delete_matching(spark, tmp_path):
+    scenario = Scenario(spark, tmp_path)
+
     def make_job():
         requests = scenario.stream("delete_requests")
         return matching.DeleteMatchJob(scenario.source(), scenario.output, requests, scenario.queues())
@@ -128,25 +114,30 @@ def test_delete_matching(scenario):
     assert_matches_sql(scenario.play(make_job).result(), deletes.TIMELY_DELETES_SQL, scenario.data_dir)
 
 
-def test_message_states(scenario):
+def test_message_states(spark, tmp_path):
+    scenario = Scenario(spark, tmp_path)
+
     def make_job():
         return matching.MessageStateJob(scenario.source(), scenario.output, scenario.stream("delete_requests"))
 
     assert_matches_sql(scenario.play(make_job).result(), deletes.MESSAGE_STATES_SQL, scenario.data_dir)
 
 
-def test_message_log(scenario):
+def test_message_log(spark, tmp_path):
+    scenario = Scenario(spark, tmp_path)
     job = scenario.play(lambda: landing.MessageLogJob(scenario.source(), scenario.output))
     expected = run_sql(consuming.MESSAGE_LOG_SQL, scenario.data_dir)
     assert_rows(job.result().select(*expected.column_names), rows_of(expected))
 
 
-def test_envelope_landing(scenario):
+def test_envelope_landing(spark, tmp_path):
+    scenario = Scenario(spark, tmp_path)
     job = scenario.play(lambda: landing.EnvelopeLandingJob(scenario.source(), scenario.output))
     assert_rows(job.result().drop("received_at"), rows_of(run_sql(consuming.LANDED_ENVELOPES_SQL, scenario.data_dir)))
 
 
-def test_deduplication(scenario):
+def test_deduplication(spark, tmp_path):
+    scenario = Scenario(spark, tmp_path)
     job = scenario.play(lambda: once.DeduplicationJob(scenario.source(), scenario.output))
     kept = rows_of(job.result())
     deliveries = {tuple(row[name] for name in job.result().columns) for row in scenario.tables["queue_messages"]}
@@ -155,7 +146,8 @@ def test_deduplication(scenario):
     scenario.assert_acknowledged(job, ALL_DELIVERIES)
 
 
-def test_micro_batches_are_counted_apart(scenario):
+def test_micro_batches_are_counted_apart(spark, tmp_path):
+    scenario = Scenario(spark, tmp_path)
     job = scenario.play(lambda: counts.MicroBatchWordCountJob(scenario.source(), scenario.output))
     bodies = [row["body"] for row in scenario.tables["queue_messages"]]
     expected = [
@@ -166,14 +158,17 @@ def test_micro_batches_are_counted_apart(scenario):
     assert_rows(job.counts.read(with_batch_id=True), expected)
 
 
-def test_heavy_words(scenario):
+def test_heavy_words(spark, tmp_path):
+    scenario = Scenario(spark, tmp_path)
     job = scenario.play(lambda: counts.HeavyWordsJob(scenario.source(), scenario.output))
     truth = brute_force.word_counts(row["body"] for row in scenario.tables["queue_messages"])
     total = truth.total()
     assert_rows(job.result(), [(word, n, total) for word, n in truth.items() if n >= 0.0045 * total])
 
 
-def test_publisher_and_consumer(scenario):
+def test_publisher_and_consumer(spark, tmp_path):
+    scenario = Scenario(spark, tmp_path)
+
     def make_job():
         events = scenario.stream("object_events")
         source = publisher.PublishedQueues(publisher.PublisherJob(events, scenario.queues(), f"{scenario.output}/out"))
@@ -189,7 +184,8 @@ def test_publisher_and_consumer(scenario):
 
 
 @pytest.mark.parametrize("nearly_in_order", [False, True])
-def test_socket_lines(scenario, nearly_in_order):
+def test_socket_lines(spark, tmp_path, nearly_in_order):
+    scenario = Scenario(spark, tmp_path)
     chunks = scenario.tables["socket_chunks"]
     if nearly_in_order:
         # Each slice gets the next third of the reads; the last one also gets stragglers, some of them copies.
