@@ -172,23 +172,25 @@ def with_deadline(deliveries: DataFrame, queues: DataFrame) -> DataFrame:
     return joined.select(*deliveries.columns, visible_again_at(timeout_s).alias("deadline"))
 
 
-def match_timely_deletes(deliveries: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Add ``deleted_at``: the first of ``deletes`` for the handle from ``received_at`` to ``deadline``, both included.
+def with_delete_span(deliveries: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Add ``first_delete`` and ``last_delete`` of the row's handle among rows of :func:`successful`."""
+    span = [F.min("deleted_at").alias("first_delete"), F.max("deleted_at").alias("last_delete")]
+    return lookup(deliveries, deletes.groupBy(*HANDLE).agg(*span), HANDLE)
 
-    A handle's first and last delete settle nearly every delivery. Only one received between the two needs a search.
+
+def match_timely_deletes(spanned: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Add ``deleted_at``: the handle's first delete from ``received_at`` to ``deadline``, both included.
+
+    ``spanned`` comes from :func:`with_delete_span` and is read several times, so cache it. The span settles nearly
+    every delivery; only one that was received between two deletes of its handle needs a search.
     """
-    spans = deletes.groupBy(*HANDLE).agg(F.min("deleted_at").alias("next_delete"), F.max("deleted_at").alias("last"))
-    received_at, next_delete = F.col("received_at"), F.col("next_delete")
-    in_between = F.coalesce((next_delete < received_at) & (received_at <= F.col("last")), F.lit(False))
-    spanned = lookup(deliveries, spans, HANDLE)
-    searched = _with_next_delete(spanned.where(in_between).select(*deliveries.columns), deletes)
+    received_at, first_delete, next_delete = F.col("received_at"), F.col("first_delete"), F.col("next_delete")
+    in_between = ((first_delete < received_at) & (received_at <= F.col("last_delete"))).eqNullSafe(True)
+    matched = spanned.where(~in_between).withColumn("next_delete", first_delete)
+    if spanned.where(in_between).count():
+        matched = matched.unionByName(_with_next_delete(spanned.where(in_between), deletes))
     timely = F.when(next_delete.between(received_at, F.col("deadline")), next_delete)
-    return (
-        spanned.where(~in_between)
-        .drop("last")
-        .unionByName(searched)
-        .select(*deliveries.columns, timely.alias("deleted_at"))
-    )
+    return matched.withColumn("deleted_at", timely).drop("first_delete", "last_delete", "next_delete")
 
 
 def _with_next_delete(deliveries: DataFrame, deletes: DataFrame) -> DataFrame:

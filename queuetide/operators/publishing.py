@@ -44,22 +44,29 @@ def row_as_json(rows: DataFrame) -> Column:
 
 
 def lost_events(events: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The events that no attempt got into a queue, with the number of distinct attempts and the last error."""
-    failures = (
-        attempts.where(_sent_message_id().isNull())
-        .distinct()
+    """The events that no attempt got into a queue, with the number of distinct attempts and the last error.
+
+    Events and attempts meet in one aggregation instead of a join, so copies of an event collapse before the shuffle.
+    """
+    event = F.struct("queue_name", "invoked_at", "event_json").alias("event")
+    return (
+        events.select("invocation_id", event)
+        .unionByName(attempts.distinct(), allowMissingColumns=True)
         .groupBy("invocation_id")
         .agg(
-            F.count("*").alias("attempts"),
+            F.first("event", ignorenulls=True).alias("event"),
+            F.count("attempted_at").alias("attempts"),
+            F.count(_sent_message_id()).alias("successes"),
             F.max(F.struct("attempted_at", "error_code"))["error_code"].alias("last_error"),
         )
+        .where(F.col("event").isNotNull() & (F.col("successes") == 0))
+        .select("invocation_id", "event.*", "attempts", "last_error")
     )
-    lost = lookup(events, _sent_events(attempts), ["invocation_id"], "left_anti").distinct()
-    return lookup(lost, failures, ["invocation_id"]).fillna({"attempts": 0})
 
 
 def send_failures(attempts: DataFrame) -> DataFrame:
     """Per queue and error: the failed attempts, the events they hit, and how many of those were never sent at all."""
+    sent = attempts.where(_sent_message_id().isNotNull()).select("invocation_id", F.lit(True).alias("sent")).distinct()
     failures = attempts.where(_sent_message_id().isNull()).distinct()
     per_event = failures.groupBy(*EVENT, "error_code").agg(
         F.count("*").alias("attempts"),
@@ -67,7 +74,7 @@ def send_failures(attempts: DataFrame) -> DataFrame:
         F.max("attempted_at").alias("last_seen"),
     )
     return (
-        lookup(per_event, _sent_events(attempts).withColumn("sent", F.lit(True)), ["invocation_id"])
+        lookup(per_event, sent, ["invocation_id"])
         .groupBy("queue_name", "error_code")
         .agg(
             F.sum("attempts").alias("attempts"),
@@ -115,10 +122,6 @@ def publish_latency(attempts: DataFrame, deliveries: DataFrame) -> DataFrame:
     return exact_percentiles(latencies, ["queue_name", "hour_start"], "latency_us", percents)
 
 
-def _sent_events(attempts: DataFrame) -> DataFrame:
-    return attempts.where(_sent_message_id().isNotNull()).select("invocation_id").distinct()
-
-
 def _sent_message_id() -> Column:
     """The id of the message that an attempt produced; null if the attempt failed."""
     return F.when(F.col("error_code").isNull(), F.col("message_id"))

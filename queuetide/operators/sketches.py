@@ -52,12 +52,13 @@ def shrink_tallies(tallies: DataFrame, counters: int = HEAVY_COUNTERS) -> DataFr
     Every count is lowered by the largest one that no longer fits. The error bound survives any order of merging
     (Agarwal et al., "Mergeable Summaries", 2012).
     """
-    is_total = F.col("word").isNull()
     merged = tallies.groupBy("word").agg(F.sum("n").alias("n"))
-    largest = merged.orderBy(is_total.desc(), F.desc("n")).limit(counters + 2)
-    summary = Window.partitionBy()
-    overflow = F.when(F.count("word").over(summary) > counters, F.min("n").over(summary)).otherwise(0)
-    return largest.withColumn("n", F.col("n") - F.when(is_total, 0).otherwise(overflow)).where(F.col("n") > 0)
+    # Only the largest distinct counts are put in order, not the words that have them.
+    largest = merged.groupBy("n").agg(F.count("word").alias("words")).orderBy(F.desc("n")).limit(counters + 2)
+    ranked = largest.withColumn("rank", F.sum("words").over(Window.orderBy(F.desc("n"))))
+    overflow = ranked.agg(F.max(F.when(F.col("rank") > counters, F.col("n")).otherwise(0))).scalar()
+    lowered = F.col("n") - F.when(F.col("word").isNull(), 0).otherwise(overflow)
+    return merged.withColumn("n", lowered).where(F.col("n") > 0)
 
 
 def heavy_words(summary: DataFrame, share: float = HEAVY_SHARE, counters: int = HEAVY_COUNTERS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from queuetide.functions.text import split_at_line_ends
 
-BLOCK_BITS = 16
+BLOCK_BITS = 12
 
 _BYTES = "ISO-8859-1"
 _BEFORE = (Window.unboundedPreceding, -1)

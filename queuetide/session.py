@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# No result depends on these. They show times in UTC and cut the fixed cost of a micro-batch: generated code is
-# compiled once instead of once per streaming query, and building an expression doesn't record its Python call site.
+# No result depends on these.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # A hot key's rows are alike and compress well, so by bytes its partition looks less skewed than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    # These cut the fixed cost of a micro-batch: generated code is compiled once instead of once per streaming query,
+    # and building an expression doesn't record its Python call site.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

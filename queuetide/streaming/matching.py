@@ -12,6 +12,7 @@ from queuetide.operators import deletes
 from queuetide.operators.deletes import HANDLE
 from queuetide.operators.messages import MESSAGE
 from queuetide.operators.skew import lookup
+from queuetide.session import cached
 from queuetide.sinks.merge_tables import MergeTable, merge_by
 from queuetide.sources.queues import QueueSource
 from queuetide.streaming.job import QueueJob
@@ -49,8 +50,9 @@ class DeleteMatchJob(QueueJob):
         not_too_early = F.col("deleted_at") >= arrived.agg(F.min("received_at")).scalar()
         early_deletes = self.deletes.read(before=batch_id, matching=arrived.select(*HANDLE), where=not_too_early)
         deliveries = deletes.with_deadline(arrived, self._queues).unionByName(waiting.drop("deleted_at"))
-        matched = deletes.match_timely_deletes(deliveries, new_deletes.unionByName(early_deletes))
-        self.matches.upsert_merged(matched, batch_id)
+        candidates = new_deletes.unionByName(early_deletes)
+        with cached(deletes.with_delete_span(deliveries, candidates)) as spanned:
+            self.matches.upsert_merged(deletes.match_timely_deletes(spanned, candidates), batch_id)
 
     def result(self) -> DataFrame:
         unacknowledged = F.col("deleted_at").isNull().alias("unacknowledged")
