@@ -24,7 +24,7 @@ from queuetide.sources.text import folder_lines, socket_lines
 from queuetide.streaming import counts, landing, lines, matching, monitors, once, retained
 from queuetide.streaming.job import StreamJob
 from queuetide.streaming.publisher import PublishedQueues, PublisherJob, SenderJob
-from queuetide.streaming.receiver import LiveQueues, ReceiverJob
+from queuetide.streaming.receiver import DeleteOnReceiptJob, LiveQueues, ReceiverJob
 
 
 class UsageError(ValueError):
@@ -56,13 +56,13 @@ class Setup:
         """The queues to consume."""
         if not self.live:
             return StoredQueues(self.spark, self._data_dir(), self.options)
-        return LiveQueues(self.receiver(f"{self.output}/receiver", delete_on_receipt))
+        return LiveQueues(self.receiver(f"{self.output}/receiver"), delete_on_receipt)
 
-    def receiver(self, output: str, delete_on_receipt: bool) -> ReceiverJob:
+    def receiver(self, output: str) -> ReceiverJob:
         """A receiver of the live queues."""
         if not (self.live and self.options.queues):
             raise UsageError("polling needs --live and at least one --queue")
-        return ReceiverJob(self.spark, self.options, output, delete_on_receipt, self.limits)
+        return ReceiverJob(self.spark, self.options, output, self.limits)
 
     def send(self, outbox: Outbox) -> None:
         """Send what is due in an outbox, if the queues are live."""
@@ -99,8 +99,8 @@ def _retaining(job: type[StreamJob], *, streams: tuple[str, ...] = (), tables: t
 
 
 def _receive(setup: Setup) -> StreamJob:
-    """Poll live queues in parallel, land the messages, and delete those that have landed."""
-    return setup.receiver(setup.output, delete_on_receipt=True)
+    """Record live queues in a data folder: poll in parallel, land the messages, and delete those that have landed."""
+    return DeleteOnReceiptJob(setup.receiver(setup.output))
 
 
 def _publish(setup: Setup) -> StreamJob:

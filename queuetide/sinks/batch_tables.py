@@ -14,7 +14,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from queuetide import storage
 from queuetide.operators.skew import lookup
-from queuetide.sources.tables import stream_files
 
 _ATTEMPT = re.compile(r"/batch_id=(\d+)/attempt=(\d+)$")
 _FOLDER_COLUMNS = [StructField("batch_id", LongType()), StructField("attempt", LongType())]
@@ -80,20 +79,6 @@ class BatchTable:
             rows = self.spark.range(0).select(*blanks).limit(0)
         return rows.select(*self.schema.names, *(["batch_id"] if with_batch_id else []))
 
-    def stream(self) -> DataFrame:
-        """Follow the table as a stream: the batches so far, then new ones as they land.
-
-        Attempts that have been replaced by now are skipped. Rows of one that is replaced later come twice.
-        """
-        storage.make_folder(self.spark, self.path)
-        current = self.batches()
-        attempts = storage.glob(self.spark, f"{self.batch_path('*')}/attempt=*")
-        replaced = [_numbers(folder) for folder in attempts if current.get(_numbers(folder)[0], folder) != folder]
-        rows = stream_files(self.spark, self.path, self.schema, recursiveFileLookup="true")
-        for batch_id, attempt in replaced:
-            rows = rows.where(~F.col("_metadata.file_path").contains(f"/batch_id={batch_id}/attempt={attempt}/"))
-        return rows.select(*(name for name in self.schema.names if name not in self.partition_by))
-
     def _finished(self, batch_id: int | str) -> dict[int, str]:
         markers = storage.glob(self.spark, f"{self.batch_path(batch_id)}/attempt=*/_SUCCESS")
         folders = sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_numbers)

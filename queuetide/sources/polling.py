@@ -1,5 +1,6 @@
 """A Spark data source that polls live queues from the executors."""
 
+import json
 import time
 import uuid
 from collections.abc import Iterator
@@ -10,17 +11,17 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from queuetide import schemas
 from queuetide.sources.client import MESSAGES_PER_CALL, Connection, QueueOptions
 from queuetide.sources.custom import open_stream
 
-# A delivery id is the batch number, the receiver's number and the row's number, side by side in 63 bits.
-_RECEIVER_BITS = 14
+# A delivery id is the batch's second on the clock, the receiver's number and the row's number, side by side in 63 bits.
+_RECEIVER_BITS = 11
 _ROW_BITS = 20
 
 _ROWS_PER_HANDOVER = 1_000
@@ -48,7 +49,7 @@ class _Receiver(InputPartition):
 
 
 class QueueReader(DataSourceStreamReader):
-    """A queue has no offsets to come back to, so the offset is just the time, and always new.
+    """A queue has no offsets to come back to, so the offset is just the clock, which allows a batch every second.
 
     Each batch therefore returns other messages every time it is computed: store it before anything else reads it.
     """
@@ -63,16 +64,19 @@ class QueueReader(DataSourceStreamReader):
         self._options = options
         self._limits = limits
         self._schema = to_arrow_schema(StructType.fromDDL(schemas.DELIVERIES))
+        self._second = 0
 
     def initialOffset(self) -> dict:
-        return {"time_ns": 0}
+        return {"second": 0}
 
     def latestOffset(self) -> dict:
-        return {"time_ns": time.time_ns()}
+        self._second = max(self._second, int(time.time()))
+        return {"second": self._second}
 
     def partitions(self, start: dict, end: dict) -> list[_Receiver]:
         queues, count = list(self._options.queues), self._limits.receivers
-        return [_Receiver(queues[number % len(queues) :: count], number << _ROW_BITS) for number in range(count)]
+        batch = end["second"] << _RECEIVER_BITS
+        return [_Receiver(queues[place % len(queues) :: count], (batch + place) << _ROW_BITS) for place in range(count)]
 
     def read(self, partition: _Receiver) -> Iterator[pa.RecordBatch]:
         with closing(Connection(self._options)) as connection:
@@ -120,7 +124,10 @@ def poll_queues(spark: SparkSession, options: QueueOptions, limits: PollLimits)
     return open_stream(spark, Queues)
 
 
-def number_deliveries(polled: DataFrame, batch_id: int) -> DataFrame:
-    """Make the delivery and poll ids, which the source keeps distinct within one batch, distinct across batches."""
-    first_id = F.lit(batch_id << (_RECEIVER_BITS + _ROW_BITS))
-    return polled.withColumns({name: F.col(name) + first_id for name in ("delivery_id", "poll_id")})
+def found_nothing_since(query: StreamingQuery, epoch_s: float) -> bool:
+    """Whether the last batch of a query on :func:`poll_queues` began after the given time and found no message."""
+    progress = query.lastProgress
+    if progress is None or "addBatch" not in progress.durationMs:
+        return False
+    (source,) = json.loads(progress.json)["sources"]
+    return source["numInputRows"] == 0 and source["endOffset"]["second"] >= epoch_s

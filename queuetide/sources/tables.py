@@ -17,8 +17,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole table, with its declared schema."""
-    return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(data_dir, name))
+    """The whole table, with its declared columns only, even if it lies in partition folders."""
+    schema = StructType.fromDDL(schemas.BY_TABLE[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +35,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *columns: str, b
     """
     table = read_table(spark, data_dir, name).select(*(columns or ["*"]))
     path = table_path(data_dir, name)
-    if batches is None:
-        return stream_files(spark, path, table.schema)
-    files = len(table.inputFiles())
-    if files < batches:
-        path = work_dir(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        files = len(storage.glob(spark, f"{path}/*.parquet"))
-    return stream_files(spark, path, table.schema, files_per_batch=max(1, math.ceil(files / batches)))
+    files_per_batch = None
+    if batches is not None:
+        files = len(table.inputFiles())
+        if files < batches:
+            path = work_dir(spark, "replay")
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+            files = len(storage.glob(spark, f"{path}/*.parquet"))
+        files_per_batch = math.ceil(files / batches)
+    return stream_files(spark, path, table.schema, files_per_batch=files_per_batch).select(*table.columns)
 
 
 def stream_files(

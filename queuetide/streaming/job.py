@@ -15,15 +15,16 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from queuetide import schemas
+from queuetide import schemas, storage
 from queuetide.functions import times
 from queuetide.session import cached, settings
 from queuetide.sinks.batch_tables import BatchTable
 from queuetide.sources.queues import QueueSource
+from queuetide.sources.tables import stream_files
 
 BATCH_INTERVAL = f"{times.BATCH} seconds"
 
-_WATCH_SECONDS = 0.05
+WATCH_SECONDS = 0.05
 
 # A query copies the session's settings as it starts, so jobs that set their own must start one at a time.
 _STARTING = threading.Lock()
@@ -34,6 +35,7 @@ log = logging.getLogger(__name__)
 class StreamJob(ABC):
     """One streaming query, together with the ``upstream`` jobs that feed it."""
 
+    checkpoint_name = "checkpoint"
     query_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output: str, upstream: Sequence["StreamJob"] = ()):
@@ -87,7 +89,7 @@ class StreamJob(ABC):
         """Start this job's query alone, with the arguments of ``DataStreamWriter.trigger``."""
         rows = self.stream()
         with _STARTING, settings(self.spark, self.query_settings):
-            writer = self.sink(rows).option("checkpointLocation", f"{self.output}/checkpoint")
+            writer = self.sink(rows).option("checkpointLocation", f"{self.output}/{self.checkpoint_name}")
             return writer.trigger(**trigger).start()
 
     def _with_upstream(self) -> list["StreamJob"]:
@@ -99,7 +101,7 @@ class StreamJob(ABC):
             for job in self._with_upstream():
                 queries.append(job.start(processingTime=batch_interval))
             while all(query.isActive for query in queries):
-                if stop.wait(_WATCH_SECONDS):
+                if stop.wait(WATCH_SECONDS):
                     return None
             return next((query for query in queries if query.exception()), None)
         finally:
@@ -116,7 +118,7 @@ class AppendJob(StreamJob):
 
     @property
     def table_path(self) -> str:
-        """The table's folder. Other jobs can read it as a stream."""
+        """The table's folder."""
         return f"{self.output}/{self.table_name}"
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
@@ -126,6 +128,11 @@ class AppendJob(StreamJob):
         """The rows written so far."""
         return self.spark.read.schema(self.schema).parquet(self.table_path)
 
+    def follow(self) -> DataFrame:
+        """The table as a stream that has each committed row once. It reads the sink's log and lists no folders."""
+        storage.make_folder(self.spark, self.table_path)
+        return stream_files(self.spark, self.table_path, self.schema)
+
 
 class BatchwiseJob(StreamJob):
     """A job that handles each micro-batch as an ordinary DataFrame. An empty batch writes nothing."""
@@ -179,5 +186,5 @@ def stop_between_batches(query: StreamingQuery) -> None:
 
     finished = last_batch()
     while query.isActive and query.status["isTriggerActive"] and last_batch() == finished:
-        time.sleep(_WATCH_SECONDS)
+        time.sleep(WATCH_SECONDS)
     query.stop()

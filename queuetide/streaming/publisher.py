@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from queuetide import schemas, storage
+from queuetide import schemas
 from queuetide.functions.text import folder_name
 from queuetide.operators.publishing import address_events
-from queuetide.sinks.batch_tables import BatchTable
 from queuetide.sinks.queue_calls import send_messages
 from queuetide.sources.client import QueueOptions
 from queuetide.sources.queues import QueueSource, recorded_deletes
-from queuetide.sources.tables import stream_files
-from queuetide.streaming.job import AppendJob, BatchwiseJob
+from queuetide.streaming.job import AppendJob
 
 _MESSAGE_COLUMNS = ("message_id", "invocation_id", "queue_name", "invoked_at", "queue_url", "body")
 
@@ -58,28 +56,32 @@ class PublisherJob(AppendJob):
 
     def follow(self) -> DataFrame:
         """The outbox as a stream that has each message exactly once."""
-        storage.make_folder(self.spark, self.table_path)
-        return _outbox(stream_files(self.spark, self.table_path, self.schema))
+        return _outbox(super().follow())
 
 
-class SenderJob(BatchwiseJob):
-    """Send a publisher's messages to live queues, at least once. A batch that cannot be sent fails the job."""
+class SenderJob(AppendJob):
+    """Send a publisher's messages to live queues, at least once, and log the sends as the table ``send_results``.
+
+    A batch that cannot be sent fails the job and logs nothing, so the restart sends it again.
+    """
+
+    table_name = "send_results.parquet"
+    schema = schemas.SEND_RESULTS
 
     def __init__(self, publisher: PublisherJob, options: QueueOptions, output: str):
         super().__init__(publisher.spark, output, [publisher])
         self._publisher = publisher
         self._options = options
-        schema = "message_id string, invocation_id bigint, queue_name string, sent_message_id string"
-        self.receipts = BatchTable(self.spark, f"{self.output}/receipts", schema)
 
     def stream(self) -> DataFrame:
-        return self._publisher.follow().select("message_id", "invocation_id", "queue_name", "body")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.receipts.write_once(send_messages(batch, self._options), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.receipts.read()
+        due = self._publisher.follow().select("invocation_id", "queue_name", "body")
+        return send_messages(due, self._options).select(
+            "invocation_id",
+            "queue_name",
+            F.current_timestamp().alias("attempted_at"),
+            F.col("sent_message_id").alias("message_id"),
+            F.lit(None).cast("string").alias("error_code"),
+        )
 
 
 class PublishedQueues(QueueSource):

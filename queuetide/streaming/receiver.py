@@ -1,109 +1,109 @@
 """Receiving from live queues.
 
-A queue cannot be replayed, and Structured Streaming recovers by replaying. So a receiver job first lands what it
-polls, and all other jobs read that landing table. A message that was polled but not landed comes back by itself.
+A queue cannot be replayed, and Structured Streaming recovers by replaying. So one job does nothing but land what it
+polls, and everything else, deleting included, follows the landing table. That table shows only committed batches: a
+message that was polled but not landed is never deleted, and comes back by itself.
+
+The receiver's output folder is a data folder, so the ready-made queries run on it as it fills.
 """
 
-import threading
+import time
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuetide import schemas
-from queuetide.session import cached
-from queuetide.sinks.batch_tables import BatchTable
+from queuetide.functions import times
 from queuetide.sinks.queue_calls import delete_messages
 from queuetide.sources.client import QueueOptions
-from queuetide.sources.polling import PollLimits, number_deliveries, poll_queues
+from queuetide.sources.polling import PollLimits, found_nothing_since, poll_queues
 from queuetide.sources.queues import QueueSource
-from queuetide.streaming.job import BatchwiseJob, stop_between_batches
+from queuetide.streaming.job import WATCH_SECONDS, AppendJob, stop_between_batches
+
 
+class ReceiverJob(AppendJob):
+    """Poll queues in parallel and land the messages as the table ``queue_messages``. It deletes nothing."""
 
-class ReceiverJob(BatchwiseJob):
-    """Poll queues in parallel, land the messages and, with ``delete_on_receipt``, delete those that have landed."""
+    table_name = "queue_messages.parquet"
+    schema = f"{schemas.DELIVERIES}, received_date date"
+    partition_by = ("received_date",)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        options: QueueOptions,
-        output: str,
-        delete_on_receipt: bool = True,
-        limits: PollLimits | None = None,
-    ):
+    def __init__(self, spark: SparkSession, options: QueueOptions, output: str, limits: PollLimits | None = None):
         super().__init__(spark, output)
-        self.options = options
-        self.delete_on_receipt = delete_on_receipt
-        self.landing = BatchTable(spark, f"{self.output}/landing", schemas.DELIVERIES)
-        self.acks = BatchTable(spark, f"{self.output}/acks", schemas.ACKNOWLEDGEMENTS)
+        self._options = options
         self._limits = limits or PollLimits()
-        self._drained: threading.Event | None = None
 
     def stream(self) -> DataFrame:
-        return poll_queues(self.spark, self.options, self._limits)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        landed = self.landing.write_once(batch, batch_id)
-        if self.delete_on_receipt:
-            self.acks.write_once(self.delete(landed.select("delivery_id", "queue_name", "receipt_handle")), batch_id)
+        polled = poll_queues(self.spark, self._options, self._limits)
+        return polled.withColumn("received_date", times.utc_date(F.col("received_at")))
 
     def delete(self, requests: DataFrame) -> DataFrame:
         """Delete messages. Deletes wait on the network, so they get as many tasks as the polls, however few rows."""
-        return delete_messages(requests.repartition(self._limits.receivers), self.options)
-
-    def result(self) -> DataFrame:
-        """Per queue: the deliveries and messages landed, and the deletes that worked and failed."""
-        landed = (
-            self.landing.read()
-            .groupBy("queue_name")
-            .agg(F.count("*").alias("landed"), F.count_distinct("message_id").alias("messages"))
-        )
-        deletes = (
-            self.acks.read()
-            .groupBy("queue_name")
-            .agg(F.count_if(F.col("error").isNull()).alias("deleted"), F.count("error").alias("failed_deletes"))
-        )
-        return landed.join(deletes, "queue_name", "left").fillna(0)
+        return delete_messages(requests.repartition(self._limits.receivers), self._options)
 
     def drain(self) -> Self:
         """Poll until one whole batch finds every queue empty."""
-        self._drained = threading.Event()
-        query = self.start(processingTime="200 milliseconds")
+        started = time.time()
+        query = self.start(processingTime="1 second")
         try:
-            while not self._drained.is_set() and not query.awaitTermination(0.05):
+            while not query.awaitTermination(WATCH_SECONDS) and not found_nothing_since(query, started):
                 continue
         finally:
             stop_between_batches(query)
-            self._drained = None
         return self
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.landing.has(batch_id):
-            # The batch landed before a failure, so only its deletes can be left to do.
-            self.process(batch, batch_id)
-        elif self._drained is None or not self._drained.is_set():
-            with cached(number_deliveries(batch, batch_id)) as polled:
-                if polled.count():
-                    self.process(polled, batch_id)
-                elif self._drained is not None:
-                    self._drained.set()
+
+class DeleteOnReceiptJob(AppendJob):
+    """Delete every message that a receiver has landed, and log the calls beside it as the table ``delete_requests``."""
+
+    table_name = "delete_requests.parquet"
+    schema = f"{schemas.DELETE_REQUESTS}, queue_name string"
+    checkpoint_name = "delete-checkpoint"
+
+    def __init__(self, receiver: ReceiverJob):
+        super().__init__(receiver.spark, receiver.output, [receiver])
+        self._receiver = receiver
+
+    def stream(self) -> DataFrame:
+        landed = self._receiver.follow().select("delivery_id", "queue_name", "receipt_handle")
+        return self._receiver.delete(landed).select(
+            F.col("delivery_id").alias("request_id"),
+            "queue_url",
+            "receipt_handle",
+            F.current_timestamp().alias("requested_at"),
+            F.col("error").alias("error_code"),
+            "queue_name",
+        )
+
+    def result(self) -> DataFrame:
+        """Per queue: the deliveries and messages landed, and the deletes that worked and failed."""
+        landed = (
+            self._receiver.result()
+            .groupBy("queue_name")
+            .agg(F.count("*").alias("landed"), F.count_distinct("message_id").alias("messages"))
+        )
+        failed = F.col("error_code").isNotNull()
+        outcomes = [F.count_if(~failed).alias("deleted"), F.count_if(failed).alias("failed_deletes")]
+        return landed.join(super().result().groupBy("queue_name").agg(*outcomes), "queue_name", "left").fillna(0)
 
 
 class LiveQueues(QueueSource):
     """Live queues as the source of a job, by way of a receiver's landing table.
 
-    If the receiver doesn't delete on receipt, a message is deleted when the job acknowledges it. Otherwise the job's
-    acknowledgement only records that it is done with the row, and the receiver's ``acks`` has the deletes.
+    With ``delete_on_receipt`` a message is deleted as soon as it has landed, and the job's acknowledgement only
+    records that it is done with the row. Without, the message stays in its queue until the job acknowledges it.
     """
 
-    def __init__(self, receiver: ReceiverJob):
-        super().__init__(receiver.spark, [receiver])
+    def __init__(self, receiver: ReceiverJob, delete_on_receipt: bool = True):
+        super().__init__(receiver.spark, [DeleteOnReceiptJob(receiver) if delete_on_receipt else receiver])
         self._receiver = receiver
+        self._delete_on_receipt = delete_on_receipt
 
     def deliveries(self, *columns: str) -> DataFrame:
-        return self._receiver.landing.stream().select(*(columns or ["*"]))
+        return self._receiver.follow().drop("received_date").select(*(columns or ["*"]))
 
     def delete(self, requests: DataFrame) -> DataFrame:
-        if self._receiver.delete_on_receipt:
+        if self._delete_on_receipt:
             return requests.withColumns(dict.fromkeys(["queue_url", "error"], F.lit(None).cast("string")))
         return self._receiver.delete(requests)

@@ -31,7 +31,8 @@ class FakeClient:
 
     def receive(self, queue_url: str) -> list[Message]:
         self._call("receive")
-        free = (file for file in sorted(Path(queue_url).glob("*.body")) if _mark(file, ".received"))
+        timeouts = len(list(self._root.glob("*.timeout")))
+        free = (file for file in _undeleted(Path(queue_url), "*.body") if _mark(file, f".received{timeouts}"))
         attributes = {"SenderId": "tester"}, {"Priority": {"string_value": "1", "data_type": "Number"}}
         return [
             Message(file.stem, file.name, file.read_text("utf-8"), None, *attributes)
@@ -89,15 +90,22 @@ class FakeQueues:
         for _ in range(times):
             (self.root / f"{kind}-{uuid.uuid4().hex}.fault").touch()
 
+    def end_visibility_timeouts(self) -> None:
+        """Offer the messages again that were received and not deleted."""
+        (self.root / f"{uuid.uuid4().hex}.timeout").touch()
+
     def bodies(self, queue_name: str = "*") -> list[str]:
         """The messages that haven't been deleted."""
-        files = self.root.glob(f"{queue_name}/*.body")
-        return sorted(file.read_text("utf-8") for file in files if not file.with_suffix(".deleted").exists())
+        return sorted(file.read_text("utf-8") for file in _undeleted(self.root, f"{queue_name}/*.body"))
 
     def calls(self) -> list[str]:
         return (self.root / "calls.log").read_text().splitlines()
 
 
+def _undeleted(folder: Path, pattern: str) -> list[Path]:
+    return [file for file in sorted(folder.glob(pattern)) if not file.with_suffix(".deleted").exists()]
+
+
 def _store(queue: Path, body: str) -> str:
     draft = queue / uuid.uuid4().hex
     draft.write_text(body, "utf-8")

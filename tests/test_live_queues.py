@@ -11,17 +11,19 @@ import pytest
 from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from queuetide.plans.deletes import pending_messages
 from queuetide.sinks.outbox import Outbox
 from queuetide.sources.boto_client import BotoClient
 from queuetide.sources.client import Credentials, Message, QueueOptions
 from queuetide.sources.polling import PollLimits, QueueReader
+from queuetide.sources.queues import StoredQueues
 from queuetide.sources.tables import read_table, stream_table
-from queuetide.streaming.counts import WordCountJob
+from queuetide.streaming.counts import RunningWordTotalsJob, WordCountJob
 from queuetide.streaming.publisher import PublisherJob, SenderJob
-from queuetide.streaming.receiver import LiveQueues, ReceiverJob
+from queuetide.streaming.receiver import DeleteOnReceiptJob, LiveQueues, ReceiverJob
 from queuetide.streaming.retained import AckLedgerJob, EnvelopeBodyCountJob
 from queuetide.streaming.user_code import HandlerJob
-from tests.crashes import run_with_crashes
+from tests.crashes import CRASH
 from tests.fake_queues import UNDELETABLE, FakeClient, FakeQueues
 from tests.support import START, assert_rows, frame, rows_of, write_tables
 
@@ -30,27 +32,28 @@ ONE_RECEIVER = PollLimits(receivers=1)
 OUTGOING = "number int, queue_name string, body string"
 
 
-def receiver(spark, tmp_path, options, delete_on_receipt=True, limits=ONE_RECEIVER):
-    return ReceiverJob(spark, options, str(tmp_path / "receiver"), delete_on_receipt, limits)
+def receiver(spark, tmp_path, options, limits=ONE_RECEIVER):
+    return ReceiverJob(spark, options, str(tmp_path / "receiver"), limits)
 
 
 @pytest.mark.parametrize(("receivers", "shares"), [(1, ["abc"]), (2, ["ac", "b"]), (5, ["a", "b", "c", "a", "b"])])
 def test_every_queue_has_a_receiver(receivers, shares):
     reader = QueueReader(QueueOptions(list("abc"), client_factory=FakeClient), PollLimits(receivers))
-    assert ["".join(partition.queue_names) for partition in reader.partitions({}, {})] == shares
+    assert ["".join(partition.queue_names) for partition in reader.partitions({}, {"second": 1})] == shares
 
 
 @pytest.mark.parametrize("receivers", [2, 4])
 def test_every_message_lands_once_and_is_deleted(spark, tmp_path, receivers):
     service = FakeQueues(tmp_path / "service", busy=[f"é:{number}" for number in range(45)], quiet=["", "x"], idle=[])
     offered = service.bodies()
-    job = receiver(spark, tmp_path, service.options(), limits=PollLimits(receivers, messages=20)).drain()
-    landed = job.landing.read()
+    job = DeleteOnReceiptJob(receiver(spark, tmp_path, service.options(), PollLimits(receivers, messages=20))).drain()
+    landed = read_table(spark, job.output, "queue_messages")
     assert_rows(landed.select("body"), [(body,) for body in offered])
     attributes = landed.select("attributes.SenderId", "message_attributes.Priority.data_type")
     assert_rows(attributes.distinct(), [("tester", "Number")])
     assert landed.select("delivery_id").distinct().count() == len(offered)
-    assert len(job.landing.batches()) > 1
+    commits = (tmp_path / "receiver/queue_messages.parquet/_spark_metadata").glob("[0-9]*")
+    assert sum("part-" in commit.read_text() for commit in commits) > 1
     assert_rows(job.result(), [("busy", 45, 45, 45, 0), ("quiet", 2, 2, 2, 0)])
     assert service.bodies() == []
     calls = Counter(service.calls())
@@ -58,26 +61,47 @@ def test_every_message_lands_once_and_is_deleted(spark, tmp_path, receivers):
 
 
 def test_an_empty_poll_writes_nothing(spark, tmp_path):
-    receiver(spark, tmp_path, FakeQueues(tmp_path / "service", idle=[]).options()).drain()
-    assert [folder.name for folder in (tmp_path / "receiver").iterdir()] == ["checkpoint"]
+    service = FakeQueues(tmp_path / "service", idle=[])
+    assert DeleteOnReceiptJob(receiver(spark, tmp_path, service.options())).drain().result().isEmpty()
+    assert not list(tmp_path.rglob("part-*")) and "delete" not in service.calls()
 
 
 def test_receiver_reconnects_pauses_and_records_failed_deletes(spark, tmp_path):
     service = FakeQueues(tmp_path / "service", jobs=[UNDELETABLE, *map(str, range(24))])
     service.fail("receive", times=2)
     service.fail("delete")
-    job = receiver(spark, tmp_path, service.options(poll_pause_ms=100)).drain()
+    job = DeleteOnReceiptJob(receiver(spark, tmp_path, service.options(poll_pause_ms=100))).drain()
     assert_rows(job.result(), [("jobs", 25, 25, 24, 1)])
     assert service.bodies() == [UNDELETABLE]
-    polls = [time for (time,) in rows_of(job.landing.read().select("received_at").distinct())]
+    assert_rows(pending_messages(spark, job.output).select("queue_name", "failed_deletes"), [("jobs", 1)])
+    landed = read_table(spark, job.output, "queue_messages")
+    polls = [time for (time,) in rows_of(landed.select("received_at").distinct())]
     assert len(polls) == 3 and all(b - a >= timedelta(milliseconds=100) for a, b in pairwise(polls))
 
 
-def test_a_crash_between_landing_and_deleting_loses_nothing(spark, tmp_path):
+def test_messages_that_were_polled_but_not_landed_are_not_deleted(spark, tmp_path):
+    class CannotWrite(ReceiverJob):
+        def stream(self):
+            return super().stream().withColumn("body", F.raise_error(CRASH).cast("string"))
+
     service = FakeQueues(tmp_path / "service", jobs=["a", "b"])
-    job = run_with_crashes(lambda: receiver(spark, tmp_path, service.options()), ReceiverJob.drain)
+    with pytest.raises(StreamingQueryException, match=CRASH):
+        DeleteOnReceiptJob(CannotWrite(spark, service.options(), str(tmp_path / "receiver"), ONE_RECEIVER)).drain()
+    assert service.bodies() == ["a", "b"]
+    service.end_visibility_timeouts()
+    job = DeleteOnReceiptJob(receiver(spark, tmp_path, service.options())).drain()
+    assert_rows(job.result(), [("jobs", 2, 2, 2, 0)])
+    assert service.bodies() == []
+
+
+def test_messages_landed_before_a_stop_are_deleted_after_it_and_can_be_replayed(spark, tmp_path):
+    service = FakeQueues(tmp_path / "service", jobs=["a", "a:b"])
+    receiver(spark, tmp_path, service.options()).drain()
+    job = DeleteOnReceiptJob(receiver(spark, tmp_path, service.options())).drain()
     assert_rows(job.result(), [("jobs", 2, 2, 2, 0)])
     assert service.bodies() == []
+    replay = RunningWordTotalsJob(StoredQueues(spark, job.output), str(tmp_path / "replay")).drain()
+    assert_rows(replay.result().select("word", "n"), [("a", 2), ("b", 1)])
 
 
 def test_credentials_reach_the_client_and_nothing_else(spark, tmp_path):
@@ -103,16 +127,19 @@ def test_words_of_live_queues_are_counted_across_runs(spark, tmp_path):
 
 def test_retained_messages_are_deleted_by_the_job_and_not_on_receipt(spark, tmp_path):
     service = FakeQueues(tmp_path / "service", jobs=["a:b", "a:b", "c"])
-    retaining = receiver(spark, tmp_path, service.options(), delete_on_receipt=False).drain()
+    retaining = receiver(spark, tmp_path, service.options())
+    job = EnvelopeBodyCountJob(LiveQueues(retaining, delete_on_receipt=False), str(tmp_path / "job"))
+    for feeder in job.upstream:
+        feeder.drain()
     assert len(service.bodies()) == 3
-    job = EnvelopeBodyCountJob(LiveQueues(retaining), str(tmp_path / "job")).drain()
+    job.drain()
     assert_rows(job.result().select("body", "n"), [("a:b", 2), ("c", 1)])
     assert service.bodies() == []
 
 
 def test_a_failed_delete_stays_in_the_ledger_and_stops_no_other(spark, tangled_dir, tmp_path):
     service = FakeQueues(tmp_path / "service", jobs=["a", UNDELETABLE, "b"])
-    source = LiveQueues(receiver(spark, tmp_path, service.options(), delete_on_receipt=False))
+    source = LiveQueues(receiver(spark, tmp_path, service.options()), delete_on_receipt=False)
     job = AckLedgerJob(source, str(tmp_path / "job"), read_table(spark, tangled_dir, "queues")).drain()
     assert job.result().count() == 3
     assert_rows(job.acks.read().select("error"), [(None,), (None,), ("Denied",)])
@@ -121,7 +148,7 @@ def test_a_failed_delete_stays_in_the_ledger_and_stops_no_other(spark, tangled_d
 
 def test_a_message_whose_handler_fails_stays_in_its_queue(spark, tmp_path):
     service = FakeQueues(tmp_path / "service", jobs=["2", "no number", "3"])
-    source = LiveQueues(receiver(spark, tmp_path, service.options(), delete_on_receipt=False))
+    source = LiveQueues(receiver(spark, tmp_path, service.options()), delete_on_receipt=False)
     job = HandlerJob(source, str(tmp_path / "job"), lambda: nullcontext(10), lambda ten, body: str(ten * int(body)))
     assert_rows(job.drain().result().select("status", "outcome"), [("done", "20"), ("done", "30"), ("failed", None)])
     assert service.bodies() == ["no number"]
