@@ -9,24 +9,28 @@ from pyspark.sql import functions as F
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_MEMBER_WITH_NUMBER = r'"(?<!\\")\s*+:\s*+[-\d]'
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
 
+# The characters with which Spark writes a number, down to -Infinity for one that is too large.
+_NUMBER_CHARACTERS = "-.0123456789EInfity"
 
-def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a parsed JSON value that is computed once per row, however many filters and columns use it.
+
+def with_parsed(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add parsed JSON values that are computed once per row, however many filters and columns use them.
 
     Behind a plain projection the optimizer would copy the parse into each filter; it doesn't look through a
     generator. This also tells the session that a repeated member name keeps its last value, which Spark offers only
     as a setting.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    for name, value in values.items():
+        rows = rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows
 
 
-def numbers_as_strings(text: Column) -> Column:
-    """Put quotes around the numbers that are member values, so that ``1.50`` is read as written and not as 1.5."""
-    return F.when(text.rlike(_MEMBER_WITH_NUMBER), F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')).otherwise(text)
+def parse_numbers_as_strings(text: Column) -> Column:
+    """Parse valid JSON with quotes put around the numbers that are member values, so that they stay as written."""
+    return F.try_parse_json(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"'))
 
 
 def boxed_value(text: Column) -> Column:
@@ -49,14 +53,19 @@ def is_object(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "struct<>").isNotNull()
 
 
-def is_array(value: Column, path: str = "$") -> Column:
-    """Whether there is an array at the path."""
-    return F.try_variant_get(value, path, "array<struct<>>").isNotNull()
+def object_members(value: Column, path: str = "$") -> Column:
+    """The members of the object at the path as a map, with null for those that aren't objects; else null."""
+    return F.try_variant_get(value, path, "map<string, struct<>>")
+
+
+def array_members(value: Column, path: str = "$") -> Column:
+    """The members of the object at the path as a map, with null for those that aren't arrays; else null."""
+    return F.try_variant_get(value, path, "map<string, array<struct<>>>")
 
 
 def member_names(value: Column, path: str = "$") -> Column:
     """The names of the members of the object at the path; null for any other value."""
-    return F.map_keys(F.try_variant_get(value, path, "map<string, struct<>>"))
+    return F.map_keys(object_members(value, path))
 
 
 def text_at(value: Column, path: str) -> Column:
@@ -64,16 +73,23 @@ def text_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "string")
 
 
+def text_as_written(value: Column, source: Column, path: str) -> Column:
+    """Like :func:`text_at` for a member, but a number keeps the spelling it has in ``source``: 1.50, and not 1.5.
+
+    Only where the member looks like a number is the source parsed a second time.
+    """
+    text = text_at(value, path)
+    looks_numeric = (text != "") & (F.ltrim(text, F.lit(_NUMBER_CHARACTERS)) == "")
+    return F.when(looks_numeric, text_at(parse_numbers_as_strings(source), path)).otherwise(text)
+
+
 def string_at(value: Column, path: str) -> Column:
     """The string at the path; null for a value of any other type."""
-    return _exactly(value, path, "STRING")
+    # Any value can be read as a string, but only a string can be read as bytes.
+    return F.try_variant_get(value, path, "binary").cast("string")
 
 
 def integer_at(value: Column, path: str) -> Column:
     """The 64-bit integer at the path; null for fractions, quoted digits and any other value."""
-    return _exactly(value, path, "BIGINT")
-
-
-def _exactly(value: Column, path: str, data_type: str) -> Column:
     found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    return F.when(found == data_type, F.try_variant_get(value, path, data_type))
+    return F.when(found == "BIGINT", F.try_variant_get(value, path, "bigint"))

@@ -47,7 +47,7 @@ def decode(envelopes: DataFrame, allow_unknown_members: bool = False) -> DataFra
 
     The first of these applies: ``empty``, ``not_object``, ``unknown_member``, ``wrong_type``.
     """
-    return _decoded(envelopes, allow_unknown_members).drop("parsed")
+    return _decoded(envelopes, allow_unknown_members).drop("parsed", "objects", "arrays")
 
 
 def readable(decoded: DataFrame) -> DataFrame:
@@ -96,10 +96,14 @@ def messages(envelopes: DataFrame) -> DataFrame:
 
 def custom_attributes(envelopes: DataFrame) -> DataFrame:
     """One row per readable envelope and attribute that its sender set."""
-    attributes = F.try_variant_get(
-        "parsed", "$.messageAttributes", "map<string, struct<stringValue: string, dataType: string>>"
+    path, typed = "$.messageAttributes", "map<string, struct<stringValue: string, dataType: string>>"
+    has_some = F.array_size(json_values.member_names(F.col("parsed"), path)) > 0
+    attributes = F.try_variant_get(json_values.parse_numbers_as_strings(F.col("envelope")), path, typed)
+    entries = (
+        readable(_decoded(envelopes))
+        .where(has_some)
+        .select("envelope_id", F.explode(attributes).alias("attr_name", "attribute"))
     )
-    entries = readable(_decoded(envelopes)).select("envelope_id", F.explode(attributes).alias("attr_name", "attribute"))
     return entries.select(
         "envelope_id",
         "attr_name",
@@ -110,41 +114,43 @@ def custom_attributes(envelopes: DataFrame) -> DataFrame:
 
 def unknown_members(envelopes: DataFrame) -> DataFrame:
     """Per queue and unknown member: how many envelopes had it, and when the first and the last came."""
+    names = _unknown(json_values.member_names(F.col("parsed")))
     return (
         _parsed(envelopes)
-        .select("queue_name", "received_at", F.explode(_unknown_names(F.col("parsed"))).alias("member_name"))
+        .select("queue_name", "received_at", F.explode(names).alias("member_name"))
         .groupBy("queue_name", "member_name")
         .agg(F.count("*").alias("n"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
     )
 
 
 def _parsed(envelopes: DataFrame) -> DataFrame:
-    value = F.try_parse_json(json_values.numbers_as_strings(F.col("envelope")))
-    return json_values.with_parsed(envelopes, "parsed", value)
+    return json_values.with_parsed(envelopes, parsed=F.try_parse_json("envelope"))
 
 
 def _decoded(envelopes: DataFrame, allow_unknown_members: bool = False) -> DataFrame:
-    parsed = F.col("parsed")
-    no_object = F.when(F.col("envelope").rlike(r"[^ \t\r\n]"), "not_object").otherwise("empty")
-    reason = F.when(~json_values.is_object(parsed), no_object)
+    envelope, parsed = F.col("envelope"), F.col("parsed")
+    no_object = F.when(envelope.rlike(r"[^ \t\r\n]"), "not_object").otherwise("empty")
+    reason = F.when(F.col("objects").isNull(), no_object)
     if not allow_unknown_members:
-        reason = reason.when(F.array_size(_unknown_names(parsed)) > 0, "unknown_member")
-    reason = reason.when(_has_wrong_type(parsed), "wrong_type")
-    scalars = {column: json_values.text_at(parsed, f"$.{member}") for member, column in SCALAR_MEMBERS.items()}
-    return _parsed(envelopes).withColumns({**scalars, "reason": reason})
+        reason = reason.when(F.array_size(_unknown(F.map_keys("objects"))) > 0, "unknown_member")
+    reason = reason.when(_has_wrong_type(), "wrong_type")
+    scalars = {
+        column: json_values.text_as_written(parsed, envelope, f"$.{member}")
+        for member, column in SCALAR_MEMBERS.items()
+    }
+    kinds = {"objects": json_values.object_members(parsed), "arrays": json_values.array_members(parsed)}
+    return json_values.with_parsed(_parsed(envelopes), **kinds).withColumns({**scalars, "reason": reason})
 
 
-def _unknown_names(parsed: Column) -> Column:
-    return F.array_except(json_values.member_names(parsed), F.lit([*SCALAR_MEMBERS, *OBJECT_MEMBERS]))
+def _unknown(names: Column) -> Column:
+    return F.array_except(names, F.lit([*SCALAR_MEMBERS, *OBJECT_MEMBERS]))
 
 
-def _has_wrong_type(parsed: Column) -> Column:
-    not_scalar = [
-        json_values.is_object(parsed, f"$.{member}") | json_values.is_array(parsed, f"$.{member}")
-        for member in SCALAR_MEMBERS
-    ]
+def _has_wrong_type() -> Column:
+    objects, arrays = F.col("objects"), F.col("arrays")
+    not_scalar = [objects[member].isNotNull() | arrays[member].isNotNull() for member in SCALAR_MEMBERS]
     not_object = [
-        ~json_values.is_object(parsed, f"$.{member}") & json_values.text_at(parsed, f"$.{member}").isNotNull()
+        objects[member].isNull() & json_values.text_at(F.col("parsed"), f"$.{member}").isNotNull()
         for member in OBJECT_MEMBERS
     ]
     return reduce(or_, not_scalar + not_object)

@@ -24,7 +24,7 @@ def records(rows: DataFrame, column: str, *keep: str) -> DataFrame:
     candidates = rows.where(text.contains("{") & text.contains("["))
     elements = json_values.unboxed(F.col("box"), text, "$.Records", "array<variant>")
     return (
-        json_values.with_parsed(candidates, "box", json_values.boxed_value(text))
+        json_values.with_parsed(candidates, box=json_values.boxed_value(text))
         .select(*keep, F.posexplode(elements).alias("record_no", "record"))
         .where(json_values.is_object(record))
         .select(

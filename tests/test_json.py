@@ -46,6 +46,9 @@ BODIES = {
     '{"body":1}': "1",
     '{"body": -1.50}': "-1.50",
     '{"body":1E+400}': "1E+400",
+    '{"body":-0}': "-0",
+    '{"body":1e-7}': "1e-7",
+    '{"body":"1.50","messageId":1.0}': "1.50",
     '{"body":true}': "true",
     '{"body":"null"}': "null",
     '{"body":"a","body":"b"}': "b",
@@ -78,6 +81,14 @@ def test_scalar_members_are_read_as_written(spark):
     assert decoded(spark, BODIES, "body") == BODIES
 
 
+def test_numbers_keep_their_spelling_behind_a_long_body_and_in_attributes(spark):
+    body = json.dumps('"k":1\\' * 40_000)
+    text = f'{{"body":{body},"messageId":1.50,"messageAttributes":{{"Priority":{{"stringValue":2.50}}}}}} "tail'
+    rows = frame(spark, schemas.ENVELOPES, [(1, "jobs", START, text)])
+    assert_rows(envelopes.messages(rows).select("message_id", "body"), [("1.50", json.loads(body))])
+    assert_rows(envelopes.custom_attributes(rows), [(1, "Priority", "2.50", None)])
+
+
 def test_encoded_deliveries_decode_to_their_values(spark, tangled_dir):
     deliveries = read_deliveries(spark, tangled_dir)
     scalars = list(envelopes.SCALAR_MEMBERS.values())

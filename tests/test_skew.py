@@ -65,9 +65,10 @@ def test_a_ranking_is_cut_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(words.batch_top_words(spark, sample_dir)))
 
 
-def test_decoding_parses_each_envelope_once_and_shuffles_nothing(spark, sample_dir):
-    plan = plan_of(envelopes.messages(read_table(spark, sample_dir, "envelopes")))
-    assert plan.count("parseJson") == 1 and "Exchange" not in plan
+def test_validating_parses_each_envelope_once_and_decoding_shuffles_nothing(spark, sample_dir):
+    decoded = envelopes.messages(read_table(spark, sample_dir, "envelopes"))
+    assert plan_of(decoded.select("envelope_id", "attribute_count", "custom_count")).count("parseJson") == 1
+    assert "Exchange" not in plan_of(decoded)
 
 
 @pytest.mark.parametrize("query", [deletes.pending_messages, deletes.delete_audit, messages.redelivery_histogram])
