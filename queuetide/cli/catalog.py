@@ -4,7 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from queuetide.operators.publishing import rows_as_messages
 from queuetide.sinks.outbox import Outbox
 from queuetide.sources.client import QueueOptions
 from queuetide.sources.polling import PollLimits
-from queuetide.sources.queues import QueueSource, StoredQueues
+from queuetide.sources.queues import QueueSource, StoredQueues, listed_queues
 from queuetide.sources.tables import read_table, stream_table
 from queuetide.sources.text import folder_lines, socket_lines
 from queuetide.streaming import counts, landing, lines, matching, monitors, once, retained
@@ -59,10 +59,11 @@ class Setup:
         return LiveQueues(self.receiver(f"{self.output}/receiver"), delete_on_receipt)
 
     def receiver(self, output: str) -> ReceiverJob:
-        """A receiver of the live queues."""
-        if not (self.live and self.options.queues):
-            raise UsageError("polling needs --live and at least one --queue")
-        return ReceiverJob(self.spark, self.options, output, self.limits)
+        """A receiver of the named queues or, if none is named, of those that the stored table lists for the region."""
+        if not (self.live and (self.options.queues or self.data_dir)):
+            raise UsageError("polling needs --live, and either --queue or --data with a table of queues")
+        queues = self.options.queues or listed_queues(self.table("queues"), self.options.region)
+        return ReceiverJob(self.spark, replace(self.options, queues=queues), output, self.limits)
 
     def send(self, outbox: Outbox) -> None:
         """Send what is due in an outbox, if the queues are live."""

@@ -16,16 +16,21 @@ _NUMBER_CHARACTERS = "-.0123456789EInfity"
 
 
 def with_parsed(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add parsed JSON values that are computed once per row, however many filters and columns use them.
+    """Add parsed JSON values, each :func:`computed_once`.
 
-    Behind a plain projection the optimizer would copy the parse into each filter; it doesn't look through a
-    generator. This also tells the session that a repeated member name keeps its last value, which Spark offers only
-    as a setting.
+    This also tells the session that a repeated member name keeps its last value, which Spark offers only as a setting.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    for name, value in values.items():
-        rows = rows.select("*", F.explode(F.array(value)).alias(name))
-    return rows
+    return computed_once(rows, **values)
+
+
+def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add or replace columns that are computed once per row, however many filters and columns use them.
+
+    Behind a plain projection the optimizer would copy the work into each filter; it doesn't look through a generator.
+    """
+    others = [name for name in rows.columns if name not in values]
+    return rows.select(*others, F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
 
 
 def parse_numbers_as_strings(text: Column) -> Column:

@@ -75,7 +75,8 @@ def verify(decoded: DataFrame) -> DataFrame:
         .when(F.col("md5_of_body").isNull(), "no_checksum")
         .when(~checksum_matches(F.col("body"), F.col("md5_of_body")), "mismatch")
     )
-    return decoded.withColumn("reason", F.coalesce("reason", unverified))
+    examined = {name: F.col(name) for name in ("message_id", "body", "md5_of_body", "reason")}
+    return json_values.computed_once(decoded, **examined).withColumn("reason", F.coalesce("reason", unverified))
 
 
 def messages(envelopes: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def _decoded(envelopes: DataFrame, allow_unknown_members: bool = False) -> DataF
         for member, column in SCALAR_MEMBERS.items()
     }
     kinds = {"objects": json_values.object_members(parsed), "arrays": json_values.array_members(parsed)}
-    return json_values.with_parsed(_parsed(envelopes), **kinds).withColumns({**scalars, "reason": reason})
+    return json_values.computed_once(_parsed(envelopes), **kinds).withColumns({**scalars, "reason": reason})
 
 
 def _unknown(names: Column) -> Column:

@@ -58,13 +58,22 @@ class RedeliveryModel:
     regression: LogisticRegressionModel | None = None
 
     def score(self, messages: DataFrame) -> DataFrame:
-        """Add the predicted ``risk`` and the ``baseline`` to rows with the columns in ``FEATURES``."""
-        scored = lookup(messages, self.queue_shares, ["queue_name"]).fillna({"baseline": self.overall_share})
+        """Add the predicted ``risk`` and the ``baseline`` to rows of :func:`labelled_messages`.
+
+        The model is evaluated once per combination of categories, and messages look theirs up.
+        """
+        pooled = _pool_rare_words(messages, self.last_words)
+        risks = materialize(self.score_cells(pooled.select(*FEATURES).distinct()), "redelivery-risks")
+        return lookup(pooled, risks, FEATURES)
+
+    def score_cells(self, cells: DataFrame) -> DataFrame:
+        """Add ``risk`` and ``baseline`` to combinations of ``FEATURES`` whose rare words are pooled."""
+        scored = lookup(cells, self.queue_shares, ["queue_name"]).fillna({"baseline": self.overall_share})
         risk = F.col("baseline")
         if self.regression is not None:
-            scored = self.regression.transform(_vectorized(_pool_rare_words(scored, self.last_words)))
+            scored = self.regression.transform(_vectorized(scored))
             risk = vector_to_array("probability")[1]
-        return scored.select(*messages.columns, risk.alias("risk"), "baseline")
+        return scored.select(*cells.columns, risk.alias("risk"), "baseline")
 
 
 def train(training: DataFrame) -> RedeliveryModel:
@@ -80,7 +89,7 @@ def train(training: DataFrame) -> RedeliveryModel:
     cells = materialize(cells, "redelivery-cells")
 
     share = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
-    values = [F.size(F.collect_set(name)) for name in FEATURES]
+    values = [F.count_distinct(name) for name in FEATURES]
     size, overall_share, queues, *categories = cells.agg(F.sum("weight"), share, *values).first()
     queue_shares = cells.groupBy("queue_name").agg(share.alias("baseline"))
     baseline = RedeliveryModel(queue_shares, overall_share or 0.0, last_words)
@@ -91,7 +100,7 @@ def train(training: DataFrame) -> RedeliveryModel:
         weightCol="weight", regParam=1 / (PRIOR_VARIANCE * size), standardization=False, maxIter=50, tol=1e-4
     )
     model = RedeliveryModel(queue_shares, overall_share, last_words, regression.fit(_vectorized(cells)))
-    (gain,) = model.score(cells).agg(_log_likelihood("risk") - _log_likelihood("baseline")).first()
+    (gain,) = model.score_cells(cells).agg(_log_likelihood("risk") - _log_likelihood("baseline")).first()
     return model if gain > sum(categories) - queues else baseline
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 BLOCK_BITS = 23
 
+# This many 64-bit hashes make a broadcast of at most about 250 MB.
+MAX_BROADCAST_KEYS = 4_000_000
+
 Fold = Callable[[str], Column]
 
 
@@ -22,6 +25,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Keep the rows whose values in the columns of ``wanted`` are among its rows, which may repeat.
+
+    Only hashes are compared, so that long keys cost no more than short ones. Very rarely the rows of another key
+    with the same hash are kept too. The hashes are counted first: up to ``max_broadcast`` are broadcast, and ``rows``
+    is then filtered where it is read; more are joined by a shuffle.
+    """
+    key_hash = F.xxhash64(*wanted.columns)
+    hashed, hashes = rows.withColumn("_wanted", key_hash), wanted.select(key_hash.alias("_wanted"))
+    if wanted.count() <= max_broadcast:
+        return hashed.join(F.broadcast(hashes), "_wanted", "left_semi").drop("_wanted")
+    return lookup(hashed, hashes.distinct(), ["_wanted"], "left_semi").drop("_wanted")
+
+
 def running_before(
     rows: DataFrame, keys: Sequence[str], position: Column, name: str, fold: Fold, value: Column
 ) -> DataFrame:

@@ -54,6 +54,7 @@ def top_words(deliveries: DataFrame, k: int = TOP) -> DataFrame:
     """The ``k`` most frequent words, each with its share of all word occurrences."""
     counts = count_words(deliveries)
     order = [F.desc("n"), F.asc("word")]
+    # The window sees only the rows that the limit has left.
     place = F.row_number().over(Window.orderBy(*order))
     share = F.col("n") / counts.agg(F.sum("n")).scalar()
     return counts.orderBy(*order).limit(k).select(place.alias("place"), "word", "n", share.alias("share"))

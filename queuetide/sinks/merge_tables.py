@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from queuetide.operators.skew import Fold, lookup
+from queuetide.operators.skew import Fold, narrow_to
 from queuetide.sinks.batch_tables import BatchTable
 from queuetide.storage import OwnFolders
 
@@ -26,55 +26,45 @@ def merge_by(*keys: str, **folds: Fold) -> Merge:
     return lambda rows: rows.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
 
-class MergeTable:
-    """A table whose rows are combined by ``merge``, which must give the same result however its input is grouped."""
+class ChangeTable:
+    """The rows of all batches so far, for a job that aggregates them itself.
+
+    ``merge`` is applied when batches are compacted, so it must not change what the job's aggregation gives.
+    """
 
     fan_in = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge):
         self._merge = merge
-        columns = StructType.fromDDL(schema)
-        self._levels = [BatchTable(spark, f"{path}/level-{level}", columns) for level in range(LEVELS)]
+        self._columns = StructType.fromDDL(schema)
+        self._levels = [BatchTable(spark, f"{path}/level-{level}", self._columns) for level in range(LEVELS)]
         self._own = OwnFolders(spark)
         self._compacted: list[str] = []
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Merge ``rows`` into the table and return the batch's merged changes. A replayed batch counts once."""
-        return self.upsert_merged(self._merge(rows), batch_id)
-
-    def upsert_merged(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """:meth:`upsert` for rows that need no merging among themselves, which saves a shuffle."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows as they are and return them. A replayed batch counts once."""
         self._compact(before=batch_id)
         return self._write(0, rows, batch_id)
 
-    def read(
+    def changes(
         self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
     ) -> DataFrame:
-        """The merged table.
+        """The stored rows.
 
         :param before: gives the table as it was when that batch began, which is what a replay of it has to see
-        :param matching: values of key columns; other keys are dropped before the merge shuffles anything
-        :param where: a condition on the stored changes; one on time lets Parquet statistics skip old files
+        :param matching: values of key columns; see :func:`~queuetide.operators.skew.narrow_to`
+        :param where: a condition on the stored rows; one on time lets Parquet statistics skip old files
         """
-        parts = self._parts(before)
-        rows = self._stored(parts)
-        if not any(parts):
-            return rows
-        if where is not None:
-            rows = rows.where(where)
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if sum(map(len, parts)) > 1:
-            rows = self._merge(rows)
-        return rows.select(*self._levels[0].schema.names)
+        return self._rows(self._parts(before), matching, where)
 
-    def changes(self) -> DataFrame:
-        """The stored rows without merging them, for a reader that aggregates them anyway."""
-        return self._stored(self._parts(before=None))
-
-    def _stored(self, parts: list[dict[int, str]]) -> DataFrame:
+    def _rows(self, parts: list[dict[int, str]], matching: DataFrame | None, where: Column | None) -> DataFrame:
         stored = [level.read_folders(batches.values()) for level, batches in zip(self._levels, parts) if batches]
-        return reduce(DataFrame.unionByName, stored) if stored else self._levels[0].read_folders([])
+        if not stored:
+            return self._levels[0].read_folders([])
+        rows = reduce(DataFrame.unionByName, stored)
+        if where is not None:
+            rows = rows.where(where)
+        return rows if matching is None else narrow_to(rows, matching)
 
     def _parts(self, before: int | None) -> list[dict[int, str]]:
         """Per level, the batches that no higher level covers. A compacted batch has the last number it covers."""
@@ -111,6 +101,26 @@ class MergeTable:
             self._compacted = compacted
 
 
+class MergeTable(ChangeTable):
+    """A table whose rows are combined by ``merge``, which must give the same result however its input is grouped."""
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Merge ``rows`` into the table and return the batch's merged changes. A replayed batch counts once."""
+        return self.append(self._merge(rows), batch_id)
+
+    def upsert_merged(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """:meth:`upsert` for rows that need no merging among themselves, which saves a shuffle."""
+        return self.append(rows, batch_id)
+
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The merged table. The arguments are those of :meth:`changes` and apply before anything is shuffled."""
+        parts = self._parts(before)
+        rows = self._rows(parts, matching, where)
+        return self._merge(rows).select(*self._columns.names) if sum(map(len, parts)) > 1 else rows
+
+
 def count_table(spark: SparkSession, path: str, keys: str, counters: Sequence[str] = ("n",)) -> MergeTable:
     """A table that adds up its ``counters`` per key; ``keys`` is the schema of the key columns."""
     schema = ", ".join([keys, *(f"{name} bigint" for name in counters)])

@@ -31,7 +31,7 @@ def custom_bodies(spark: SparkSession, source: type[DataSource], **options: str)
 
     class Stopping(source):
         def streamReader(self, schema):
-            signal.signal(signal.SIGTERM, lambda *_: sys.exit())
+            signal.signal(signal.SIGTERM, _exit_cleanly)
             return source.streamReader(self, schema)
 
     Stopping.__name__ = source.__name__
@@ -41,6 +41,12 @@ def custom_bodies(spark: SparkSession, source: type[DataSource], **options: str)
     return stream.toDF("body")
 
 
+def _exit_cleanly(number: int, frame: object) -> None:
+    """Leave by an exception, which runs the reader's clean-up, and keep a repeated signal from cutting that short."""
+    signal.signal(number, signal.SIG_IGN)
+    sys.exit()
+
+
 class ParquetColumnSource(DataSource):
     """Emits every value of one text column of a Parquet file or folder once.
 

@@ -82,6 +82,13 @@ class StoredQueues(QueueSource):
         return rows
 
 
+def listed_queues(queues: DataFrame, region: str | None) -> list[str]:
+    """The names in the table ``queues``, or those of one region, for :class:`QueueOptions`."""
+    if region is not None:
+        queues = queues.where(F.col("region_name") == region)
+    return sorted(name for (name,) in queues.select("queue_name").collect())
+
+
 def recorded_deletes(requests: DataFrame, queues: DataFrame) -> DataFrame:
     """Acknowledgements that call no service: each gets its queue's listed address, if any, and no error."""
     addressed = requests.join(queues.select("queue_name", "queue_url"), "queue_name", "left")

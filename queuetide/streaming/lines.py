@@ -70,7 +70,7 @@ class SocketLineJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         chunk_no, resume_chunk = F.col("chunk_no"), F.col("resume_chunk")
-        held = self.tails.read(before=batch_id, matching=batch.select(*CONNECTION)).drop("version")
+        held = self.tails.read(before=batch_id, matching=batch.select(*CONNECTION).distinct()).drop("version")
         resumes = held.where(chunk_no == resume_chunk).select(*CONNECTION, "resume_chunk", "resume_line")
         unsettled = lookup(batch, resumes, CONNECTION).where(resume_chunk.isNull() | (chunk_no > resume_chunk))
         line_no = F.col("line_no") + F.coalesce("resume_line", F.lit(0))

@@ -13,7 +13,7 @@ from queuetide.operators.deletes import HANDLE
 from queuetide.operators.messages import MESSAGE
 from queuetide.operators.skew import lookup
 from queuetide.session import cached
-from queuetide.sinks.merge_tables import MergeTable, merge_by
+from queuetide.sinks.merge_tables import ChangeTable, MergeTable, merge_by
 from queuetide.sources.queues import QueueSource
 from queuetide.streaming.job import QueueJob
 
@@ -21,6 +21,8 @@ DELETES = "receipt_handle string, deleted_at timestamp"
 
 _RECEIPTS = {"first_received_at": F.min, "last_received_at": F.max}
 
+_first_deletes = merge_by(*HANDLE, deleted_at=F.min)
+
 
 class DeleteMatchJob(QueueJob):
     """Match each delivery with its first delete within the visibility timeout, and flag those without one."""
@@ -29,7 +31,7 @@ class DeleteMatchJob(QueueJob):
         super().__init__(source, output)
         self._requests = requests
         self._queues = queues
-        self.deletes = MergeTable(self.spark, f"{self.output}/deletes", DELETES, lambda rows: rows.distinct())
+        self.deletes = ChangeTable(self.spark, f"{self.output}/deletes", DELETES, lambda rows: rows.distinct())
         self.matches = MergeTable(
             self.spark,
             f"{self.output}/matches",
@@ -43,12 +45,12 @@ class DeleteMatchJob(QueueJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived, new_deletes = _sides(batch)
-        new_deletes = self.deletes.upsert(new_deletes, batch_id)
+        new_deletes = self.deletes.append(new_deletes, batch_id)
         # The bounds in time let Parquet statistics skip the part of history that nothing in this batch can match.
         still_open = F.col("deadline") >= new_deletes.agg(F.min("deleted_at")).scalar()
         waiting = self.matches.read(before=batch_id, matching=new_deletes.select(*HANDLE), where=still_open)
         not_too_early = F.col("deleted_at") >= arrived.agg(F.min("received_at")).scalar()
-        early_deletes = self.deletes.read(before=batch_id, matching=arrived.select(*HANDLE), where=not_too_early)
+        early_deletes = self.deletes.changes(before=batch_id, matching=arrived.select(*HANDLE), where=not_too_early)
         deliveries = deletes.with_deadline(arrived, self._queues).unionByName(waiting.drop("deleted_at"))
         candidates = new_deletes.unionByName(early_deletes)
         with cached(deletes.with_delete_span(deliveries, candidates)) as spanned:
@@ -72,8 +74,8 @@ class MessageStateJob(QueueJob):
         self._handle_lifetime_s = handle_lifetime_s
         message = "queue_name string, message_id string"
         span = "first_received_at timestamp, last_received_at timestamp"
-        self.deletes = MergeTable(self.spark, f"{self.output}/deletes", DELETES, merge_by(*HANDLE, deleted_at=F.min))
-        self.handles = MergeTable(
+        self.deletes = ChangeTable(self.spark, f"{self.output}/deletes", DELETES, _first_deletes)
+        self.handles = ChangeTable(
             self.spark,
             f"{self.output}/handles",
             f"receipt_handle string, {message}, {span}",
@@ -92,12 +94,12 @@ class MessageStateJob(QueueJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived, new_deletes = _sides(batch)
-        arrived = self.handles.upsert(arrived.withColumns(dict.fromkeys(_RECEIPTS, F.col("received_at"))), batch_id)
-        new_deletes = self.deletes.upsert(new_deletes, batch_id)
+        arrived = self.handles.append(arrived.withColumns(dict.fromkeys(_RECEIPTS, F.col("received_at"))), batch_id)
+        new_deletes = self.deletes.append(new_deletes, batch_id)
         uses = arrived.select(*HANDLE, "first_received_at").union(new_deletes).toDF(*HANDLE, "used_at")
-        mentioned = uses.select(*HANDLE)
-        known = self.handles.read(before=batch_id, matching=mentioned, where=self._in_reach("last_received_at", uses))
-        deleted = self.deletes.read(matching=mentioned, where=self._in_reach("deleted_at", uses))
+        known = self.handles.changes(batch_id, uses.select(*HANDLE), self._in_reach("last_received_at", uses))
+        early_deletes = self.deletes.changes(batch_id, arrived.select(*HANDLE), self._in_reach("deleted_at", uses))
+        deleted = _first_deletes(new_deletes.unionByName(early_deletes))
         # A handle adds a delivery only the first time that it is seen.
         sightings = arrived.withColumn("deliveries", F.lit(1)).unionByName(known.withColumn("deliveries", F.lit(0)))
         touched = sightings.transform(merge_by(*HANDLE, *MESSAGE, deliveries=F.min, **_RECEIPTS))

@@ -7,7 +7,7 @@ from queuetide.functions import times
 from queuetide.operators import notifications, sessions, traffic
 from queuetide.operators.sessions import SENDER
 from queuetide.session import cached
-from queuetide.sinks.merge_tables import LatestTable, MergeTable, count_table, merge_by
+from queuetide.sinks.merge_tables import ChangeTable, LatestTable, MergeTable, count_table, merge_by
 from queuetide.sources.queues import QueueSource
 from queuetide.streaming.job import QueueJob
 
@@ -41,7 +41,7 @@ class SenderSessionsJob(QueueJob):
     def __init__(self, source: QueueSource, output: str):
         super().__init__(source, output)
         sender = "queue_name string, sender_id string"
-        self.activity = MergeTable(
+        self.activity = ChangeTable(
             self.spark,
             f"{self.output}/activity",
             f"""{sender}, minute_start timestamp, message_id string, deliveries bigint, first_at timestamp,
@@ -59,8 +59,8 @@ class SenderSessionsJob(QueueJob):
         return sessions.sender_activity(self.source.deliveries("queue_name", "received_at", "message_id", "attributes"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        active = self.activity.upsert(batch, batch_id)
-        known = self.sessions.read(before=batch_id, matching=active.select(*SENDER))
+        active = self.activity.append(batch, batch_id)
+        known = self.sessions.read(before=batch_id, matching=active.select(*SENDER).distinct())
         with cached(sessions.extend_sessions(known, sessions.minute_spans(active))) as extended:
             current = extended.where(F.col("replaces").isNull())
             since = current.agg(times.floor_time(F.min("session_start"), times.MINUTE)).scalar()

@@ -8,17 +8,22 @@ in this file. One that needs more, such as ``monkeypatch`` or the main thread, i
 import inspect
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from queuetide import schemas
 from queuetide.session import SESSION_DEFAULTS
+from queuetide.sinks import console
 from tests import long_tail, tangled
 from tests.support import write_tables
 
 THREADS = int(os.environ.get("TEST_THREADS", min(8, os.cpu_count())))
 
+# Thousands of small queries each run once, so the optimizing compiler would cost more than it saves.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m"
+
 _OUTCOME = pytest.StashKey[Future]()
 
 
@@ -34,7 +39,7 @@ def spark(tmp_path_factory, extra_settings):
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_DEFAULTS)
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m")
+        .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # Half an hour off UTC, so that anything which depends on the session's time zone shows.
@@ -74,8 +79,15 @@ def data_dirs(sample_dir, tangled_dir, tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="session")
+def quiet_console():
+    """Drop what jobs display by default; pytest cannot tell which test it belongs to."""
+    with mock.patch.object(console, "print", lambda *_, **__: None, create=True):
+        yield
+
+
 @pytest.fixture(scope="session", autouse=True)
-def side_by_side(request, spark, tmp_path_factory):
+def side_by_side(request, spark, quiet_console, tmp_path_factory):
     """Start the selected tests in threads. Each is then reported when pytest comes to it."""
 
     def argument(item, name):

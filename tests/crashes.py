@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark.errors import StreamingQueryException
 
 from queuetide.sinks.batch_tables import BatchTable, SnapshotTable
-from queuetide.sinks.merge_tables import LatestTable, MergeTable
+from queuetide.sinks.merge_tables import ChangeTable, LatestTable
 from queuetide.sinks.outbox import Outbox
 
 CRASH = "crash made up for the test"
@@ -19,7 +19,7 @@ def tables_of(owner: object) -> Iterator[object]:
     """The tables that a job holds, and the tables inside those."""
     for value in vars(owner).values():
         for part in value if isinstance(value, list) else [value]:
-            if isinstance(part, BatchTable | SnapshotTable | MergeTable | LatestTable | Outbox):
+            if isinstance(part, BatchTable | SnapshotTable | ChangeTable | LatestTable | Outbox):
                 yield part
                 yield from tables_of(part)
 

@@ -46,6 +46,14 @@ def test_the_whole_flow_runs_through_live_queues(spark, tmp_path):
     assert "send" in service.calls() and service.bodies() == []
 
 
+def test_without_names_the_listed_queues_of_the_region_are_received(spark, tmp_path):
+    service = FakeQueues(tmp_path / "service", near=["a"], far=["b"], unlisted=["c"])
+    queues = [{"queue_name": "near", "region_name": str(service.root)}, {"queue_name": "far", "region_name": "other"}]
+    data_dir = write_tables(tmp_path / "data", queues=queues)
+    call(spark, "drain", "receive", "--data", data_dir, "--output", tmp_path / "job", *live_options(service))
+    assert service.bodies() == ["b", "c"]
+
+
 @pytest.mark.parametrize("name", STREAMING_JOBS)
 def test_every_streaming_job_is_wired_to_a_stream(spark, tangled_dir, tmp_path, name):
     options = FakeQueues(tmp_path / "service", jobs=[]).options()

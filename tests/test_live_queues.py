@@ -56,8 +56,15 @@ def test_every_message_lands_once_and_is_deleted(spark, tmp_path, receivers):
     assert sum("part-" in commit.read_text() for commit in commits) > 1
     assert_rows(job.result(), [("busy", 45, 45, 45, 0), ("quiet", 2, 2, 2, 0)])
     assert service.bodies() == []
-    calls = Counter(service.calls())
-    assert calls["connect anonymous"] == calls["close"]
+
+
+def test_a_receiver_closes_every_connection_that_it_opens(tmp_path):
+    service = FakeQueues(tmp_path, jobs=["a"], other=["b"])
+    service.fail("receive")
+    reader = QueueReader(service.options(), ONE_RECEIVER)
+    (partition,) = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert [batch["body"].to_pylist() for batch in reader.read(partition)] == [["a", "b"]]
+    assert Counter(service.calls()) == {"connect anonymous": 2, "receive": 5, "close": 2}
 
 
 def test_an_empty_poll_writes_nothing(spark, tmp_path):
@@ -178,7 +185,8 @@ def test_an_outbox_sends_each_batch_once_within_the_limits_of_a_call(spark, tmp_
     outbox.send(service.options())
     outbox.send(service.options())
     assert service.bodies("small") == sorted(map(str, range(25))) and len(service.bodies("large")) == 2
-    assert service.calls().count("send") == 1 + 3 + 2
+    calls = Counter(service.calls())
+    assert calls["send"] == 1 + 3 + 2 and calls["connect anonymous"] == calls["close"]
     assert outbox.receipts.read().select("sent_message_id").distinct().count() == len(rows)
 
 

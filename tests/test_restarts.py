@@ -9,7 +9,7 @@ from collections.abc import Callable
 import pytest
 
 from queuetide.plans import consuming, deletes, objects, retained, sql, traffic
-from queuetide.sinks.merge_tables import MergeTable
+from queuetide.sinks.merge_tables import ChangeTable
 from queuetide.sources.queues import StoredQueues
 from queuetide.sources.tables import read_table, stream_table
 from queuetide.streaming import counts, landing, lines, matching, monitors, once, publisher
@@ -48,7 +48,7 @@ class Scenario:
         def make_eager_job():
             job = make_job()
             for table in tables_of(job):
-                if isinstance(table, MergeTable):
+                if isinstance(table, ChangeTable):
                     table.fan_in = 2
             return job
 

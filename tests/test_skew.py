@@ -55,6 +55,16 @@ def test_a_lookup_splits_the_rows_of_a_hot_key(spark):
     assert sum(sizes) == 30_000 and max(sizes) < 3_000
 
 
+@pytest.mark.parametrize(("max_broadcast", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_wanted_keys_are_broadcast_only_up_to_the_limit(spark, max_broadcast, join):
+    no_guessing = spark.newSession()
+    no_guessing.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = frame(no_guessing, "n int, key string", enumerate("abac"))
+    narrowed = skew.narrow_to(rows, frame(no_guessing, "key string", [("a",), ("a",), ("z",)]), max_broadcast)
+    assert join in plan_of(narrowed)
+    assert_rows(narrowed, [(0, "a"), (2, "a")])
+
+
 def test_words_are_combined_before_their_only_shuffle(spark, sample_dir):
     above, below = plan_of(count_words(read_deliveries(spark, sample_dir))).split("Exchange")
     assert "partial_count" in below and "ReadSchema: struct<body:string>" in below
