@@ -1,5 +1,9 @@
 """Declared schemas of the shared tables. Nothing is inferred, so drift in a file cannot change a running job."""
 
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
 QUEUES = """
     queue_name string, queue_url string, region_name string, visibility_timeout_s int, retention_s int,
     max_receive_count int, dead_letter_queue string
@@ -43,3 +47,8 @@ BY_TABLE = {
     "events": EVENTS,
     "documents": DOCUMENTS,
 }
+
+
+def keep_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named columns, in that order. This runs for every batch, and ``select`` calls the JVM five times a name."""
+    return rows.selectExpr(*(f"`{name.replace('`', '``')}`" for name in names))

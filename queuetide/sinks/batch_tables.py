@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from queuetide import storage
 from queuetide.operators.skew import lookup
+from queuetide.schemas import keep_columns
 
 _ATTEMPT = re.compile(r"/batch_id=(\d+)/attempt=(\d+)$")
 _FOLDER_COLUMNS = [StructField("batch_id", LongType()), StructField("attempt", LongType())]
@@ -49,7 +50,7 @@ class BatchTable:
         attempts = storage.glob(self.spark, f"{self.batch_path(batch_id)}/attempt=*")
         attempt = max((_numbers(folder)[1] for folder in attempts), default=-1) + 1
         folder = f"{self.batch_path(batch_id)}/attempt={attempt}"
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer = keep_columns(rows, self.schema.names).write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return self.read_folders([folder])
 
@@ -75,9 +76,8 @@ class BatchTable:
         if folders:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         else:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            rows = self.spark.range(0).select(*blanks).limit(0)
-        return rows.select(*self.schema.names, *(["batch_id"] if with_batch_id else []))
+            rows = self.spark.range(0).select(F.lit(None).cast(schema).alias("blank")).select("blank.*").limit(0)
+        return keep_columns(rows, [*self.schema.names, *(["batch_id"] if with_batch_id else [])])
 
     def _finished(self, batch_id: int | str) -> dict[int, str]:
         markers = storage.glob(self.spark, f"{self.batch_path(batch_id)}/attempt=*/_SUCCESS")

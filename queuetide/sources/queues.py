@@ -55,8 +55,9 @@ class StoredQueues(QueueSource):
         self._batches = batches
 
     def deliveries(self, *columns: str) -> DataFrame:
-        needed = dict.fromkeys(["queue_name", *columns]) if columns else ()
-        return self._stream("queue_messages", *needed).select(*(columns or ["*"]))
+        if columns and "queue_name" not in columns:
+            return self._stream("queue_messages", "queue_name", *columns).drop("queue_name")
+        return self._stream("queue_messages", *columns)
 
     def envelopes(self) -> DataFrame:
         return self._stream("envelopes")
@@ -78,7 +79,7 @@ class StoredQueues(QueueSource):
             rows = rows.where(F.col("queue_name").isin(*self._options.queues))
         if self._options.region is not None:
             in_region = self._catalog().where(F.col("region_name") == self._options.region)
-            rows = rows.join(in_region, "queue_name", "left_semi")
+            rows = rows.join(in_region, rows["queue_name"] == in_region["queue_name"], "left_semi")
         return rows
 
 

@@ -19,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table, with its declared columns only, even if it lies in partition folders."""
     schema = StructType.fromDDL(schemas.BY_TABLE[name])
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
+    return schemas.keep_columns(spark.read.schema(schema).parquet(table_path(data_dir, name)), schema.names)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +33,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *columns: str, b
     ``batches`` replays the rows at hand in about that many micro-batches. A file cannot be divided between batches,
     so a table with too few files is first copied into smaller ones; such a copy serves one run only.
     """
-    table = read_table(spark, data_dir, name).select(*(columns or ["*"]))
-    path = table_path(data_dir, name)
-    files_per_batch = None
+    declared = StructType.fromDDL(schemas.BY_TABLE[name])
+    schema = StructType([declared[column] for column in columns or declared.names])
+    path, files_per_batch = table_path(data_dir, name), None
     if batches is not None:
-        files = len(table.inputFiles())
-        if files < batches:
-            path = work_dir(spark, "replay")
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-            files = len(storage.glob(spark, f"{path}/*.parquet"))
+        path, files = _in_enough_files(spark.read.schema(schema).parquet(path), path, batches)
         files_per_batch = math.ceil(files / batches)
-    return stream_files(spark, path, table.schema, files_per_batch=files_per_batch).select(*table.columns)
+    return schemas.keep_columns(stream_files(spark, path, schema, files_per_batch=files_per_batch), schema.names)
+
+
+def _in_enough_files(table: DataFrame, path: str, wanted: int) -> tuple[str, int]:
+    """The path and number of the table's files, or of a copy's if they are fewer than wanted."""
+    files = len(table.inputFiles())
+    if files >= wanted:
+        return path, files
+    copy = work_dir(table.sparkSession, "replay")
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / wanted)).parquet(copy)
+    return copy, len(storage.glob(table.sparkSession, f"{copy}/*.parquet"))
 
 
 def stream_files(

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a Hadoop glob pattern."""
@@ -49,5 +51,5 @@ class OwnFolders:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, _PATH_CLASS)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

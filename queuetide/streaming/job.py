@@ -169,8 +169,8 @@ class QueueJob(BatchwiseJob):
 
     def acknowledge(self, deliveries: DataFrame, batch_id: int) -> None:
         """Delete the deliveries from their queues and record the outcome. Call this after everything else is stored."""
-        requests = deliveries.select("delivery_id", "queue_name", "receipt_handle").dropna(subset="receipt_handle")
-        self.acks.write_once(self.source.delete(requests), batch_id)
+        requests = schemas.keep_columns(deliveries, ["delivery_id", "queue_name", "receipt_handle"])
+        self.acks.write_once(self.source.delete(requests.dropna(subset="receipt_handle")), batch_id)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         super()._on_batch(batch, batch_id)
