@@ -16,7 +16,7 @@ from queuetide.sinks.console import show_rows
 from queuetide.sources.boto_client import BotoClient
 from queuetide.sources.client import QueueOptions
 from queuetide.sources.polling import PollLimits
-from queuetide.streaming.job import BATCH_INTERVAL, StreamJob
+from queuetide.streaming.job import BATCH_INTERVAL, RESTARTS, StreamJob
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -45,7 +45,7 @@ def _list() -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     with _stop_on_signal() as stop:
-        _streaming_job(spark, args).run(args.batch_interval, stop)
+        _streaming_job(spark, args).run(args.batch_interval, stop, args.restarts)
 
 
 def _drain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--export", metavar="FOLDER", help="write the whole result to this new folder, as Parquet")
     run = add("run", _run, STREAMING_JOBS, "run a streaming job until Ctrl-C or SIGTERM", job)
     run.add_argument("--batch-interval", default=BATCH_INTERVAL, help="time between batches (default: %(default)s)")
+    run.add_argument("--restarts", type=int, default=RESTARTS, help="restarts in a row at most (default: %(default)s)")
     add("drain", _drain, STREAMING_JOBS, "run a streaming job over the input at hand, then stop", job)
     add("show", _show, STREAMING_JOBS, "read what a streaming job has stored, without running it", job, export)
     add("batch", _batch, BATCH_JOBS, "run a batch job", job, export)

@@ -13,6 +13,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # No result depends on these.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default encoding of times has no statistics in Parquet, so a filter on time could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A hot key's rows are alike and compress well, so by bytes its partition looks less skewed than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     # These cut the fixed cost of a micro-batch: generated code is compiled once instead of once per streaming query,

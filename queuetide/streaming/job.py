@@ -24,6 +24,8 @@ from queuetide.sources.tables import stream_files
 
 BATCH_INTERVAL = f"{times.BATCH} seconds"
 
+RESTARTS = 60
+LONGEST_RESTART_PAUSE_S = 60
 WATCH_SECONDS = 0.05
 
 # A query copies the session's settings as it starts, so jobs that set their own must start one at a time.
@@ -51,27 +53,33 @@ class StreamJob(ABC):
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """Where the rows go."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's result so far, from its stored tables."""
+
     def run(
         self,
         batch_interval: str = BATCH_INTERVAL,
         stop: threading.Event | None = None,
-        restarts: int = 5,
+        restarts: int = RESTARTS,
         restart_pause_s: float = 2.0,
     ) -> None:
         """Run until ``stop`` is set, then let the current batch finish and close.
 
-        After a failure the job starts again from its checkpoint. It gives up, raising the error, when the same batch
-        has failed after ``restarts`` restarts.
+        After a failure the job starts again from its checkpoint, with a pause that doubles up to a minute. It gives up,
+        raising the error, when ``restarts`` restarts in a row finished no batch: by default after about an hour.
         """
         stop = stop or threading.Event()
-        failures = 0
+        failures, pause_s = 0, restart_pause_s
         while failed := self._run_until_failure(batch_interval, stop):
-            failures = 1 if any(progress.numInputRows for progress in failed.recentProgress) else failures + 1
-            if failures > restarts:
+            if any("addBatch" in progress.durationMs for progress in failed.recentProgress):
+                failures, pause_s = 0, restart_pause_s
+            if failures >= restarts:
                 raise failed.exception()
-            log.warning("%s failed and will be restarted: %s", type(self).__name__, failed.exception())
-            if stop.wait(restart_pause_s):
+            log.warning("%s failed and restarts in %g s: %s", type(self).__name__, pause_s, failed.exception())
+            if stop.wait(pause_s):
                 break
+            failures, pause_s = failures + 1, min(2 * pause_s, LONGEST_RESTART_PAUSE_S)
         log.info("%s has stopped", type(self).__name__)
 
     def drain(self) -> Self:
@@ -144,10 +152,6 @@ class BatchwiseJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch. This may be called again for the same batch after a failure at any point."""
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's result so far, from its stored tables."""
-
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
 

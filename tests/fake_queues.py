@@ -90,6 +90,9 @@ class FakeQueues:
         for _ in range(times):
             (self.root / f"{kind}-{uuid.uuid4().hex}.fault").touch()
 
+    def faults_to_come(self) -> int:
+        return len(list(self.root.glob("*.fault"))) - len(list(self.root.glob("*.happened")))
+
     def end_visibility_timeouts(self) -> None:
         """Offer the messages again that were received and not deleted."""
         (self.root / f"{uuid.uuid4().hex}.timeout").touch()

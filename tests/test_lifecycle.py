@@ -8,13 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from queuetide.sources.client import QueueOptions
+from queuetide.sources.polling import PollLimits
 from queuetide.sources.queues import StoredQueues
 from queuetide.sources.tables import read_table, stream_table
 from queuetide.sources.text import folder_lines, socket_lines
 from queuetide.streaming.counts import BodyCountJob, WordCountJob
 from queuetide.streaming.lines import TextWordCountJob
 from queuetide.streaming.publisher import PublishedQueues, PublisherJob
+from queuetide.streaming.receiver import ReceiverJob
 from tests.crashes import CRASH
+from tests.fake_queues import FakeQueues
 from tests.support import assert_rows, at, delivery, wait_until, write_tables
 
 
@@ -31,10 +34,10 @@ class FailingJob(WordCountJob):
 
 
 @contextmanager
-def running(job):
+def running(job, restarts=5):
     stop = threading.Event()
     with ThreadPoolExecutor(1) as pool:
-        outcome = pool.submit(job.run, "200 milliseconds", stop, restart_pause_s=0)
+        outcome = pool.submit(job.run, "200 milliseconds", stop, restarts, restart_pause_s=0)
         try:
             yield outcome
         finally:
@@ -73,6 +76,25 @@ def test_publisher_and_consumer_run_together_from_an_empty_start(spark, tmp_path
     assert_rows(job.result(), [("jobs", at(0), '"a', 1), ("jobs", at(0), 'b"', 1)])
 
 
+def test_a_receiver_outlives_separate_outages_also_while_its_queue_is_idle(spark, tmp_path):
+    service = FakeQueues(tmp_path / "service", jobs=[])
+    job = ReceiverJob(spark, service.options(attempts=1), str(tmp_path / "job"), PollLimits(receivers=1))
+
+    def batches():
+        return len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*")))
+
+    def outage(outcome):
+        service.fail("receive")
+        wait_until(lambda: not service.faults_to_come() or outcome.done())
+        before = batches()
+        wait_until(lambda: batches() > before or outcome.done())
+
+    with running(job, restarts=1) as outcome:
+        outage(outcome)
+        outage(outcome)
+        assert not outcome.done()
+
+
 def test_a_job_that_keeps_failing_gives_up_and_has_acknowledged_nothing(spark, tmp_path):
     job = job_over(spark, tmp_path, [delivery(1)], FailingJob)
     job.failures = 10

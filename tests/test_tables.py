@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from queuetide import session, storage
 from queuetide.sinks.batch_tables import BatchTable, SnapshotTable
-from queuetide.sinks.merge_tables import LatestTable, count_table
-from tests.support import assert_rows, frame
+from queuetide.sinks.merge_tables import ChangeTable, LatestTable, count_table
+from tests.support import assert_rows, at, frame
 
 TALLY = "word string, n bigint"
 
@@ -55,6 +55,18 @@ def test_compaction_keeps_the_sums_and_removes_only_its_own_folders(spark, tmp_p
     assert sorted(folder.name[-1] for folder in (tmp_path / "level-0").iterdir()) == ["0", "4", "5", "6"]
 
 
+def test_a_bound_in_time_skips_the_files_of_older_batches(spark, tmp_path):
+    fixed_plans = spark.newSession()
+    fixed_plans.conf.set("spark.sql.adaptive.enabled", "false")
+    table = ChangeTable(fixed_plans, str(tmp_path), "time timestamp", lambda rows: rows)
+    table.append(frame(fixed_plans, "time timestamp", [(at(second),) for second in range(100)]), 0)
+    newest = table.append(frame(fixed_plans, "time timestamp", [(at(100),), (at(101),)]), 1)
+    recent = table.changes(where=F.col("time") >= newest.agg(F.min("time")).scalar())
+    assert len(recent.collect()) == 2
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
+
+
 def test_later_batches_replace_and_remove_rows(spark, tmp_path):
     table = LatestTable(spark, str(tmp_path), TALLY, ["word"])
     table.upsert(frame(spark, TALLY, [("stays", 1), ("changes", 9), ("goes", 1)]), 0)
