@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuetide import schemas
+from queuetide.functions import times
 from queuetide.operators import envelopes
 from queuetide.operators.counting import count_bodies, count_words
 from queuetide.operators.messages import log_entries
@@ -20,35 +21,52 @@ MESSAGE_LOG = """
 """
 
 
+class DeliveryAppendJob(AppendJob):
+    """Appends something for every delivery and acknowledges nothing."""
+
+    def __init__(self, source: QueueSource, output: str):
+        super().__init__(source.spark, output, source.upstream)
+        self.source = source
+
+
+class _Bodies(DeliveryAppendJob):
+    table_name = "bodies"
+    schema = """
+        delivery_id bigint, queue_name string, received_at timestamp, body string, receipt_handle string,
+        received_date date
+    """
+    partition_by = ("received_date",)
+    checkpoint_name = "landing-checkpoint"
+
+    def stream(self) -> DataFrame:
+        rows = self.source.deliveries("delivery_id", "queue_name", "received_at", "body", "receipt_handle")
+        return rows.withColumn("received_date", times.utc_date(F.col("received_at")))
+
+
 class BodyLandingJob(QueueJob):
-    """Land the body of every delivery, and acknowledge it once it has landed."""
+    """Land the body of every delivery, and acknowledge it once it has landed.
+
+    The acknowledgements follow the landing table. So can any other job, from the start: see ``landing.follow()``.
+    """
 
     def __init__(self, source: QueueSource, output: str):
         super().__init__(source, output)
-        schema = "delivery_id bigint, queue_name string, received_at timestamp, body string, receipt_handle string"
-        self.landing = BatchTable(self.spark, f"{self.output}/landing", schema)
+        self.landing = _Bodies(source, output)
+        self.upstream = [self.landing]
 
     def stream(self) -> DataFrame:
-        return self.source.deliveries(*self.landing.schema.names)
+        return self.landing.follow().select("delivery_id", "queue_name", "receipt_handle")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.acknowledge(self.landing.write_once(batch, batch_id), batch_id)
+        self.acknowledge(batch, batch_id)
 
     def result(self) -> DataFrame:
         """The landed rows with the address and handle of their acknowledgement, null where there is none yet."""
         acks = self.acks.read().where(F.col("error").isNull()).select("delivery_id", "queue_url", "receipt_handle")
-        landed = self.landing.read().drop("receipt_handle")
+        landed = self.landing.result().drop("receipt_handle", "received_date")
         return landed.join(acks.toDF("delivery_id", "ack_url", "ack_handle"), "delivery_id", "left")
 
 
-class DeliveryAppendJob(AppendJob):
-    """Appends something for every delivery and acknowledges nothing."""
-
-    def __init__(self, source: QueueSource, output: str):
-        super().__init__(source.spark, output, source.upstream)
-        self.source = source
-
-
 class EnvelopeLandingJob(DeliveryAppendJob):
     """Land every delivery as a JSON envelope, leaving the message in its queue."""
 

@@ -68,6 +68,7 @@ def test_every_batch_job_runs(spark, sample_dir, tmp_path, name):
     assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize(
     "arguments",
     [

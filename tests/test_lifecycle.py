@@ -13,6 +13,7 @@ from queuetide.sources.queues import StoredQueues
 from queuetide.sources.tables import read_table, stream_table
 from queuetide.sources.text import folder_lines, socket_lines
 from queuetide.streaming.counts import BodyCountJob, WordCountJob
+from queuetide.streaming.landing import BodyLandingJob
 from queuetide.streaming.lines import TextWordCountJob
 from queuetide.streaming.publisher import PublishedQueues, PublisherJob
 from queuetide.streaming.receiver import ReceiverJob
@@ -111,6 +112,14 @@ def test_an_empty_batch_writes_and_shows_nothing(spark, tmp_path):
     assert [folder.name for folder in (tmp_path / "job").iterdir()] == ["checkpoint"]
 
 
+def test_landed_bodies_can_be_replayed_and_an_empty_poll_lands_nothing(spark, tmp_path):
+    job_over(spark, tmp_path, [], BodyLandingJob).drain()
+    assert not list((tmp_path / "job").rglob("part-*"))
+    job = job_over(spark, tmp_path, [delivery(1, "a:b"), delivery(2, "a")], BodyLandingJob).drain()
+    replay = TextWordCountJob(job.landing.follow(), str(tmp_path / "replay")).drain()
+    assert_rows(replay.result(), [("a", 2), ("b", 1)])
+
+
 def test_the_ten_largest_counts_are_shown_and_all_are_stored(spark, tmp_path):
     shown = []
     body = ":".join(f"w{size}" for size in range(1, 16) for _ in range(size))
