@@ -19,12 +19,17 @@ def text_or_empty(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def spare_name() -> str:
+    """A name for a temporary column that no input has."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their ``names``.
 
     The struct goes through a generator, so the optimizer cannot copy it into later filters and evaluate it again.
     """
-    held = f"_{uuid.uuid4().hex}"
+    held = spare_name()
     return rows.withColumn(held, struct).drop(*names).select("*", F.inline(F.array(held))).drop(held)
 
 
@@ -41,7 +46,7 @@ def with_computed(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for columns in compute(batch):
-                typed = [pa.array(column).cast(field.type) for column, field in zip(columns, arrow_fields, strict=True)]
+                typed = [pa.array(column, field.type) for column, field in zip(columns, arrow_fields, strict=True)]
                 yield pa.StructArray.from_arrays(typed, fields=arrow_fields)
         pa.default_memory_pool().release_unused()
 
