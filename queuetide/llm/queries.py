@@ -5,9 +5,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuetide.llm import language_id, packing, quality_rules, sentencepiece_bpe, token_store
+from queuetide.llm import (
+    context_mixing,
+    language_id,
+    packing,
+    quality_rules,
+    sentencepiece_bpe,
+    token_store,
+    word_unigrams,
+)
+from queuetide.llm.jaccard_join import JaccardJoin
 from queuetide.llm.lattice import PieceTrie
+from queuetide.llm.line_dedup import remove_copied_blocks
+from queuetide.llm.style_tree import extract_main_text
 from queuetide.llm.tokens import TextEncoder, tokenize
+from queuetide.llm.vector_search import top_inner_products
 from queuetide.session import work_dir
 from queuetide.sources.tables import table_path
 
@@ -58,6 +70,40 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what its site puts around it."""
+    return extract_main_text(spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product, in units of 1/64 per component."""
+    stored = spark.read.parquet(table_path(data_dir, "embeddings"))
+    quantised = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 64)))
+    vectors = stored.select("vec_id", quantised.alias("embedding"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT query.vec_id AS query_id, item.vec_id, list_dot_product(query.vector, item.vector)::BIGINT AS score
+    FROM vectors query JOIN vectors item ON query.vec_id <> item.vec_id
+    WHERE query.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 20
+"""
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingles, and links from a Jaccard similarity of 0.8."""
+    return JaccardJoin(read_documents(spark, data_dir)).components()
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's verdict and the rules it breaks. ``base_failed`` marks the too short and the repetitive."""
     return quality_rules.apply_rules(read_documents(spark, data_dir)).select(
@@ -82,3 +128,20 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by context mixing and by word counts, both without the held-out seventh."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text", held_out(7).alias("held_out"))
+    training = documents.where(~F.col("held_out"))
+    counts = word_unigrams.count_words(training)
+    scored = word_unigrams.score(context_mixing.score(documents, context_mixing.train(training)), counts)
+    train_tokens = F.lit(counts.n_tokens).cast("long").alias("train_tokens")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the blocks of lines that an earlier document has."""
+    return remove_copied_blocks(read_documents(spark, data_dir).select("doc_id", "text"))
