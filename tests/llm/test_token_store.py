@@ -1,6 +1,8 @@
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,6 +53,16 @@ def test_a_range_of_documents_with_another_tokenizer_and_wide_ids(spark, tmp_pat
     assert [row.ids for row in part] == [expected_ids(text, Tokenizer.from_file(file), 70_000) for text in texts[7:23]]
 
 
+def test_encoding_by_word_gives_the_ids_of_whole_texts():
+    chance = random.Random(1)
+    characters = [*map(chr, [*range(0x180), *range(0x400, 0x460), 0x301]), "'s", "<|endoftext|>"]
+    texts = ["".join(chance.choices(["Ab", "é", " ", *chance.sample(characters, 3)], k=6)) for _ in range(20_000)]
+    encoded = pa.concat_arrays(list(queries.word_encoder().encode(pa.array(texts))))
+    assert [np.array(ids, "<u4").tobytes() for ids in encoded.to_pylist()] == list(map(expected_ids, texts))
+    with pytest.raises(ValueError, match="by word"):
+        TextEncoder.from_file(queries.tokenizer_file("byte_bpe_50k.json"), by_word=True)
+
+
 def test_an_empty_table(spark, tmp_path):
     write_tokens(documents(spark, []), f"{tmp_path}/store", queries.word_encoder())
     assert read_tokens(spark, f"{tmp_path}/store").collect() == []
