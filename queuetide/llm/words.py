@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from queuetide.llm.batches import bounds_of, bytes_of, lists, portions, row_sums
+from queuetide.llm.batches import bytes_of, lists, portions, row_sums
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -32,9 +32,11 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array) -> "Words":
         """The matches of ``WORD_PATTERN``: what lies between ASCII white space."""
-        trimmed = pc.ascii_trim_whitespace(texts)
-        split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-        return cls.of(split.flatten(), bounds_of(split.value_lengths().fill_null(0).to_numpy()))
+        split = pc.ascii_split_whitespace(texts)
+        words = cls.of(split.values, split.offsets.to_numpy())
+        # Arrow gives an empty word where a text begins or ends with white space. It stays in `distinct`, unused.
+        empty = np.flatnonzero(words.indices == pc.index(words.distinct, "").as_py())
+        return cls(words.distinct, np.delete(words.indices, empty), words.bounds - np.searchsorted(empty, words.bounds))
 
     def distinct_portions(self) -> Iterator[pa.Array]:
         """The distinct words in order, in portions that fit a processor's cache. There is at least one."""
