@@ -11,19 +11,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The predictors see the last two bytes, the last four, the word so far, and the word so far with the one before it.
+# The predictors see the last two bytes, the last four, and the word so far.
 ORDERS = (2, 4)
-PREDICTORS = len(ORDERS) + 2
+PREDICTORS = len(ORDERS) + 1
 
 # Texts advance side by side, a block at a time. No context reaches further back than LOOKBACK bytes.
-LANES, BLOCK, LOOKBACK = 48, 256, 32
-DEEPEST = LOOKBACK // 2 - 1
+LANES, BLOCK, LOOKBACK = 64, 256, 16
+DEEPEST = LOOKBACK - 1
 
 # Log-odds are stored as bytes, in this many steps per unit.
 STEPS_PER_UNIT = 12
 
 END = ord("\n")
-_PRIOR_COUNT = 0.4
+_PRIOR_COUNT = 0.2
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,18 +81,17 @@ def log_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
 def _locate(rows: bytes, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(rows, np.uint8)
     last_eight = np.ndarray(len(data), "<u8", bytes(8) + rows, strides=(1,)).copy()
-    word_starts = np.append(0, np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == END)) + 1)
-    word_sizes = np.diff(word_starts, append=len(data))
+    before = np.frombuffer(b" " + rows[:-1] + b" ", np.uint8)
+    word_bounds = np.flatnonzero((before == ord(" ")) | (before == END))
+    word_starts, word_sizes = word_bounds[:-1], word_bounds[1:] - word_bounds[:-1]
     depths = np.minimum(np.arange(len(data)) - np.repeat(word_starts, word_sizes), DEEPEST).view(np.uint64)
-    word = ((last_eight >> (56 - 8 * np.minimum(depths, 7))) * _GOLDEN_RATIO + depths) * _GOLDEN_RATIO
-    word ^= word >> 32
-    word_before = np.repeat(word[word_starts - 1], word_sizes) * (depths < DEEPEST)
+    # A long word is known by its length so far and its last eight bytes.
+    word = (last_eight >> (56 - 8 * np.minimum(depths, 7))) * _GOLDEN_RATIO + depths
 
     def predicted(values: np.ndarray) -> np.ndarray:
         return values.reshape(-1, LOOKBACK + BLOCK)[:, LOOKBACK:]
 
-    contexts = [predicted(last_eight) >> (64 - 8 * order) for order in ORDERS]
-    contexts += [predicted(word), predicted(word) + predicted(word_before) * _GOLDEN_RATIO]
+    contexts = [*(predicted(last_eight) >> (64 - 8 * order) for order in ORDERS), predicted(word)]
     # The 16 slots of the second nibble follow that of the first.
     second = predicted(data).astype(np.int64) + 16
     first = (second >> 4) - 1

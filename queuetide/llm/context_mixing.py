@@ -21,7 +21,7 @@ from queuetide.session import materialize
 
 STRIPE_CELLS = 1 << 16
 BYTES_PER_SLOT, MIN_SLOT_BITS = 8192, 16
-TRAINING_RATE, SCORING_RATE = 0.02, 0.002
+TRAINING_RATE, SCORING_RATE = 0.01, 0.005
 MIXER_TASKS = 4
 
 
@@ -47,7 +47,7 @@ def train(documents: DataFrame, max_slot_bits: int = 20, mixer_texts: int = 2000
     """Count all whole texts, and fit the mixer's first weights on at most ``mixer_texts`` distinct ones.
 
     The tables grow with the corpus up to ``2 ** max_slot_bits`` slots per predictor, which bounds the broadcast
-    (256 MB by default); beyond that more contexts share a slot, but all are counted. A null text is empty, repeated
+    (200 MB by default); beyond that more contexts share a slot, but all are counted. A null text is empty, repeated
     rows count each time, and without rows every bit has the probability one half.
     """
     texts = documents.select(text_or_empty(text).alias("text"))
@@ -88,8 +88,9 @@ def _counted_stripes(texts: DataFrame, slot_bits: int) -> DataFrame:
         counts = _empty_table(slot_bits)
         for _, streams in (group for batch in batches for group in lane_groups(batch["text"])):
             for step in steps(streams, slot_bits):
-                cells = step.cells if step.live.all() else step.cells[:, step.live]
-                np.add.at(counts.reshape(-1), cells.reshape(-1), np.uint32(1))
+                # What lies beyond the end of a text is counted in a cell that no context uses.
+                step.cells[:, ~step.live] = counts.size - 1
+                np.add.at(counts.reshape(-1), step.cells.reshape(-1), np.uint32(1))
         for stripe in np.flatnonzero(counts.any(axis=1)):
             yield pa.record_batch({"stripe": [stripe], "counts": [pa.compress(counts[stripe], "zstd", asbytes=True)]})
 
@@ -126,13 +127,13 @@ def _fit_mixer(sample: DataFrame, left_out: np.ndarray, slot_bits: int) -> Mixer
                 mixer = mixer.spread(len(step.live))
                 mixer.advance(shared.value, step, TRAINING_RATE)
         mixer = mixer.spread(1)
-        return pa.table({"weights": [mixer.weights.reshape(-1)], "corrections": [mixer.corrections.reshape(-1)]})
+        return pa.table({"weights": [mixer.weights.reshape(-1)], "slopes": [mixer.slopes.reshape(-1)]})
 
     parts = sample.withColumn("part", F.pmod(F.hash("text"), F.lit(MIXER_TASKS))).groupBy("part")
-    learned = sorted(parts.applyInArrow(learn, "weights array<float>, corrections array<float>").collect())
+    learned = sorted(parts.applyInArrow(learn, "weights array<float>, slopes array<float>").collect())
     shared.destroy()
     untrained = Mixer.untrained()
     if not learned:
         return untrained
-    weights, corrections = (np.array(column, np.float32) for column in zip(*learned))
-    return Mixer(weights.reshape(-1, *untrained.weights.shape[1:]), corrections).spread(1)
+    weights, slopes = (np.array(column, np.float32) for column in zip(*learned))
+    return Mixer(weights.reshape(-1, *untrained.weights.shape[1:]), slopes).spread(1)

@@ -8,65 +8,65 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from queuetide.llm.bit_contexts import PREDICTORS, STEPS_PER_UNIT, Step
+from queuetide.llm.bit_contexts import DEEPEST, PREDICTORS, STEPS_PER_UNIT, Step
 
-# The place of a byte in its word, and that of a bit in its byte, select the set of weights.
-GATES = 8
+# The place of a byte in its word (first, up to third, up to sixth, later) and that of a bit in its byte select the
+# set of weights.
+GATES = 4
+_GATE_AT_DEPTH = np.digitize(np.arange(DEEPEST + 1), [1, 3, 6])
+_SELECTED_AT_DEPTH = np.eye(GATES, dtype=np.float32)[_GATE_AT_DEPTH]
 
-# The adaptive probability map has an entry for each half unit of confidence.
-MAP_ENTRIES = 16
+# An adaptive probability map refines the mixed log-odds. It is linear between these knots and level beyond the last.
+KNOTS = np.array([1, 3, 12], np.float32)
 
-MAP_RATE = 0.25
+MAP_RATE = 0.05
 LARGEST_CHANGE = 0.1
-LARGEST_LOG_ODDS = 16
+LARGEST_LOG_ODDS = 20
 
 
 @dataclass
 class Mixer:
-    """The gated ``weights`` and the adaptive map's ``corrections`` of several lanes, the first axis of both."""
+    """The gated ``weights`` and the adaptive map's ``slopes`` of several lanes, the first axis of both."""
 
     weights: np.ndarray
-    corrections: np.ndarray
+    slopes: np.ndarray
 
     @classmethod
     def untrained(cls) -> "Mixer":
-        """One lane that averages its inputs."""
+        """One lane that averages its inputs and refines nothing."""
         weights = np.full((1, GATES, PREDICTORS, 8), 1 / PREDICTORS, np.float32)
-        return cls(weights, np.zeros((1, MAP_ENTRIES), np.float32))
+        return cls(weights, np.array([KNOTS == KNOTS[-1]], np.float32))
 
     def spread(self, lanes: int) -> "Mixer":
         """So many lanes that each start from the mean of these."""
-        means = (part.mean(axis=0, keepdims=True) for part in (self.weights, self.corrections))
+        means = (part.mean(axis=0, keepdims=True) for part in (self.weights, self.slopes))
         return Mixer(*(np.repeat(mean, lanes, axis=0) for mean in means))
 
     def advance(self, table: np.ndarray, step: Step, rate: float) -> np.ndarray:
         """Predict a block and return each lane's cost in nats; only then learn from it. Finished lanes are let go."""
         lanes = len(step.live)
-        self.weights, self.corrections = self.weights[:lanes], self.corrections[:lanes]
-        lane, gates = np.arange(lanes)[:, None], np.minimum(step.depths, GATES - 1)
+        self.weights, self.slopes = self.weights[:lanes], self.slopes[:lanes]
 
         inputs = table.take(step.cells).view(np.int8).astype(np.float32)
-        by_predictor = np.moveaxis(self.weights / STEPS_PER_UNIT, 2, 0).reshape(PREDICTORS, -1, 8)
-        terms = by_predictor.take(lane * GATES + gates, axis=1)
-        terms *= inputs
-        mixed = np.clip(terms.sum(axis=0), -LARGEST_LOG_ODDS, LARGEST_LOG_ODDS).reshape(lanes, -1)
-
-        confidence = np.abs(mixed)
-        side = mixed / (confidence + 1e-9)
-        entries = np.minimum(2 * confidence, MAP_ENTRIES - 1).astype(np.intp) + lane * MAP_ENTRIES
-        against = np.exp(-mixed - side * self.corrections.take(entries))
-        if not step.live.all():
-            against *= np.repeat(step.live, 8, axis=1)
-        cost = np.log1p(against).sum(axis=1)
+        by_predictor = (self.weights / STEPS_PER_UNIT).transpose(2, 0, 1, 3).reshape(PREDICTORS, -1, 8)
+        gated = by_predictor.take(_GATE_AT_DEPTH.take(step.depths) + GATES * np.arange(lanes)[:, None], axis=1)
+        mixed = np.einsum("pi,pi->i", gated.reshape(PREDICTORS, -1), inputs.reshape(PREDICTORS, -1))
+
+        ramps = np.empty((lanes, len(KNOTS), len(mixed) // lanes), np.float32)
+        for number, knot in enumerate(KNOTS):
+            mixed.reshape(lanes, -1).clip(-knot, knot, out=ramps[:, number])
+        refined = (self.slopes[:, None] @ ramps).clip(-LARGEST_LOG_ODDS, LARGEST_LOG_ODDS)
+        against = np.exp(-refined).reshape(lanes, -1, 8)
+        against[~step.live] = 0
+        cost = np.log1p(against).sum(axis=(1, 2))
 
         errors = against / (1 + against)
-        selected = (gates[:, None, :] == np.arange(GATES)[:, None]).astype(np.float32)
-        inputs *= errors.reshape(lanes, -1, 8)
-        self.weights += _limited(rate / STEPS_PER_UNIT * np.moveaxis(selected @ inputs, 0, 2))
-        missed = np.bincount(entries.reshape(-1), (side * errors).reshape(-1), self.corrections.size)
-        self.corrections += _limited(rate * MAP_RATE * missed.reshape(lanes, -1))
+        inputs *= errors
+        by_gate = _SELECTED_AT_DEPTH.take(step.depths, axis=0).transpose(0, 2, 1) @ inputs
+        self.weights += _limited(rate / STEPS_PER_UNIT * by_gate.transpose(1, 2, 0, 3))
+        self.slopes += _limited(rate * MAP_RATE * (ramps @ errors.reshape(lanes, -1, 1))[:, :, 0])
         return cost
 
 
 def _limited(change: np.ndarray) -> np.ndarray:
-    return np.clip(change, -LARGEST_CHANGE, LARGEST_CHANGE)
+    return change.clip(-LARGEST_CHANGE, LARGEST_CHANGE)
