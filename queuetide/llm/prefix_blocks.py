@@ -19,6 +19,7 @@ from xxhash import xxh3_128_digest
 from queuetide.llm.batches import bounds_of, lists, with_computed
 from queuetide.llm.frequent import most_frequent
 from queuetide.llm.shingles import shingle_sets
+from queuetide.operators.skew import lookup
 from queuetide.session import materialize
 
 # A shingle is common if this many texts of one batch have it. Which ones are common changes the cost, not the result.
@@ -66,14 +67,18 @@ def block_members(texts: DataFrame, profiles: DataFrame, width: int, threshold:
         .where(F.col("block").isNotNull())
         .groupBy("doc_id", "block")
         .count()
+        .transform(materialize, "shared-prefixes")
     )
-    # Similar sets share at least `needed` prefix shingles and meet in the lowest block that these name. So a document
-    # can leave every block from which on it has fewer.
+    # Put the blocks in one order. Similar sets share at least `needed` prefix shingles and meet in the first block that
+    # these name, so a document can leave every block from which on it has fewer. Blocks that a stray shingle has made
+    # come last, and are left first.
+    strengths = shared.groupBy("block").agg(F.avg("count").alias("strength"))
     numerator, denominator = threshold.as_integer_ratio()
     needed = 1 + F.floor(F.col("n_shingles") * numerator**2 / (denominator**2 * SURPLUS))
-    from_here_on = F.sum("count").over(Window.partitionBy("doc_id").orderBy(F.desc("block")))
+    from_here_on = F.sum("count").over(Window.partitionBy("doc_id").orderBy("strength", "block"))
     return (
-        shared.withColumn("from_here_on", from_here_on)
+        lookup(shared, strengths, ["block"], "inner")
+        .withColumn("from_here_on", from_here_on)
         .join(profiles.select("doc_id", "n_shingles", "digest"), "doc_id")
         .where(F.col("from_here_on") >= needed)
         .groupBy("block", "digest", "n_shingles")

@@ -7,8 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from queuetide.llm.batches import bytes_of, portions
 from queuetide.llm.words import Words
 
+BYTES_AT_ONCE = 2 << 20
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -17,10 +20,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
     A text with fewer words has one shingle, its whole sequence. A text without words has none.
     """
-    words = Words.split(pc.ascii_lower(texts))
-    spellings = (word for part in words.distinct_portions() for word in part.cast(pa.binary()).to_pylist())
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words.distinct))
-    for part in words.text_portions():
+    for some in portions(bytes_of(texts)[1], BYTES_AT_ONCE):
+        part = Words.split(pc.ascii_lower(texts[some]))
+        spellings = part.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         # Zeros after each text complete the shingle of a short one.
         padded = np.insert(word_hashes.take(part.indices), np.repeat(part.bounds[1:], width - 1), 0)
         hashes = np.zeros(len(padded) - width + 1, np.uint64)
