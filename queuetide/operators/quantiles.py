@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuetide.functions import attributes
-from queuetide.operators.skew import lookup, running_before
+from queuetide.operators.skew import BLOCK_BITS, lookup, running_before
 
 # The estimate's rank is off by at most one part in this many.
 RANK_ACCURACY = 2_000
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], block_bits: int = BLOCK_BITS
+) -> DataFrame:
     """Per group: ``n`` and, for each named percent, the smallest value with that share of the values at or below it.
 
     ``value`` is an integer column; rows with a null value or key are left out. Spark's exact percentile gathers a
-    group in one task's memory, so this ranks a histogram with a distributed running total instead.
+    group in one task's memory, so this ranks a histogram with a distributed running total instead. A task orders
+    at most ``2 ** block_bits`` values of a group at once.
     """
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("here"))
     for name in (*keys, value):
         histogram = histogram.where(F.col(name).isNotNull())
     sizes = histogram.groupBy(*keys).agg(F.sum("here").alias("n"))
-    ranked = running_before(histogram, keys, F.col(value), "below", F.sum, F.col("here"))
+    ranked = running_before(histogram, keys, F.col(value), "below", F.sum, F.col("here"), block_bits)
     rank = F.col("here") + F.coalesce("below", F.lit(0))
     picks = [
         F.min(F.when(rank * 100 >= F.col("n") * percent, F.col(value))).alias(name)

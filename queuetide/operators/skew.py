@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# For positions in microseconds, this makes blocks of about eight seconds.
 BLOCK_BITS = 23
 
 # This many 64-bit hashes make a broadcast of at most about 250 MB.
@@ -40,17 +41,23 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BROAD
 
 
 def running_before(
-    rows: DataFrame, keys: Sequence[str], position: Column, name: str, fold: Fold, value: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    name: str,
+    fold: Fold,
+    value: Column,
+    block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Add ``name``: the sum, minimum or maximum (``fold``) of ``value`` over the key's rows at lower positions.
 
     ``position`` is a non-null integer that is unique within a key; negate it to look ahead. The first row gets null.
 
     A window over the key would put all its rows in one task. Instead positions are cut into blocks of
-    ``2 ** BLOCK_BITS``, only one total per block is folded per key, and each block then starts from a seed row that
+    ``2 ** block_bits``, only one total per block is folded per key, and each block then starts from a seed row that
     carries the total of the blocks before it.
     """
-    placed = rows.withColumns({"_position": position, "_block": F.shiftright(position, BLOCK_BITS), name: value})
+    placed = rows.withColumns({"_position": position, "_block": F.shiftright(position, block_bits), name: value})
     before = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*before)
     earlier_rows = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("_position")).rowsBetween(*before)

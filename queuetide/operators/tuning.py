@@ -11,6 +11,11 @@ from queuetide.sources.client import MESSAGES_PER_CALL
 # The advised visibility timeout is this many times the 99th percentile of the handling time.
 TIMEOUT_MARGIN = 2
 
+PERCENTILES = {"p50_ms": 50, "p99_ms": 99, "max_ms": 100}
+
+# Handling times are in milliseconds, so this ranks them in blocks of about a second.
+HANDLING_BLOCK_BITS = 10
+
 
 def timeout_advice(deliveries: DataFrame, requests: DataFrame, queues: DataFrame) -> DataFrame:
     """Per listed queue: exact percentiles of the time from receipt to first delete, and a timeout that covers it.
@@ -21,7 +26,7 @@ def timeout_advice(deliveries: DataFrame, requests: DataFrame, queues: DataFrame
     handled = (
         with_deleted_at(first_receipts(deliveries), requests)
         .select("queue_name", F.when(handling_ms >= 0, handling_ms).alias("handling_ms"))
-        .transform(exact_percentiles, ["queue_name"], "handling_ms", {"p50_ms": 50, "p99_ms": 99, "max_ms": 100})
+        .transform(exact_percentiles, ["queue_name"], "handling_ms", PERCENTILES, HANDLING_BLOCK_BITS)
     )
     p99_s = F.col("p99_ms") / 1000
     return handled.join(queues.select("queue_name", "visibility_timeout_s"), "queue_name").withColumns(

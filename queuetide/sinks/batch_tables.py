@@ -64,7 +64,11 @@ class BatchTable:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose keys aren't stored yet and return them, so that a rerun adds nothing twice."""
-        return self.write(lookup(rows, self.read().select(*keys), keys, "left_anti"), self.next_batch_id())
+        return self.write(self.not_stored(rows, keys), self.next_batch_id())
+
+    def not_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys the table doesn't have."""
+        return lookup(rows, self.read().select(*keys), keys, "left_anti")
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
         """All rows of all finished batches."""

@@ -57,6 +57,10 @@ class ChangeTable:
         """
         return self._rows(self._parts(before), matching, where)
 
+    def next_batch_id(self) -> int:
+        """The number after that of the last finished batch."""
+        return self._levels[0].next_batch_id()
+
     def _rows(self, parts: list[dict[int, str]], matching: DataFrame | None, where: Column | None) -> DataFrame:
         stored = [level.read_folders(batches.values()) for level, batches in zip(self._levels, parts) if batches]
         if not stored:
@@ -101,6 +105,25 @@ class ChangeTable:
             self._compacted = compacted
 
 
+class LogTable(ChangeTable):
+    """The rows of all batches as they are. Unlike a plain :class:`BatchTable`, it is read from a few dozen folders."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, lambda rows: rows)
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a recent batch, one that isn't compacted yet, is finished."""
+        return self._levels[0].has(batch_id)
+
+    def write_once(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Like :meth:`append`, but a finished batch stands; see :meth:`BatchTable.write_once`."""
+        return self._levels[0].write_once(rows, batch_id) if self.has(batch_id) else self.append(rows, batch_id)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.changes()
+
+
 class MergeTable(ChangeTable):
     """A table whose rows are combined by ``merge``, which must give the same result however its input is grouped."""
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from queuetide import schemas, storage
 from queuetide.functions import times
 from queuetide.session import cached, settings
-from queuetide.sinks.batch_tables import BatchTable
+from queuetide.sinks.merge_tables import LogTable
 from queuetide.sources.queues import QueueSource
 from queuetide.sources.tables import stream_files
 
@@ -28,6 +28,16 @@ RESTARTS = 60
 LONGEST_RESTART_PAUSE_S = 60
 WATCH_SECONDS = 0.05
 
+# Settings for queries whose state never expires.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the entries for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # A query copies the session's settings as it starts, so jobs that set their own must start one at a time.
 _STARTING = threading.Lock()
 
@@ -169,7 +179,7 @@ class QueueJob(BatchwiseJob):
     def __init__(self, source: QueueSource, output: str):
         super().__init__(source.spark, output, source.upstream)
         self.source = source
-        self.acks = BatchTable(self.spark, f"{self.output}/acks", schemas.ACKNOWLEDGEMENTS)
+        self.acks = LogTable(self.spark, f"{self.output}/acks", schemas.ACKNOWLEDGEMENTS)
 
     def acknowledge(self, deliveries: DataFrame, batch_id: int) -> None:
         """Delete the deliveries from their queues and record the outcome. Call this after everything else is stored."""

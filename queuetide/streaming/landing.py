@@ -10,8 +10,7 @@ from queuetide.functions import times
 from queuetide.operators import envelopes
 from queuetide.operators.counting import count_bodies, count_words
 from queuetide.operators.messages import log_entries
-from queuetide.sinks.batch_tables import BatchTable
-from queuetide.sinks.merge_tables import count_table
+from queuetide.sinks.merge_tables import LogTable, count_table
 from queuetide.sources.queues import QueueSource
 from queuetide.streaming.job import AppendJob, QueueJob
 
@@ -96,7 +95,7 @@ class FanOutJob(QueueJob):
 
     def __init__(self, source: QueueSource, output: str):
         super().__init__(source, output)
-        self.log = BatchTable(self.spark, f"{self.output}/log", MESSAGE_LOG)
+        self.log = LogTable(self.spark, f"{self.output}/log", MESSAGE_LOG)
         self.words = count_table(self.spark, f"{self.output}/words", "queue_name string, word string")
         self.bodies = count_table(self.spark, f"{self.output}/bodies", "queue_name string, body string")
 

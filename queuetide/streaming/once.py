@@ -13,21 +13,11 @@ from pyspark.sql import functions as F
 from queuetide.operators import envelopes
 from queuetide.operators.counting import count_words
 from queuetide.operators.messages import MESSAGE
-from queuetide.sinks.batch_tables import BatchTable
-from queuetide.sinks.merge_tables import count_table
+from queuetide.sinks.merge_tables import LogTable, count_table
 from queuetide.sources.queues import QueueSource
-from queuetide.streaming.job import QueueJob
+from queuetide.streaming.job import STATE_ON_DISK, QueueJob
 from queuetide.streaming.retained import EnvelopeJob
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the entries for the progress report would cost a lookup before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class DeduplicationJob(QueueJob):
     """Append each message to a table once, and acknowledge all its deliveries."""
@@ -39,14 +29,14 @@ class DeduplicationJob(QueueJob):
     def __init__(self, source: QueueSource, output: str):
         super().__init__(source, output)
         schema = "queue_name string, message_id string, delivery_id bigint, received_at timestamp, body string"
-        self.messages = BatchTable(self.spark, f"{self.output}/messages", schema)
+        self.messages = LogTable(self.spark, f"{self.output}/messages", schema)
 
     def stream(self) -> DataFrame:
-        deliveries = self.source.deliveries(*self.messages.schema.names, "receipt_handle")
+        deliveries = self.source.deliveries(*MESSAGE, "delivery_id", "received_at", "body", "receipt_handle")
         return _with_counters(deliveries, deliveries, MESSAGE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.messages.write(_new_rows(batch, MESSAGE, "delivery_id", "received_at", "body"), batch_id)
+        self.messages.append(_new_rows(batch, MESSAGE, "delivery_id", "received_at", "body"), batch_id)
         self.acknowledge(batch, batch_id)
 
     def result(self) -> DataFrame:

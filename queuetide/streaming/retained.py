@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from queuetide.operators import envelopes
 from queuetide.operators.counting import count_bodies, in_batches, in_sliding_windows
-from queuetide.sinks.batch_tables import BatchTable
 from queuetide.sinks.console import Display, show_counts, to_stderr
-from queuetide.sinks.merge_tables import MergeTable, count_table, merge_by
+from queuetide.sinks.merge_tables import LogTable, MergeTable, count_table, merge_by
 from queuetide.sources.queues import QueueSource
 from queuetide.streaming.job import QueueJob
 
@@ -19,14 +18,14 @@ class EnvelopeJob(QueueJob):
 
     def __init__(self, source: QueueSource, output: str):
         super().__init__(source, output)
-        self.quarantine = BatchTable(self.spark, f"{self.output}/quarantine", envelopes.QUARANTINE)
+        self.quarantine = LogTable(self.spark, f"{self.output}/quarantine", envelopes.QUARANTINE)
 
     def stream(self) -> DataFrame:
         return envelopes.essentials(envelopes.decode(self.source.envelopes()))
 
     def sort_out(self, decoded: DataFrame, batch_id: int) -> DataFrame:
         """Quarantine the rejected rows of a batch and return the others, as deliveries."""
-        self.quarantine.write(envelopes.rejected(decoded), batch_id)
+        self.quarantine.append(envelopes.rejected(decoded), batch_id)
         return envelopes.readable(decoded).withColumnRenamed("envelope_id", "delivery_id")
 
 

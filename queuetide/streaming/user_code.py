@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from queuetide.operators.user_code import OUTCOMES, Handler, SetUp, handle_messages, handled, statuses
 from queuetide.sinks.batch_tables import BatchTable
+from queuetide.sinks.merge_tables import LogTable
 from queuetide.sources.queues import QueueSource
 from queuetide.streaming.job import QueueJob
 
@@ -44,7 +45,7 @@ class HandlerJob(QueueJob):
         super().__init__(source, output)
         self._set_up = set_up
         self._handler = handler
-        self.outcomes = BatchTable(self.spark, f"{self.output}/outcomes", OUTCOMES)
+        self.outcomes = LogTable(self.spark, f"{self.output}/outcomes", OUTCOMES)
 
     def stream(self) -> DataFrame:
         return self.source.deliveries("delivery_id", "queue_name", "receipt_handle", "body")

@@ -73,7 +73,7 @@ def test_publisher_and_consumer_run_together_from_an_empty_start(spark, tmp_path
         wait_until(lambda: (tmp_path / "job/checkpoint").exists() or outcome.done())
         event = {"invocation_id": 1, "queue_name": "jobs", "invoked_at": at(1)}
         write_tables(tmp_path / "data", object_events=[event | {"event_json": '"a:b"'}, event])
-        wait_until(lambda: job.acks.batches() or outcome.done())
+        wait_until(lambda: job.acks.next_batch_id() or outcome.done())
     assert_rows(job.result(), [("jobs", at(0), '"a', 1), ("jobs", at(0), 'b"', 1)])
 
 
@@ -102,7 +102,7 @@ def test_a_job_that_keeps_failing_gives_up_and_has_acknowledged_nothing(spark, t
     with pytest.raises(StreamingQueryException, match=CRASH):
         job.run("0 seconds", restarts=2, restart_pause_s=0)
     assert job.failures == 7
-    assert not job.acks.batches()
+    assert not job.acks.has(0)
 
 
 def test_an_empty_batch_writes_and_shows_nothing(spark, tmp_path):
