@@ -8,9 +8,6 @@ from queuetide.session import work_dir
 from queuetide.sources.queues import StoredQueues
 from queuetide.streaming import counts, landing, once
 
-# Jobs that are about micro-batches replay the stored traffic in this many.
-REPLAY_BATCHES = 3
-
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count colon-separated words per queue and 5-second batch, to see what the queues are carrying.
@@ -45,15 +42,17 @@ GROUP BY ALL
 """
 
 
-def trigger_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def trigger_word_count(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, output: str | None = None
+) -> DataFrame:
     """Count the words of each micro-batch on its own, then sum the stored batches to reconcile them with the input.
 
     ``n`` is the same however the batches fall; the number of batches holding a word and its largest count in one depend
-    on the run.
+    on the run. A call with the ``output`` of an earlier one resumes it.
     Columns: word, n, batches, largest_n.
     """
-    source = StoredQueues(spark, data_dir, batches=REPLAY_BATCHES)
-    return counts.MicroBatchWordCountJob(source, work_dir(spark, "micro-batch-words")).drain().result()
+    source = StoredQueues(spark, data_dir, files_per_batch=files_per_batch)
+    return counts.MicroBatchWordCountJob(source, output or work_dir(spark, "micro-batch-words")).drain().result()
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +90,17 @@ GROUP BY ALL
 """
 
 
-def running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_word_totals(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, output: str | None = None
+) -> DataFrame:
     """Keep each queue's word counts since the start, in a table that every micro-batch updates.
 
-    Words never expire, and a late row never moves ``last_seen`` back.
+    Words never expire, and a late row never moves ``last_seen`` back. A call with the ``output`` of an earlier one
+    resumes it.
     Columns: queue_name, word, n, last_seen.
     """
-    source = StoredQueues(spark, data_dir, batches=REPLAY_BATCHES)
-    return counts.RunningWordTotalsJob(source, work_dir(spark, "running-totals")).drain().result()
+    source = StoredQueues(spark, data_dir, files_per_batch=files_per_batch)
+    return counts.RunningWordTotalsJob(source, output or work_dir(spark, "running-totals")).drain().result()
 
 
 QUEUE_WORD_TOTALS_SQL = f"""

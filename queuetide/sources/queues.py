@@ -43,16 +43,20 @@ class StoredQueues(QueueSource):
 
     ``options`` narrows it to some queues or one region. A batch stands for a poll, so the poll pause follows each
     batch. Without a ``client_factory`` an acknowledgement is only recorded, with the address that ``queues`` lists.
-    ``batches`` is that of :func:`~queuetide.sources.tables.stream_table`.
+    ``files_per_batch`` is that of :func:`~queuetide.sources.tables.stream_files`.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, options: QueueOptions | None = None, batches: int | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        options: QueueOptions | None = None,
+        files_per_batch: int | None = None,
     ):
         super().__init__(spark)
         self._data_dir = data_dir
         self._options = options or QueueOptions()
-        self._batches = batches
+        self._files_per_batch = files_per_batch
 
     def deliveries(self, *columns: str) -> DataFrame:
         if columns and "queue_name" not in columns:
@@ -74,7 +78,7 @@ class StoredQueues(QueueSource):
         return read_table(self.spark, self._data_dir, "queues")
 
     def _stream(self, table: str, *columns: str) -> DataFrame:
-        rows = stream_table(self.spark, self._data_dir, table, *columns, batches=self._batches)
+        rows = stream_table(self.spark, self._data_dir, table, *columns, files_per_batch=self._files_per_batch)
         if self._options.queues:
             rows = rows.where(F.col("queue_name").isin(*self._options.queues))
         if self._options.region is not None:

@@ -1,12 +1,9 @@
 """Stored tables, read at once or as streams. A table is ``NAME.parquet``, a file or a folder, in a data folder."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from queuetide import schemas, storage
-from queuetide.session import work_dir
 
 BATCH_BYTES_PER_CORE = 1 << 30
 
@@ -27,29 +24,14 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "queue_messages")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *columns: str, batches: int | None = None) -> DataFrame:
-    """The table, or some of its columns, as a stream of its files.
-
-    ``batches`` replays the rows at hand in about that many micro-batches. A file cannot be divided between batches,
-    so a table with too few files is first copied into smaller ones; such a copy serves one run only.
-    """
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, *columns: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The table, or some of its columns, as a stream of its files; see :func:`stream_files`."""
     declared = StructType.fromDDL(schemas.BY_TABLE[name])
     schema = StructType([declared[column] for column in columns or declared.names])
-    path, files_per_batch = table_path(data_dir, name), None
-    if batches is not None:
-        path, files = _in_enough_files(spark.read.schema(schema).parquet(path), path, batches)
-        files_per_batch = math.ceil(files / batches)
-    return schemas.keep_columns(stream_files(spark, path, schema, files_per_batch=files_per_batch), schema.names)
-
-
-def _in_enough_files(table: DataFrame, path: str, wanted: int) -> tuple[str, int]:
-    """The path and number of the table's files, or of a copy's if they are fewer than wanted."""
-    files = len(table.inputFiles())
-    if files >= wanted:
-        return path, files
-    copy = work_dir(table.sparkSession, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / wanted)).parquet(copy)
-    return copy, len(storage.glob(table.sparkSession, f"{copy}/*.parquet"))
+    files = stream_files(spark, table_path(data_dir, name), schema, files_per_batch=files_per_batch)
+    return schemas.keep_columns(files, schema.names)
 
 
 def stream_files(

@@ -12,7 +12,7 @@ from queuetide.plans import estimates
 from queuetide.sources.queues import StoredQueues
 from queuetide.sources.tables import read_deliveries, read_table
 from queuetide.streaming.counts import HeavyWordsJob
-from tests import brute_force, long_tail
+from tests import brute_force
 from tests.support import assert_rows, frame, load_rows, rows_of
 
 on_all_traffic = pytest.mark.parametrize("data", ["long_tail", "tangled", "empty"])
@@ -51,7 +51,7 @@ def test_heavy_words(spark, data_dirs, data):
 
 
 def test_heavy_words_survive_merging_in_a_summary_of_bounded_size(spark, data_dirs, tmp_path):
-    job = HeavyWordsJob(StoredQueues(spark, data_dirs["long_tail"], batches=long_tail.FILES), str(tmp_path))
+    job = HeavyWordsJob(StoredQueues(spark, data_dirs["long_tail"], files_per_batch=1), str(tmp_path))
     job.summary.fan_in = 2
     assert_heavy_words(job.drain().result(), true_counts(data_dirs["long_tail"]))
     assert job.summary.read().count() <= sketches.HEAVY_COUNTERS + 1
