@@ -1,70 +1,127 @@
 """The two JSON operations that Spark's own functions cannot express, as Arrow-batched helpers.
 
 A variant forgets the order of members, which a published body has to keep, and it cannot be walked to an unknown
-depth in one pass.
+depth in one pass. Python's own codec does the work. It would refuse long numbers and deep nesting, so numbers go
+through it as marked strings, and a deep text goes through it in shallow parts.
 """
 
 import json
-import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
-from decimal import Decimal
+from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal, DecimalException
 from typing import NoReturn
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING_OR_SMALL_NUMBER = re.compile(r'"(?:[^"\\]|\\.)*"|([\d.]+e-\d+)')
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
-
 PATH_COUNTS = "json_path string, json_type string, n bigint, texts bigint"
 
+PART_DEPTH = 200
+PATH_CHARS_AT_ONCE = 16 << 20
+
+# A whole number with more trailing zeros than fit in a message keeps its exponent, and with it its value.
+MOST_ZEROS = 256 << 10
+
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([\[{])|([\]}])')
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
+
 
 def compact_json(text: Column) -> Column:
     """Rewrite one JSON value without white space or needless escapes; null if the text is anything else.
 
-    Members keep their order, and a repeated name keeps its last value. Whole numbers become plain digits, others the
-    shortest text that reads back as the same double. Compacting a second time changes nothing.
+    Members keep their order, and a repeated name keeps its last value. Numbers keep their exact value: whole ones as
+    plain digits, others as their shortest decimal. Compacting a second time changes nothing.
     """
 
     @F.arrow_udf("string")
     def compact(texts: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_float=_number, parse_constant=_refuse)
-        encoder = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"))
-        return pa.array([_compact(text, decoder, encoder) for text in texts.to_pylist()], pa.string())
+        return pa.array(map(_Compactor(), texts.to_pylist()), pa.string())
 
     # The flag keeps the optimizer from evaluating the function again for a filter on its result.
     return compact.asNondeterministic()(F.try_validate_utf8(text))
 
 
 def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: per batch of JSON texts, count the values and the texts at every path and type."""
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+    """For ``mapInArrow``: partial counts of the values and the texts at every path and type of JSON texts."""
+    decoder, mark = json.JSONDecoder(parse_int=float, parse_constant=_refuse), uuid.uuid4().hex
     for batch in batches:
         values, texts = Counter(), Counter()
         for text in batch.column(0).to_pylist():
             try:
-                found = list(_paths(decoder.decode(text or "")))
-            except (ValueError, RecursionError):
+                parts = {name: decoder.decode(part) for name, part in _shallow_parts(text or "", mark).items()}
+            except ValueError:
                 continue
+            found = list(_paths(parts.pop(mark), parts))
             values.update(found)
             texts.update(set(found))
-        yield pa.record_batch(
-            {
-                "json_path": pa.array([_utf8(path) for path, _ in values], pa.string()),
-                "json_type": pa.array([kind for _, kind in values], pa.string()),
-                "n": pa.array(values.values(), pa.int64()),
-                "texts": pa.array([texts[key] for key in values], pa.int64()),
-            }
+        rows, chars = [], 0
+        while values:
+            (path, kind), n = values.popitem()
+            rows.append((_utf8(path).decode(), kind, n, texts.pop((path, kind))))
+            chars += len(path)
+            if chars >= PATH_CHARS_AT_ONCE or not values:
+                yield pa.record_batch([list(column) for column in zip(*rows)], ["json_path", "json_type", "n", "texts"])
+                rows, chars = [], 0
+
+
+class _Compactor:
+    def __init__(self):
+        self._mark, number_mark = uuid.uuid4().hex, uuid.uuid4().hex
+        self._placeholder = re.compile(rf'\["({self._mark}\d+)"\]')
+        self._marked_number = re.compile(rf'"{number_mark}([^"]+)"')
+        self._encoder = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"))
+        self._decoder = json.JSONDecoder(
+            parse_int=lambda digits: number_mark + ("0" if digits == "-0" else digits),
+            parse_float=lambda digits: number_mark + _shortest(digits),
+            parse_constant=_refuse,
         )
 
+    def __call__(self, text: str | None) -> bytes | None:
+        done = {}
+        try:
+            for name, part in _shallow_parts(text or "", self._mark).items():
+                compacted = self._encoder.encode(self._decoder.decode(part))
+                done[name] = self._placeholder.sub(lambda found: done.pop(found[1]), compacted)
+        except ValueError:
+            return None
+        return _utf8("".join(self._marked_number.split(done[self._mark])))
+
+
+def _shallow_parts(text: str, mark: str) -> dict[str, str]:
+    """Cut out the containers at every ``PART_DEPTH`` levels, leaving ``["NAME"]`` in their place.
 
-def _paths(root: object) -> Iterator[tuple[str, str]]:
+    The parts come by name, inner ones first; the outermost is named ``mark``. They are all JSON if the text is.
+    """
+    if text.count("[") + text.count("{") < PART_DEPTH:
+        return {mark: text}
+    parts, unfinished, depth, taken = {}, [[]], 0, 0
+    for found in _STRING_OR_BRACKET.finditer(text):
+        depth += bool(found[1])
+        if found.lastindex and depth > 0 and depth % PART_DEPTH == 0:
+            cut = found.start() if found[1] else found.end()
+            unfinished[-1].append(text[taken:cut])
+            taken = cut
+            if found[1]:
+                unfinished.append([])
+            else:
+                name = f"{mark}{len(parts)}"
+                parts[name] = "".join(unfinished.pop())
+                unfinished[-1].append(f'["{name}"]')
+        depth -= bool(found[2])
+    if depth:
+        raise ValueError("the brackets don't match")
+    return parts | {mark: "".join(unfinished[0]) + text[taken:]}
+
+
+def _paths(root: object, parts: dict[str, object]) -> Iterator[tuple[str, str]]:
     waiting = [("$", root)]
     while waiting:
         path, value = waiting.pop()
+        if parts and type(value) is list and len(value) == 1 and type(value[0]) is str:
+            value = parts.get(value[0], value)
         kind = type(value)
         yield path, _TYPE_NAMES.get(kind, "null")
         if kind is dict:
@@ -73,27 +130,19 @@ def _paths(root: object) -> Iterator[tuple[str, str]]:
             waiting += [(f"{path}[]", element) for element in value]
 
 
-def _compact(text: str | None, decoder: json.JSONDecoder, encoder: json.JSONEncoder) -> bytes | None:
-    try:
-        body = encoder.encode(decoder.decode(text or ""))
-    except (ValueError, RecursionError):
-        return None
-    if "e-0" in body:
-        # Python writes 1e-05 and 1e-07 where JSON writers agree on 0.00001 and 1e-7.
-        body = _STRING_OR_SMALL_NUMBER.sub(lambda found: str(Decimal(found[1])).lower() if found[1] else found[0], body)
-    return _utf8(body)
-
-
 def _utf8(text: str) -> bytes:
     """Half a surrogate pair has no UTF-8 form, so it stays an escape."""
     return text.encode("utf-8", "backslashreplace")
 
 
-def _number(text: str) -> int | float | None:
-    value = float(text)
-    if math.isinf(value):
-        return None
-    return int(Decimal(repr(value))) if value.is_integer() else value
+def _shortest(digits: str) -> str:
+    try:
+        value = Decimal(digits).normalize(Context(prec=MAX_PREC, Emin=MIN_EMIN, Emax=MAX_EMAX))
+    except DecimalException:
+        return digits
+    if not value:
+        return "0"
+    return format(value, "f") if 0 <= value.as_tuple().exponent <= MOST_ZEROS else str(value).lower()
 
 
 def _refuse(constant: str) -> NoReturn:

@@ -5,8 +5,10 @@ The broken texts are made up for the tests.
 
 import json
 
+import pyarrow as pa
+
 from queuetide import schemas
-from queuetide.functions.json_text import compact_json
+from queuetide.functions.json_text import compact_json, count_paths
 from queuetide.operators import envelopes, notifications
 from queuetide.sources.tables import read_deliveries
 from tests.support import START, assert_rows, evaluate, frame, load_rows, rows_of
@@ -64,8 +66,16 @@ COMPACT = {
     '"\\ud800"': '"\\ud800"',
     "[1.0, 1e3, -0, 0.50, 1E-5, 12345678901234567890]": "[1,1000,0,0.5,0.00001,12345678901234567890]",
     '"1e-05"': '"1e-05"',
+    "[9007199254740993e0, -1.20E1, 0.0000001, 1e-400, -0.0]": "[9007199254740993,-12,1e-7,1e-400,0]",
+    "1e400": "1" + "0" * 400,
+    "7" * 5000: "7" * 5000,
+    "[1e999999999, 1e99999999999999999999]": "[1e+999999999,1e99999999999999999999]",
+    "[ " * 20_000 + '"]\\"[", 1.0' + "]" * 20_000: "[" * 20_000 + '"]\\"[",1' + "]" * 20_000,
+    '{"a": 0, "a": ' * 500 + "{}" + "}" * 500: '{"a":' * 500 + "{}" + "}" * 500,
 }
 NOT_JSON = [None, "", " ", "text", "{", "{} {}", "[1,]", "NaN", "-Infinity", "01", "'a'", '"a\nb"', "\ufeff{}"]
+NOT_JSON += ["[" * 500 + "]" * 499, "]" * 300 + "[" * 300]
+NOT_JSON += ["[" * 198 + "{[]: 1}" + "]" * 198, "[" * 400 + "x" + "]" * 400]
 
 
 def decoded(spark, texts, column):
@@ -112,6 +122,15 @@ def test_compacting_again_changes_nothing(spark):
     assert evaluate(spark, compact_json, COMPACT.values()) == list(COMPACT.values())
 
 
+def test_long_numbers_and_deep_arrays_are_profiled():
+    depth = 20_000
+    texts = ["7" * 5000, "1e400", "[" * depth + "1, 2" + "]" * depth]
+    rows = (row for batch in count_paths([pa.record_batch({"text": texts})]) for row in batch.to_pylist())
+    found = {(row["json_path"].count("[]"), row["json_type"]): (row["n"], row["texts"]) for row in rows}
+    arrays = {(level, "array"): (1, 1) for level in range(depth)}
+    assert found == arrays | {(0, "number"): (2, 2), (depth, "number"): (2, 1)}
+
+
 def test_object_keys_are_decoded_once_or_not_at_all(spark):
     keys = {"a+b%2B": "a b+", "%C3%A9": "é", "%2541": "%41", "%ef%bf%bd": "\ufffd", None: None}
     keys |= {malformed: malformed for malformed in ["a+50%", "%zz+", "%ff+", "%C3", "%+1", "%-1"]}
