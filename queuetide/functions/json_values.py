@@ -4,9 +4,15 @@
 wrong. A variant is parsed strictly and keeps the type of every value.
 """
 
-from pyspark.sql import Column, DataFrame
+import warnings
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuetide.session import LAST_MEMBER_WINS
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
@@ -15,12 +21,21 @@ _UP_TO_NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+-?\d))*+:\s*+)({_NUMBER}
 _NUMBER_CHARACTERS = "-.0123456789EInfity"
 
 
-def with_parsed(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add parsed JSON values, each :func:`computed_once`.
+def reads_json(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a query, whose first argument is the session, as one that turns on ``LAST_MEMBER_WINS`` in that session."""
 
-    This also tells the session that a repeated member name keeps its last value, which Spark offers only as a setting.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    @wraps(query)
+    def prepared(spark: SparkSession, *arguments, **named) -> DataFrame:
+        spark.conf.set(LAST_MEMBER_WINS, "true")
+        return query(spark, *arguments, **named)
+
+    return prepared
+
+
+def with_parsed(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add parsed JSON values, each :func:`computed_once`."""
+    if rows.sparkSession.conf.get(LAST_MEMBER_WINS) != "true":
+        warnings.warn(f"JSON that repeats a member name is rejected unless {LAST_MEMBER_WINS} is set", stacklevel=2)
     return computed_once(rows, **values)
 
 

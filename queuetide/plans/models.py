@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuetide.functions.json_values import reads_json
 from queuetide.operators import load_forecast, redelivery_model, templates
 from queuetide.operators.messages import first_deliveries
 from queuetide.session import materialize
@@ -72,6 +73,7 @@ def _slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(load_forecast.slot_counts(read_deliveries(spark, data_dir)), "slot-counts")
 
 
+@reads_json
 def body_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every message the template of its body, and flag those that fit no recurring format.
 
@@ -82,6 +84,7 @@ def body_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.flag_misfits(templated, templates.template_catalog(templated))
 
 
+@reads_json
 def body_template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the recurring formats of message bodies, which documents what the senders really send.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from queuetide.functions.json_values import reads_json
 from queuetide.operators import notifications
 from queuetide.plans import sql
 from queuetide.session import work_dir
@@ -10,6 +11,7 @@ from queuetide.sources.tables import read_deliveries, read_table
 from queuetide.streaming.monitors import ObjectInventoryJob
 
 
+@reads_json
 def object_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the object-store notifications in message bodies into one typed row per record.
 
@@ -31,6 +33,7 @@ FROM {sql.records("queue_messages", "body")}
 """
 
 
+@reads_json
 def object_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an inventory of stored objects from notifications that come repeated and out of order.
 
@@ -52,6 +55,7 @@ QUALIFY row_number() OVER (
 """
 
 
+@reads_json
 def bucket_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the changes that reached the publisher by bucket, kind and hour.
 

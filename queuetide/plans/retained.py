@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from queuetide.batch.quarantine import ReplayableBodyCounts, quarantine_envelopes
+from queuetide.functions.json_values import reads_json
 from queuetide.operators import envelopes
 from queuetide.plans import sql
 from queuetide.session import work_dir
@@ -12,6 +13,7 @@ from queuetide.streaming.once import VerifiedWordCountJob
 from queuetide.streaming.retained import AckLedgerJob, EnvelopeBodyCountJob, SlidingBodyCountJob
 
 
+@reads_json
 def envelope_body_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode retained envelopes and count their whole bodies per queue and 5-second batch.
 
@@ -29,6 +31,7 @@ GROUP BY ALL
 """
 
 
+@reads_json
 def sliding_body_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count whole bodies of retained envelopes per queue in 5-second windows that start every 3 seconds.
 
@@ -43,6 +46,7 @@ SELECT queue_name, window_start, body, count(*) AS n FROM {sql.sliding_windows(s
 """
 
 
+@reads_json
 def verified_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of retained messages exactly once: decode, verify the checksum, drop redeliveries, split.
 
@@ -60,6 +64,7 @@ SELECT queue_name, word, count(*) AS n FROM (SELECT *, {sql.words("body")} AS wo
 """
 
 
+@reads_json
 def envelope_ack_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a ledger of the deletes owed for readable envelopes, so that none is forgotten after a failure.
 
@@ -78,6 +83,7 @@ GROUP BY ALL
 """
 
 
+@reads_json
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode readable envelopes into typed columns, and check each body against its checksum.
 
@@ -97,6 +103,7 @@ FROM {sql.READABLE_ENVELOPES}
 """
 
 
+@reads_json
 def envelope_custom_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the typed attributes that senders set on retained messages, one row per envelope and attribute.
 
@@ -115,6 +122,7 @@ FROM (
 """
 
 
+@reads_json
 def envelope_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift: the unknown members that get envelopes rejected, by queue, and since when.
 
@@ -131,6 +139,7 @@ GROUP BY ALL
 """
 
 
+@reads_json
 def envelope_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every unreadable envelope with its raw text, so that it can be examined and replayed.
 
@@ -146,6 +155,7 @@ SELECT envelope_id, queue_name, envelope, reason FROM {sql.DECODED_ENVELOPES} WH
 """
 
 
+@reads_json
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the body counts by replaying the envelopes that were rejected only for unknown members.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from queuetide import storage
+from queuetide.functions.json_values import reads_json
 from queuetide.operators import connections, envelopes, word_reports
 from queuetide.operators.counting import count_words, in_batches
 from queuetide.operators.socket_lines import assemble_lines
@@ -59,6 +60,7 @@ GROUP BY ALL
 """
 
 
+@reads_json
 def all_sources_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words in plain deliveries, readable envelopes and socket lines side by side, to compare the sources.
 

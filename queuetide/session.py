@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# No result depends on these.
+# A member name that a JSON object repeats keeps its last value. Spark offers this only as a setting of the session.
+LAST_MEMBER_WINS = "spark.sql.variant.allowDuplicateKeys"
+
+# No result depends on any but the first.
 SESSION_DEFAULTS = {
+    LAST_MEMBER_WINS: "true",
     "spark.sql.session.timeZone": "UTC",
     # Spark's default encoding of times has no statistics in Parquet, so a filter on time could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
