@@ -1,47 +1,51 @@
 """Predicting from a message's first delivery whether it will be delivered again.
 
-All features are categories with few values. Training messages are first counted per combination of categories, so the
-iterations of the logistic regression run over a table whose size doesn't depend on the traffic.
+One logistic regression starts from the log-odds of the queue's redelivered share. All other features, among them every
+word of the body, are hashed into a space of fixed size, and a Gaussian prior holds their weights at zero. So with
+little data or no signal the risk shrinks to the queue's share.
 """
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuetide.functions import attributes
-from queuetide.functions.text import WORD_SEPARATOR, checksum_matches
+from queuetide.functions.text import checksum_matches, words
 from queuetide.operators.messages import MESSAGE, of_first_delivery
 from queuetide.operators.skew import lookup
 from queuetide.session import materialize
 
-FEATURES = ["queue_name", "poll_place", "size_class", "checksum", "seen_before", "last_word"]
-
-LAST_WORDS = 20
 HASHED_FEATURES = 1 << 14
-PRIOR_VARIANCE = 1.0
+PRIOR_VARIANCE = 0.05
+
+# The queue's log-odds enter this many times larger, which all but frees their weight from the prior.
+SHARE_SCALE = 10
 
 
 def labelled_messages(deliveries: DataFrame) -> DataFrame:
-    """One row per message: its features, whether it was ``redelivered``, and whether it is ``held_out``.
+    """One row per message: its ``traits`` and hashed ``words``, whether it was ``redelivered``, and ``held_out``.
 
     A quarter of the messages is held out, chosen by the hash of the id so that the choice never changes.
     """
     body = F.col("body")
-    features = {
+    traits = {
         "poll_place": F.concat("queue_name", F.when(F.col("poll_pos") == 0, " first").otherwise(" later")),
         "size_class": F.floor(F.log2(F.octet_length(body) + 1) / 2),
         "checksum": checksum_matches(body, F.col("md5_of_body")),
         "seen_before": attributes.receive_count(F.col("attributes")) > 1,
-        "last_word": F.xxhash64(F.substring_index(body, WORD_SEPARATOR, -1)),
     }
-    categories = [F.coalesce(value.cast("string"), F.lit("unknown")).alias(name) for name, value in features.items()]
+    features = F.struct(
+        F.array(*(F.xxhash64(F.lit(name), value) for name, value in traits.items())).alias("traits"),
+        F.array_distinct(F.transform(words(body), lambda word: F.xxhash64(word))).alias("words"),
+    )
     redelivered = F.min("receipt_handle") != F.max("receipt_handle")
     return (
-        deliveries.withColumn("features", F.struct(*categories))
+        deliveries.withColumn("features", features)
         .groupBy(*MESSAGE)
         .agg(of_first_delivery("features").alias("features"), redelivered.alias("redelivered"))
         .select(*MESSAGE, (F.md5("message_id") < "4").alias("held_out"), "redelivered", "features.*")
@@ -50,58 +54,48 @@ def labelled_messages(deliveries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RedeliveryModel:
-    """The baseline, which is each queue's redelivered share, and the regression if it did better than that."""
+    """Each queue's ``messages`` and ``hits``, and the regression. There is none if there was nothing to learn from."""
 
-    queue_shares: DataFrame
+    queue_counts: DataFrame
     overall_share: float
-    last_words: list[str]
     regression: LogisticRegressionModel | None = None
 
     def score(self, messages: DataFrame) -> DataFrame:
-        """Add the predicted ``risk`` and the ``baseline`` to rows of :func:`labelled_messages`.
-
-        The model is evaluated once per combination of categories, and messages look theirs up.
-        """
-        pooled = _pool_rare_words(messages, self.last_words)
-        risks = materialize(self.score_cells(pooled.select(*FEATURES).distinct()), "redelivery-risks")
-        return lookup(pooled, risks, FEATURES)
-
-    def score_cells(self, cells: DataFrame) -> DataFrame:
-        """Add ``risk`` and ``baseline`` to combinations of ``FEATURES`` whose rare words are pooled."""
-        scored = lookup(cells, self.queue_shares, ["queue_name"]).fillna({"baseline": self.overall_share})
-        risk = F.col("baseline")
+        """Add the predicted ``risk`` and the ``baseline``, the queue's share, to rows of :func:`labelled_messages`."""
+        scored, risk = self.vectorize(messages), F.col("baseline")
         if self.regression is not None:
-            scored = self.regression.transform(_vectorized(scored))
-            risk = vector_to_array("probability")[1]
-        return scored.select(*cells.columns, risk.alias("risk"), "baseline")
+            scored, risk = self.regression.transform(scored), vector_to_array("probability")[1]
+        return scored.select(*messages.columns, risk.alias("risk"), "baseline")
+
+    def vectorize(self, messages: DataFrame) -> DataFrame:
+        """Add ``baseline`` and the vector of ``features``."""
+        hits, size = (F.coalesce(name, F.lit(0)) for name in ("hits", "messages"))
+        # One imagined message of the overall share keeps the log-odds finite, and stands in for an unseen queue.
+        log_odds = F.log(hits + self.overall_share) - F.log(size - hits + 1 - self.overall_share)
+        shares = {
+            "baseline": F.coalesce(F.try_divide(hits, size), F.lit(self.overall_share)),
+            "log_odds": F.coalesce(log_odds, F.lit(0.0)) * SHARE_SCALE,
+        }
+        stages = [
+            HashingTF(inputCol="traits", outputCol="trait_vector", numFeatures=HASHED_FEATURES),
+            HashingTF(inputCol="words", outputCol="word_counts", numFeatures=HASHED_FEATURES),
+            Normalizer(inputCol="word_counts", outputCol="word_vector"),
+            VectorAssembler(inputCols=["log_odds", "trait_vector", "word_vector"], outputCol="features"),
+        ]
+        return PipelineModel(stages).transform(lookup(messages, self.queue_counts, ["queue_name"]).withColumns(shares))
 
 
 def train(training: DataFrame) -> RedeliveryModel:
-    """Fit a model to rows of :func:`labelled_messages`.
-
-    The regression is kept only if it gains more log-likelihood over the baseline than it has further parameters
-    (Akaike's criterion), so that features without signal cannot make the predictions worse.
-    """
-    frequent = training.groupBy("last_word").count().orderBy(F.desc("count"), "last_word").limit(LAST_WORDS)
-    last_words = [row.last_word for row in frequent.collect()]
-    label = F.col("redelivered").cast("double").alias("label")
-    cells = _pool_rare_words(training, last_words).groupBy(*FEATURES, label).agg(F.count("*").alias("weight"))
-    cells = materialize(cells, "redelivery-cells")
-
-    share = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
-    values = [F.count_distinct(name) for name in FEATURES]
-    size, overall_share, queues, *categories = cells.agg(F.sum("weight"), share, *values).first()
-    queue_shares = cells.groupBy("queue_name").agg(share.alias("baseline"))
-    baseline = RedeliveryModel(queue_shares, overall_share or 0.0, last_words)
-    if baseline.overall_share in (0.0, 1.0):
-        return baseline
-
-    regression = LogisticRegression(
-        weightCol="weight", regParam=1 / (PRIOR_VARIANCE * size), standardization=False, maxIter=50, tol=1e-4
-    )
-    model = RedeliveryModel(queue_shares, overall_share, last_words, regression.fit(_vectorized(cells)))
-    (gain,) = model.score_cells(cells).agg(_log_likelihood("risk") - _log_likelihood("baseline")).first()
-    return model if gain > sum(categories) - queues else baseline
+    """Fit a model to rows of :func:`labelled_messages`."""
+    counts = training.groupBy("queue_name").agg(F.count("*").alias("messages"), F.count_if("redelivered").alias("hits"))
+    counts = materialize(counts, "redelivery-shares")
+    size, hits = counts.agg(F.sum("messages"), F.sum("hits")).first()
+    if not size:
+        return RedeliveryModel(counts, 0.0)
+    rows = RedeliveryModel(counts, hits / size).vectorize(training)
+    regression = LogisticRegression(regParam=1 / (PRIOR_VARIANCE * size), standardization=False, maxIter=50, tol=1e-5)
+    fitted = regression.fit(rows.select("features", F.col("redelivered").cast("double").alias("label")))
+    return RedeliveryModel(counts, hits / size, fitted)
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -126,17 +120,3 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
             (F.sum(hits * (1 - score) ** 2 + misses * score**2) / F.sum(hits + misses)).alias("brier_score"),
         )
     )
-
-
-def _pool_rare_words(messages: DataFrame, last_words: list[str]) -> DataFrame:
-    word = F.col("last_word")
-    return messages.withColumn("last_word", F.when(word.isin(last_words), word).otherwise("rare"))
-
-
-def _vectorized(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
-
-
-def _log_likelihood(prediction: str) -> Column:
-    chance = F.when(F.col("label") == 1, F.col(prediction)).otherwise(1 - F.col(prediction))
-    return F.sum(F.col("weight") * F.log(chance))

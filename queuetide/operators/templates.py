@@ -2,13 +2,14 @@
 
 The method is frequent-word clustering (Vaarandi, "A Data Clustering Algorithm for Mining Patterns from Event Logs",
 2003). Among bodies with the same number of words, a word is fixed if it fills its place often; any other word is
-variable. A template that enough messages share is a format. JSON isn't made of words, so the template of a JSON object
-is the list of its members.
+variable. A template is a format if enough messages share it and it has a fixed word or a typed place. JSON isn't made
+of words, so the template of a JSON object or array is its members and their types at every depth.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queuetide.functions import json_values
 from queuetide.functions.text import WORD_SEPARATOR, words
 from queuetide.operators.skew import lookup
 from queuetide.session import materialize
@@ -19,16 +20,17 @@ ANY_NUMBER = "<number>"
 MIN_MESSAGES = 5
 MIN_WORD_SHARE = 0.05
 
+_NUMBER_TYPES = r"\b(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))(?=[,>])"
+
 
 def with_templates(
     messages: DataFrame, min_messages: int = MIN_MESSAGES, min_share: float = MIN_WORD_SHARE
 ) -> DataFrame:
     """Replace ``body`` by its ``template``, which is null for a null body."""
     body = F.col("body")
-    members = F.when(body.startswith("{"), F.json_object_keys(body))
     shaped = (
-        messages.withColumn("members", members)
-        .withColumn("words", F.when(F.col("members").isNull() & body.isNotNull(), F.transform(words(body), _masked)))
+        _with_json_shape(messages)
+        .withColumn("words", F.when(F.col("shape").isNull() & body.isNotNull(), F.transform(words(body), _masked)))
         .withColumn("word_count", F.array_size("words"))
         .drop("body")
         .transform(materialize, "body-shapes")
@@ -39,18 +41,19 @@ def with_templates(
         is_fixed = (word == ANY_NUMBER) | F.array_contains(F.get("fixed", place), word)
         return F.when(is_fixed, word).otherwise(ANY_WORD)
 
-    template = F.coalesce(
-        F.concat(F.lit("{"), F.array_join(F.sort_array(F.array_distinct("members")), ","), F.lit("}")),
-        F.array_join(F.transform("words", generalized), WORD_SEPARATOR),
-    )
+    template = F.coalesce("shape", F.array_join(F.transform("words", generalized), WORD_SEPARATOR))
     kept = [name for name in messages.columns if name != "body"]
     return lookup(shaped, vocabulary, ["word_count"]).select(*kept, template.alias("template"))
 
 
 def template_catalog(templated: DataFrame, min_messages: int = MIN_MESSAGES) -> DataFrame:
-    """The formats: templates with at least ``min_messages`` messages, and the number of queues they occur in."""
+    """The formats: templates with at least ``min_messages`` messages, and the number of queues they occur in.
+
+    A template of nothing but variable and empty words is no format, since any body of its length would fit it.
+    """
+    says_something = F.exists(F.split("template", WORD_SEPARATOR), lambda word: ~word.isin(ANY_WORD, ""))
     return (
-        templated.where(F.col("template").isNotNull())
+        templated.where(says_something)
         .groupBy("template")
         .agg(F.count("*").alias("messages"), F.count_distinct("queue_name").alias("queue_count"))
         .where(F.col("messages") >= min_messages)
@@ -64,6 +67,17 @@ def flag_misfits(templated: DataFrame, catalog: DataFrame) -> DataFrame:
     return matched.select(*templated.columns, "template_messages", (F.col("template_messages") == 0).alias("misfit"))
 
 
+def _with_json_shape(messages: DataFrame) -> DataFrame:
+    """Add ``shape``, such as ``OBJECT<ids: ARRAY<NUMBER>>``; null unless the whole body is one JSON object or array."""
+    body = F.col("body")
+    # A failed parse costs an exception, and a text without any bracket can be neither.
+    box = F.when(body.contains("{") | body.contains("["), json_values.boxed_value(body))
+    parsed = json_values.with_parsed(messages, box=box)
+    types = F.schema_of_variant(json_values.unboxed(F.col("box"), body, "$", "variant"))
+    shape = F.regexp_replace(F.nullif(types, F.lit("STRING")), _NUMBER_TYPES, "NUMBER")
+    return json_values.computed_once(parsed, shape=shape).drop("box")
+
+
 def _masked(word: Column) -> Column:
     return F.when(word.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), ANY_NUMBER).otherwise(word)
 

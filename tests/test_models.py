@@ -1,6 +1,7 @@
 """The models, judged on held-out rows and on traffic with patterns planted in it."""
 
 import hashlib
+import json
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -128,9 +129,13 @@ def test_planted_formats_are_learned_and_strays_flagged(spark, tmp_path):
         "<*>:hum:<number>": [f"dev-{n}:hum:-{n}" for n in range(30)],
         "task:start:<*>:ok": [f"task:start:t{n}:ok" for n in range(20)],
         "beat:alive": ["beat:alive"] * 10,
-        "{id,size}": [f'{{"size": {n}, "id": "a:{n}"}}' for n in range(6)],
+        "OBJECT<Records: ARRAY<OBJECT<id: STRING, size: NUMBER>>>": [
+            " " * n + json.dumps({"Records": [{"size": 2**n / 4, "id": f"a:{n}"}]}, indent=n or None) for n in range(6)
+        ],
     }
-    strays = [None, ":::", "dev-1:temp", "dev-1:temp:warm", '{"other": 1}']
+    # Random bodies made up for the test: they share nothing but their number of words.
+    noise = [":".join(f"w{Random(n * 7 + place).random()}" for place in range(2 + n % 3)) for n in range(30)]
+    strays = [None, ":::", "dev-1:temp", "dev-1:temp:warm", '{"other": 1}', '{"Records":"garbage"}', *noise]
     bodies = [*strays, *(body for group in formats.values() for body in group)]
     rows = [delivery(number, body) for number, body in enumerate(bodies)]
     # A stray doesn't become a format by being delivered again and again.
@@ -147,6 +152,6 @@ def test_every_message_gets_a_verdict_on_its_format(spark, data_dirs, data):
     messages = {(row["queue_name"], row["message_id"]) for row in load_rows(data_dirs[data], "queue_messages")}
     result = rows_of(models.body_templates(spark, data_dirs[data]))
     assert [row[:2] for row in result] == sorted(messages)
-    sizes = Counter(template for _, _, template, _, _ in result if template is not None)
+    sizes = Counter(template for _, _, template, _, _ in result if set((template or "").split(":")) - {"<*>", ""})
     for _, _, template, size, misfit in result:
         assert (size, misfit) == ((sizes[template], False) if sizes[template] >= 5 else (0, True))
