@@ -7,7 +7,7 @@ from queuetide.operators import envelopes
 from queuetide.operators.counting import count_bodies, in_batches
 from queuetide.session import cached
 from queuetide.sinks.batch_tables import BatchTable, SnapshotTable
-from queuetide.sinks.merge_tables import count_table
+from queuetide.sinks.merge_tables import LogTable, count_table
 
 
 def quarantine_envelopes(rows: DataFrame, path: str) -> DataFrame:
@@ -20,19 +20,21 @@ def quarantine_envelopes(rows: DataFrame, path: str) -> DataFrame:
 class ReplayableBodyCounts:
     """Body counts per queue and 5-second batch, with a quarantine whose rows can be replayed into them.
 
-    Each step writes the counts first and the quarantine second, under the same number. A step that was interrupted in
-    between is repeated under that number, which replaces its counts.
+    Each step writes the ids that it loads, the counts, and last the quarantine, under the same number. A step that was
+    interrupted in between is repeated under that number, which replaces what it wrote.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         keys = "queue_name string, batch_start timestamp, body string"
+        self.loaded = LogTable(spark, f"{output}/loaded", "envelope_id bigint")
         self.counts = count_table(spark, f"{output}/counts", keys, ["n", "n_recovered"])
         self.quarantine = SnapshotTable(spark, f"{output}/quarantine", envelopes.QUARANTINE)
 
     def load(self, rows: DataFrame) -> None:
-        """Count envelopes by the strict rules. The tables are loaded once; calling this again does nothing."""
-        if not self.quarantine.current_folders():
-            self._step(envelopes.decode(rows), recovered=False)
+        """Count, by the strict rules, the envelopes that no earlier call has loaded."""
+        step = self.quarantine.versions.next_batch_id()
+        new = rows.join(self.loaded.changes(before=step), "envelope_id", "left_anti")
+        self._step(envelopes.decode(new), recovered=False)
 
     def replay(self) -> None:
         """Move the quarantined envelopes that are readable without their unknown members into the counts."""
@@ -42,6 +44,7 @@ class ReplayableBodyCounts:
     def _step(self, decoded: DataFrame, recovered: bool) -> None:
         with cached(envelopes.essentials(decoded)) as rows:
             counts = count_bodies(in_batches(envelopes.readable(rows)), "queue_name", "batch_start")
-            step = self.quarantine.versions.next_batch_id()
+            step, rejected = self.quarantine.versions.next_batch_id(), envelopes.rejected(rows)
+            self.loaded.append(rows.where(F.lit(not recovered)), step)
             self.counts.upsert_merged(counts.withColumn("n_recovered", F.col("n") * int(recovered)), step)
-            self.quarantine.replace(envelopes.rejected(rows))
+            self.quarantine.replace(rejected if recovered else rejected.unionByName(self.quarantine.read()))

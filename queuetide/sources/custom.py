@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StringType
 
+from queuetide import storage
+
 SPLIT_BYTES = 128 << 20
 ROWS_PER_READ = 1024
 
@@ -50,8 +52,7 @@ def _exit_cleanly(number: int, frame: object) -> None:
 class ParquetColumnSource(DataSource):
     """Emits every value of one text column of a Parquet file or folder once.
 
-    Options: ``path`` and ``column``. Files are taken in order of their names, and the offset is the last name taken,
-    so a folder may grow as long as new files sort last.
+    Options: ``path`` and ``column``. The offset lists the files taken, so a folder may grow by files of any name.
     """
 
     @classmethod
@@ -67,7 +68,7 @@ class ParquetColumnSource(DataSource):
 
 @dataclass
 class _Share(InputPartition):
-    """Every ``shares``-th row group of a file, from ``first`` on."""
+    """Every ``shares``-th row group of a file below the source's path, from ``first`` on."""
 
     file: str
     first: int
@@ -84,21 +85,21 @@ class ParquetColumnReader(DataSourceStreamReader):
         self._store = None
 
     def initialOffset(self) -> dict:
-        return {"file": ""}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        return {"file": max(self._file_sizes(), default="")}
+        return {"files": sorted(self._file_sizes())}
 
     def partitions(self, start: dict, end: dict) -> list[_Share]:
-        sizes = self._file_sizes()
-        shares = {file: sizes[file] // self._split_bytes + 1 for file in sizes if start["file"] < file <= end["file"]}
+        sizes, taken = self._file_sizes(), set(start["files"])
+        shares = {file: sizes[file] // self._split_bytes + 1 for file in end["files"] if file not in taken}
         return [_Share(file, first, count) for file, count in shares.items() for first in range(count)]
 
     def read(self, partition: _Share | None) -> Iterator[pa.RecordBatch]:
         if partition is None:
             return
-        file_system, _ = self._open()
-        with file_system.open_input_file(partition.file) as data:
+        file_system, root = self._open()
+        with file_system.open_input_file(root + partition.file) as data:
             file = parquet.ParquetFile(data)
             for row_group in range(partition.first, file.num_row_groups, partition.shares):
                 for batch in file.iter_batches(ROWS_PER_READ, [row_group], [self._column], use_threads=False):
@@ -110,7 +111,7 @@ class ParquetColumnReader(DataSourceStreamReader):
 
     def _open(self):
         if self._store is None:
-            self._store = fs.FileSystem.from_uri(self._path)
+            self._store = storage.open_store(self._path)
         return self._store
 
     def _file_sizes(self) -> dict[str, int]:
@@ -118,7 +119,7 @@ class ParquetColumnReader(DataSourceStreamReader):
         entry = file_system.get_file_info(root)
         entries = [entry] if entry.is_file else file_system.get_file_info(fs.FileSelector(root, recursive=True))
         return {
-            entry.path: entry.size
+            entry.path[len(root) :]: entry.size
             for entry in entries
             if entry.is_file and not any(part.startswith(("_", ".")) for part in entry.path[len(root) :].split("/"))
         }

@@ -1,15 +1,29 @@
 """Streams of UTF-8 text lines, each line a ``body``. LF, CR and CRLF end a line."""
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuetide import storage
 from queuetide.sources.tables import stream_files
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def folder_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the text files in a folder, as the files appear. Invalid bytes become U+FFFD."""
+    """The lines of the text files in a folder, as the files appear. Invalid bytes become U+FFFD.
+
+    Spark's reader drops a U+FEFF at the start of a file. It is put back, so that a line is the same wherever it lies.
+    """
     files = stream_files(spark, folder, "value string", "text", files_per_batch)
-    return files.select(F.make_valid_utf8("value").alias("body"))
+    file_if_first_split = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path"))
+    # The flag keeps the optimizer from filtering lines before the function has seen which is a file's first.
+    marks = F.arrow_udf(_dropped_marks, "string").asNondeterministic()(file_if_first_split)
+    return files.select(F.concat(marks, F.make_valid_utf8("value")).alias("body"))
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -20,3 +34,17 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """
     stream = spark.readStream.format("socket").options(host=host, port=str(port)).load()
     return stream.select(F.col("value").alias("body"))
+
+
+def _dropped_marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Given each line's file, what the reader has dropped before the line."""
+    begun = {None}
+    for files in batches:
+        marks = [""] * len(files)
+        for file in set(files.unique().to_pylist()) - begun:
+            begun.add(file)
+            file_system, path = storage.open_store(unquote(file))
+            with file_system.open_input_stream(path) as content:
+                if content.read(3) == BYTE_ORDER_MARK.encode():
+                    marks[pc.index(files, file).as_py()] = BYTE_ORDER_MARK
+        yield pa.array(marks, pa.string())

@@ -1,5 +1,9 @@
 """Folder listings through Hadoop's file system layer, so that any store Spark can write to works."""
 
+import re
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
@@ -29,6 +33,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def open_store(location: str) -> tuple[fs.FileSystem, str]:
+    """For code in tasks, which has no JVM: the file system of a :func:`qualified` location, and the path in it."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
+
+
 class OwnFolders:
     """The folders that one writer has created in this run. No other folder can be removed through it."""
 

@@ -36,6 +36,19 @@ def test_replay_moves_recovered_envelopes_from_quarantine_to_counts_once(spark,
     assert_matches_sql(tables.quarantine.read().select("envelope_id", "envelope"), unrecovered, tangled_dir)
 
 
+def test_a_later_run_counts_new_envelopes_once(spark, tangled_dir, tmp_path):
+    def run(tables, rows):
+        tables.load(rows)
+        tables.replay()
+
+    envelopes = read_table(spark, tangled_dir, "envelopes")
+    run(ReplayableBodyCounts(spark, str(tmp_path)), envelopes.where("envelope_id % 2 = 0"))
+    tables = run_with_crashes(lambda: ReplayableBodyCounts(spark, str(tmp_path)), lambda job: run(job, envelopes))
+    assert_matches_sql(tables.counts.read(), retained.CORRECTED_BODY_COUNTS_SQL, tangled_dir)
+    unrecovered = f"SELECT envelope_id FROM {sql.DECODED_ENVELOPES} WHERE doc IS NULL OR wrong_type"
+    assert_matches_sql(tables.quarantine.read().select("envelope_id"), unrecovered, tangled_dir)
+
+
 def test_poison_messages_are_routed_once(spark, tangled_dir, tmp_path):
     tables = [read_table(spark, tangled_dir, name) for name in ("queue_messages", "delete_requests", "queues")]
     router = run_with_crashes(lambda: DeadLetterRouter(spark, str(tmp_path)), lambda job: job.route(*tables))

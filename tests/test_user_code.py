@@ -66,7 +66,7 @@ def test_one_set_up_serves_a_task_and_a_failure_stops_nothing(spark, tmp_path):
     assert (tmp_path / "log").read_text() == "open close"
 
 
-def test_a_custom_source_resumes_and_is_released(spark, tmp_path):
+def test_a_custom_source_resumes_with_a_file_that_sorts_first_and_is_released(spark, tmp_path):
     folder, released = tmp_path / "pages", tmp_path / "released"
     folder.mkdir()
 
@@ -83,7 +83,7 @@ def test_a_custom_source_resumes_and_is_released(spark, tmp_path):
         def streamReader(self, schema):
             return Reader(str(folder), "html", split_bytes=300)
 
-    for name, pages in {"1.parquet": ["a:b", None, "a", "", "c"], "2.parquet": ["a:d"]}.items():
+    for name, pages in {"2.parquet": ["a:b", None, "a", "", "c"], "1.parquet": ["a:d"]}.items():
         parquet.write_table(pa.table({"html": pages}), folder / name, row_group_size=1)
         job = TextWordCountJob(custom_bodies(spark, FinelySplitSource), str(tmp_path / "job")).drain()
     assert_rows(job.result(), [("a", 3), ("b", 1), ("", 1), ("c", 1), ("d", 1)])
