@@ -1,126 +1,128 @@
 """Text lines from the reads captured on TCP connections.
 
 A read can end anywhere: inside a line, inside a character, or between CR and LF. A connection is never joined into one
-value. Each read is cut at its own line ends, a running count of line ends gives every piece its line number, and only
-the pieces at the edges of reads are regrouped. Until a line is whole its bytes are held as ISO-8859-1 text, which has
-one character per byte; CR and LF never occur inside a UTF-8 character, so cutting before decoding is safe.
+value. Each read is cut at its own line ends. What lies between two of them is a line at once, and only the two *edges*
+of the read are regrouped. A line is known by the read and the place of its terminator, which no late read can change;
+its number is a running count.
+
+Until a line is whole its bytes are held as ISO-8859-1 text, which has one character per byte. CR and LF never occur
+inside a UTF-8 character, so cutting before decoding is safe.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuetide.functions.text import split_at_line_ends
+from queuetide.operators.skew import running_before
+
+CONNECTION = ["connection_id"]
+LINE = [*CONNECTION, "chunk_no", "place", "received_at", "line"]
 
+# Windows run over blocks of 2 ** BLOCK_BITS reads or edges.
 BLOCK_BITS = 12
 
 _BYTES = "ISO-8859-1"
-_BEFORE = (Window.unboundedPreceding, -1)
+_AFTER_ALL_PLACES = (1 << 31) - 1
 
 
 def assemble_lines(chunks: DataFrame) -> DataFrame:
-    """One row per line: ``connection_id``, ``line_no`` from 0, ``received_at`` of the read that ended it, ``line``."""
-    return lines_of(place_chunks(chunks.select("connection_id", "chunk_no", "received_at", "payload")))
+    """One row per line, with the columns of ``LINE``. ``received_at`` is that of the read that ended it."""
+    reads = distinct_reads(chunks)
+    return inner_lines(reads).unionByName(as_lines(join_edges(with_line_start(read_edges(reads)))))
+
+
+def distinct_reads(chunks: DataFrame) -> DataFrame:
+    """The reads without their copies."""
+    return chunks.select(*CONNECTION, "chunk_no", "received_at", "payload").distinct()
+
 
+def inner_lines(reads: DataFrame) -> DataFrame:
+    """The lines that begin and end inside one read."""
+    pieces = reads.select(*CONNECTION, "chunk_no", "received_at", _pieces().alias("pieces"))
+    inner = F.when(F.size("pieces") > 2, F.slice("pieces", 2, F.size("pieces") - 2))
+    lines = pieces.select("*", F.posexplode(inner).alias("place", "line"))
+    return lines.withColumns({"place": F.col("place") + 1, "line": _as_utf8(F.col("line"))}).select(*LINE)
 
-def place_chunks(chunks: DataFrame) -> DataFrame:
-    """Drop copies, and place each read within its connection.
 
-    Adds ``line_no`` (the line that the read starts in), ``line_ends`` (how many lines it ends), ``reads_before``, and
-    ``split_crlf``, which is 1 if the read starts with an LF that only completes the previous read's CR.
+def read_edges(reads: DataFrame) -> DataFrame:
+    """Two rows per read: the ``piece`` before its first line end, and that after its last, which is empty without one.
 
-    Windows run over blocks of ``2 ** BLOCK_BITS`` reads; a whole connection is put in order only as one row per block.
+    Edges of consecutive reads have consecutive ``position``s. If the read has a line end, the first edge ``closes`` a
+    line and the second ``opens`` one. ``half_crlf`` says that the read begins with LF, or ends with CR.
     """
-    block = ["connection_id", "block"]
-    earlier_reads = Window.partitionBy(*block).orderBy("chunk_no").rowsBetween(*_BEFORE)
-    earlier_blocks = Window.partitionBy("connection_id").orderBy("block").rowsBetween(*_BEFORE)
-    payload = F.col("payload")
-    has_bytes = F.length(payload) > 0
-    split_crlf = (F.col("after_cr") & F.col("starts_lf")).eqNullSafe(True).cast("int")
-
-    reads = (
-        chunks.distinct()
-        .withColumns(
-            {
-                "block": F.shiftright("chunk_no", BLOCK_BITS),
-                "starts_lf": F.when(has_bytes, F.substring(payload, 1, 1) == F.lit(b"\n")),
-                "ends_cr": F.when(has_bytes, F.substring(payload, -1, 1) == F.lit(b"\r")),
-                "line_ends": F.size(_pieces(payload)) - 1,
-            }
-        )
-        .withColumn("after_cr", F.last("ends_cr", ignorenulls=True).over(earlier_reads))
-    )
-    place_if_filled = F.when(F.col("ends_cr").isNotNull(), F.col("chunk_no"))
-    blocks = (
-        reads.groupBy(*block)
-        .agg(
-            F.count("*").alias("reads"),
-            F.sum(F.col("line_ends") - split_crlf).alias("line_ends"),
-            F.min_by("starts_lf", place_if_filled).alias("starts_lf"),
-            F.max_by("ends_cr", place_if_filled).alias("ends_cr"),
-        )
-        .withColumn("after_cr", F.last("ends_cr", ignorenulls=True).over(earlier_blocks))
-        .select(
-            *block,
-            F.col("after_cr").alias("block_after_cr"),
-            _total(F.col("line_ends") - split_crlf, earlier_blocks).alias("block_line_no"),
-            _total(F.col("reads"), earlier_blocks).alias("block_reads_before"),
-        )
-    )
-    return (
-        reads.join(blocks, block, "left")
-        .withColumn("after_cr", F.coalesce("after_cr", "block_after_cr"))
-        .withColumns({"split_crlf": split_crlf, "line_ends": F.col("line_ends") - split_crlf})
-        .select(
-            *chunks.columns,
-            "split_crlf",
-            "line_ends",
-            (F.col("block_line_no") + _total(F.col("line_ends"), earlier_reads)).alias("line_no"),
-            (F.col("block_reads_before") + F.count("*").over(earlier_reads)).alias("reads_before"),
-        )
+    pieces, payload = F.col("pieces"), F.col("payload")
+    cut, no = F.size(pieces) > 1, F.lit(False)
+
+    def edge(side: int, piece: Column, closes: Column, opens: Column, half_crlf: Column) -> Column:
+        fields = {"piece": piece, "closes": closes, "opens": opens, "half_crlf": half_crlf}
+        position = 2 * F.col("chunk_no") + side
+        return F.struct(position.alias("position"), *(value.alias(name) for name, value in fields.items()))
+
+    first = edge(0, pieces[0], cut, no, F.substring(payload, 1, 1) == F.lit(b"\n"))
+    last = edge(1, F.when(cut, F.element_at(pieces, -1)).otherwise(""), no, cut, F.substring(payload, -1, 1) == b"\r")
+    return reads.withColumn("pieces", _pieces()).select(*CONNECTION, "received_at", F.inline(F.array(first, last)))
+
+
+def with_line_start(edges: DataFrame) -> DataFrame:
+    """Add ``start``: the position of the edge that opens the edge's line, or 0 in a connection's first line."""
+    opened_at = F.when(F.col("opens"), F.col("position"))
+    placed = running_before(edges, CONNECTION, F.col("position"), "start", F.max, opened_at, BLOCK_BITS)
+    return placed.withColumn("start", F.coalesce(opened_at, "start", F.lit(0)))
+
+
+def join_edges(edges: DataFrame) -> DataFrame:
+    """One row per ``start``, for :func:`as_lines`. It is ``settled`` if it is closed and no edge is missing in it."""
+    last, closed = F.max("position"), F.bool_or("closes")
+    in_order = F.sort_array(F.collect_list(F.when(F.col("piece") != "", F.struct("position", "piece"))))
+    return edges.groupBy(*CONNECTION, "start").agg(
+        F.shiftright(last, 1).alias("chunk_no"),
+        F.when(closed, 0).otherwise(_AFTER_ALL_PLACES).alias("place"),
+        F.max_by("received_at", "position").alias("received_at"),
+        F.array_join(in_order["piece"], "").alias("line"),
+        (closed & (F.count_if("half_crlf") < 2)).alias("terminated"),
+        (closed & (F.min("position") == F.col("start")) & (F.count("*") > last - F.col("start"))).alias("settled"),
     )
 
 
-def lines_of(placed: DataFrame) -> DataFrame:
-    """The lines in the result of :func:`place_chunks`. An unterminated rest is a line unless it is empty."""
-    pieces = placed.select(
-        "connection_id",
-        "chunk_no",
-        "received_at",
-        "line_no",
-        "line_ends",
-        F.posexplode(_pieces(own_payload())).alias("place", "piece"),
-    )
-    place, ended = F.col("place"), F.col("place") < F.col("line_ends")
-    pieces = pieces.withColumn("line_no", F.col("line_no") + place)
-    inside_read = (place > 0) & ended
-    whole = pieces.where(inside_read).select("connection_id", "line_no", "received_at", F.col("piece").alias("line"))
-    in_order = F.sort_array(F.collect_list(F.when(F.col("piece") != "", F.struct("chunk_no", "piece"))))
-    joined = (
-        pieces.where(~inside_read)
-        .groupBy("connection_id", "line_no")
-        .agg(
-            F.max_by("received_at", "chunk_no").alias("received_at"),
-            F.array_join(in_order["piece"], "").alias("line"),
-            F.bool_or(ended).alias("ended"),
-        )
-        .where(F.col("ended") | (F.col("line") != ""))
-        .drop("ended")
-    )
-    return whole.unionByName(joined).withColumn("line", _as_utf8(F.col("line")))
+def as_lines(joined: DataFrame) -> DataFrame:
+    """Decode joined edges. Nothing between a CR and its LF is no line, and nor is an empty unterminated rest."""
+    lines = joined.where(F.col("terminated") | (F.col("line") != ""))
+    return lines.withColumn("line", _as_utf8(F.col("line"))).select(*LINE)
+
 
+def unseen_reads(reads: DataFrame, held: DataFrame) -> DataFrame:
+    """The reads that haven't come before, given the edges of all their connection's lines that aren't settled.
 
-def own_payload() -> Column:
-    """The bytes of a placed read, without an LF that belongs to the line end of the read before."""
-    return F.substr("payload", 1 + F.col("split_crlf"))
+    Between two such lines everything is settled. So a read is a copy if the next held edge is its own or opens a line.
+    """
+    # A read stands just before its first edge.
+    timeline = reads.withColumn("turn", 4 * F.col("chunk_no") - 1).unionByName(
+        held.select(*CONNECTION, (2 * F.col("position")).alias("turn"), "opens"), allowMissingColumns=True
+    )
+    edge = F.when(F.col("opens").isNotNull(), F.struct("turn", "opens"))
+    placed = running_before(timeline, CONNECTION, -F.col("turn"), "next", F.min, edge, BLOCK_BITS)
+    is_copy = (F.col("next.opens") | (F.col("next.turn") <= F.col("turn") + 3)).eqNullSafe(True)
+    return placed.where(F.col("opens").isNull() & ~is_copy).select(*reads.columns)
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Replace a line's read and place by ``line_no``, from 0. A connection is ordered only as one count per block."""
+    block = [*CONNECTION, "block"]
+    blocked = lines.withColumn("block", F.shiftright("chunk_no", BLOCK_BITS))
+    earlier = F.sum("count").over(Window.partitionBy(*CONNECTION).orderBy("block")) - F.col("count")
+    seeds = blocked.groupBy(*block).count().select(*block, earlier.alias("step"))
+    up_to_here = Window.partitionBy(*block).orderBy("chunk_no", "place").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        blocked.withColumn("step", F.lit(1))
+        .unionByName(seeds, allowMissingColumns=True)
+        .select(*CONNECTION, (F.sum("step").over(up_to_here) - 1).alias("line_no"), "received_at", "line")
+        .where(F.col("line").isNotNull())
+    )
 
 
-def _pieces(payload: Column) -> Column:
-    return split_at_line_ends(F.decode(payload, _BYTES))
+def _pieces() -> Column:
+    return split_at_line_ends(F.decode("payload", _BYTES))
 
 
 def _as_utf8(line: Column) -> Column:
     return F.make_valid_utf8(F.encode(line, _BYTES).cast("string"))
-
-
-def _total(value: Column, window) -> Column:
-    return F.coalesce(F.sum(value).over(window), F.lit(0))

@@ -5,17 +5,15 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queuetide.operators import socket_lines
 from queuetide.operators.counting import count_words
 from queuetide.operators.skew import lookup
-from queuetide.operators.socket_lines import lines_of, own_payload, place_chunks
+from queuetide.operators.socket_lines import CONNECTION
 from queuetide.session import cached
 from queuetide.sinks.console import Display, show_counts, to_stderr
-from queuetide.sinks.merge_tables import LatestTable, MergeTable, count_table
+from queuetide.sinks.merge_tables import LogTable, MergeTable, count_table
 from queuetide.streaming.job import BatchwiseJob
 
-CONNECTION = ["connection_id"]
-LINE = [*CONNECTION, "line_no"]
-
 
 class TextWordCountJob(BatchwiseJob):
     """Count the words of any stream with a text column ``body``, over all its batches."""
@@ -51,52 +49,38 @@ class TextWordCountJob(BatchwiseJob):
 class SocketLineJob(BatchwiseJob):
     """Keep a table of the lines in a stream of captured reads, which may come in any order.
 
-    Lines are settled up to the last line end in the gapless run of reads from a connection's start. ``tails`` keeps
-    the reads from that resume point on. A batch puts together only the tails of the connections it touches, and
-    upserts their lines; those past the new resume point are corrected when the missing reads arrive.
+    A line is written once, as soon as both its ends and all reads between them are there. ``tails`` holds only the
+    edges of the other lines: a connection's last, and those with a missing read. They count as they stand until that
+    read arrives, so a gap costs one held line, however much follows it.
     """
 
     def __init__(self, chunks: DataFrame, output: str):
         super().__init__(chunks.sparkSession, output)
         self._chunks = chunks
-        line = "connection_id bigint, line_no bigint, received_at timestamp, line string"
-        tail = """connection_id bigint, chunk_no bigint, received_at timestamp, payload binary,
-            resume_chunk bigint, resume_line bigint, version bigint"""
-        self.lines = LatestTable(self.spark, f"{self.output}/lines", line, LINE)
-        self.tails = MergeTable(self.spark, f"{self.output}/tails", tail, _newest_tails)
+        line = "connection_id bigint, chunk_no bigint, place int, received_at timestamp, line string"
+        edge = """connection_id bigint, position bigint, received_at timestamp, piece string, closes boolean,
+            opens boolean, half_crlf boolean, start bigint, version bigint"""
+        self.lines = LogTable(self.spark, f"{self.output}/lines", line)
+        self.tails = MergeTable(self.spark, f"{self.output}/tails", edge, _newest_tails)
 
     def stream(self) -> DataFrame:
         return self._chunks.select("connection_id", "chunk_no", "received_at", "payload")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        chunk_no, resume_chunk = F.col("chunk_no"), F.col("resume_chunk")
-        held = self.tails.read(before=batch_id, matching=batch.select(*CONNECTION).distinct()).drop("version")
-        resumes = held.where(chunk_no == resume_chunk).select(*CONNECTION, "resume_chunk", "resume_line")
-        unsettled = lookup(batch, resumes, CONNECTION).where(resume_chunk.isNull() | (chunk_no > resume_chunk))
-        line_no = F.col("line_no") + F.coalesce("resume_line", F.lit(0))
-        with cached(place_chunks(unsettled.unionByName(held)).withColumn("line_no", line_no)) as placed:
-            # The line that a resumed read starts in is settled, and its beginning is no longer held.
-            settled = resumes.select(*CONNECTION, F.col("resume_line").alias("line_no"))
-            self.lines.upsert(lookup(lines_of(placed), settled, LINE, "left_anti"), batch_id)
-            self.tails.upsert_merged(_tails(placed).withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
+        held = self.tails.read(before=batch_id, matching=batch.select(*CONNECTION).distinct()).drop("start", "version")
+        with cached(socket_lines.unseen_reads(socket_lines.distinct_reads(batch), held)) as reads:
+            edges = socket_lines.with_line_start(socket_lines.read_edges(reads).unionByName(held))
+            with cached(edges), cached(socket_lines.join_edges(edges)) as joined:
+                settled = socket_lines.as_lines(joined.where("settled"))
+                self.lines.append(socket_lines.inner_lines(reads).unionByName(settled), batch_id)
+                tails = lookup(edges, joined.where(~F.col("settled")), [*CONNECTION, "start"], "left_semi")
+                self.tails.upsert_merged(tails.withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.lines.read()
-
-
-def _tails(placed: DataFrame) -> DataFrame:
-    """The reads from each connection's new resume point on; all of them while it has none."""
-    gapless = F.col("chunk_no") == F.coalesce("resume_chunk", F.lit(0)) + F.col("reads_before")
-    resumes = (
-        placed.where(gapless & (F.col("line_ends") > 0))
-        .groupBy(*CONNECTION)
-        .agg(F.max("chunk_no").alias("resume_chunk"), F.max("line_no").alias("resume_line"))
-    )
-    moved = lookup(placed.drop("resume_chunk", "resume_line"), resumes, CONNECTION)
-    chunk_no, resume_chunk = F.col("chunk_no"), F.col("resume_chunk")
-    # The first read loses its predecessor, and with it a shared line end. The others may yet get a new predecessor.
-    payload = F.when(chunk_no == resume_chunk, own_payload()).otherwise(F.col("payload"))
-    return moved.where(resume_chunk.isNull() | (chunk_no >= resume_chunk)).withColumn("payload", payload)
+        # The tails are a batch's last write, so both tables are read as far as they go.
+        finished = self.tails.next_batch_id()
+        unsettled = socket_lines.as_lines(socket_lines.join_edges(self.tails.read(before=finished)))
+        return socket_lines.numbered(self.lines.changes(before=finished).unionByName(unsettled))
 
 
 def _newest_tails(tails: DataFrame) -> DataFrame:

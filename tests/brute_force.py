@@ -43,19 +43,13 @@ def socket_lines(chunks: Iterable[dict]) -> list[tuple]:
     return lines
 
 
-def unsettled_reads(chunks: Iterable[dict]) -> set[tuple]:
-    """Connection and number of each read from the last one that ends a line with no read missing before it."""
-    reads = {(chunk["connection_id"], chunk["chunk_no"]): chunk["payload"] for chunk in chunks}
-    resumes = {}
-    for connection_id in {connection_id for connection_id, _ in reads}:
-        data, chunk_no, line_ends = b"", 0, 0
-        while (connection_id, chunk_no) in reads:
-            data += reads[connection_id, chunk_no]
-            before, line_ends = line_ends, len(re.findall(rb"\r\n|\r|\n", data))
-            if line_ends > before:
-                resumes[connection_id] = chunk_no
-            chunk_no += 1
-    return {(connection_id, chunk_no) for connection_id, chunk_no in reads if chunk_no >= resumes.get(connection_id, 0)}
+def unsettled_lines(chunks: Iterable[dict]) -> dict[int, int]:
+    """Per connection, the stretches between line ends in which a read is missing, the one after its last included."""
+    connections = defaultdict(dict)
+    for chunk in chunks:
+        connections[chunk["connection_id"]][chunk["chunk_no"]] = "|" * bool(re.search(rb"[\r\n]", chunk["payload"]))
+    outlines = {key: "".join(ends.get(n, "?") for n in range(max(ends) + 2)) for key, ends in connections.items()}
+    return {key: len(re.findall(r"\?+", outline)) for key, outline in outlines.items()}
 
 
 def published(events: Iterable[dict], queues: Iterable[dict]) -> list[dict]:

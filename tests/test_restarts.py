@@ -90,7 +90,7 @@ def test_queue_job(spark, tmp_path, job_class):
     if acknowledged:
         scenario.assert_acknowledged(job, acknowledged)
     else:
-        assert not job.acks.batches()
+        assert job.acks.next_batch_id() == 0
     if job_class in (retained_jobs.EnvelopeBodyCountJob, retained_jobs.SlidingBodyCountJob):
         quarantined = job.quarantine.read().drop("received_at")
         assert_matches_sql(quarantined, retained.UNREADABLE_ENVELOPES_SQL, scenario.data_dir)
@@ -195,4 +195,5 @@ def test_socket_lines(spark, tmp_path, nearly_in_order):
             chunks[number::SLICES] = [next(arrivals) for _ in chunks[number::SLICES]]
     job = scenario.play(lambda: lines.SocketLineJob(scenario.stream("socket_chunks"), scenario.output))
     assert_rows(job.result(), brute_force.socket_lines(chunks))
-    assert_rows(job.tails.read().select("connection_id", "chunk_no"), brute_force.unsettled_reads(chunks))
+    held_lines = job.tails.read().select("connection_id", "start").distinct().groupBy("connection_id").count()
+    assert_rows(held_lines, brute_force.unsettled_lines(chunks).items())
