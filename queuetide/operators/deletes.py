@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuetide.functions import times
-from queuetide.operators.messages import MESSAGE, of_first_delivery
+from queuetide.operators.messages import MESSAGE, first_deliveries, of_first_delivery
 from queuetide.operators.skew import lookup, running_before
+from queuetide.session import materialize
 
 HANDLE = ["receipt_handle"]
 
@@ -109,6 +110,38 @@ def poison_messages(deliveries: DataFrame, requests: DataFrame, queues: DataFram
     )
 
 
+def dead_letters(deliveries: DataFrame, requests: DataFrame, queues: DataFrame) -> DataFrame:
+    """The messages on dead-letter queues as they first arrived there, each with its source and a ``status``.
+
+    Its earlier deliveries are those, up to that arrival, on other queues that name this one for their dead letters.
+    The source is the queue of the latest. The status is the first that applies: ``no_source``, ``already_handled``
+    (an earlier delivery was deleted), ``no_body``, ``redriven``.
+    """
+    targets = queues.select(F.col("dead_letter_queue").alias("queue_name"))
+    on_targets = deliveries.join(targets, "queue_name", "left_semi")
+    arrivals = materialize(first_deliveries(on_targets, "received_at", "body", "message_attributes"), "dead-letters")
+    feeding = queues.where(F.col("dead_letter_queue") != F.col("queue_name"))
+    letter = ["message_id", "dead_letter_queue"]
+    arrived = arrivals.select("message_id", "queue_name", "received_at").toDF(*letter, "arrived_at")
+    earlier = lookup(deliveries.join(feeding, "queue_name"), arrived, letter, "inner")
+    latest = F.max_by(F.struct("queue_name", "queue_url"), F.struct("received_at", "delivery_id"))
+    sources = (
+        with_deleted_at(earlier.where(F.col("received_at") <= F.col("arrived_at")), requests)
+        .groupBy(*letter)
+        .agg(latest.alias("source"), F.count("deleted_at").alias("deletes"))
+        .withColumnRenamed("dead_letter_queue", "queue_name")
+    )
+    status = (
+        F.when(F.col("source").isNull(), "no_source")
+        .when(F.col("deletes") > 0, "already_handled")
+        .when(F.col("body").isNull(), "no_body")
+        .otherwise("redriven")
+    )
+    source = [F.col("source.queue_name").alias("source_queue"), F.col("source.queue_url").alias("source_url")]
+    joined = arrivals.join(sources, MESSAGE, "left")
+    return joined.select("queue_name", "message_id", "body", *source, status.alias("status"), "message_attributes")
+
+
 def audit_deletes(requests: DataFrame, deliveries: DataFrame, queues: DataFrame) -> DataFrame:
     """Give every delete call its delivery and one status, the first that applies.
 
@@ -143,16 +176,12 @@ def with_superseded_at(deliveries: DataFrame) -> DataFrame:
     brings anything but the row's own handle, that is the answer; otherwise it is the next change of handle after it.
     """
     lowest, highest = F.min("receipt_handle"), F.max("receipt_handle")
-    returning = deliveries.groupBy(*MESSAGE).agg((F.min("received_at") < F.max("received_at")).alias("returns"))
-    instants = (
-        lookup(deliveries, returning.where("returns"), MESSAGE, "left_semi")
-        .groupBy(*MESSAGE, "received_at")
-        .agg(F.when(lowest == highest, lowest).alias("only_handle"))
-    )
+    instants = deliveries.groupBy(*MESSAGE, "received_at").agg(F.when(lowest == highest, lowest).alias("only_handle"))
     backwards = -F.unix_micros("received_at")
     instants = running_before(instants, MESSAGE, backwards, "next", F.min, F.struct("received_at", "only_handle"))
     next_at, next_handle = F.col("next.received_at"), F.col("next.only_handle")
     changes_at = F.when(F.col("only_handle") == next_handle, None).otherwise(next_at)
+    instants = materialize(instants.where(next_at.isNotNull()), "returning-messages")
     instants = running_before(instants, MESSAGE, backwards, "later_change_at", F.min, changes_at)
     superseded_at = F.when(F.col("receipt_handle") == next_handle, F.col("later_change_at")).otherwise(next_at)
     return lookup(deliveries, instants, [*MESSAGE, "received_at"]).select(
@@ -172,20 +201,20 @@ def with_deadline(deliveries: DataFrame, queues: DataFrame) -> DataFrame:
     return joined.select(*deliveries.columns, visible_again_at(timeout_s).alias("deadline"))
 
 
-def with_delete_span(deliveries: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Add ``first_delete`` and ``last_delete`` of the row's handle among rows of :func:`successful`."""
-    span = [F.min("deleted_at").alias("first_delete"), F.max("deleted_at").alias("last_delete")]
-    return lookup(deliveries, deletes.groupBy(*HANDLE).agg(*span), HANDLE)
+def between_deletes() -> Column:
+    """Whether a row was received after its handle's ``first_delete`` and not after its ``last_delete``."""
+    received_at = F.col("received_at")
+    return ((F.col("first_delete") < received_at) & (received_at <= F.col("last_delete"))).eqNullSafe(True)
 
 
 def match_timely_deletes(spanned: DataFrame, deletes: DataFrame) -> DataFrame:
     """Add ``deleted_at``: the handle's first delete from ``received_at`` to ``deadline``, both included.
 
-    ``spanned`` comes from :func:`with_delete_span` and is read several times, so cache it. The span settles nearly
-    every delivery; only one that was received between two deletes of its handle needs a search.
+    ``spanned`` has the handle's ``first_delete`` and ``last_delete`` and is read several times, so cache it. That span
+    settles nearly every delivery; only one that was received between two deletes of its handle needs a search.
     """
     received_at, first_delete, next_delete = F.col("received_at"), F.col("first_delete"), F.col("next_delete")
-    in_between = ((first_delete < received_at) & (received_at <= F.col("last_delete"))).eqNullSafe(True)
+    in_between = between_deletes()
     matched = spanned.where(~in_between).withColumn("next_delete", first_delete)
     if spanned.where(in_between).count():
         matched = matched.unionByName(_with_next_delete(spanned.where(in_between), deletes))

@@ -1,76 +1,101 @@
 """Sessions: a sender's deliveries to a queue, split wherever more than a minute passes between two of them.
 
-Deliveries of one clock minute always share a session. Sessions are therefore built from at most one span per sender
-and minute, however busy the sender is.
+Deliveries of one clock minute always share a session, so sessions are built from spans of a minute, however busy the
+sender is. Distinct messages of two spans cannot simply be added. A span therefore says, for a message that had been
+seen in other minutes, which of those lie nearest before and after. The message counts there until a session takes in
+one of the two. That way sessions merge in any order, without going back to their deliveries.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuetide.functions import attributes, times
-from queuetide.operators.skew import lookup
 
 SENDER = ["queue_name", "sender_id"]
 SESSION = [*SENDER, "session_start", "session_end"]
+SENT_MESSAGE = [*SENDER, "message_id"]
+ALSO_SEEN = ["seen_before", "seen_after"]
+
+SESSION_PARTS = """
+    queue_name string, sender_id string, session_start timestamp, session_end timestamp,
+    seen_before timestamp, seen_after timestamp, deliveries bigint, messages bigint
+"""
 
 
 def sender_activity(deliveries: DataFrame) -> DataFrame:
-    """The deliveries that name a sender, each counting 1, with their clock minute."""
+    """The deliveries that name a sender, with their clock ``minute``."""
     return deliveries.select(
         "queue_name",
         attributes.sender_id(F.col("attributes")).alias("sender_id"),
-        times.floor_time(F.col("received_at"), times.MINUTE).alias("minute_start"),
         "message_id",
-        F.lit(1).cast("bigint").alias("deliveries"),
-        F.col("received_at").alias("first_at"),
-        F.col("received_at").alias("last_at"),
+        times.floor_time(F.col("received_at"), times.MINUTE).alias("minute"),
+        "received_at",
     ).where(F.col("sender_id").isNotNull())
 
 
-def minute_spans(activity: DataFrame) -> DataFrame:
-    """Each sender's first and last receipt of every minute, as a session of its own."""
+def sightings(activity: DataFrame) -> DataFrame:
+    """Per message and minute its ``rows_so_far``, and under a null minute all ``minutes`` that the message came in."""
+    keyed = activity.withColumnRenamed("minute", "seen").withColumn("minute", F.explode(F.array("seen", F.lit(None))))
+    so_far = [F.count("*").alias("rows_so_far"), F.collect_set("seen").alias("minutes")]
+    return keyed.groupBy(*SENT_MESSAGE, "minute").agg(*so_far)
+
+
+def minute_spans(batch: DataFrame) -> DataFrame:
+    """``SESSION_PARTS`` from new rows of :func:`sender_activity` united with their messages' :func:`sightings`."""
+    minute, is_new = F.col("minute"), F.col("is_new")
+    per_minute = batch.groupBy(*SENT_MESSAGE, "minute").agg(
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+        F.count("received_at").alias("deliveries"),
+        (F.count("received_at") == F.max("rows_so_far")).alias("is_new"),
+        F.first("minutes", ignorenulls=True).alias("minutes"),
+    )
+    span = F.struct("minute", "first_at", "last_at", "deliveries", "is_new")
+    per_message = per_minute.groupBy(*SENT_MESSAGE).agg(
+        F.collect_list(F.when(minute.isNotNull(), span)).alias("spans"),
+        F.collect_list(F.when(is_new, minute)).alias("new_minutes"),
+        F.first(F.when(minute.isNull(), F.col("minutes")), ignorenulls=True).alias("minutes"),
+    )
+    old_minutes = F.array_except("minutes", "new_minutes").alias("old_minutes")
+    # New minutes are taken in rising order: each knows all earlier minutes, but only the old ones among the later.
+    seen_before = F.when(is_new, F.array_max(F.filter("minutes", lambda other: other < minute)))
+    seen_after = F.when(is_new, F.array_min(F.filter("old_minutes", lambda other: other > minute)))
     return (
-        activity.groupBy(*SENDER, "minute_start")
-        .agg(F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"))
-        .select(*SESSION)
+        per_message.select(*SENDER, "minutes", old_minutes, F.inline("spans"))
+        .groupBy(*SENDER, "minute", seen_before.alias("seen_before"), seen_after.alias("seen_after"))
+        .agg(
+            F.min("first_at").alias("session_start"),
+            F.max("last_at").alias("session_end"),
+            F.sum("deliveries").alias("deliveries"),
+            F.count_if(is_new).alias("messages"),
+        )
+        .drop("minute")
     )
 
 
-def extend_sessions(known: DataFrame, spans: DataFrame) -> DataFrame:
-    """Fit new ``spans`` into the ``known`` sessions.
-
-    The result covers the sessions that hold a new span. Each has one row per known session that it takes in, whose
-    start is in ``replaces``, and one row with a null there.
-    """
+def merge_sessions(parts: DataFrame) -> DataFrame:
+    """Join the ``SESSION_PARTS`` that lie a minute or less apart. Merging in steps gives the same as all at once."""
     in_order = Window.partitionBy(*SENDER).orderBy("session_start", "session_end")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     reach = times.add_seconds(F.max("session_end").over(earlier), times.MINUTE)
     session = Window.partitionBy(*SENDER, "session_no")
-    return (
-        known.select(*SESSION, F.col("session_start").alias("replaces"))
-        .unionByName(spans, allowMissingColumns=True)
-        .withColumn("opens", F.col("session_start") > reach)
+    joined = (
+        parts.withColumn("opens", F.col("session_start") > reach)
         .withColumn("session_no", F.count_if("opens").over(in_order))
-        .select(
-            *SENDER,
-            F.min("session_start").over(session).alias("session_start"),
-            F.max("session_end").over(session).alias("session_end"),
-            "replaces",
-            F.bool_or(F.col("replaces").isNull()).over(session).alias("changed"),
-        )
-        .where("changed")
-        .drop("changed")
-        .distinct()
+        .withColumn("session_start", F.min("session_start").over(session))
+        .withColumn("session_end", F.max("session_end").over(session))
     )
+    counts = ~(_in_session("seen_before") | _in_session("seen_after"))
+    still_open = [F.when(counts, F.col(name)).alias(name) for name in ALSO_SEEN]
+    messages = F.sum(F.when(counts, F.col("messages")).otherwise(0)).alias("messages")
+    return joined.groupBy(*SESSION, *still_open).agg(F.sum("deliveries").alias("deliveries"), messages)
+
 
+def whole_sessions(merged: DataFrame) -> DataFrame:
+    """One row per session of :func:`merge_sessions`, with its ``deliveries`` and distinct ``messages``."""
+    return merged.groupBy(*SESSION).agg(*(F.sum(name).alias(name) for name in ("deliveries", "messages")))
 
-def measure_sessions(sessions: DataFrame, activity: DataFrame) -> DataFrame:
-    """Add each session's ``deliveries`` and distinct ``messages``, matching activity to it by the minute."""
+
+def _in_session(minute: str) -> Column:
     first_minute = times.floor_time(F.col("session_start"), times.MINUTE)
-    minutes = times.time_steps(first_minute, F.col("session_end"), times.MINUTE)
-    covered = sessions.select(*SESSION, F.explode(minutes).alias("minute_start"))
-    return (
-        lookup(activity, covered, [*SENDER, "minute_start"], "inner")
-        .groupBy(*SESSION)
-        .agg(F.sum("deliveries").alias("deliveries"), F.count_distinct("message_id").alias("messages"))
-    )
+    return F.col(minute).between(first_minute, F.col("session_end")).eqNullSafe(True)

@@ -1,121 +1,154 @@
 """Jobs that bring the stream of deliveries together with the stream of delete calls.
 
-Either side may come first, by any amount of time. A stream-stream join would have to drop late rows or keep every pair
-of a handle. These jobs store both sides by handle instead, and a batch looks up just the handles that it mentions.
+Either side may come first, by any amount of time. A stream-stream join would have to drop late rows or gather all rows
+of a handle. These jobs keep a summary of fixed size per handle in Spark's state store, so a batch costs as much as it
+is large. The summary settles every handle that is used as queues use them. Only when a batch mentions one that was
+given out for several deliveries, or deleted both before and after its receipt, are the stored rows searched for it.
 """
 
-from pyspark.sql import Column, DataFrame
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuetide.functions import times
 from queuetide.operators import deletes
 from queuetide.operators.deletes import HANDLE
 from queuetide.operators.messages import MESSAGE
 from queuetide.operators.skew import lookup
 from queuetide.session import cached
-from queuetide.sinks.merge_tables import ChangeTable, MergeTable, merge_by
+from queuetide.sinks.merge_tables import ChangeTable, LogTable, MergeTable, merge_by
 from queuetide.sources.queues import QueueSource
-from queuetide.streaming.job import QueueJob
+from queuetide.streaming.job import STATE_ON_DISK, QueueJob
 
 DELETES = "receipt_handle string, deleted_at timestamp"
 
-_RECEIPTS = {"first_received_at": F.min, "last_received_at": F.max}
 
-_first_deletes = merge_by(*HANDLE, deleted_at=F.min)
+class _HandleJob(QueueJob):
+    """A batch holds the new deliveries and deletes, and the summary of every handle among them.
 
+    ``use`` names the columns that say what a handle was given out for.
+    """
 
-class DeleteMatchJob(QueueJob):
-    """Match each delivery with its first delete within the visibility timeout, and flag those without one."""
+    output_mode = "update"
+    cache_batches = True
+    query_settings = STATE_ON_DISK
+    use: list[str]
 
-    def __init__(self, source: QueueSource, output: str, requests: DataFrame, queues: DataFrame):
+    def __init__(self, source: QueueSource, output: str, requests: DataFrame):
         super().__init__(source, output)
         self._requests = requests
-        self._queues = queues
-        self.deletes = ChangeTable(self.spark, f"{self.output}/deletes", DELETES, lambda rows: rows.distinct())
-        self.matches = MergeTable(
-            self.spark,
-            f"{self.output}/matches",
-            f"delivery_id bigint, queue_name string, received_at timestamp, deadline timestamp, {DELETES}",
-            merge_by("delivery_id", "queue_name", "received_at", "deadline", *HANDLE, deleted_at=F.min),
-        )
+
+    @abstractmethod
+    def deliveries(self) -> DataFrame:
+        """The stream of deliveries, with the handle, ``received_at`` and the columns of ``use``."""
+
+    @abstractmethod
+    def match(self, arrived: DataFrame, new_deletes: DataFrame, handles: DataFrame, batch_id: int) -> None:
+        """Write one batch. A summary in ``handles`` has the handle's first ``use``, and whether it is ``reused``."""
 
     def stream(self) -> DataFrame:
-        deliveries = self.source.deliveries("delivery_id", "queue_name", "received_at", *HANDLE)
-        return deliveries.unionByName(deletes.successful(self._requests), allowMissingColumns=True)
+        rows = self.deliveries().unionByName(deletes.successful(self._requests), allowMissingColumns=True)
+        use = F.when(F.col("received_at").isNotNull(), F.struct(*self.use))
+        summary = F.struct(
+            F.min(use).alias("use"),
+            (~F.min(use).eqNullSafe(F.max(use))).alias("reused"),
+            F.count("received_at").alias("receipts"),
+            F.min("deleted_at").alias("first_delete"),
+            F.max("deleted_at").alias("last_delete"),
+        )
+        return rows.unionByName(rows.groupBy(*HANDLE).agg(summary.alias("summary")), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, new_deletes = _sides(batch)
-        new_deletes = self.deletes.append(new_deletes, batch_id)
-        # The bounds in time let Parquet statistics skip the part of history that nothing in this batch can match.
-        still_open = F.col("deadline") >= new_deletes.agg(F.min("deleted_at")).scalar()
-        waiting = self.matches.read(before=batch_id, matching=new_deletes.select(*HANDLE), where=still_open)
-        not_too_early = F.col("deleted_at") >= arrived.agg(F.min("received_at")).scalar()
-        early_deletes = self.deletes.changes(before=batch_id, matching=arrived.select(*HANDLE), where=not_too_early)
-        deliveries = deletes.with_deadline(arrived, self._queues).unionByName(waiting.drop("deleted_at"))
-        candidates = new_deletes.unionByName(early_deletes)
-        with cached(deletes.with_delete_span(deliveries, candidates)) as spanned:
-            self.matches.upsert_merged(deletes.match_timely_deletes(spanned, candidates), batch_id)
+        arrived = batch.where(F.col("received_at").isNotNull()).drop("deleted_at", "summary")
+        new_deletes = batch.where(F.col("deleted_at").isNotNull()).select(*HANDLE, "deleted_at")
+        handles = batch.where(F.col("summary").isNotNull()).select(*HANDLE, "summary.*")
+        self.match(arrived, new_deletes, handles, batch_id)
+
+
+class DeleteMatchJob(_HandleJob):
+    """Match each delivery with its first delete within the visibility timeout, and flag those without one."""
+
+    use = ["received_at", "deadline"]
+
+    def __init__(self, source: QueueSource, output: str, requests: DataFrame, queues: DataFrame):
+        super().__init__(source, output, requests)
+        self._queues = queues
+        timeout = "received_at timestamp, deadline timestamp"
+        arrival = f"delivery_id bigint, queue_name string, receipt_handle string, {timeout}"
+        self.arrivals = LogTable(self.spark, f"{self.output}/arrivals", arrival)
+        self.deletes = ChangeTable(self.spark, f"{self.output}/deletes", DELETES, DataFrame.distinct)
+        earliest = merge_by(*HANDLE, *self.use, deleted_at=F.min)
+        self.matches = MergeTable(self.spark, f"{self.output}/matches", f"{timeout}, {DELETES}", earliest)
+
+    def deliveries(self) -> DataFrame:
+        rows = self.source.deliveries("delivery_id", "queue_name", "received_at", *HANDLE)
+        return deletes.with_deadline(rows, self._queues)
+
+    def match(self, arrived: DataFrame, new_deletes: DataFrame, handles: DataFrame, batch_id: int) -> None:
+        self.arrivals.append(arrived, batch_id)
+        self.deletes.append(new_deletes, batch_id)
+        paired = handles.dropna(subset=["use", "first_delete"]).select("*", "use.*")
+        unclear = F.col("reused") | deletes.between_deletes()
+        spans = [*HANDLE, "first_delete", "last_delete"]
+        receipts, searched = paired.where(~unclear).select(*self.use, *spans), paired.where(unclear).select(*spans)
+        if not searched.isEmpty():
+            uses = self.arrivals.changes(matching=searched.select(*HANDLE)).select(*HANDLE, *self.use).distinct()
+            receipts = receipts.unionByName(lookup(uses, searched, HANDLE, "inner"))
+            new_deletes = self.deletes.changes(matching=searched.select(*HANDLE))
+        with cached(receipts):
+            matched = deletes.match_timely_deletes(receipts, new_deletes)
+            self.matches.upsert_merged(matched.where(F.col("deleted_at").isNotNull()), batch_id)
 
     def result(self) -> DataFrame:
         unacknowledged = F.col("deleted_at").isNull().alias("unacknowledged")
-        return self.matches.read().select("delivery_id", "queue_name", "deleted_at", unacknowledged)
+        matched = lookup(self.arrivals.read(), self.matches.read(), [*HANDLE, *self.use])
+        return matched.select("delivery_id", "queue_name", "deleted_at", unacknowledged)
 
 
-class MessageStateJob(QueueJob):
-    """Keep one row per message: its deliveries, its first and last receipt, and whether it has been deleted.
+class MessageStateJob(_HandleJob):
+    """Keep one row per message: its deliveries, its first and last receipt, and whether it has been deleted."""
 
-    By default a batch searches all earlier handles and deletes. If no two uses of a handle can be more than
-    ``handle_lifetime_s`` apart, as the queues' retention ensures, pass that, and older files aren't read.
-    """
+    use = MESSAGE
 
-    def __init__(self, source: QueueSource, output: str, requests: DataFrame, handle_lifetime_s: int | None = None):
-        super().__init__(source, output)
-        self._requests = requests
-        self._handle_lifetime_s = handle_lifetime_s
+    def __init__(self, source: QueueSource, output: str, requests: DataFrame):
+        super().__init__(source, output, requests)
         message = "queue_name string, message_id string"
         span = "first_received_at timestamp, last_received_at timestamp"
-        self.deletes = ChangeTable(self.spark, f"{self.output}/deletes", DELETES, _first_deletes)
-        self.handles = ChangeTable(
-            self.spark,
-            f"{self.output}/handles",
-            f"receipt_handle string, {message}, {span}",
-            merge_by(*HANDLE, *MESSAGE, **_RECEIPTS),
-        )
+        self.uses = LogTable(self.spark, f"{self.output}/uses", f"receipt_handle string, {message}")
         self.states = MergeTable(
             self.spark,
             f"{self.output}/states",
             f"{message}, deliveries bigint, {span}, deleted_at timestamp",
-            merge_by(*MESSAGE, deliveries=F.sum, **_RECEIPTS, deleted_at=F.min),
+            merge_by(*MESSAGE, deliveries=F.sum, first_received_at=F.min, last_received_at=F.max, deleted_at=F.min),
         )
 
-    def stream(self) -> DataFrame:
-        deliveries = self.source.deliveries(*MESSAGE, "received_at", *HANDLE)
-        return deliveries.unionByName(deletes.successful(self._requests), allowMissingColumns=True)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, new_deletes = _sides(batch)
-        arrived = self.handles.append(arrived.withColumns(dict.fromkeys(_RECEIPTS, F.col("received_at"))), batch_id)
-        new_deletes = self.deletes.append(new_deletes, batch_id)
-        uses = arrived.select(*HANDLE, "first_received_at").union(new_deletes).toDF(*HANDLE, "used_at")
-        known = self.handles.changes(batch_id, uses.select(*HANDLE), self._in_reach("last_received_at", uses))
-        early_deletes = self.deletes.changes(batch_id, arrived.select(*HANDLE), self._in_reach("deleted_at", uses))
-        deleted = _first_deletes(new_deletes.unionByName(early_deletes))
-        # A handle adds a delivery only the first time that it is seen.
-        sightings = arrived.withColumn("deliveries", F.lit(1)).unionByName(known.withColumn("deliveries", F.lit(0)))
-        touched = sightings.transform(merge_by(*HANDLE, *MESSAGE, deliveries=F.min, **_RECEIPTS))
-        self.states.upsert(lookup(touched, deleted, HANDLE), batch_id)
+    def deliveries(self) -> DataFrame:
+        return self.source.deliveries(*MESSAGE, "received_at", *HANDLE)
+
+    def match(self, arrived: DataFrame, new_deletes: DataFrame, handles: DataFrame, batch_id: int) -> None:
+        self.uses.append(arrived, batch_id)
+        reused = handles.where("reused").select(*HANDLE, "first_delete")
+        any_reused = not reused.isEmpty()
+        known = handles.where(F.col("use").isNotNull() & ~F.col("reused")).select("*", "use.*")
+        if any_reused:
+            stored = self.uses.changes(batch_id, reused.select(*HANDLE))
+            known = known.unionByName(stored.withColumn("reused", F.lit(True)), allowMissingColumns=True)
+        # A handle adds a delivery to a message only in the first batch that has the two together.
+        seen_before = F.bool_or("reused") | (F.max("receipts") > F.count("received_at"))
+        touched = (
+            arrived.unionByName(known, allowMissingColumns=True)
+            .groupBy(*HANDLE, *MESSAGE)
+            .agg(
+                F.when(seen_before, 0).otherwise(1).alias("deliveries"),
+                F.min("received_at").alias("first_received_at"),
+                F.max("received_at").alias("last_received_at"),
+                F.min("first_delete").alias("deleted_at"),
+            )
+        )
+        if any_reused:
+            touched = lookup(touched, reused, HANDLE).withColumn("deleted_at", F.coalesce("deleted_at", "first_delete"))
+        self.states.upsert(touched, batch_id)
 
     def result(self) -> DataFrame:
         state = F.when(F.col("deleted_at").isNull(), "open").otherwise("deleted")
         return self.states.read().withColumn("state", state)
-
-    def _in_reach(self, time: str, uses: DataFrame) -> Column | None:
-        if self._handle_lifetime_s is None:
-            return None
-        return F.col(time) >= uses.agg(times.add_seconds(F.min("used_at"), -self._handle_lifetime_s)).scalar()
-
-
-def _sides(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Take a batch of the united streams apart into deliveries and deletes."""
-    is_delete = F.col("deleted_at").isNotNull()
-    return batch.where(~is_delete).drop("deleted_at"), batch.where(is_delete).select(*HANDLE, "deleted_at")

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from queuetide.functions import times
 from queuetide.operators import notifications, sessions, traffic
-from queuetide.operators.sessions import SENDER
-from queuetide.session import cached
-from queuetide.sinks.merge_tables import ChangeTable, LatestTable, MergeTable, count_table, merge_by
+from queuetide.operators.sessions import SESSION_PARTS
+from queuetide.sinks.merge_tables import LatestTable, MergeTable, count_table
 from queuetide.sources.queues import QueueSource
-from queuetide.streaming.job import QueueJob
+from queuetide.streaming.job import STATE_ON_DISK, QueueJob
 
 
 class ObjectInventoryJob(QueueJob):
@@ -34,42 +33,28 @@ class ObjectInventoryJob(QueueJob):
 class SenderSessionsJob(QueueJob):
     """Keep a table of each sender's sessions. A late delivery extends a session or joins two into one.
 
-    A batch rewrites only the sessions that it touches. ``activity`` remembers which messages came in which minute,
-    since distinct counts of joined sessions cannot be added up.
+    A batch stores only its own sessions, and the table merges them with the others. Spark's state store remembers in
+    which minutes each message came, so that one that comes again counts once per session.
     """
 
+    output_mode = "update"
+    cache_batches = True
+    query_settings = STATE_ON_DISK
+
     def __init__(self, source: QueueSource, output: str):
         super().__init__(source, output)
-        sender = "queue_name string, sender_id string"
-        self.activity = ChangeTable(
-            self.spark,
-            f"{self.output}/activity",
-            f"""{sender}, minute_start timestamp, message_id string, deliveries bigint, first_at timestamp,
-            last_at timestamp""",
-            merge_by(*SENDER, "minute_start", "message_id", deliveries=F.sum, first_at=F.min, last_at=F.max),
-        )
-        self.sessions = LatestTable(
-            self.spark,
-            f"{self.output}/sessions",
-            f"{sender}, session_start timestamp, session_end timestamp, deliveries bigint, messages bigint",
-            [*SENDER, "session_start"],
-        )
+        self.sessions = MergeTable(self.spark, f"{self.output}/sessions", SESSION_PARTS, sessions.merge_sessions)
 
     def stream(self) -> DataFrame:
-        return sessions.sender_activity(self.source.deliveries("queue_name", "received_at", "message_id", "attributes"))
+        deliveries = self.source.deliveries("queue_name", "received_at", "message_id", "attributes")
+        activity = sessions.sender_activity(deliveries)
+        return activity.unionByName(sessions.sightings(activity), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        active = self.activity.append(batch, batch_id)
-        known = self.sessions.read(before=batch_id, matching=active.select(*SENDER).distinct())
-        with cached(sessions.extend_sessions(known, sessions.minute_spans(active))) as extended:
-            current = extended.where(F.col("replaces").isNull())
-            since = current.agg(times.floor_time(F.min("session_start"), times.MINUTE)).scalar()
-            measured = sessions.measure_sessions(current, self.activity.changes().where(F.col("minute_start") >= since))
-            replaced = extended.select(*SENDER, F.col("replaces").alias("session_start")).dropna()
-            self.sessions.upsert(measured, batch_id, remove=replaced)
+        self.sessions.upsert(sessions.minute_spans(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return sessions.whole_sessions(self.sessions.read())
 
 
 class SpikeAlertJob(QueueJob):
@@ -89,7 +74,8 @@ class SpikeAlertJob(QueueJob):
         changed = self.minutes.upsert_merged(traffic.deliveries_per_minute(batch), batch_id)
         earliest = changed.groupBy("queue_name").agg(F.min("minute_start").alias("since"))
         lookback_start = times.add_seconds(F.col("since"), -traffic.SPIKE_LOOKBACK_MINUTES * times.MINUTE)
-        recent = self.minutes.read().join(earliest, "queue_name").where(F.col("minute_start") >= lookback_start)
+        stored = self.minutes.read(where=F.col("minute_start") >= earliest.agg(F.min(lookback_start)).scalar())
+        recent = stored.join(earliest, "queue_name").where(F.col("minute_start") >= lookback_start)
         judged = traffic.flag_spikes(recent).where(F.col("minute_start") >= F.col("since"))
         self.alerts.upsert(judged.where("is_spike"), batch_id, remove=judged.where(~F.col("is_spike")))
 

@@ -1,7 +1,5 @@
 """A late row corrects what an earlier batch has written."""
 
-import pytest
-
 from queuetide.sources.queues import StoredQueues
 from queuetide.sources.tables import read_table, stream_table
 from queuetide.streaming.lines import SocketLineJob
@@ -58,13 +56,15 @@ def test_a_delete_is_matched_whichever_side_comes_first(spark, tmp_path):
     assert_rows(after([delivery(3)], [delete(1, 30), delete(2, 30.000001)]), expected)
 
 
-@pytest.mark.parametrize(("lifetime_s", "state"), [(None, "deleted"), (600, "deleted"), (599, "open")])
-def test_earlier_handles_and_deletes_are_searched_as_far_back_as_asked(spark, tmp_path, lifetime_s, state):
+def test_a_handle_is_remembered_however_long_and_may_be_given_out_again(spark, tmp_path):
     def after(deliveries, deletes):
         data_dir = write_tables(tmp_path / "data", queue_messages=deliveries, delete_requests=deletes)
         requests = stream_table(spark, data_dir, "delete_requests")
-        return MessageStateJob(StoredQueues(spark, data_dir), str(tmp_path / "job"), requests, lifetime_s).drain()
-
-    after([delivery(1)], [delete(2, 0)])
-    job = after([delivery(2, received_at=at(600))], [delete(1, 600)])
-    assert_rows(job.result().select("message_id", "state"), [("m1", state), ("m2", state)])
+        job = MessageStateJob(StoredQueues(spark, data_dir), str(tmp_path / "job"), requests)
+        return job.drain().result().select("message_id", "deliveries", "deleted_at")
+
+    year = 365 * 86_400
+    after([delivery(1), delivery(3)], [delete(2, 0)])
+    after([delivery(1), delivery(2, received_at=at(year)), delivery(4, receipt_handle="h3")], [delete(1, year)])
+    expected = [("m1", 1, at(year)), ("m2", 1, at(0)), ("m3", 1, at(5)), ("m4", 1, at(5))]
+    assert_rows(after([delivery(3)], [delete(3, 5)]), expected)
