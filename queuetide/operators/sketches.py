@@ -74,8 +74,7 @@ def heavy_words(summary: DataFrame, share: float = HEAVY_SHARE, counters: int =
 def frequency_sketch(deliveries: DataFrame) -> DataFrame:
     """A count-min sketch of the words, as the ``n`` of each used ``cell``. Sketches merge by adding up cells."""
     cells = F.array(*(_cell(row) for row in range(FREQUENCY_ROWS)))
-    tallies = count_words(deliveries).select(F.explode(cells).alias("cell"), "n")
-    return tallies.groupBy("cell").agg(F.sum("n").alias("n"))
+    return explode_words(deliveries).select(F.explode(cells).alias("cell")).groupBy("cell").agg(F.count("*").alias("n"))
 
 
 def estimate_frequencies(sketch: DataFrame, words: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from queuetide.operators.counting import in_batches
 from queuetide.operators.deletes import first_receipts, visible_again_at, with_deleted_at
 from queuetide.operators.messages import MESSAGE, first_deliveries, of_first_delivery
 from queuetide.operators.skew import BLOCK_BITS, lookup, running_before
+from queuetide.session import materialize
 
 SPIKE_MIN_DELIVERIES = 10
 SPIKE_FACTOR = 5
@@ -113,6 +114,7 @@ def receiver_silences(deliveries: DataFrame) -> DataFrame:
         .agg(F.min(receipt).alias("first"), F.max(receipt).alias("last"))
         .withColumn("previous", F.max("last").over(minutes.orderBy("minute")))
         .withColumn("next", F.min("first").over(minutes.orderBy(F.desc("minute"))))
+        .transform(materialize, "receipt-minutes")
     )
     sent_at = F.col("sent_at")
     around_send = (
