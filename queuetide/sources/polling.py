@@ -1,23 +1,25 @@
 """A Spark data source that polls live queues from the executors."""
 
 import json
+import logging
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from queuetide import schemas
-from queuetide.sources.client import MESSAGES_PER_CALL, Connection, QueueOptions
+from queuetide.sources.client import MESSAGES_PER_CALL, Connection, QueueError, QueueOptions
 from queuetide.sources.custom import open_stream
 
 # A delivery id is the batch's second on the clock, the receiver's number and the row's number, side by side in 63 bits.
@@ -26,6 +28,10 @@ _ROW_BITS = 20
 
 _ROWS_PER_HANDOVER = 1_000
 
+POLLS = f"{schemas.DELIVERIES}, poll_error string"
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PollLimits:
@@ -35,11 +41,13 @@ class PollLimits:
         fewer, each takes turns between several queues. Each holds a core, so leave some for the jobs downstream.
     :param seconds: how long a receiver goes on; keep it well below the queues' visibility timeout
     :param messages: the number of messages after which a receiver stops polling
+    :param dedicated: for busy queues, the number of further receivers that poll nothing else
     """
 
     receivers: int = 4
     seconds: float = 4.0
     messages: int = 100_000
+    dedicated: Mapping[str, int] = field(default_factory=dict)
 
 
 @dataclass
@@ -52,18 +60,21 @@ class QueueReader(DataSourceStreamReader):
     """A queue has no offsets to come back to, so the offset is just the clock, which allows a batch every second.
 
     Each batch therefore returns other messages every time it is computed: store it before anything else reads it.
+    A queue that cannot be polled gives one row with only its name and a ``poll_error``, and the others go on.
     """
 
     def __init__(self, options: QueueOptions, limits: PollLimits):
         if not options.queues or options.client_factory is None:
             raise ValueError("polling needs at least one queue and a client_factory")
-        if not 0 < limits.receivers <= 1 << _RECEIVER_BITS:
+        if not set(limits.dedicated) <= set(options.queues):
+            raise ValueError("only a polled queue can have receivers of its own")
+        if not 0 < limits.receivers <= (1 << _RECEIVER_BITS) - sum(limits.dedicated.values()):
             raise ValueError(f"there can be 1 to {1 << _RECEIVER_BITS} receivers")
         if not 0 < limits.messages <= (1 << _ROW_BITS) - MESSAGES_PER_CALL * len(options.queues):
             raise ValueError("a receiver takes at most a million messages per batch; add receivers instead")
         self._options = options
         self._limits = limits
-        self._schema = to_arrow_schema(StructType.fromDDL(schemas.DELIVERIES))
+        self._schema = to_arrow_schema(StructType.fromDDL(POLLS))
         self._second = 0
 
     def initialOffset(self) -> dict:
@@ -75,8 +86,10 @@ class QueueReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[_Receiver]:
         queues, count = list(self._options.queues), self._limits.receivers
+        shares = [queues[place % len(queues) :: count] for place in range(count)]
+        shares += [[name] for name, receivers in self._limits.dedicated.items() for _ in range(receivers)]
         batch = end["second"] << _RECEIVER_BITS
-        return [_Receiver(queues[place % len(queues) :: count], (batch + place) << _ROW_BITS) for place in range(count)]
+        return [_Receiver(share, (batch + place) << _ROW_BITS) for place, share in enumerate(shares)]
 
     def read(self, partition: _Receiver) -> Iterator[pa.RecordBatch]:
         with closing(Connection(self._options)) as connection:
@@ -90,10 +103,15 @@ class QueueReader(DataSourceStreamReader):
         next_id, busy = receiver.first_id, list(receiver.queue_names)
         while busy:
             for queue_name in list(busy):
-                messages = connection.receive(queue_name)
+                try:
+                    messages = connection.receive(queue_name)
+                except QueueError as error:
+                    log.warning("%s cannot be polled: %s", queue_name, error)
+                    failure, messages = {"queue_name": queue_name, "poll_error": str(error)}, ()
+                    yield tuple(map(failure.get, self._schema.names))
                 received_at = datetime.now(timezone.utc)
                 for place, message in enumerate(messages):
-                    yield (next_id + place, queue_name, next_id, place, received_at, *message)
+                    yield (next_id + place, queue_name, next_id, place, received_at, *message, None)
                 next_id += len(messages)
                 if not messages:
                     busy.remove(queue_name)
@@ -106,6 +124,7 @@ def poll_queues(spark: SparkSession, options: QueueOptions, limits: PollLimits)
     """A stream of deliveries polled from live queues. It deletes nothing.
 
     The options are bound to the source instead of being passed as Spark options, which show up in plans and logs.
+    Queues that cannot be polled are recorded in each batch's progress report; see :func:`failed_polls`.
     """
     reader = QueueReader(options, limits)
     format_name = f"queues_{uuid.uuid4().hex}"
@@ -116,12 +135,22 @@ def poll_queues(spark: SparkSession, options: QueueOptions, limits: PollLimits)
             return format_name
 
         def schema(self) -> str:
-            return schemas.DELIVERIES
+            return POLLS
 
         def streamReader(self, schema) -> QueueReader:
             return reader
 
-    return open_stream(spark, Queues)
+    failed = F.col("poll_error").isNotNull()
+    failures = F.collect_set(F.when(failed, F.struct("queue_name", "poll_error"))).alias("failures")
+    observed = open_stream(spark, Queues).observe("polls", failures, F.count_if(~failed).alias("messages"))
+    return observed.where(~failed).drop("poll_error")
+
+
+def failed_polls(query: StreamingQuery) -> dict[str, str]:
+    """The queues that a query on :func:`poll_queues` has recently failed to poll, each with its last error."""
+    reports = (json.loads(progress.json) for progress in query.recentProgress)
+    failures = (failure for report in reports for failure in _polls(report).get("failures", ()))
+    return {failure["queue_name"]: failure["poll_error"] for failure in failures}
 
 
 def found_nothing_since(query: StreamingQuery, epoch_s: float) -> bool:
@@ -129,5 +158,10 @@ def found_nothing_since(query: StreamingQuery, epoch_s: float) -> bool:
     progress = query.lastProgress
     if progress is None or "addBatch" not in progress.durationMs:
         return False
-    (source,) = json.loads(progress.json)["sources"]
-    return source["numInputRows"] == 0 and source["endOffset"]["second"] >= epoch_s
+    report = json.loads(progress.json)
+    (source,) = report["sources"]
+    return _polls(report).get("messages") == 0 and source["endOffset"]["second"] >= epoch_s
+
+
+def _polls(report: dict) -> dict:
+    return report.get("observedMetrics", {}).get("polls", {})

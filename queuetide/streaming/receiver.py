@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from queuetide import schemas
 from queuetide.functions import times
 from queuetide.sinks.queue_calls import delete_messages
-from queuetide.sources.client import QueueOptions
-from queuetide.sources.polling import PollLimits, found_nothing_since, poll_queues
+from queuetide.sources.client import QueueError, QueueOptions
+from queuetide.sources.polling import PollLimits, failed_polls, found_nothing_since, poll_queues
 from queuetide.sources.queues import QueueSource
 from queuetide.streaming.job import WATCH_SECONDS, AppendJob, stop_between_batches
 
@@ -33,6 +33,7 @@ class ReceiverJob(AppendJob):
         super().__init__(spark, output)
         self._options = options
         self._limits = limits or PollLimits()
+        self.failures: dict[str, str] = {}
 
     def stream(self) -> DataFrame:
         polled = poll_queues(self.spark, self._options, self._limits)
@@ -43,7 +44,10 @@ class ReceiverJob(AppendJob):
         return delete_messages(requests.repartition(self._limits.receivers), self._options)
 
     def drain(self) -> Self:
-        """Poll until one whole batch finds every queue empty."""
+        """Poll until one whole batch finds every queue empty.
+
+        Queues that couldn't be polled are left in ``failures``, with their errors. Only if all failed does this raise.
+        """
         started = time.time()
         query = self.start(processingTime="1 second")
         try:
@@ -51,6 +55,9 @@ class ReceiverJob(AppendJob):
                 continue
         finally:
             stop_between_batches(query)
+        self.failures = failed_polls(query)
+        if set(self.failures) == set(self._options.queues):
+            raise QueueError(f"no queue could be polled: {self.failures}")
         return self
 
 
