@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from queuetide import schemas
 from queuetide.functions.json_text import compact_json
-from queuetide.operators.deletes import poison_messages
+from queuetide.operators.deletes import dead_letters, poison_messages
 from queuetide.operators.publishing import lost_events
 from queuetide.sinks.batch_tables import BatchTable, store_snapshot
 from queuetide.sinks.outbox import Outbox
@@ -31,6 +31,22 @@ class DeadLetterRouter:
         return poison
 
 
+class Redriver:
+    """Puts the messages of dead-letter queues into the outbox of the queue they came from, each only once."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._output = output
+        origin = f"dead_letter_queue string, message_id string, {schemas.MESSAGE_ATTRIBUTES}"
+        self.outbox = Outbox(spark, f"{output}/outbox", origin)
+
+    def redrive(self, deliveries: DataFrame, requests: DataFrame, queues: DataFrame) -> DataFrame:
+        """Send back what is due, with its body and attributes, and return all dead letters."""
+        letters = store_snapshot(dead_letters(deliveries, requests, queues), f"{self._output}/letters")
+        due = letters.where(F.col("status") == "redriven").withColumnRenamed("queue_name", "dead_letter_queue")
+        self.outbox.add_new(due.withColumnRenamed("source_queue", "queue_name"), ["dead_letter_queue", "message_id"])
+        return letters.drop("message_attributes")
+
+
 class Republisher:
     """Puts events that never reached a queue into its outbox, each only once, or into quarantine if not JSON."""
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queuetide.batch.recovery import DeadLetterRouter
+from queuetide.batch.recovery import DeadLetterRouter, Redriver
 from queuetide.operators import deletes, tuning
 from queuetide.plans import sql
-from queuetide.plans.consuming import REPLAY_BATCHES
 from queuetide.session import work_dir
 from queuetide.sources.queues import StoredQueues
 from queuetide.sources.tables import read_deliveries, read_table, stream_table
@@ -73,6 +72,34 @@ WHERE deliveries >= max_receive_count
 """
 
 
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the messages of dead-letter queues back to the queues they came from, once their consumer is mended.
+
+    Only those with the status ``redriven`` are sent, not those with ``no_source``, ``already_handled`` or ``no_body``.
+    Columns: queue_name, message_id, body, source_queue, source_url, status.
+    """
+    tables = (read_table(spark, data_dir, name) for name in ("queue_messages", "delete_requests", "queues"))
+    return Redriver(spark, work_dir(spark, "redrive")).redrive(*tables)
+
+
+DEAD_LETTERS_SQL = f"""
+WITH arrivals AS (
+    FROM {sql.FIRST_DELIVERIES} WHERE queue_name IN (SELECT dead_letter_queue FROM queues)),
+sources AS (
+    SELECT a.queue_name, a.message_id, a.body, count(e.deleted_at) AS deletes,
+        first(e.queue_name ORDER BY e.received_at DESC, e.delivery_id DESC) AS source_queue,
+        first(e.queue_url ORDER BY e.received_at DESC, e.delivery_id DESC) AS source_url
+    FROM arrivals a LEFT JOIN (FROM {sql.DELIVERIES_WITH_DELETES} JOIN queues USING (queue_name)) e
+        ON e.message_id = a.message_id AND e.dead_letter_queue = a.queue_name AND e.queue_name <> a.queue_name
+        AND e.received_at <= a.received_at
+    GROUP BY ALL)
+SELECT * EXCLUDE deletes, CASE
+    WHEN source_queue IS NULL THEN 'no_source' WHEN deletes > 0 THEN 'already_handled'
+    WHEN body IS NULL THEN 'no_body' ELSE 'redriven' END AS status
+FROM sources
+"""
+
+
 def delete_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every delete call, to find out why acknowledged messages come back.
 
@@ -147,17 +174,19 @@ GROUP BY ALL
 """
 
 
-def message_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_state_merge(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, output: str | None = None
+) -> DataFrame:
     """Keep one current row per message from the streams of deliveries and deletes.
 
     ``state`` is ``deleted`` once any of the message's handles was deleted, even if it came again, and ``open`` until
-    then.
+    then. A call with the ``output`` of an earlier one resumes it.
     Columns: queue_name, message_id, deliveries, first_received_at, last_received_at, deleted_at, state.
     """
     columns = ("receipt_handle", "requested_at", "error_code")
-    requests = stream_table(spark, data_dir, "delete_requests", *columns, batches=REPLAY_BATCHES)
-    source = StoredQueues(spark, data_dir, batches=REPLAY_BATCHES)
-    return MessageStateJob(source, work_dir(spark, "message-state"), requests).drain().result()
+    requests = stream_table(spark, data_dir, "delete_requests", *columns, files_per_batch=files_per_batch)
+    source = StoredQueues(spark, data_dir, files_per_batch=files_per_batch)
+    return MessageStateJob(source, output or work_dir(spark, "message-state"), requests).drain().result()
 
 
 MESSAGE_STATES_SQL = f"""

@@ -1,15 +1,21 @@
 """Publishing events and table rows as messages, and following them to the consumers."""
 
+from collections.abc import Sequence
+from contextlib import suppress
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuetide.batch.recovery import Republisher
 from queuetide.operators import publishing
 from queuetide.plans import sql
 from queuetide.session import work_dir
 from queuetide.sinks.outbox import Outbox
+from queuetide.sinks.queue_calls import BYTES_PER_SEND, UnsentMessages, rehearse_sends
 from queuetide.sources.tables import read_table, stream_table
 from queuetide.streaming.counts import WordCountJob
-from queuetide.streaming.publisher import PublishedQueues, PublisherJob
+from queuetide.streaming.publisher import DistinctPublisherJob, PublishedQueues, PublisherJob, SenderJob
 
 
 def event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,25 @@ def _publisher(spark: SparkSession, data_dir: str, output: str) -> PublisherJob:
     return PublisherJob(stream_table(spark, data_dir, "object_events"), read_table(spark, data_dir, "queues"), output)
 
 
+def send_outcome_ledger(
+    spark: SparkSession, data_dir: str, size_limits: Sequence[int] = (1024, BYTES_PER_SEND, BYTES_PER_SEND)
+) -> DataFrame:
+    """Rehearse publishing each distinct event, to see which sends would fail and which a later run would make up for.
+
+    The sender runs once for each of the ``size_limits``, on one ledger, and tries only what has no success yet. No
+    service is called: a send fails if its queue isn't listed or its body has more bytes than the limit.
+    Columns: invocation_id, run_no, queue_name, message_id, error_code.
+    """
+    output, queues = work_dir(spark, "send-ledger"), read_table(spark, data_dir, "queues")
+    publisher = DistinctPublisherJob(stream_table(spark, data_dir, "object_events"), queues, f"{output}/publisher")
+    for limit in size_limits:
+        sender = SenderJob(publisher, partial(rehearse_sends, queues=queues, max_bytes=limit), f"{output}/sender")
+        with suppress(UnsentMessages):
+            sender.drain()
+    run_no = F.col("attempt_no").alias("run_no")
+    return sender.result().select("invocation_id", run_no, "queue_name", "message_id", "error_code")
+
+
 def table_rows_publish(spark: SparkSession, data_dir: str, queue_name: str = "events") -> DataFrame:
     """Publish every row of the ``events`` table as a JSON message, to feed a queue from a table.
 

@@ -9,11 +9,12 @@ QUEUES = """
     max_receive_count int, dead_letter_queue string
 """
 
-DELIVERIES = """
+MESSAGE_ATTRIBUTES = "message_attributes map<string, struct<string_value: string, data_type: string>>"
+
+DELIVERIES = f"""
     delivery_id bigint, queue_name string, poll_id bigint, poll_pos int, received_at timestamp,
     message_id string, receipt_handle string, body string, md5_of_body string, attributes map<string, string>,
-    message_attributes map<string, struct<string_value: string, data_type: string>>,
-    md5_of_message_attributes string
+    {MESSAGE_ATTRIBUTES}, md5_of_message_attributes string
 """
 
 DELETE_REQUESTS = """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from queuetide.functions.text import folder_name
 from queuetide.sinks.batch_tables import BatchTable
-from queuetide.sinks.queue_calls import send_messages
+from queuetide.sinks.queue_calls import UnsentMessages, send_messages
 from queuetide.sources.client import QueueOptions
 
 
@@ -15,28 +15,40 @@ class Outbox:
     """Messages are stored first, in folders by queue, and sent from there, so a failed send loses nothing.
 
     ``origin`` is the schema of the columns that say where a message came from; ``queue_name`` and ``body`` follow.
+    ``receipts`` has the outcome of every attempt, and the body of those that failed. The two tables draw their batch
+    numbers from one sequence, so a run of sends has taken up all messages with a lower number than its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, origin: str):
-        addressed = f"{origin}, queue_name string"
-        self.messages = BatchTable(spark, f"{path}/messages", f"{addressed}, body string, queue string", ["queue"])
-        self.receipts = BatchTable(spark, f"{path}/receipts", f"{addressed}, sent_message_id string")
+        message = f"{origin}, queue_name string, body string"
+        outcome = "attempted_at timestamp, sent_message_id string, error_code string"
+        self.messages = BatchTable(spark, f"{path}/messages", f"{message}, queue string", ["queue"])
+        self.receipts = BatchTable(spark, f"{path}/receipts", f"{message}, {outcome}")
 
     def add(self, messages: DataFrame) -> DataFrame:
         """Store messages, all or none, and return them."""
-        return self.messages.write(_filed(messages), self.messages.next_batch_id()).drop("queue")
+        filed = messages.withColumn("queue", folder_name(F.col("queue_name")))
+        return self.messages.write(filed, self._next_number()).drop("queue")
 
     def add_new(self, messages: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store and return the messages whose ``keys`` the outbox has never held."""
-        return self.messages.append_new(_filed(messages), keys).drop("queue")
+        return self.add(self.messages.not_stored(messages, keys))
 
     def send(self, options: QueueOptions) -> None:
-        """Send the batches that have no receipts yet. If a send fails this raises, and the batch stays due."""
-        sent = self.receipts.batches()
-        for batch_id, folder in self.messages.batches().items():
-            if batch_id not in sent:
-                self.receipts.write(send_messages(self.messages.read_folders([folder]), options), batch_id)
-
-
-def _filed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("queue", folder_name(F.col("queue_name")))
+        """Try every message that has no recorded success, and record all outcomes.
+
+        Only then is :class:`UnsentMessages` raised if any failed. The next run tries just those again.
+        """
+        last_run, last_folder = max(self.receipts.batches().items(), default=(-1, None))
+        added = [folder for number, folder in self.messages.batches().items() if number > last_run]
+        due = self.messages.read_folders(added).drop("queue")
+        failed = F.col("error_code").isNotNull()
+        if last_folder:
+            due = due.unionByName(self.receipts.read_folders([last_folder]).where(failed).select(*due.columns))
+        recorded = {"attempted_at": F.current_timestamp(), "body": F.when(failed, F.col("body"))}
+        outcomes = self.receipts.write(send_messages(due, options).withColumns(recorded), self._next_number())
+        if unsent := outcomes.where(failed).count():
+            raise UnsentMessages(unsent, self.receipts.path)
+
+    def _next_number(self) -> int:
+        return max(self.messages.next_batch_id(), self.receipts.next_batch_id())

@@ -10,13 +10,21 @@ from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from queuetide.sources.client import MESSAGES_PER_CALL, Connection, QueueError, QueueOptions
+from queuetide.sources.client import MESSAGES_PER_CALL, Connection, QueueError, QueueOptions, Refusal
 
 BYTES_PER_SEND = 256 << 10
 
 
+class UnsentMessages(QueueError):
+    """A run has recorded all its outcomes, and some messages still have no success."""
+
+    def __init__(self, count: int, ledger: str):
+        super().__init__(f"{count} messages are unsent; their error codes are in {ledger}")
+
+
 def delete_messages(requests: DataFrame, options: QueueOptions) -> DataFrame:
     """Delete each ``receipt_handle`` from its ``queue_name``, adding ``queue_url`` and ``error``.
 
@@ -38,22 +46,34 @@ def delete_messages(requests: DataFrame, options: QueueOptions) -> DataFrame:
 
 
 def send_messages(messages: DataFrame, options: QueueOptions) -> DataFrame:
-    """Send each ``body`` to its ``queue_name``, adding the id that the queue gave as ``sent_message_id``.
+    """Send each ``body``, with its ``message_attributes`` if there is such a column, to its ``queue_name``.
 
-    Refused messages are tried again. If one is still refused the task fails, so nothing is reported as sent wrongly.
+    Adds either ``sent_message_id``, the id that the queue gave, or ``error_code`` if every attempt failed. A failure
+    stops no other message; it is for the caller to record the outcomes and then raise :class:`UnsentMessages`.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(Connection(options)) as connection:
             for batch in batches:
-                bodies = batch["body"].to_pylist()
-                sizes = [len((body or "").encode()) for body in bodies]
-                message_ids = {}
+                outgoing, answers = batch.to_pylist(), {}
+                sizes = [len((message["body"] or "").encode()) for message in outgoing]
                 for queue_name, rows in _calls(batch["queue_name"].to_pylist(), sizes):
-                    message_ids |= _send(connection, options, queue_name, {row: bodies[row] for row in rows})
-                yield _extended(batch, sent_message_id=[message_ids[row] for row in range(len(batch))])
+                    answers |= _send(connection, options, queue_name, {row: outgoing[row] for row in rows})
+                ordered = [answers[row] for row in range(len(batch))]
+                yield _extended(
+                    batch,
+                    sent_message_id=[answer if isinstance(answer, str) else None for answer in ordered],
+                    error_code=[None if isinstance(answer, str) else answer.code for answer in ordered],
+                )
+
+    return messages.mapInArrow(send, _with_strings(messages.schema, "sent_message_id", "error_code"))
+
 
-    return messages.mapInArrow(send, _with_strings(messages.schema, "sent_message_id"))
+def rehearse_sends(messages: DataFrame, queues: DataFrame, max_bytes: int = BYTES_PER_SEND) -> DataFrame:
+    """Like :func:`send_messages`, but calling no service: only unlisted queues and bodies over ``max_bytes`` fail."""
+    listed = messages.join(queues.select("queue_name", F.lit(True).alias("listed")), "queue_name", "left")
+    error = F.when(F.col("listed").isNull(), "QueueNotFound").when(F.octet_length("body") > max_bytes, "MessageTooLong")
+    return listed.withColumns({"sent_message_id": F.when(error.isNull(), F.uuid()), "error_code": error}).drop("listed")
 
 
 def _delete(connection: Connection, queue_name: str, handles: list[str]) -> tuple[str | None, Sequence[str | None]]:
@@ -65,19 +85,25 @@ def _delete(connection: Connection, queue_name: str, handles: list[str]) -> tupl
         return url, [str(error)] * len(handles)
 
 
-def _send(connection: Connection, options: QueueOptions, queue_name: str, unsent: dict[int, str]) -> dict[int, str]:
-    url = connection.queue_url(queue_name)
-    sent = {}
+def _send(
+    connection: Connection, options: QueueOptions, queue_name: str, unsent: dict[int, dict]
+) -> dict[int, str | Refusal]:
+    answers = {}
     for attempt in range(options.attempts):
         options.pause_before(attempt)
-        answers = connection.call(lambda client: client.send(url, list(unsent.values())))
-        for row, message_id in zip(list(unsent), answers, strict=True):
-            if message_id is not None:
-                sent[row] = message_id
-                del unsent[row]
+        bodies = [message["body"] for message in unsent.values()]
+        attributes = [dict(message.get("message_attributes") or ()) for message in unsent.values()]
+        arguments = (bodies, attributes) if any(attributes) else (bodies,)
+        try:
+            url = connection.queue_url(queue_name)
+            replies = connection.call(lambda client: client.send(url, *arguments))
+        except QueueError as error:
+            return answers | dict.fromkeys(unsent, Refusal(str(error)))
+        answers |= {row: reply or Refusal() for row, reply in zip(unsent, replies, strict=True)}
+        unsent = {row: message for row, message in unsent.items() if not isinstance(answers[row], str)}
         if not unsent:
-            return sent
-    raise QueueError(f"{queue_name} refused {len(unsent)} messages {options.attempts} times")
+            break
+    return answers
 
 
 def _calls(queue_names: Sequence[str], sizes: Sequence[int] | None = None) -> Iterator[tuple[str, list[int]]]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from queuetide.sources.client import MESSAGES_PER_CALL, Credentials, Message
+from queuetide.sources.client import MESSAGES_PER_CALL, Credentials, Message, Refusal
 
 LONG_POLL_SECONDS = 1
 
@@ -37,11 +37,19 @@ class BotoClient:
         errors = {failure["Id"]: failure["Code"] for failure in answer.get("Failed", ())}
         return [errors.get(entry["Id"]) for entry in entries]
 
-    def send(self, queue_url: str, bodies: Sequence[str]) -> list[str | None]:
+    def send(self, queue_url: str, bodies: Sequence[str], attributes: Sequence[dict] = ()) -> list[str | Refusal]:
         entries = [{"Id": str(place), "MessageBody": body} for place, body in enumerate(bodies)]
+        for entry, own in zip(entries, attributes):
+            # The service takes no attribute without a value, and binary values aren't stored.
+            entry["MessageAttributes"] = {
+                name: {"StringValue": value["string_value"], "DataType": value["data_type"]}
+                for name, value in own.items()
+                if value and value["string_value"]
+            }
         answer = self._service.send_message_batch(QueueUrl=queue_url, Entries=entries)
-        message_ids = {success["Id"]: success["MessageId"] for success in answer.get("Successful", ())}
-        return [message_ids.get(entry["Id"]) for entry in entries]
+        outcomes = {success["Id"]: success["MessageId"] for success in answer.get("Successful", ())}
+        outcomes |= {failure["Id"]: Refusal(failure["Code"]) for failure in answer.get("Failed", ())}
+        return [outcomes.get(entry["Id"], Refusal()) for entry in entries]
 
     def close(self) -> None:
         self._service.close()

@@ -23,6 +23,13 @@ class Message(NamedTuple):
     md5_of_message_attributes: str | None = None
 
 
+@dataclass(frozen=True)
+class Refusal:
+    """A service's answer to a message that it didn't take."""
+
+    code: str = "Refused"
+
+
 @dataclass(frozen=True, repr=False)
 class Credentials:
     """A key pair. It has no readable form, so it cannot end up in a log line or a query plan."""
@@ -44,8 +51,11 @@ class QueueClient(Protocol):
     def delete(self, queue_url: str, receipt_handles: Sequence[str]) -> Sequence[str | None]:
         """Delete messages. Per handle, return an error code, or None if it worked."""
 
-    def send(self, queue_url: str, bodies: Sequence[str]) -> Sequence[str | None]:
-        """Send messages. Per body, return the new message's id, or None if it was refused."""
+    def send(self, queue_url: str, bodies: Sequence[str], attributes: Sequence[dict] = ()) -> Sequence[str | Refusal]:
+        """Send messages. Per body, return the new message's id or the refusal.
+
+        ``attributes`` has the ``message_attributes`` of each, and is passed only if one of them has any.
+        """
 
     def close(self) -> None:
         """Release the connection."""

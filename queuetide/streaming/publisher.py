@@ -1,5 +1,9 @@
 """Publishing object-store events as queue messages."""
 
+from collections.abc import Callable
+from functools import partial
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,10 +11,12 @@ from pyspark.sql.types import StructType
 from queuetide import schemas
 from queuetide.functions.text import folder_name
 from queuetide.operators.publishing import address_events
-from queuetide.sinks.queue_calls import send_messages
+from queuetide.sinks.queue_calls import UnsentMessages, send_messages
 from queuetide.sources.client import QueueOptions
 from queuetide.sources.queues import QueueSource, recorded_deletes
-from queuetide.streaming.job import AppendJob
+from queuetide.streaming.job import STATE_ON_DISK, AppendJob
+
+COPY_SPREAD = 256
 
 _MESSAGE_COLUMNS = ("message_id", "invocation_id", "queue_name", "invoked_at", "queue_url", "body")
 
@@ -36,12 +42,12 @@ class PublisherJob(AppendJob):
 
     def stream(self) -> DataFrame:
         accepted = F.col("reason").isNull()
-        return address_events(self._events, self.queues).withColumns(
+        return self._addressed().withColumns(
             {
                 "message_id": F.when(accepted, F.uuid()),
                 "event_json": F.when(~accepted, F.col("event_json")),
                 "store": F.when(accepted, "outbox").otherwise("quarantine"),
-                "queue": folder_name(F.col("queue_name")),
+                "queue": F.when(accepted, folder_name(F.col("queue_name"))).otherwise("all"),
             }
         )
 
@@ -58,31 +64,67 @@ class PublisherJob(AppendJob):
         """The outbox as a stream that has each message exactly once."""
         return _outbox(super().follow())
 
+    def _addressed(self) -> DataFrame:
+        return address_events(self._events, self.queues)
+
+
+class DistinctPublisherJob(PublisherJob):
+    """A publisher that makes one message of an event and its copies, and leaves unknown queues to the sender."""
+
+    query_settings = STATE_ON_DISK
+
+    def _addressed(self) -> DataFrame:
+        # Copies are first dropped in several places, so that an event that floods a batch doesn't end up in one task.
+        spread = self._events.withColumn("spread", F.spark_partition_id() % COPY_SPREAD)
+        distinct = spread.dropDuplicates(["invocation_id", "spread"]).dropDuplicates(["invocation_id"]).drop("spread")
+        return address_events(distinct, self.queues).withColumn("reason", F.nullif("reason", F.lit("unknown_queue")))
+
 
 class SenderJob(AppendJob):
-    """Send a publisher's messages to live queues, at least once, and log the sends as the table ``send_results``.
+    """Send a publisher's messages, and log the id or the error of every attempt as the table ``send_results``.
 
-    A batch that cannot be sent fails the job and logs nothing, so the restart sends it again.
+    ``send`` is the options of live queues, or a function that adds ``sent_message_id`` and ``error_code`` to rows of
+    ``queue_name`` and ``body``. The job follows its own log, where a failed attempt keeps the body. So each failure is
+    tried again exactly once, in the next batch or the next drain, and a recorded success never is. When the job ends
+    with messages unsent, it raises :class:`UnsentMessages`.
     """
 
     table_name = "send_results.parquet"
-    schema = schemas.SEND_RESULTS
+    schema = f"{schemas.SEND_RESULTS}, attempt_no int, body string"
 
-    def __init__(self, publisher: PublisherJob, options: QueueOptions, output: str):
+    def __init__(self, publisher: PublisherJob, send: QueueOptions | Callable[[DataFrame], DataFrame], output: str):
         super().__init__(publisher.spark, output, [publisher])
         self._publisher = publisher
-        self._options = options
+        self._send = partial(send_messages, options=send) if isinstance(send, QueueOptions) else send
 
     def stream(self) -> DataFrame:
-        due = self._publisher.follow().select("invocation_id", "queue_name", "body")
-        return send_messages(due, self._options).select(
+        message, failed = ["invocation_id", "queue_name", "body"], F.col("error_code").isNotNull()
+        new = self._publisher.follow().select(*message, F.lit(1).alias("attempt_no"))
+        again = self.follow().where(failed).select(*message, (F.col("attempt_no") + 1).alias("attempt_no"))
+        return self._send(new.unionByName(again)).select(
             "invocation_id",
             "queue_name",
             F.current_timestamp().alias("attempted_at"),
             F.col("sent_message_id").alias("message_id"),
-            F.lit(None).cast("string").alias("error_code"),
+            "error_code",
+            "attempt_no",
+            F.when(failed, F.col("body")).alias("body"),
         )
 
+    def run(self, *arguments, **named) -> None:
+        super().run(*arguments, **named)
+        self._report_unsent()
+
+    def drain(self) -> Self:
+        super().drain()
+        self._report_unsent()
+        return self
+
+    def _report_unsent(self) -> None:
+        (unsent,) = self.result().agg(F.count_if(F.col("attempt_no") == 1) - F.count("message_id")).first()
+        if unsent:
+            raise UnsentMessages(unsent, self.table_path)
+
 
 class PublishedQueues(QueueSource):
     """A publisher's outbox as the source of a job: every message is received once, at the time of its event."""

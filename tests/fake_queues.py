@@ -11,11 +11,12 @@ from pathlib import Path
 
 from pyspark import cloudpickle
 
-from queuetide.sources.client import MESSAGES_PER_CALL, Credentials, Message, QueueOptions
+from queuetide.sources.client import MESSAGES_PER_CALL, Credentials, Message, QueueOptions, Refusal
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNDELETABLE = "cannot be deleted"
+UNSENDABLE = '"cannot be sent"'
 
 
 class FakeClient:
@@ -48,9 +49,11 @@ class FakeClient:
                 _mark(file, ".deleted")
         return errors
 
-    def send(self, queue_url: str, bodies: Sequence[str]) -> list[str | None]:
+    def send(self, queue_url: str, bodies: Sequence[str], attributes: Sequence[dict] = ()) -> list[str | Refusal]:
         self._call("send", bodies)
-        return [None if self._takes_fault("refusal") else _store(Path(queue_url), body) for body in bodies]
+        for own in filter(None, attributes):
+            self._note(f"attributes {own}")
+        return [self._refusal(body) or _store(Path(queue_url), body) for body in bodies]
 
     def close(self) -> None:
         self._note("close")
@@ -61,6 +64,11 @@ class FakeClient:
         if self._takes_fault(name):
             raise ConnectionError(name)
 
+    def _refusal(self, body: str) -> Refusal | None:
+        if body == UNSENDABLE:
+            return Refusal("InvalidContents")
+        return Refusal("Throttled") if self._takes_fault("refusal") else None
+
     def _takes_fault(self, kind: str) -> bool:
         return any(_mark(file, ".happened") for file in self._root.glob(f"{kind}-*.fault"))
 

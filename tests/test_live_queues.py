@@ -8,13 +8,17 @@ from itertools import pairwise
 from unittest import mock
 
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from queuetide import schemas
+from queuetide.batch.recovery import Redriver
 from queuetide.plans.deletes import pending_messages
+from queuetide.plans.publishing import send_failures
 from queuetide.sinks.outbox import Outbox
+from queuetide.sinks.queue_calls import UnsentMessages
 from queuetide.sources.boto_client import BotoClient
-from queuetide.sources.client import Credentials, Message, QueueOptions
+from queuetide.sources.client import Credentials, Message, QueueError, QueueOptions, Refusal
 from queuetide.sources.polling import PollLimits, QueueReader
 from queuetide.sources.queues import StoredQueues
 from queuetide.sources.tables import read_table, stream_table
@@ -24,8 +28,8 @@ from queuetide.streaming.receiver import DeleteOnReceiptJob, LiveQueues, Receive
 from queuetide.streaming.retained import AckLedgerJob, EnvelopeBodyCountJob
 from queuetide.streaming.user_code import HandlerJob
 from tests.crashes import CRASH
-from tests.fake_queues import UNDELETABLE, FakeClient, FakeQueues
-from tests.support import START, assert_rows, frame, rows_of, write_tables
+from tests.fake_queues import UNDELETABLE, UNSENDABLE, FakeClient, FakeQueues
+from tests.support import START, assert_rows, delivery, frame, rows_of, write_tables
 
 SECRET = "made-up-secret"
 ONE_RECEIVER = PollLimits(receivers=1)
@@ -58,6 +62,22 @@ def test_every_message_lands_once_and_is_deleted(spark, tmp_path, receivers):
     assert service.bodies() == []
 
 
+def test_a_busy_queue_gets_receivers_of_its_own(spark, tmp_path):
+    service = FakeQueues(tmp_path / "service", busy=map(str, range(60)), quiet=["x"])
+    limits = PollLimits(receivers=1, messages=10, dedicated={"busy": 2})
+    partitions = QueueReader(service.options(), limits).partitions({}, {"second": 1})
+    assert [partition.queue_names for partition in partitions] == [["busy", "quiet"], ["busy"], ["busy"]]
+    job = DeleteOnReceiptJob(receiver(spark, tmp_path, service.options(), limits)).drain()
+    assert_rows(job.result(), [("busy", 60, 60, 60, 0), ("quiet", 1, 1, 1, 0)])
+
+
+def test_a_queue_that_cannot_be_polled_is_recorded_and_stops_no_other(spark, tmp_path):
+    service = FakeQueues(tmp_path / "service", jobs=["a", "b"])
+    polling = receiver(spark, tmp_path, service.options(queues=["removed", "jobs"]))
+    assert_rows(DeleteOnReceiptJob(polling).drain().result(), [("jobs", 2, 2, 2, 0)])
+    assert polling.failures == {"removed": "LookupError"}
+
+
 def test_a_receiver_closes_every_connection_that_it_opens(tmp_path):
     service = FakeQueues(tmp_path, jobs=["a"], other=["b"])
     service.fail("receive")
@@ -117,7 +137,7 @@ def test_credentials_reach_the_client_and_nothing_else(spark, tmp_path):
     assert {call for call in service.calls() if call.startswith("connect")} == {"connect made-up-id"}
 
     options = service.options(queues=["missing"], credentials=Credentials("made-up-id", SECRET))
-    with pytest.raises(StreamingQueryException, match="LookupError") as failure:
+    with pytest.raises(QueueError, match="LookupError") as failure:
         receiver(spark, tmp_path, options).drain()
     assert SECRET not in f"{failure.value} {options} {options.credentials}"
     assert not any(SECRET.encode() in file.read_bytes() for file in tmp_path.rglob("*") if file.is_file())
@@ -161,21 +181,59 @@ def test_a_message_whose_handler_fails_stays_in_its_queue(spark, tmp_path):
     assert service.bodies() == ["no number"]
 
 
+def sender(spark, tmp_path, options, texts):
+    event = {"queue_name": "jobs", "invoked_at": START}
+    events = [event | {"invocation_id": number, "event_json": text} for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path / "data", object_events=events, queues=[{"queue_name": "jobs", "queue_url": "u"}])
+    stream, queues = stream_table(spark, data_dir, "object_events"), read_table(spark, data_dir, "queues")
+    return SenderJob(PublisherJob(stream, queues, str(tmp_path / "publisher")), options, str(tmp_path / "sender"))
+
+
 def test_a_send_that_keeps_failing_fails_the_job_and_is_made_up_for(spark, tmp_path):
     service = FakeQueues(tmp_path / "service", jobs=[])
-    event = {"invocation_id": 1, "queue_name": "jobs", "invoked_at": START, "event_json": '{ "a": 1 }'}
-    data_dir = write_tables(tmp_path / "data", object_events=[event], queues=[{"queue_name": "jobs", "queue_url": "u"}])
-    events, queues = stream_table(spark, data_dir, "object_events"), read_table(spark, data_dir, "queues")
-    options = service.options(attempts=2)
-    job = SenderJob(PublisherJob(events, queues, str(tmp_path / "publisher")), options, str(tmp_path / "sender"))
+    job = sender(spark, tmp_path, service.options(attempts=2), ['{ "a": 1 }'])
     service.fail("refusal", times=3)
-    with pytest.raises(StreamingQueryException, match="refused 1 messages"):
+    with pytest.raises(UnsentMessages, match="1 messages"):
         job.drain()
-    assert job.result().isEmpty() and service.bodies() == []
-    assert_rows(job.drain().result().select("invocation_id"), [(1,)])
+    assert service.bodies() == []
+    assert_rows(job.drain().result().select("attempt_no", "error_code"), [(1, "Throttled"), (2, None)])
     assert service.bodies() == ['{"a":1}']
 
 
+def test_a_sender_never_repeats_a_success_because_another_message_is_refused(spark, tmp_path):
+    service = FakeQueues(tmp_path / "service", jobs=[])
+    job = sender(spark, tmp_path, service.options(), [UNSENDABLE, *map(str, range(29))])
+    for _ in range(3):
+        with pytest.raises(UnsentMessages, match="1 messages"):
+            job.drain()
+    assert service.bodies() == sorted(map(str, range(29)))
+    failures = send_failures(spark, job.output).drop("first_seen", "last_seen")
+    assert_rows(failures, [("jobs", "InvalidContents", 3, 1, 1)])
+
+
+def test_an_outbox_never_repeats_a_success_because_another_message_is_refused(spark, tmp_path):
+    service, outbox = FakeQueues(tmp_path / "service", jobs=[]), Outbox(spark, str(tmp_path / "outbox"), "number int")
+    for bodies in ([UNSENDABLE, *map(str, range(20))], [], map(str, range(20, 29))):
+        outbox.add(frame(spark, OUTGOING, [(1, "jobs", body) for body in bodies]))
+        with pytest.raises(UnsentMessages, match="1 messages"):
+            outbox.send(service.options())
+    assert service.bodies() == sorted(map(str, range(29)))
+    assert_rows(outbox.receipts.read().groupBy("error_code").count(), [(None, 29), ("InvalidContents", 3)])
+
+
+def test_a_dead_letter_is_sent_back_once_with_its_attributes(spark, tmp_path):
+    service = FakeQueues(tmp_path / "service", jobs=[])
+    custom = {"Priority": {"string_value": "1", "data_type": "Number"}}
+    rows = [delivery(1, "first"), delivery(2, "dead", message_id="m1", queue_name="dead", message_attributes=custom)]
+    queues = frame(spark, schemas.QUEUES, [{"queue_name": "jobs", "queue_url": "u", "dead_letter_queue": "dead"}])
+    for _ in range(2):
+        job = Redriver(spark, str(tmp_path / "job"))
+        letters = job.redrive(frame(spark, schemas.DELIVERIES, rows), frame(spark, schemas.DELETE_REQUESTS, []), queues)
+        job.outbox.send(service.options())
+    assert_rows(letters, [("dead", "m1", "dead", "jobs", "u", "redriven")])
+    assert service.bodies() == ["dead"] and f"attributes {custom}" in service.calls()
+
+
 def test_an_outbox_sends_each_batch_once_within_the_limits_of_a_call(spark, tmp_path):
     service = FakeQueues(tmp_path / "service", small=[], large=[])
     rows = [(number, "small", str(number)) for number in range(25)] + [(25, "large", "x" * 200_000)] * 2
@@ -195,9 +253,9 @@ def test_an_outbox_keeps_a_batch_that_could_not_be_sent(spark, tmp_path):
     outbox = Outbox(spark, str(tmp_path / "outbox"), "number int")
     outbox.add(frame(spark, OUTGOING, [(1, "jobs", "a")]))
     service.fail("send")
-    with pytest.raises(PythonException, match="ConnectionError"):
+    with pytest.raises(UnsentMessages):
         outbox.send(service.options(attempts=1))
-    assert not outbox.receipts.batches()
+    assert_rows(outbox.receipts.read().select("sent_message_id", "error_code"), [(None, "ConnectionError")])
     outbox.send(service.options())
     assert service.bodies() == ["a"]
 
@@ -217,11 +275,15 @@ def test_the_boto_client_translates_calls_and_answers(monkeypatch):
     received = {"MessageId": "m", "ReceiptHandle": "h", "Body": "a", "MD5OfBody": "f", "MessageAttributes": custom}
     service.receive_message.side_effect = [{"Messages": [received]}, {}]
     service.delete_message_batch.return_value = {"Failed": [{"Id": "1", "Code": "Denied"}]}
-    service.send_message_batch.return_value = {"Successful": [{"Id": "1", "MessageId": "new"}]}
+    sent, refused = {"Id": "1", "MessageId": "new"}, {"Id": "0", "Code": "Throttled"}
+    service.send_message_batch.return_value = {"Successful": [sent], "Failed": [refused]}
 
     client = BotoClient("north", Credentials("made-up-id", SECRET))
     boto3.Session.assert_called_once_with("made-up-id", SECRET, None, region_name="north")
     message = Message("m", "h", "a", "f", {}, {"Preview": {"string_value": None, "data_type": "Binary"}})
     assert (client.receive("url"), client.receive("url")) == ([message], [])
     assert client.delete("url", ["h1", "h2"]) == [None, "Denied"]
-    assert client.send("url", ["a", "b"]) == [None, "new"]
+    attributes = [message.message_attributes, {"Priority": {"string_value": "1", "data_type": "Number"}}]
+    assert client.send("url", ["a", "b"], attributes) == [Refusal("Throttled"), "new"]
+    passed = [entry["MessageAttributes"] for entry in service.send_message_batch.call_args.kwargs["Entries"]]
+    assert passed == [{}, {"Priority": {"StringValue": "1", "DataType": "Number"}}]

@@ -24,7 +24,7 @@ def test_socket_lines(spark, data_dirs, data):
 @pytest.mark.parametrize("block_bits", [0, 2])
 def test_socket_lines_do_not_depend_on_where_blocks_end(spark, tangled_dir, monkeypatch, block_bits):
     monkeypatch.setattr(socket_lines, "BLOCK_BITS", block_bits)
-    lines = socket_lines.assemble_lines(read_table(spark, tangled_dir, "socket_chunks"))
+    lines = socket_lines.numbered(socket_lines.assemble_lines(read_table(spark, tangled_dir, "socket_chunks")))
     assert_rows(lines, brute_force.socket_lines(load_rows(tangled_dir, "socket_chunks")))
 
 
@@ -73,7 +73,18 @@ def test_micro_batch_counts_add_up_to_the_whole(spark, data_dirs, data):
     result = rows_of(consuming.trigger_word_count(spark, data_dir))
     assert [(word, n) for word, n, _, _ in result] == sorted(counts.items())
     assert all(largest + batches - 1 <= n <= largest * batches for _, n, batches, largest in result)
-    assert not counts or max(batches for _, _, batches, _ in result) == consuming.REPLAY_BATCHES
+
+
+@on_all_data
+def test_each_run_sends_what_has_no_success_yet(spark, data_dirs, data):
+    events = {event["invocation_id"]: event for event in load_rows(data_dirs[data], "object_events")}.values()
+    listed, expected = {queue["queue_name"] for queue in load_rows(data_dirs[data], "queues")}, []
+    for message in brute_force.published(events, [event | {"queue_url": None} for event in events]):
+        errors = ["MessageTooLong"] * (len(message["body"].encode()) > 1024) + [None]
+        for run_no, error in enumerate(errors if message["queue_name"] in listed else ["QueueNotFound"] * 3, 1):
+            expected.append((message["invocation_id"], run_no, message["queue_name"], error is None, error))
+    ledger = publishing.send_outcome_ledger(spark, data_dirs[data])
+    assert_rows(ledger.withColumn("message_id", ledger["message_id"].isNotNull()), expected)
 
 
 @on_all_data

@@ -61,6 +61,7 @@ STATEMENTS = {
     deletes.pending_messages: deletes.PENDING_MESSAGES_SQL,
     deletes.poll_delete_gaps: deletes.PARTLY_DELETED_POLLS_SQL,
     deletes.dead_letter_routing: deletes.POISON_MESSAGES_SQL,
+    deletes.dead_letter_redrive: deletes.DEAD_LETTERS_SQL,
     deletes.delete_audit: deletes.DELETE_STATUSES_SQL,
     deletes.visibility_timeout_advice: deletes.TIMEOUT_ADVICE_SQL,
     deletes.delivery_delete_match: deletes.TIMELY_DELETES_SQL,
