@@ -13,7 +13,7 @@ from queuetide import plans
 from queuetide.batch import reports
 from queuetide.batch.archive import MessageArchive
 from queuetide.batch.quarantine import ReplayableBodyCounts, quarantine_envelopes
-from queuetide.batch.recovery import DeadLetterRouter, Republisher
+from queuetide.batch.recovery import DeadLetterRouter, Redriver, Republisher
 from queuetide.operators.publishing import rows_as_messages
 from queuetide.sinks.outbox import Outbox
 from queuetide.sources.client import QueueOptions
@@ -21,7 +21,7 @@ from queuetide.sources.polling import PollLimits
 from queuetide.sources.queues import QueueSource, StoredQueues, listed_queues
 from queuetide.sources.tables import read_table, stream_table
 from queuetide.sources.text import folder_lines, socket_lines
-from queuetide.streaming import counts, landing, lines, matching, monitors, once, retained
+from queuetide.streaming import counts, ingest, landing, lines, matching, monitors, once, retained
 from queuetide.streaming.job import StreamJob
 from queuetide.streaming.publisher import PublishedQueues, PublisherJob, SenderJob
 from queuetide.streaming.receiver import DeleteOnReceiptJob, LiveQueues, ReceiverJob
@@ -43,6 +43,8 @@ class Setup:
     limits: PollLimits
     text_folder: str | None
     socket: tuple[str, int] | None
+    store: str | None = None
+    row_schema: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """A stored table."""
@@ -129,6 +131,13 @@ def _text_word_count(setup: Setup) -> StreamJob:
     raise UsageError("this job needs --text-folder or --socket")
 
 
+def _ingest_objects(setup: Setup) -> StreamJob:
+    """Load the objects of JSON lines in --store that notifications announce, each once, as rows of --row-schema."""
+    if not (setup.store and setup.row_schema):
+        raise UsageError("this job needs --store and --row-schema")
+    return ingest.ObjectIngestJob(setup.source(delete_on_receipt=False), setup.output, setup.store, setup.row_schema)
+
+
 STREAMING_JOBS = {
     "word-count": _deleting(counts.WordCountJob),
     "body-count": _deleting(counts.BodyCountJob),
@@ -151,6 +160,7 @@ STREAMING_JOBS = {
     "ack-ledger": _retaining(retained.AckLedgerJob, tables=("queues",)),
     "delete-match": _retaining(matching.DeleteMatchJob, streams=("delete_requests",), tables=("queues",)),
     "message-state": _retaining(matching.MessageStateJob, streams=("delete_requests",)),
+    "ingest-objects": _entry(_ingest_objects),
     "receive": _entry(_receive),
     "publish": _entry(_publish),
     "publish-and-count": _entry(_publish_and_count),
@@ -197,6 +207,14 @@ def _dead_letters(setup: Setup) -> DataFrame:
     return poison
 
 
+def _redrive(setup: Setup) -> DataFrame:
+    """Send the messages of dead-letter queues back to the queues they came from, each only once."""
+    redriver = Redriver(setup.spark, setup.output)
+    letters = redriver.redrive(setup.table("queue_messages"), setup.table("delete_requests"), setup.table("queues"))
+    setup.send(redriver.outbox)
+    return letters
+
+
 def _republish(setup: Setup) -> DataFrame:
     """Publish the events that never reached a queue, each only once."""
     republisher = Republisher(setup.spark, setup.output)
@@ -222,6 +240,7 @@ BATCH_JOBS = {
     "quarantine": _entry(_quarantine),
     "quarantine-replay": _entry(_quarantine_replay),
     "dead-letters": _entry(_dead_letters),
+    "redrive": _entry(_redrive),
     "republish": _entry(_republish),
     "publish-rows": _entry(_publish_rows),
 }

@@ -5,6 +5,7 @@ import logging
 import pkgutil
 import signal
 import threading
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -71,8 +72,9 @@ def _streaming_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
 def _setup(spark: SparkSession, args: argparse.Namespace) -> Setup:
     client_factory = args.client if args.live else None
     options = QueueOptions(args.queue, args.region, args.poll_pause_ms, args.credentials, client_factory)
-    limits = PollLimits(receivers=args.receivers)
-    return Setup(spark, args.output, args.data, args.live, options, limits, args.text_folder, args.socket)
+    limits = PollLimits(receivers=args.receivers, dedicated=Counter(args.busy_queue))
+    inputs = args.text_folder, args.socket, args.store, args.row_schema
+    return Setup(spark, args.output, args.data, args.live, options, limits, *inputs)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -130,12 +132,18 @@ def _job_options() -> argparse.ArgumentParser:
     queues.add_argument(
         "--receivers", type=int, default=PollLimits.receivers, metavar="N", help="polling tasks (default: %(default)s)"
     )
+    queues.add_argument(
+        "--busy-queue", action="append", default=[], help="give a queue a receiver of its own; repeat it for more"
+    )
     named = {"type": _imported, "metavar": "MODULE:NAME"}
     queues.add_argument("--client", default=BotoClient, help="a client factory (default: boto3)", **named)
     queues.add_argument("--credentials", help="a function giving Credentials (default: left to the client)", **named)
     text = parser.add_argument_group("text lines").add_mutually_exclusive_group()
     text.add_argument("--text-folder", metavar="FOLDER", help="a folder of UTF-8 text files to watch")
     text.add_argument("--socket", type=_address, metavar="HOST:PORT", help="a TCP peer that sends UTF-8 lines")
+    objects = parser.add_argument_group("announced objects")
+    objects.add_argument("--store", metavar="FOLDER", help="where objects lie, as BUCKET/KEY")
+    objects.add_argument("--row-schema", metavar="DDL", help='the members of their JSON lines, as in "id bigint"')
     return parser
 
 
