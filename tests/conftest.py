@@ -28,13 +28,7 @@ _OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
-def extra_settings():
-    """Further settings for the session."""
-    return {}
-
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory, extra_settings):
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_DEFAULTS)
@@ -48,7 +42,8 @@ def spark(tmp_path_factory, extra_settings):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "20")
-        .config(map=extra_settings)
+        # Tests that run side by side make so many events that listeners would otherwise miss some.
+        .config("spark.scheduler.listenerbus.eventqueue.capacity", "200000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -98,7 +93,7 @@ def side_by_side(request, spark, quiet_console, tmp_path_factory):
 
     pool = ThreadPoolExecutor(THREADS)
     for item in request.session.items:
-        if THREADS > 1 and not _runs_alone(item):
+        if THREADS > 1 and not _runs_alone(item) and _OUTCOME not in item.stash:
             arguments = {name: argument(item, name) for name in inspect.signature(item.obj).parameters}
             item.stash[_OUTCOME] = pool.submit(item.obj, **arguments)
     yield
