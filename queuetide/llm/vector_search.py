@@ -20,6 +20,8 @@ from queuetide.llm.shards import in_sorted_shards, shard_starts
 from queuetide.operators.skew import top_per_group
 from queuetide.session import materialize
 
+CELL = ("group", "block")
+
 # Squares of longer vectors could not be added up in floating point.
 MAX_LENGTH = 1e100
 
@@ -56,7 +58,8 @@ def top_inner_products(
     basis, block_size = _singular_basis(items, dimensions), max(k + 1, block_components // dimensions)
     block = F.floor((F.col("shard_start") + F.col("place")) / block_size)
     items = items.join(F.broadcast(shard_starts(items, F.lit(1))), "shard").withColumn("block", block)
-    asked = asked.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(max(1, math.ceil(asked.count() / block_size)))))
+    n_groups = max(1, math.ceil(asked.count() / block_size))
+    asked = asked.withColumn("group", F.pmod(F.hash("id"), F.lit(n_groups)))
 
     def scan_cell(group: pa.Table, block: pa.Table) -> pa.Table:
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64 if integral else float))]
@@ -64,14 +67,17 @@ def top_inner_products(
             parts += scan(Vectors(group, basis), group["floor"].to_numpy(), Vectors(block, basis), k, skip_own)
         return pa.table([np.concatenate(column) for column in zip(*parts)], ["query_id", "vec_id", "score"])
 
-    def search(visits: DataFrame) -> DataFrame:
-        wanted = items.select("block", "id", "vector").join(visits.select("group", "block").distinct(), "block")
-        cells = visits.groupBy("group", "block").cogroup(wanted.toDF(*wanted.columns).groupBy("group", "block"))
+    def search(visits: DataFrame, visited: DataFrame) -> DataFrame:
+        # Aliases keep the two sides apart where their columns have the same origin.
+        blocks = visited.select(*(F.col(name).alias(name) for name in (*CELL, "id", "vector")))
+        cells = visits.groupBy(*CELL).cogroup(blocks.groupBy(*CELL))
         return cells.applyInArrow(scan_cell, f"query_id long, vec_id long, score {number}")
 
     first_visits = asked.withColumns({"floor": F.lit(-math.inf), "block": F.lit(0).cast("long")})
-    first_hits = materialize(search(first_visits), "first-hits")
-    hits = first_hits.union(search(_further_visits(asked, first_hits, items, k)))
+    longest = items.where(F.col("block") == 0).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    first_hits = materialize(search(first_visits, longest), "first-hits")
+    visits = _further_visits(asked, first_hits, items, k)
+    hits = first_hits.union(search(visits, items.join(visits.select(*CELL).distinct(), "block")))
     ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
