@@ -53,9 +53,12 @@ class StyleNode:
     weight: float = 0.0
     importance: float = 0.0
     peak: float = 0.0
+    title: float = 0.0
 
     def rate(self) -> None:
-        """From the children: characters per page, the informative ones among them, and the composite importance."""
+        """Compute, after the children, the branch's characters per page (``size``) and the informative ones among
+        them (``weight``), its composite ``importance`` and the highest below it (``peak``), and its ``title``'s weight.
+        """
         most_entropy = math.log(max(self.pages, FEWEST_PAGES))
         presentation = (math.log(self.pages) - self.style_repeats / self.pages) / most_entropy
         informative = max(0.0, self.plain_chars - self.text_repeats / most_entropy) / self.pages
@@ -66,6 +69,7 @@ class StyleNode:
         share = ATTENUATION**self.styles if children else 1
         self.importance = round((1 - share) * presentation + share * content, 6)
         self.peak = max([self.importance, *(child.peak for child in children)])
+        self.title = max([self.weight if self.tag == "h1" else 0, *(child.title for child in children)])
 
 
 def kept_nodes(nodes: list[StyleNode], limits: Limits) -> list[bool]:
@@ -110,15 +114,17 @@ def _follow_trunk(nodes: list[StyleNode], margin: float) -> StyleNode:
 
     trunk = nodes[0]
     while trunk is not story:
-        lead = max((child for child in trunk.children if child.kept), key=lambda child: child.weight, default=None)
-        if not lead or lead.tag in PROSE or lead.weight <= trunk.weight / 2:
+        containers = [child for child in trunk.children if child.kept and child.tag not in PROSE]
+        # A branch with the page's own title and a good part of its text is a whole article, whatever lies beside it.
+        whole = [child for child in containers if 0 < 3 * child.title <= child.weight >= trunk.weight / 4]
+        lead = max(whole or containers, key=lambda child: child.weight, default=None)
+        if not whole and (not lead or lead.weight <= trunk.weight / 2):
             break
         in_series = lead.names or lead.tag in ("section", "article")
         for other in trunk.children:
-            continues_lead = in_series and (other.tag, other.names) == (lead.tag, lead.names)
-            is_text = other.weight > 0 and (other.tag in PROSE or "h1" in other.holds)
-            introduces_lead = is_text and lead not in above_story
-            if other.weight < margin * lead.weight and not continues_lead and not introduces_lead:
-                other.kept = False
+            continues_lead = other is lead or (in_series and (other.tag, other.names) == (lead.tag, lead.names))
+            is_text = other.title or (other.weight and other.tag in PROSE)
+            if not continues_lead and (not is_text or lead in above_story):
+                other.kept = other.kept and not whole and other.weight >= margin * lead.weight
         trunk = lead
     return trunk

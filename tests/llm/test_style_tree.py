@@ -17,14 +17,36 @@ def main_texts(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
     return [row.text for row in by_id(extract_main_text(with_clashes(rows, "text", "layout", "kept")), "page_id")]
 
 
+def article_of(page: str) -> str:
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
 def test_the_sample_gives_exactly_the_articles(spark, sample_dir):
     rows = by_id(queries.page_main_text(spark, sample_dir), "page_id")
     for row, page in zip(rows, stored(sample_dir, "pages"), strict=True):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        text = article_of(page["html"])
         assert row == (page["page_id"], page["url"], text, len(text))
 
 
+def test_the_style_tree_alone_finds_the_articles_when_the_markup_says_nothing(spark, sample_dir):
+    def disguised(page: str) -> str:
+        return re.sub(r"<(/?)(nav|article|footer)>", r"<\1div>", page).replace('class="ad"', 'class="x"')
+
+    pages = stored(sample_dir, "pages")
+    texts = main_texts(spark, [(page["url"], disguised(page["html"]).replace("h1>", "p>")) for page in pages])
+    assert sum(text == article_of(page["html"]) for text, page in zip(texts, pages)) >= 0.95 * len(pages)
+
+
+def test_unmarked_comments_go_even_if_they_are_longer_than_the_article(spark):
+    def page(n: int) -> str:
+        comments = "".join(f"<div class=c><p>{prose(100 * n + reply, 60)}</div>" for reply in range(4))
+        return f"<div class=a><h1>Title {n}</h1><p>{prose(n, 150)}</div><div class=b>{comments}</div>"
+
+    texts = main_texts(spark, [("http://site.example", page(number)) for number in range(1, 6)])
+    assert texts == [f"Title {number} {prose(number, 150)}" for number in range(1, 6)]
+
+
 def test_a_template_is_known_only_from_the_other_pages_of_its_host(spark):
     def page(number: int) -> str:
         return f"<div class=a>{TEMPLATE}</div><div class=b><p>{prose(number, 40)}<div class=c>{TEMPLATE}</div></div>"
