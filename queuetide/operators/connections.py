@@ -7,6 +7,8 @@ from queuetide.operators.skew import running_before
 
 PEER = ["host_name", "port_no"]
 
+_FOR_EVER = 1 << 62
+
 
 def reconnects(chunks: DataFrame) -> DataFrame:
     """Per peer: its connections and bytes, the connections that broke off in mid-line, and the time without one.
@@ -35,6 +37,42 @@ def reconnects(chunks: DataFrame) -> DataFrame:
     )
 
 
+def availability(attempts: DataFrame) -> DataFrame:
+    """Per peer, from the log of attempts to connect: how they ended, and the outages between its connections.
+
+    A peer is watched from its first attempt to the last time that the log has for it. An outage is a stretch of that
+    without an open connection. One that hasn't closed stays open, and one that closes before it opens lasts no time.
+    """
+    reason, opened_us = F.col("close_reason"), F.unix_micros("opened_at")
+    refused, ended_us = reason.eqNullSafe("refused"), F.greatest(opened_us, F.unix_micros("closed_at"))
+    open_until_us = F.when(~refused, F.when(F.col("closed_at").isNull(), _FOR_EVER).otherwise(ended_us))
+    instants = (
+        attempts.distinct()
+        .groupBy(*PEER, opened_us.alias("opened_us"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(refused).alias("refusals"),
+            F.count_if(reason == "read_error").alias("read_errors"),
+            F.max(open_until_us).alias("open_until_us"),
+            F.max(ended_us).alias("ended_us"),
+        )
+    )
+    connected_us = F.when(F.col("open_until_us").isNotNull(), F.col("opened_us"))
+    gap_us = F.greatest(connected_us - F.col("covered_until_us"), F.lit(0))
+    before_first = F.coalesce(F.min(connected_us), F.max("ended_us")) - F.min("opened_us")
+    after_last = F.greatest(F.max("ended_us") - F.max("open_until_us"), F.lit(0))
+    return (
+        running_before(instants, PEER, F.col("opened_us"), "covered_until_us", F.max, F.col("open_until_us"))
+        .groupBy(*PEER)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("attempts", "refusals", "read_errors")),
+            (F.count_if(gap_us > 0) + (before_first > 0).cast("int") + (after_last > 0).cast("int")).alias("outages"),
+            (F.sum(gap_us) + before_first + after_last).alias("down_us"),
+            F.greatest(F.max(gap_us), before_first, after_last).alias("longest_down_us"),
+        )
+    )
+
+
 def _connections(chunks: DataFrame) -> DataFrame:
     """One row per connection. Reads are reduced to their size and last byte before copies are dropped."""
     reads = chunks.select(

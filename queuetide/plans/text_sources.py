@@ -60,6 +60,40 @@ GROUP BY ALL
 """
 
 
+def socket_peer_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per TCP peer how often it refused or broke a connection, and for how long no receiver was connected.
+
+    Lines that a peer had to send in such an outage were never captured. This also covers peers that gave no byte.
+    Columns: host_name, port_no, attempts, refusals, read_errors, outages, down_us, longest_down_us.
+    """
+    return connections.availability(read_table(spark, data_dir, "socket_connections"))
+
+
+PEER_OUTAGES_SQL = """
+WITH attempts AS (
+    SELECT DISTINCT *, epoch_us(opened_at) AS opened, epoch_us(greatest(opened_at, closed_at)) AS ended
+    FROM socket_connections),
+spans AS (
+    SELECT host_name, port_no, opened, CASE WHEN closed_at IS NULL THEN 1::BIGINT << 62 ELSE ended END AS ended
+    FROM attempts WHERE close_reason IS DISTINCT FROM 'refused'
+    UNION ALL
+    SELECT host_name, port_no, unnest([min(opened), max(ended)]), unnest([min(opened), max(ended)])
+    FROM attempts GROUP BY host_name, port_no),
+gaps AS (
+    SELECT host_name, port_no, greatest(0, opened - max(ended) OVER (
+        PARTITION BY host_name, port_no ORDER BY opened ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS down
+    FROM spans)
+FROM (
+    SELECT host_name, port_no, count(*) AS attempts, count(*) FILTER (close_reason = 'refused') AS refusals,
+        count(*) FILTER (close_reason = 'read_error') AS read_errors
+    FROM attempts GROUP BY ALL)
+NATURAL JOIN (
+    SELECT host_name, port_no, count(*) FILTER (down > 0) AS outages, sum(down)::BIGINT AS down_us,
+        max(down) AS longest_down_us
+    FROM gaps GROUP BY ALL)
+"""
+
+
 @reads_json
 def all_sources_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words in plain deliveries, readable envelopes and socket lines side by side, to compare the sources.

@@ -31,6 +31,10 @@ SOCKET_CHUNKS = """
     connection_id bigint, chunk_no bigint, host_name string, port_no int, received_at timestamp, payload binary
 """
 
+SOCKET_CONNECTIONS = """
+    connection_id bigint, host_name string, port_no int, opened_at timestamp, closed_at timestamp, close_reason string
+"""
+
 EVENTS = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -45,6 +49,7 @@ BY_TABLE = {
     "object_events": OBJECT_EVENTS,
     "send_results": SEND_RESULTS,
     "socket_chunks": SOCKET_CHUNKS,
+    "socket_connections": SOCKET_CONNECTIONS,
     "events": EVENTS,
     "documents": DOCUMENTS,
 }

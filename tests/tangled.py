@@ -54,7 +54,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in made.values():
         random.shuffle(rows)
-    return made
+    return made | {"socket_connections": _with_copies(random, [_connection(random, number) for number in range(60)])}
 
 
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
@@ -186,6 +186,17 @@ def _chunks(random: Random, connection_id: int) -> list[dict]:
     return chunks
 
 
+def _connection(random: Random, number: int) -> dict:
+    return {
+        "connection_id": number,
+        "host_name": random.choice(["peer", "Peer", "other"]),
+        "port_no": random.randrange(5),
+        "opened_at": _time(random),
+        "closed_at": random.choice([_time(random)] * 9 + [None]),
+        "close_reason": random.choice(["refused", "refused", "read_error", "stopped", None]),
+    }
+
+
 def _text(random: Random) -> str | None:
     pieces = random.choices(["\r", "\n", "\r\n", "a", "a", " ", "\u2028", "\x0b"], k=random.randrange(8))
     return random.choice(["".join(pieces)] * 9 + [None])

@@ -49,6 +49,7 @@ STATEMENTS = {
     words.word_count_rollup: words.WORD_ROLLUP_SQL,
     words.redelivery_overcount: words.OVERCOUNT_SQL,
     text_sources.socket_reconnects: text_sources.RECONNECTS_SQL,
+    text_sources.socket_peer_outages: text_sources.PEER_OUTAGES_SQL,
     text_sources.document_line_count: text_sources.LINE_TOTALS_SQL,
     user_code.user_function_reduce: user_code.LABELLED_NUMBER_STATISTICS_SQL,
     user_code.user_message_handler: user_code.SECOND_WORD_OUTCOMES_SQL,

@@ -150,3 +150,21 @@ def test_socket_reconnects(spark, tmp_path):
     ]
     result = text_sources.socket_reconnects(spark, write_tables(tmp_path, socket_chunks=chunks * 2))
     assert_rows(result, [("h", 1, 5, 8, 2, 4_000_000, 3_000_000)])
+
+
+def test_socket_peer_outages(spark, tmp_path):
+    # Port 1 is down from 0 to 4, from 20 to 30 and from 30 to 41. Port 2 never accepts, and port 3 stays connected.
+    logs = {
+        1: [(0, 1, "refused"), (4, 10, "read_error"), (10, 20, "stopped"), (30, 25, None), (40, 41, "refused")],
+        2: [(0, 1, "refused"), (2, 3, "refused")],
+        3: [(0, None, None), (5, 6, "refused")],
+    }
+    attempts = [
+        {"connection_id": 10 * port + number, "host_name": "h", "port_no": port}
+        | {"opened_at": at(opened), "closed_at": closed and at(closed), "close_reason": reason}
+        for port, log in logs.items()
+        for number, (opened, closed, reason) in enumerate(log)
+    ]
+    result = text_sources.socket_peer_outages(spark, write_tables(tmp_path, socket_connections=attempts * 2))
+    expected = [(1, 5, 2, 1, 3, 25_000_000, 11_000_000), (2, 2, 2, 0, 1, 3_000_000, 3_000_000), (3, 2, 1, 0, 0, 0, 0)]
+    assert_rows(result.drop("host_name"), expected)
