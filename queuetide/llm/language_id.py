@@ -8,6 +8,7 @@ words, and each distinct word of a batch goes through the forward algorithm once
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from queuetide.llm.batches import bytes_of, portions, text_or_empty, with_computed
 from queuetide.llm.lattice import Lattice, PieceTrie
 from queuetide.llm.words import BYTES_AT_ONCE, WORD_PATTERN, Words
-from queuetide.operators.skew import top_per_group
 from queuetide.session import cached
 
 UNDETERMINED = "und"
@@ -72,11 +72,8 @@ def train(
     """
     labelled = documents.select(F.col(label).cast("string").alias("label"), text_or_empty(text).alias("text"))
     usable = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(LETTER))
-    hashed = usable.withColumn("hash", F.xxhash64("text"))
-    smallest = top_per_group(hashed.select("label", "hash").distinct(), ["label"], ["hash"], max_texts)
-    limits = dict(smallest.groupBy("label").agg(F.max("hash")).take(MAX_LANGUAGES + 1))
-    if len(limits) > MAX_LANGUAGES:
-        raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
+    hashed = usable.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    limits = _hash_limits(hashed.select("label", "hash").distinct(), max_texts)
     uniform = np.full((len(limits), vocabulary.size), -np.log(vocabulary.size), np.float32)
     model = LanguageModel(vocabulary, tuple(sorted(limits)), uniform)
     if not limits:
@@ -105,6 +102,23 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
     return with_computed(documents, text_or_empty(text), schema, lambda texts: shared.value.predict(texts))
 
 
+def _hash_limits(hashes: DataFrame, max_texts: int) -> dict[str, int]:
+    """Per label, a hash that at least one and at most ``max_texts`` of its hashes don't exceed.
+
+    It is read from a histogram with 16 bars per doubling, since ranking would put a language's hashes in one task.
+    """
+    bar = F.struct(F.max("hash").alias("highest"), F.min("hash").alias("lowest"), F.count("*").alias("size"))
+    histogram = hashes.groupBy("label", F.floor(F.log2("hash") * 16)).agg(bar.alias("bar"))
+    by_label = histogram.groupBy("label").agg(F.sort_array(F.collect_list("bar"))).take(MAX_LANGUAGES + 1)
+    if len(by_label) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} labels")
+    limits = {}
+    for label, bars in by_label:
+        fitting = sum(taken <= max_texts for taken in accumulate(bar.size for bar in bars))
+        limits[label] = bars[fitting - 1].highest if fitting else bars[0].lowest
+    return limits
+
+
 def _reestimate(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
     """One step of expectation-maximisation. Tasks compute expected piece counts, and Spark adds them up."""
     shared = word_counts.sparkSession.sparkContext.broadcast(model)
