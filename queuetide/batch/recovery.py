@@ -56,12 +56,17 @@ class Republisher:
         self.quarantine = BatchTable(spark, f"{output}/quarantine", f"{schemas.OBJECT_EVENTS}, reason string")
 
     def republish(self, events: DataFrame, attempts: DataFrame) -> DataFrame:
-        """Republish what is due, and return all lost events."""
-        with_bodies = lost_events(events, attempts).withColumn("body", compact_json(F.col("event_json")))
-        lost = store_snapshot(with_bodies, f"{self._output}/lost")
+        """Republish what is due, and return the events that neither ``attempts`` nor its own sends got through."""
+        unsent = lost_events(events, attempts.unionByName(self.send_results()))
+        lost = store_snapshot(unsent.withColumn("body", compact_json(F.col("event_json"))), f"{self._output}/lost")
         is_json = F.col("body").isNotNull()
         self.outbox.add_new(lost.where(is_json), ["invocation_id"])
         self.quarantine.append_new(lost.where(~is_json).withColumn("reason", F.lit("not_json")), ["invocation_id"])
         return lost.select(
             "invocation_id", "queue_name", "invoked_at", "attempts", "last_error", is_json.alias("republished")
         )
+
+    def send_results(self) -> DataFrame:
+        """The outbox's attempts so far, with the columns of the table of that name."""
+        receipts = self.outbox.receipts.read().withColumnRenamed("sent_message_id", "message_id")
+        return receipts.select("invocation_id", "queue_name", "attempted_at", "message_id", "error_code")

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from queuetide import schemas
-from queuetide.batch.recovery import Redriver
+from queuetide.batch.recovery import Redriver, Republisher
 from queuetide.plans.deletes import pending_messages
 from queuetide.plans.publishing import send_failures
 from queuetide.sinks.outbox import Outbox
@@ -221,6 +221,18 @@ def test_an_outbox_never_repeats_a_success_because_another_message_is_refused(sp
     assert_rows(outbox.receipts.read().groupBy("error_code").count(), [(None, 29), ("InvalidContents", 3)])
 
 
+def test_a_republisher_reports_its_own_failed_sends(spark, tmp_path):
+    service = FakeQueues(tmp_path / "service", jobs=[])
+    events = frame(spark, schemas.OBJECT_EVENTS, [(1, "jobs", START, UNSENDABLE), (2, "jobs", START, "2")])
+    for _ in range(3):
+        job = Republisher(spark, str(tmp_path / "job"))
+        lost = job.republish(events, frame(spark, schemas.SEND_RESULTS, []))
+        with pytest.raises(UnsentMessages):
+            job.outbox.send(service.options())
+    assert_rows(lost, [(1, "jobs", START, 2, "InvalidContents", True)])
+    assert service.bodies() == ["2"]
+
+
 def test_a_dead_letter_is_sent_back_once_with_its_attributes(spark, tmp_path):
     service = FakeQueues(tmp_path / "service", jobs=[])
     custom = {"Priority": {"string_value": "1", "data_type": "Number"}}
