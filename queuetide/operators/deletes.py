@@ -212,6 +212,7 @@ def match_timely_deletes(spanned: DataFrame, deletes: DataFrame) -> DataFrame:
 
     ``spanned`` has the handle's ``first_delete`` and ``last_delete`` and is read several times, so cache it. That span
     settles nearly every delivery; only one that was received between two deletes of its handle needs a search.
+    ``deletes`` has to hold all deletes of those handles, and need hold no others.
     """
     received_at, first_delete, next_delete = F.col("received_at"), F.col("first_delete"), F.col("next_delete")
     in_between = between_deletes()
@@ -224,10 +225,9 @@ def match_timely_deletes(spanned: DataFrame, deletes: DataFrame) -> DataFrame:
 
 def _with_next_delete(deliveries: DataFrame, deletes: DataFrame) -> DataFrame:
     """An as-of join along one timeline per handle, so many deliveries and deletes of a handle are never paired."""
-    relevant = lookup(deletes, deliveries.select(*HANDLE).distinct(), HANDLE, "left_semi")
     timeline = (
         deliveries.select(*HANDLE, "received_at")
-        .unionByName(relevant.withColumn("received_at", F.col("deleted_at")), allowMissingColumns=True)
+        .unionByName(deletes.withColumn("received_at", F.col("deleted_at")), allowMissingColumns=True)
         .groupBy(*HANDLE, "received_at")
         .agg(F.min("deleted_at").alias("deleted_at"))
     )

@@ -28,6 +28,8 @@ RESTARTS = 60
 LONGEST_RESTART_PAUSE_S = 60
 WATCH_SECONDS = 0.05
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # Settings for queries whose state never expires.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -167,7 +169,9 @@ class BatchwiseJob(StreamJob):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        with cached(batch) if self.cache_batches else nullcontext():
+        # Spark turns adaptive execution off for a stream with state, but the joins on its batch need it for hot keys.
+        adaptive = settings(batch.sparkSession, {ADAPTIVE: self.spark.conf.get(ADAPTIVE)})
+        with adaptive, cached(batch) if self.cache_batches else nullcontext():
             if not batch.isEmpty():
                 self.process(batch, batch_id)
                 log.info("%s wrote batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)

@@ -57,7 +57,8 @@ def test_without_names_the_listed_queues_of_the_region_are_received(spark, tmp_p
 @pytest.mark.parametrize("name", STREAMING_JOBS)
 def test_every_streaming_job_is_wired_to_a_stream(spark, tangled_dir, tmp_path, name):
     options = FakeQueues(tmp_path / "service", jobs=[]).options()
-    setup = Setup(spark, str(tmp_path / "job"), tangled_dir, True, options, PollLimits(), str(tmp_path), None)
+    folders = {"text_folder": str(tmp_path), "socket": None, "store": str(tmp_path), "row_schema": "n int"}
+    setup = Setup(spark, str(tmp_path / "job"), tangled_dir, True, options, PollLimits(), **folders)
     assert STREAMING_JOBS[name].call(setup).stream().isStreaming
 
 
