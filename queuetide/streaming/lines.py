@@ -67,14 +67,10 @@ class SocketLineJob(BatchwiseJob):
         return self._chunks.select("connection_id", "chunk_no", "received_at", "payload")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        reads = socket_lines.distinct_reads(batch)
         held = self.tails.read(before=batch_id, matching=batch.select(*CONNECTION).distinct()).drop("start", "version")
-        with cached(socket_lines.unseen_reads(socket_lines.distinct_reads(batch), held)) as reads:
-            edges = socket_lines.with_line_start(socket_lines.read_edges(reads).unionByName(held))
-            with cached(edges), cached(socket_lines.join_edges(edges)) as joined:
-                settled = socket_lines.as_lines(joined.where("settled"))
-                self.lines.append(socket_lines.inner_lines(reads).unionByName(settled), batch_id)
-                tails = lookup(edges, joined.where(~F.col("settled")), [*CONNECTION, "start"], "left_semi")
-                self.tails.upsert_merged(tails.withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
+        with cached(held), cached(reads if held.isEmpty() else socket_lines.unseen_reads(reads, held)) as unseen:
+            self._settle(unseen, held, batch_id)
 
     def result(self) -> DataFrame:
         # The tails are a batch's last write, so both tables are read as far as they go.
@@ -82,6 +78,14 @@ class SocketLineJob(BatchwiseJob):
         unsettled = socket_lines.as_lines(socket_lines.join_edges(self.tails.read(before=finished)))
         return socket_lines.numbered(self.lines.changes(before=finished).unionByName(unsettled))
 
+    def _settle(self, reads: DataFrame, held: DataFrame, batch_id: int) -> None:
+        with cached(socket_lines.with_line_start(socket_lines.read_edges(reads).unionByName(held))) as edges:
+            joined = socket_lines.join_edges(edges)
+            settled = socket_lines.as_lines(joined.where("settled"))
+            self.lines.append(socket_lines.inner_lines(reads).unionByName(settled), batch_id)
+            tails = lookup(edges, joined.where(~F.col("settled")), [*CONNECTION, "start"], "left_semi")
+            self.tails.upsert_merged(tails.withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
+
 
 def _newest_tails(tails: DataFrame) -> DataFrame:
     newest = tails.groupBy(*CONNECTION).agg(F.max("version").alias("version"))
