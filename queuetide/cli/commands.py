@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from queuetide.cli.catalog import BATCH_JOBS, QUERIES, STREAMING_JOBS, Setup, UsageError
-from queuetide.session import build_session
+from queuetide.session import build_session, scratch_space
 from queuetide.sinks.console import show_rows
 from queuetide.sources.boto_client import BotoClient
 from queuetide.sources.client import QueueOptions
@@ -58,11 +58,13 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(BATCH_JOBS[args.name].call(_setup(spark, args)), args)
+    with scratch_space(spark):
+        _deliver(BATCH_JOBS[args.name].call(_setup(spark, args)), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(QUERIES[args.name].call(spark, args.data), args)
+    with scratch_space(spark):
+        _deliver(QUERIES[args.name].call(spark, args.data), args)
 
 
 def _streaming_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:

@@ -4,10 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from queuetide.storage import OwnFolders
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # A member name that a JSON object repeats keeps its last value. Spark offers this only as a setting of the session.
@@ -28,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def build_session(app_name: str = "queuetide") -> SparkSession:
     """Return a session with those ``SESSION_DEFAULTS`` that the deployment hasn't set itself.
@@ -45,7 +50,7 @@ def work_dir(spark: SparkSession, label: str) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    root = _SCRATCH.get() or spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
         if context.master != "local" and not context.master.startswith("local["):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
@@ -54,6 +59,22 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put the work folders that this thread names during a block into one new folder, and then remove that folder.
+
+    A DataFrame built in the block may read from it, so write its rows elsewhere before the block ends.
+    """
+    own, folder = OwnFolders(spark), work_dir(spark, "scratch")
+    own.create(folder)
+    outer = _SCRATCH.set(folder)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        own.discard(folder)
+
+
 def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back: computed once, and safe from the loss of executors."""
     path = work_dir(rows.sparkSession, label)

@@ -92,3 +92,15 @@ def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=session.CHECKPOINT_DIR):
         session.work_dir(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
+    earlier = session.materialize(spark.range(1), "earlier")
+    with pytest.raises(ZeroDivisionError), session.scratch_space(spark):
+        outer = session.materialize(spark.range(2), "outer")
+        with session.scratch_space(spark):
+            inner_file = session.materialize(outer, "inner").inputFiles()[0]
+        assert not storage.is_file(spark, inner_file) and outer.count() == 2
+        raise ZeroDivisionError
+    assert not storage.is_file(spark, outer.inputFiles()[0])
+    assert earlier.count() == 1 and "scratch" not in session.work_dir(spark, "later")
