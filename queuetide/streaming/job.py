@@ -178,16 +178,19 @@ class BatchwiseJob(StreamJob):
 
 
 class QueueJob(BatchwiseJob):
-    """A job that consumes a queue source."""
+    """A job that consumes a queue source. ``ack_extras`` types the further columns that its acknowledgements keep."""
+
+    ack_extras: Mapping[str, str] = {}
 
     def __init__(self, source: QueueSource, output: str):
         super().__init__(source.spark, output, source.upstream)
         self.source = source
-        self.acks = LogTable(self.spark, f"{self.output}/acks", schemas.ACKNOWLEDGEMENTS)
+        extras = (f"{name} {kind}" for name, kind in self.ack_extras.items())
+        self.acks = LogTable(self.spark, f"{self.output}/acks", ", ".join([schemas.ACKNOWLEDGEMENTS, *extras]))
 
     def acknowledge(self, deliveries: DataFrame, batch_id: int) -> None:
         """Delete the deliveries from their queues and record the outcome. Call this after everything else is stored."""
-        requests = schemas.keep_columns(deliveries, ["delivery_id", "queue_name", "receipt_handle"])
+        requests = schemas.keep_columns(deliveries, ["delivery_id", "queue_name", "receipt_handle", *self.ack_extras])
         self.acks.write_once(self.source.delete(requests.dropna(subset="receipt_handle")), batch_id)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,6 @@
 """Jobs that keep every delivery: landing tables, the message log, and several outputs from one read."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -48,22 +49,29 @@ class BodyLandingJob(QueueJob):
     The acknowledgements follow the landing table. So can any other job, from the start: see ``landing.follow()``.
     """
 
+    ack_extras = {"received_date": "date"}
+
     def __init__(self, source: QueueSource, output: str):
         super().__init__(source, output)
         self.landing = _Bodies(source, output)
         self.upstream = [self.landing]
 
     def stream(self) -> DataFrame:
-        return self.landing.follow().select("delivery_id", "queue_name", "receipt_handle")
+        return self.landing.follow().select("delivery_id", "queue_name", "receipt_handle", "received_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.acknowledge(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        """The landed rows with the address and handle of their acknowledgement, null where there is none yet."""
-        acks = self.acks.read().where(F.col("error").isNull()).select("delivery_id", "queue_url", "receipt_handle")
-        landed = self.landing.result().drop("receipt_handle", "received_date")
-        return landed.join(acks.toDF("delivery_id", "ack_url", "ack_handle"), "delivery_id", "left")
+    def result(self, since: date | None = None) -> DataFrame:
+        """The landed rows with the address and handle of their acknowledgement, null where there is none yet.
+
+        With ``since``, a day in UTC, the bodies and acknowledgements of earlier days are neither read nor shuffled.
+        """
+        wanted = F.lit(True) if since is None else F.col("received_date") >= since
+        done = self.acks.read().where(wanted & F.col("error").isNull())
+        acks = done.select("delivery_id", "queue_url", "receipt_handle").toDF("delivery_id", "ack_url", "ack_handle")
+        landed = self.landing.result().where(wanted).drop("receipt_handle", "received_date")
+        return landed.join(acks, "delivery_id", "left")
 
 
 class EnvelopeLandingJob(DeliveryAppendJob):

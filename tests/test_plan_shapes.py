@@ -1,12 +1,15 @@
 """Plans that would still give the right rows if they scanned or shuffled more than they need."""
 
 import re
+from datetime import date
 
 from queuetide.operators import sketches
-from queuetide.plans import deletes, traffic
+from queuetide.plans import consuming, deletes, traffic
 from queuetide.sinks.merge_tables import LogTable
+from queuetide.sources.queues import StoredQueues
 from queuetide.sources.tables import read_deliveries
-from tests.support import assert_rows
+from queuetide.streaming.landing import BodyLandingJob
+from tests.support import assert_matches_sql, assert_rows
 
 
 def plan_of(rows) -> str:
@@ -33,6 +36,14 @@ def test_handling_times_are_ranked_in_blocks_of_a_second(spark, sample_dir):
     assert re.search(r"shiftright\(handling_ms#\w+, 10\)", plan)
 
 
+def test_a_first_day_reaches_the_scans_of_both_the_bodies_and_their_acknowledgements(spark, sample_dir, tmp_path):
+    recent = BodyLandingJob(StoredQueues(spark, sample_dir), str(tmp_path)).drain().result(since=date(2025, 3, 12))
+    scans = [line for line in plan_of(recent).splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and all(re.search(r"Filters: \[[^\]]*received_date", scan) for scan in scans)
+    statement = f"FROM ({consuming.LANDED_BODIES_SQL}) WHERE received_at >= TIMESTAMPTZ '2025-03-12 00:00:00+00'"
+    assert_matches_sql(recent, statement, sample_dir)
+
+
 def test_a_long_log_is_read_from_few_folders(spark, tmp_path):
     table = LogTable(spark, str(tmp_path), "id bigint")
     table.fan_in = 3
