@@ -6,19 +6,27 @@ wastes little more than its last bin, so the result is as tight as one global pa
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queuetide.llm.batches import binaries, bytes_of, lists
 from queuetide.session import materialize
 
 PLACEMENTS = (
     "doc_id long, piece_no int, piece_start long, piece_tokens int, "
     "bin_id long, bin_offset int, bin_tokens int, capacity int"
 )
+SEQUENCES = (
+    "bin_id long, capacity int, bin_tokens int, "
+    "doc_ids array<long>, piece_starts array<long>, offsets array<int>, ids binary"
+)
+
+GROUP_PIECES = 4096
 
 
 def training_costs(lengths: Sequence[int], overhead: int = 64, model_width: int = 4096) -> dict[int, float]:
@@ -57,7 +65,7 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[tup
 def pack(
     documents: DataFrame,
     costs: Mapping[int, float] = COSTS,
-    group_pieces: int = 4096,
+    group_pieces: int = GROUP_PIECES,
     doc_id: str = "doc_id",
     n_tokens: str = "n_tokens",
 ) -> DataFrame:
@@ -70,17 +78,49 @@ def pack(
     A length that is null or not positive gives no piece. Repeated rows and null ids are packed like any others, equal
     lengths in order of id, and other columns are ignored. The result doesn't depend on the input's partitions.
     """
+    sized = documents.select(F.col(doc_id).alias("doc_id"), F.col(n_tokens).alias("n_tokens"))
+    return _packed(_pieces(sized, costs).drop("n_tokens"), costs, group_pieces, lambda placed: placed, PLACEMENTS)
+
+
+def pack_tokens(
+    tokenized: DataFrame, costs: Mapping[int, float] = COSTS, group_pieces: int = GROUP_PIECES
+) -> DataFrame:
+    """Pack the result of ``tokens.tokenize`` into the bins that :func:`pack` gives it, and return ``SEQUENCES``.
+
+    ``ids`` holds a bin's tokens, padded to its capacity with zeros. For each of its pieces, ``offsets`` says where it
+    begins in the bin, which makes the attention mask, and ``doc_ids`` and ``piece_starts`` where it comes from.
+
+    Null ``ids`` give no piece, and other odd rows fare as in :func:`pack`. The tokens are shuffled once, and a task
+    holds about ``group_pieces`` pieces.
+    """
+    width = F.try_divide(F.length("ids"), "n_tokens").cast("int")
+    own_ids = F.col("ids").substr((F.col("piece_start") * width + 1).cast("int"), F.col("piece_tokens") * width)
+    pieces = _pieces(tokenized.select("doc_id", "n_tokens", "ids").dropna(subset="ids"), costs)
+    return _packed(pieces.withColumn("ids", own_ids).drop("n_tokens"), costs, group_pieces, _sequences, SEQUENCES)
+
+
+def _pieces(documents: DataFrame, costs: Mapping[int, float]) -> DataFrame:
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one length, and only positive ones")
-    longest, length = max(costs), F.col("length")
-    sized = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(n_tokens).cast("long").alias("length"))
+    longest, length = max(costs), F.col("n_tokens").cast("long")
     starts = F.when(length > 0, F.sequence(F.lit(0), length - 1, F.lit(longest)))
-    cut = sized.select("*", F.posexplode(starts).alias("piece_no", "piece_start"))
+    cut = documents.select("*", F.posexplode(starts).alias("piece_no", "piece_start"))
     piece_tokens = F.least(length - F.col("piece_start"), F.lit(longest)).cast("int")
-    pieces = materialize(cut.withColumn("piece_tokens", piece_tokens).drop("length"), "pieces")
+    return cut.withColumns({"doc_id": F.col("doc_id").cast("long"), "piece_tokens": piece_tokens})
+
+
+def _packed(
+    pieces: DataFrame,
+    costs: Mapping[int, float],
+    group_pieces: int,
+    finish: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Pack each group, and return what ``finish`` makes of its pieces once they have the columns of ``PLACEMENTS``."""
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        order = [("piece_tokens", "descending"), ("doc_id", "ascending"), ("piece_no", "ascending")]
+        ties = [name for name in ("doc_id", "piece_no", "ids") if name in group.column_names]
+        order = [("piece_tokens", "descending"), *((name, "ascending") for name in ties)]
         ordered = group.drop_columns("group").sort_by(order)
         places, bins = (np.array(part, np.int32) for part in best_fit(ordered["piece_tokens"].to_pylist(), costs))
         chosen, offsets = places.T
@@ -90,33 +130,22 @@ def pack(
             "bin_tokens": bins[chosen, 0],
             "capacity": bins[chosen, 1],
         }
-        return pa.table(dict(zip(ordered.column_names, ordered.columns)) | placed)
-
-    n_groups = max(1, math.ceil(pieces.count() / group_pieces))
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_groups)))
-    return dealt.groupBy("group").applyInArrow(pack_group, PLACEMENTS)
-
-
-def fill_sequences(placements: DataFrame, tokenized: DataFrame) -> DataFrame:
-    """Carry out a packing on the result of ``tokens.tokenize``, whose ``doc_id`` must be unique and not null.
-
-    Return per bin its ``capacity``, the ``doc_ids`` and ``offsets`` of its pieces, which make the attention mask,
-    ``bin_tokens``, and ``ids``, padded to the capacity with zeros.
-    """
-    width = F.col("width")
-    sources = tokenized.select("doc_id", "ids", F.try_divide(F.length("ids"), "n_tokens").cast("int").alias("width"))
-    piece = F.col("ids").substr((F.col("piece_start") * width + 1).cast("int"), F.col("piece_tokens") * width)
-    bins = (
-        placements.join(sources, "doc_id")
-        .groupBy("bin_id", "capacity", "bin_tokens", "width")
-        .agg(F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", piece.alias("ids")))).alias("pieces"))
-    )
-    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    return bins.select(
-        "bin_id",
-        "capacity",
-        "bin_tokens",
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.bin_offset").alias("offsets"),
-        F.rpad(joined, F.col("capacity") * width, F.lit(b"\0")).alias("ids"),
-    )
+        return finish(pa.table(dict(zip(ordered.column_names, ordered.columns)) | placed))
+
+    stored = materialize(pieces, "pieces", compression="zstd")
+    n_groups = max(1, math.ceil(stored.count() / group_pieces))
+    group = F.pmod(F.xxhash64("doc_id", "piece_no", "piece_start", "piece_tokens"), F.lit(n_groups))
+    return stored.withColumn("group", group).groupBy("group").applyInArrow(pack_group, schema)
+
+
+def _sequences(placed: pa.Table) -> pa.Table:
+    (pieces,) = placed.sort_by([("bin_id", "ascending"), ("bin_offset", "ascending")]).combine_chunks().to_batches()
+    firsts = np.flatnonzero(pieces["bin_offset"].to_numpy() == 0)
+    bins, bounds = pieces.select(["bin_id", "capacity", "bin_tokens"]).take(firsts), np.append(firsts, len(pieces))
+    data, piece_bounds = bytes_of(pieces["ids"])
+    width = len(data) // pc.sum(bins["bin_tokens"]).as_py()
+    sizes = (width * bins["capacity"].to_numpy()).tolist()
+    ids = [held.as_py().ljust(size, b"\0") for held, size in zip(binaries(data, piece_bounds[bounds]), sizes)]
+    listed = {"doc_ids": "doc_id", "piece_starts": "piece_start", "offsets": "bin_offset"}
+    contents = {name: lists(pieces[source], bounds) for name, source in listed.items()}
+    return pa.table(dict(zip(bins.column_names, bins.columns)) | contents | {"ids": ids})

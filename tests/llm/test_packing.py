@@ -1,10 +1,11 @@
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
 from queuetide.llm import queries
-from queuetide.llm.packing import COSTS, best_fit, fill_sequences, pack
+from queuetide.llm.packing import COSTS, best_fit, pack, pack_tokens
 from queuetide.llm.tokens import tokenize
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, documents, with_clashes
 from tests.support import frame
@@ -62,18 +63,33 @@ def test_odd_rows_pack_the_same_however_they_are_partitioned(spark):
 
 def test_filled_sequences_hold_every_token_once(spark):
     tokenized = tokenize(documents(spark, [*ODD_TEXTS, LONG_TEXTS[0]]), queries.word_encoder())
-    placements = pack(tokenized)
     ids = dict(tokenized.select("doc_id", "ids").collect())
-    bins = checked_bins(placements.collect(), COSTS)
-    for sequence in fill_sequences(placements, tokenized).collect():
+    bins = checked_bins(pack(tokenized, group_pieces=10).collect(), COSTS)
+    for sequence in pack_tokens(tokenized, group_pieces=10).collect():
         pieces = bins.pop(sequence.bin_id)
         held = b"".join(ids[piece.doc_id][2 * piece.piece_start :][: 2 * piece.piece_tokens] for piece in pieces)
         assert sequence.ids == held.ljust(2 * sequence.capacity, b"\0")
         assert list(zip(sequence.doc_ids, sequence.offsets)) == [(piece.doc_id, piece.bin_offset) for piece in pieces]
+        assert sequence.piece_starts == [piece.piece_start for piece in pieces]
     assert not bins
 
 
+def test_rows_with_null_and_repeated_ids_keep_their_own_tokens(spark):
+    rows = [(None, 1, b"aaaa"), (None, 1, b"bbbb"), (1, 2, b"ccccdddd"), (1, 2, b"ccccdddd"), (1, 2, b"eeeeffff")]
+    tokenized = frame(spark, f"{LENGTHS}, ids binary", [*rows, (2, 0, b""), (3, None, None), (4, 2, None)])
+    tokenized = with_clashes(tokenized, "group", "piece_no", "offsets")
+    one, many = (sorted(pack_tokens(tokenized.repartition(n), {3: 3}).collect()) for n in (1, 4))
+    pieces = [
+        (doc_id, stop - start, sequence.ids[4 * start : 4 * stop])
+        for sequence in one
+        for doc_id, (start, stop) in zip(sequence.doc_ids, pairwise([*sequence.offsets, sequence.bin_tokens]))
+    ]
+    assert one == many and sorted(pieces, key=str) == sorted(rows, key=str)
+    assert [len(sequence.ids) for sequence in one] == [12, 12, 12]
+
+
 def test_an_empty_table_and_no_lengths(spark):
     assert pack(frame(spark, LENGTHS, [])).collect() == []
+    assert pack_tokens(frame(spark, f"{LENGTHS}, ids binary", [])).collect() == []
     with pytest.raises(ValueError, match="at least one length"):
         pack(frame(spark, LENGTHS, []), {})
