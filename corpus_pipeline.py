@@ -17,7 +17,7 @@ from queuetide.llm.jaccard_join import JaccardJoin
 from queuetide.llm.line_dedup import remove_copied_blocks
 from queuetide.llm.queries import multilingual_pieces, read_documents, word_encoder
 from queuetide.llm.tokens import tokenize
-from queuetide.session import build_session, work_dir
+from queuetide.session import build_session, scratch_space, work_dir
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -62,8 +62,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, a null text as an empty one, and return the sequence and offset of each of its pieces."""
-    return packing.pack(tokenize(docs, word_encoder()))
+    """Tokenize every row, a null text as an empty one, and return the training sequences with their token ids."""
+    return packing.pack_tokens(tokenize(docs, word_encoder()))
 
 
 STAGES = [
@@ -78,11 +78,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage.
 
-    The results go under their stage's name into ``output_dir``, or else into the shared checkpoint folder.
+    The results go under their stage's name into ``output_dir``, or else into the shared checkpoint folder. A stage's
+    intermediate tables are removed as soon as its result is written.
     """
     docs, folder = read_documents(spark, sf_dir), output_dir or work_dir(spark, "corpus-pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with scratch_space(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
