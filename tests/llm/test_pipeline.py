@@ -1,4 +1,8 @@
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from queuetide.llm import queries
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, by_id, prose, with_clashes
 from tests.support import frame
 
@@ -25,12 +29,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ]
     rows = [(number, text, "en") for number, text in enumerate(texts)]
     corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    placements = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-    results = [by_id(spark.read.parquet(f"{tmp_path}/out/{name}")) for name, _ in corpus_pipeline.STAGES]
-    kept = [[row.doc_id for row in rows] for rows in results]
+    (sequence,) = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    results = [by_id(spark.read.parquet(f"{tmp_path}/out/{name}")) for name, _ in corpus_pipeline.STAGES[:-1]]
+    kept = [*([row.doc_id for row in rows] for rows in results), sorted(sequence.doc_ids)]
     assert kept == [[0, 2, 3, 4, 5, 6], [0, 3, 4, 5, 6], [0, 4, 5, 6], [0, 4, 5], [0, 4, 5]]
     assert results[3][1] == (4, line(3), "en", "web", len(line(3)))
-    assert placements.select("bin_id").distinct().count() == 1
+    tokenizer = Tokenizer.from_str(queries.word_encoder().definition)
+    pieces = np.split(np.frombuffer(sequence.ids, "<u2", sequence.bin_tokens), sequence.offsets[1:])
+    assert {doc_id: piece.tolist() for doc_id, piece in zip(sequence.doc_ids, pieces, strict=True)} == {
+        row.doc_id: [*tokenizer.encode(row.text, add_special_tokens=False).ids, 1] for row in results[3]
+    }
 
 
 def test_each_stage_takes_odd_rows_and_keeps_clashing_columns(spark):
@@ -43,7 +51,8 @@ def test_each_stage_takes_odd_rows_and_keeps_clashing_columns(spark):
         assert result.dtypes == docs.dtypes
         assert [row.doc_id for row in clean] == ([None, 1, 2] if name == "near_duplicates" else [None, 1, 1, 2])
         assert {row[5:] for row in clean} == {("extra",) * 7}
-    assert corpus_pipeline.pack_sequences(spark, docs, "").where("piece_no = 0").count() == len(rows)
+    sequences = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert sum(sequence.piece_starts.count(0) for sequence in sequences) == len(rows)
 
 
 def test_an_empty_corpus(spark, tmp_path):
