@@ -6,6 +6,7 @@ follow the odds of each of the nibble's four bits given the bits before it.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ import pyarrow.compute as pc
 ORDERS = (2, 4)
 PREDICTORS = len(ORDERS) + 1
 
+# Short contexts are far fewer than beginnings of words, so their slots are numbered with this many bits less.
+SPARED_BITS = (4, 2, 0)
+
 # Texts advance side by side, a block at a time. No context reaches further back than LOOKBACK bytes.
 LANES, BLOCK, LOOKBACK = 64, 256, 16
 DEEPEST = LOOKBACK - 1
@@ -40,6 +44,11 @@ class Step:
     live: np.ndarray
 
 
+def slot_bounds(slot_bits: int) -> list[int]:
+    """Where each predictor's slots begin, and where the last one's end, if that one has ``2 ** slot_bits``."""
+    return [0, *accumulate(1 << slot_bits - spared for spared in SPARED_BITS)]
+
+
 def lane_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """Groups of texts of similar length, longest first: their places in the batch, and the bytes to predict.
 
@@ -96,9 +105,9 @@ def _locate(rows: bytes, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
     second = predicted(data).astype(np.int64) + 16
     first = (second >> 4) - 1
     cells = np.empty((PREDICTORS, *second.shape, 2), np.int64)
-    for number, context in enumerate(contexts):
-        slot = (context * _GOLDEN_RATIO >> (64 - slot_bits)).view(np.int64)
-        slot += number << slot_bits
+    for number, (context, spared, start) in enumerate(zip(contexts, SPARED_BITS, slot_bounds(slot_bits))):
+        slot = (context * _GOLDEN_RATIO >> (64 - slot_bits + spared)).view(np.int64)
+        slot += start
         slot <<= 4
         np.add(slot, first, out=cells[number, :, :, 0])
         np.add(slot, second, out=cells[number, :, :, 1])

@@ -8,6 +8,7 @@ then goes on learning from that text alone, so a score depends on no other score
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,22 +16,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuetide.llm.batches import text_or_empty, with_computed
-from queuetide.llm.bit_contexts import PREDICTORS, lane_groups, log_odds, steps
+from queuetide.llm.bit_contexts import lane_groups, log_odds, slot_bounds, steps
 from queuetide.llm.mixer import Mixer
 from queuetide.session import materialize
 
 STRIPE_CELLS = 1 << 16
-BYTES_PER_SLOT, MIN_SLOT_BITS = 8192, 16
 TRAINING_RATE, SCORING_RATE = 0.01, 0.005
 MIXER_TASKS = 4
 
+# A vocabulary grows about as the square root of its corpus's size (Heaps' law), and so do the tables.
+SLOTS_PER_ROOT_BYTE, MIN_SLOT_BITS = 64, 18
+
 
 @dataclass(frozen=True)
-class MixingModel:
-    """The predictors' log-odds, with ``2 ** slot_bits`` slots each, and the mixer that a text starts with."""
+class OddsTable:
+    """The predictors' log-odds. They travel as compressed ``stripes``, which only the tasks that use them unpack."""
 
     slot_bits: int
-    table: np.ndarray
+    stripes: dict[int, bytes]
+
+    @cached_property
+    def cells(self) -> np.ndarray:
+        """All stripes in one array. Contexts that were never counted have even odds."""
+        table = _empty_table(self.slot_bits)
+        for stripe, odds in self.stripes.items():
+            table[stripe] = _unpacked(odds)
+        return table.reshape(-1)
+
+
+@dataclass(frozen=True)
+class MixingModel:
+    """What the predictors have learned, and the mixer that a text starts with."""
+
+    table: OddsTable
     mixer: Mixer
 
     def measure(self, texts: pa.Array, rate: float = SCORING_RATE) -> tuple[np.ndarray, np.ndarray]:
@@ -38,27 +56,27 @@ class MixingModel:
         sizes, costs = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         for places, streams in lane_groups(texts):
             sizes[places], mixer = [len(stream) for stream in streams], self.mixer.spread(len(streams))
-            for step in steps(streams, self.slot_bits):
-                costs[places[: len(step.live)]] += mixer.advance(self.table, step, rate)
+            for step in steps(streams, self.table.slot_bits):
+                costs[places[: len(step.live)]] += mixer.advance(self.table.cells, step, rate)
         return sizes, costs
 
 
-def train(documents: DataFrame, max_slot_bits: int = 20, mixer_texts: int = 2000, text: str = "text") -> MixingModel:
+def train(documents: DataFrame, max_slot_bits: int = 21, mixer_texts: int = 2000, text: str = "text") -> MixingModel:
     """Count all whole texts, and fit the mixer's first weights on at most ``mixer_texts`` distinct ones.
 
-    The tables grow with the corpus up to ``2 ** max_slot_bits`` slots per predictor, which bounds the broadcast
-    (200 MB by default); beyond that more contexts share a slot, but all are counted. A null text is empty, repeated
-    rows count each time, and without rows every bit has the probability one half.
+    The tables grow with the corpus until the largest has ``2 ** max_slot_bits`` slots, which bounds a task's memory
+    (176 MB by default) and the broadcast; beyond that more contexts share a slot, but all are counted. A null text is
+    empty, repeated rows count each time, and without rows every bit has the probability one half.
     """
     texts = documents.select(text_or_empty(text).alias("text"))
     n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    slot_bits = min(max_slot_bits, max(MIN_SLOT_BITS, ((n_bytes or 0) // BYTES_PER_SLOT).bit_length()))
+    slot_bits = min(max_slot_bits, max(MIN_SLOT_BITS, (SLOTS_PER_ROOT_BYTE * math.isqrt(n_bytes or 0)).bit_length()))
     stripes = materialize(_counted_stripes(texts, slot_bits), "context-tables")
 
     draw = F.pmod(F.xxhash64("text"), F.lit(max(1, n_texts)))
     sample = texts.where(draw < mixer_texts).distinct().orderBy(draw, "text").limit(mixer_texts)
-    mixer = _fit_mixer(sample, _collect_table(stripes, "left_out", slot_bits), slot_bits)
-    return MixingModel(slot_bits, _collect_table(stripes, "counted", slot_bits), mixer)
+    mixer = _fit_mixer(sample, _collect_table(stripes, "left_out", slot_bits))
+    return MixingModel(_collect_table(stripes, "counted", slot_bits), mixer)
 
 
 def score(documents: DataFrame, model: MixingModel, text: str = "text") -> DataFrame:
@@ -78,7 +96,15 @@ def score(documents: DataFrame, model: MixingModel, text: str = "text") -> DataF
 
 def _empty_table(slot_bits: int) -> np.ndarray:
     """A row per stripe. The last takes the second nibbles whose slots follow the last predictor's last."""
-    return np.zeros((math.ceil((PREDICTORS * 16 << slot_bits) / STRIPE_CELLS) + 1, STRIPE_CELLS), np.uint32)
+    return np.zeros((math.ceil(16 * slot_bounds(slot_bits)[-1] / STRIPE_CELLS) + 1, STRIPE_CELLS), np.uint32)
+
+
+def _packed(stripe: np.ndarray) -> bytes:
+    return pa.compress(stripe, "zstd", asbytes=True)
+
+
+def _unpacked(stripe: bytes | pa.Buffer) -> np.ndarray:
+    return np.frombuffer(pa.decompress(stripe, 4 * STRIPE_CELLS, "zstd"), np.uint32)
 
 
 def _counted_stripes(texts: DataFrame, slot_bits: int) -> DataFrame:
@@ -92,27 +118,24 @@ def _counted_stripes(texts: DataFrame, slot_bits: int) -> DataFrame:
                 step.cells[:, ~step.live] = counts.size - 1
                 np.add.at(counts.reshape(-1), step.cells.reshape(-1), np.uint32(1))
         for stripe in np.flatnonzero(counts.any(axis=1)):
-            yield pa.record_batch({"stripe": [stripe], "counts": [pa.compress(counts[stripe], "zstd", asbytes=True)]})
+            yield pa.record_batch({"stripe": [stripe], "counts": [_packed(counts[stripe])]})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(STRIPE_CELLS, np.int64)
         for packed in (value.as_buffer() for batch in batches for value in batch["counts"]):
-            counts += np.frombuffer(pa.decompress(packed, 4 * STRIPE_CELLS, "zstd"), np.uint32)
-        odds = {"counted": [log_odds(counts).tobytes()], "left_out": [log_odds(counts, left_out=1).tobytes()]}
+            counts += _unpacked(packed)
+        odds = {"counted": [_packed(log_odds(counts))], "left_out": [_packed(log_odds(counts, left_out=1))]}
         yield pa.record_batch({"stripe": [key[0].as_py()], **odds})
 
     partial = texts.mapInArrow(count_partition, "stripe long, counts binary")
     return partial.groupBy("stripe").applyInArrow(add_up, "stripe long, counted binary, left_out binary")
 
 
-def _collect_table(stripes: DataFrame, column: str, slot_bits: int) -> np.ndarray:
-    table = _empty_table(slot_bits)
-    for stripe, odds in stripes.select("stripe", column).toLocalIterator():
-        table[stripe] = np.frombuffer(odds, np.uint32)
-    return table.reshape(-1)
+def _collect_table(stripes: DataFrame, column: str, slot_bits: int) -> OddsTable:
+    return OddsTable(slot_bits, dict(stripes.select("stripe", column).toLocalIterator()))
 
 
-def _fit_mixer(sample: DataFrame, left_out: np.ndarray, slot_bits: int) -> Mixer:
+def _fit_mixer(sample: DataFrame, left_out: OddsTable) -> Mixer:
     """Each task learns online from its part of the sample, and their weights are averaged.
 
     The sample's own nibbles are left out of the counts; otherwise the mixer would trust contexts seen only there.
@@ -123,9 +146,9 @@ def _fit_mixer(sample: DataFrame, left_out: np.ndarray, slot_bits: int) -> Mixer
         mixer = Mixer.untrained()
         # The longest texts come first, since they end with few lanes and so with noisy steps.
         for _, streams in reversed(list(lane_groups(part["text"].combine_chunks().sort()))):
-            for step in steps(streams, slot_bits):
+            for step in steps(streams, shared.value.slot_bits):
                 mixer = mixer.spread(len(step.live))
-                mixer.advance(shared.value, step, TRAINING_RATE)
+                mixer.advance(shared.value.cells, step, TRAINING_RATE)
         mixer = mixer.spread(1)
         return pa.table({"weights": [mixer.weights.reshape(-1)], "slopes": [mixer.slopes.reshape(-1)]})
 

@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import zlib
 from collections import Counter
@@ -40,6 +41,12 @@ def test_the_sample(spark, sample_dir):
     assert bits < 0.75 * 8 * len(zlib.compress(held_out, 9))
 
 
+def test_on_a_larger_corpus_held_out_texts_are_likelier_than_by_word_counts(spark):
+    scored = queries.language_model_scores(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+    by_mixing, by_words = scored.where("held_out").groupBy().sum("score", "base_score").first()
+    assert by_mixing > by_words
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 6, 1000])
 def test_word_scores_do_not_depend_on_what_is_broadcast(spark, max_broadcast):
     texts, training = [*ODD_TEXTS, *LONG_TEXTS, "unseen A"], [*ODD_TEXTS[:10], LONG_TEXTS[0]]
@@ -50,7 +57,7 @@ def test_word_scores_do_not_depend_on_what_is_broadcast(spark, max_broadcast):
 
 def test_the_probabilities_of_the_next_byte_add_up_to_one():
     chance = np.random.default_rng(1)
-    table = bit_contexts.log_odds(chance.geometric(0.2, (bit_contexts.PREDICTORS * 256 + 17) * 16) - 1)
+    table = bit_contexts.log_odds(chance.geometric(0.2, (bit_contexts.slot_bounds(8)[-1] + 17) * 16) - 1)
     before = prose(1, 120).encode()
 
     def cost(stream: bytes) -> float:
@@ -65,10 +72,11 @@ def test_word_order_the_trained_mixer_and_adaptation_each_lower_the_cost(spark):
     fluent = phrases(-1000, 200)
     texts = pa.array([fluent, " ".join(random.Random(1).sample(fluent.split(), 600)), prose(1000, 600)])
     costs = model.measure(texts)[1]
-    untrained = context_mixing.MixingModel(model.slot_bits, model.table, Mixer.untrained())
+    untrained = context_mixing.MixingModel(model.table, Mixer.untrained())
     assert costs[0] < 0.5 * costs[1] < 0.5 * costs[2]
     assert costs[0] < untrained.measure(texts)[1][0]
     assert costs[2] < model.measure(texts, rate=0)[1][2]
+    assert sum(map(len, model.table.stripes.values())) < model.table.cells.nbytes / 10
 
 
 def test_odd_and_long_texts_score_the_same_in_any_company(spark):
