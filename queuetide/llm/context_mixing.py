@@ -8,7 +8,6 @@ then goes on learning from that text alone, so a score depends on no other score
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +29,12 @@ SLOTS_PER_ROOT_BYTE, MIN_SLOT_BITS = 64, 18
 
 @dataclass(frozen=True)
 class OddsTable:
-    """The predictors' log-odds. They travel as compressed ``stripes``, which only the tasks that use them unpack."""
+    """The predictors' log-odds. They travel, and stay in idle workers, as compressed ``stripes``."""
 
     slot_bits: int
     stripes: dict[int, bytes]
 
-    @cached_property
-    def cells(self) -> np.ndarray:
+    def unpack(self) -> np.ndarray:
         """All stripes in one array. Contexts that were never counted have even odds."""
         table = _empty_table(self.slot_bits)
         for stripe, odds in self.stripes.items():
@@ -53,11 +51,11 @@ class MixingModel:
 
     def measure(self, texts: pa.Array, rate: float = SCORING_RATE) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the number of predicted bytes and their cost in nats."""
-        sizes, costs = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        cells, sizes, costs = self.table.unpack(), np.zeros(len(texts), np.int64), np.zeros(len(texts))
         for places, streams in lane_groups(texts):
             sizes[places], mixer = [len(stream) for stream in streams], self.mixer.spread(len(streams))
             for step in steps(streams, self.table.slot_bits):
-                costs[places[: len(step.live)]] += mixer.advance(self.table.cells, step, rate)
+                costs[places[: len(step.live)]] += mixer.advance(cells, step, rate)
         return sizes, costs
 
 
@@ -143,12 +141,12 @@ def _fit_mixer(sample: DataFrame, left_out: OddsTable) -> Mixer:
     shared = sample.sparkSession.sparkContext.broadcast(left_out)
 
     def learn(part: pa.Table) -> pa.Table:
-        mixer = Mixer.untrained()
+        cells, mixer = shared.value.unpack(), Mixer.untrained()
         # The longest texts come first, since they end with few lanes and so with noisy steps.
         for _, streams in reversed(list(lane_groups(part["text"].combine_chunks().sort()))):
             for step in steps(streams, shared.value.slot_bits):
                 mixer = mixer.spread(len(step.live))
-                mixer.advance(shared.value.cells, step, TRAINING_RATE)
+                mixer.advance(cells, step, TRAINING_RATE)
         mixer = mixer.spread(1)
         return pa.table({"weights": [mixer.weights.reshape(-1)], "slopes": [mixer.slopes.reshape(-1)]})
 

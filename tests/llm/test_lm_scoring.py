@@ -76,7 +76,7 @@ def test_word_order_the_trained_mixer_and_adaptation_each_lower_the_cost(spark):
     assert costs[0] < 0.5 * costs[1] < 0.5 * costs[2]
     assert costs[0] < untrained.measure(texts)[1][0]
     assert costs[2] < model.measure(texts, rate=0)[1][2]
-    assert sum(map(len, model.table.stripes.values())) < model.table.cells.nbytes / 10
+    assert sum(map(len, model.table.stripes.values())) < model.table.unpack().nbytes / 10
 
 
 def test_odd_and_long_texts_score_the_same_in_any_company(spark):
