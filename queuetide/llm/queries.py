@@ -20,7 +20,8 @@ from queuetide.llm.line_dedup import remove_copied_blocks
 from queuetide.llm.style_tree import extract_main_text
 from queuetide.llm.tokens import TextEncoder, tokenize
 from queuetide.llm.vector_search import top_inner_products
-from queuetide.session import work_dir
+from queuetide.operators.skew import lookup
+from queuetide.session import materialize, work_dir
 from queuetide.sources.tables import table_path
 
 END_OF_DOCUMENT = 1
@@ -131,11 +132,17 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability by context mixing and by word counts, both without the held-out seventh."""
-    documents = read_documents(spark, data_dir).select("doc_id", "text", held_out(7).alias("held_out"))
+    """Every document's log10 probability by context mixing and by word counts, both without the held-out seventh.
+
+    Each model scores in a pass of its own, so that an executor never holds both.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    documents = read_documents(spark, data_dir).select(key, "doc_id", "text", held_out(7).alias("held_out"))
     training = documents.where(~F.col("held_out"))
     counts = word_unigrams.count_words(training)
-    scored = word_unigrams.score(context_mixing.score(documents, context_mixing.train(training)), counts)
+    mixed = context_mixing.score(documents, context_mixing.train(training)).select("key", "score", "bits_per_byte")
+    by_key = materialize(mixed.dropDuplicates(["key"]), "mixed-scores")
+    scored = lookup(word_unigrams.score(documents, counts), by_key, ["key"])
     train_tokens = F.lit(counts.n_tokens).cast("long").alias("train_tokens")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"

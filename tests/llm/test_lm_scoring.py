@@ -11,6 +11,7 @@ import pytest
 from queuetide.llm import bit_contexts, context_mixing, queries, word_unigrams
 from queuetide.llm.mixer import Mixer
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, ascii_lower, by_id, documents, prose, stored, with_clashes, words_of
+from tests.support import frame
 
 
 def tokens_of(text: str | None) -> list[str | None]:
@@ -47,6 +48,14 @@ def test_on_a_larger_corpus_held_out_texts_are_likelier_than_by_word_counts(spar
     assert by_mixing > by_words
 
 
+def test_rows_with_null_and_repeated_ids_each_get_their_own_scores(spark, tmp_path):
+    rows = [(None, "a"), (None, "b c"), (1, "a"), (1, "a"), (1, "b c"), (None, None), (3, "")]
+    frame(spark, "doc_id long, text string", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    scored = queries.language_model_scores(spark, str(tmp_path)).collect()
+    assert Counter((row.doc_id, row.n_tokens) for row in scored) == Counter((n, len(tokens_of(t))) for n, t in rows)
+    assert len({(row.n_tokens, round(row.score, 4)) for row in scored}) == 3
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 6, 1000])
 def test_word_scores_do_not_depend_on_what_is_broadcast(spark, max_broadcast):
     texts, training = [*ODD_TEXTS, *LONG_TEXTS, "unseen A"], [*ODD_TEXTS[:10], LONG_TEXTS[0]]
