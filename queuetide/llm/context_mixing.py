@@ -94,6 +94,8 @@ def score(documents: DataFrame, model: MixingModel, text: str = "text") -> DataF
 
 def _empty_table(slot_bits: int) -> np.ndarray:
     """A row per stripe. The last takes the second nibbles whose slots follow the last predictor's last."""
+    # Workers are reused, and Arrow would keep what their earlier tasks have freed.
+    pa.default_memory_pool().release_unused()
     return np.zeros((math.ceil(16 * slot_bounds(slot_bits)[-1] / STRIPE_CELLS) + 1, STRIPE_CELLS), np.uint32)
 
 
