@@ -1,9 +1,11 @@
 """Line deduplication by pairwise alignment.
 
-An *anchor* is a line long enough not to recur by chance, or a short line together with enough of its neighbours.
+An *anchor* is a line with too many characters or words to recur by chance, or a line with enough of its neighbours.
 A document overlaps the first document that has one of its rare anchors. The two are aligned by patience diff, and the
 aligned blocks are deleted from the later one. Every anchor thus makes one pair at most, whatever the size of a group
 of copies. Documents are aligned in sections, so that a pair is small even if a document is huge.
+
+A *brief* line, one that is no anchor by itself, is boilerplate if more documents have it than chance explains.
 """
 
 from bisect import bisect_left, bisect_right
@@ -23,8 +25,15 @@ from queuetide.session import materialize
 SECTION_LINES = 256
 BYTES_AT_ONCE = 1 << 20
 
-_ANCHOR = "struct<hash: binary, start: int, stop: int>"
-_SECTIONS = f"sections array<struct<first: int, lines: array<binary>, anchors: array<{_ANCHOR}>>>"
+# Addresses and some scripts have no spaces, so a line counts as at least one word per WORD_BYTES.
+ANCHOR_WORDS, WORD_BYTES = 3, 8
+
+# Chance may put a line of n words into CHANCE_DOCUMENTS documents and the share CHANCE_PER_WORD ** n of the corpus.
+CHANCE_DOCUMENTS, CHANCE_PER_WORD = 10, 0.01
+
+_ANCHORS = "array<struct<hash: binary, start: int, stop: int>>"
+_BRIEF = "array<struct<hash: binary, line: int, words: int>>"
+_SECTIONS = f"sections array<struct<first: int, lines: array<binary>, anchors: {_ANCHORS}, brief: {_BRIEF}>>"
 
 
 def remove_copied_blocks(
@@ -32,10 +41,11 @@ def remove_copied_blocks(
 ) -> DataFrame:
     """Delete from every text the blocks of lines it shares with documents of smaller id, and add ``n_removed_lines``.
 
-    Every run of whole lines with ``anchor_chars`` characters that an earlier document has is deleted, and so is a
-    shorter text that equals an earlier one. Shorter blocks go only where an alignment matches them. An anchor seen
-    more than ``max_rare`` times is boilerplate: it goes from all but its first document too, but it is no sign that
-    two documents have more in common, so it starts no alignment. The first document with a line always keeps it.
+    Every run of whole lines with ``anchor_chars`` characters that an earlier document has is deleted, and so is every
+    such line of ``ANCHOR_WORDS`` words and a shorter text that equals an earlier one. An anchor seen more than
+    ``max_rare`` times is boilerplate, as is a brief line in more documents than chance explains: it goes from all but
+    its first document too, but it is no sign that two documents have more in common, so it starts no alignment. Other
+    lines go only where an alignment matches them. The first document with a line always keeps it.
 
     Lines end at a line feed and are compared without the white space around them. Blank lines aren't compared; they
     go with the deleted line before them. A text that loses nothing is returned as it is, a null one as null. Rows with
@@ -51,6 +61,7 @@ def remove_copied_blocks(
         _aligned_lines(repeats.where(rare), sections)
         .unionByName(repeats.where(~rare).select("doc_id", "text_hash", own_lines.alias("lines")))
         .select("doc_id", "text_hash", F.explode("lines").alias("line"))
+        .unionByName(_brief_boilerplate(sections))
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("line").alias("lines"))
     )
@@ -58,7 +69,7 @@ def remove_copied_blocks(
 
 
 def _stored_sections(texts: DataFrame, anchor_chars: int) -> DataFrame:
-    """Per ``section`` the hashes of its ``lines``, from line ``first`` on, and the ``anchors`` that begin in it."""
+    """Per ``section`` the hashes of its ``lines``, from line ``first`` on, and its ``anchors`` and ``brief`` lines."""
 
     def compute(batch: pa.Array) -> Iterator[list]:
         for part in portions(bytes_of(batch)[1], BYTES_AT_ONCE):
@@ -76,12 +87,32 @@ def _sections(text: str, anchor_chars: int) -> Iterator[tuple]:
     # The shortest run that is long enough, from each line onward and from each line back.
     onward = {(start, bisect_left(before, chars + anchor_chars)) for start, chars in enumerate(before)}
     back = {(bisect_right(before, chars - anchor_chars) - 1, stop) for stop, chars in enumerate(before)}
-    runs = sorted((start, stop) for start, stop in onward | back if 0 <= start < stop <= len(lines))
+    runs = {(start, stop) for start, stop in onward | back if 0 <= start < stop <= len(lines)}
     if lines and not runs:
-        runs = [(0, len(lines))]
-    for first, own in groupby(runs, lambda run: run[0] - run[0] % SECTION_LINES):
+        runs = {(0, len(lines))}
+    short = {number: _count_words(line) for number, line in enumerate(lines) if len(line) < anchor_chars}
+    runs.update((number, number + 1) for number, words in short.items() if words >= ANCHOR_WORDS)
+    brief = {number: words for number, words in short.items() if words < ANCHOR_WORDS}
+    for first, own in groupby(sorted(runs), lambda run: run[0] - run[0] % SECTION_LINES):
         anchors = [(xxh3_128_digest(b"".join(hashes[start:stop])), start - first, stop - first) for start, stop in own]
-        yield first, hashes[first : first + max(stop for _, _, stop in anchors)], anchors
+        end = first + max(stop for _, _, stop in anchors)
+        # Sections overlap, and a brief line belongs to the first that has it.
+        own_brief = [(hashes[number], number, brief.pop(number)) for number in range(first, end) if number in brief]
+        yield first, hashes[first:end], anchors, own_brief
+
+
+def _count_words(line: str) -> int:
+    return max(len(line.split()), len(line.encode()) // WORD_BYTES)
+
+
+def _brief_boilerplate(sections: DataFrame) -> DataFrame:
+    """Each ``line`` that is brief and in more documents than chance explains, except in the first of them."""
+    n_documents = sections.select("doc_id").distinct().count()
+    brief = sections.select("doc_id", "text_hash", F.inline("brief"))
+    held = brief.groupBy("hash", "words").agg(F.min("doc_id").alias("origin"), F.count_distinct("doc_id").alias("n"))
+    by_chance = CHANCE_DOCUMENTS + n_documents * F.pow(F.lit(CHANCE_PER_WORD), "words")
+    joined = lookup(brief, held.where(F.col("n") > by_chance).select("hash", "origin"), ["hash"], "inner")
+    return joined.where(F.col("doc_id") > F.col("origin")).select("doc_id", "text_hash", "line")
 
 
 def _repeated_anchors(sections: DataFrame) -> DataFrame:

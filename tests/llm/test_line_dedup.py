@@ -62,6 +62,25 @@ def test_a_short_line_goes_only_where_an_overlapping_document_aligns_with_it(spa
     assert deduplicated(spark, *texts) == [texts[0], [D, "new"], texts[2], ["Yes.", "other"]]
 
 
+@pytest.mark.parametrize("max_rare", [2, 1000])
+@pytest.mark.parametrize("notice", ["All rights reserved.", "版权所有，保留所有权利。"])
+def test_a_short_line_of_several_words_goes_amid_differing_text(spark, notice, max_rare):
+    texts = [[prose(seed, 12), notice, prose(seed + 100, 12)] for seed in range(4)]
+    assert deduplicated(spark, *texts, max_rare=max_rare) == [texts[0], *(text[::2] for text in texts[1:])]
+
+
+def test_a_brief_line_goes_if_more_documents_have_it_than_chance_explains(spark):
+    brief = ["Advertisement"] * 40 + ["Read more"] * 15 + ["And."] * 15 + ["Thank you."] * 5
+    texts = [[prose(seed, 12), *brief[seed : seed + 1]] for seed in range(1000)]
+    losing = {*range(1, 40), *range(41, 55)}
+    assert deduplicated(spark, *texts) == [text[:1] if n in losing else text for n, text in enumerate(texts)]
+
+
+def test_repeats_within_a_document_make_no_brief_line_boilerplate(spark):
+    texts = [A, *["Thank you."] * 600], [B, "Thank you.", C]
+    assert deduplicated(spark, *texts) == list(texts)
+
+
 def test_boilerplate_goes_but_starts_no_alignment(spark):
     texts = [[A, other, "Yes."] for other in (B, C, D)]
     assert deduplicated(spark, *texts, max_rare=2) == [texts[0], [C, "Yes."], [D, "Yes."]]
