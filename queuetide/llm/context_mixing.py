@@ -3,29 +3,37 @@
 Training counts every nibble of every training text under each predictor's hashed context; tasks count, and Spark adds
 up the tables stripe by stripe. Scoring mixes the predictors bit by bit. Each text starts from the trained mixer, which
 then goes on learning from that text alone, so a score depends on no other scored text and on no partitioning.
+
+The tables grow with the corpus. Small ones are broadcast, and large ones are joined to the texts, to the same scores.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from queuetide.llm.batches import text_or_empty, with_computed
+from queuetide.llm.batches import bytes_of, portions, spare_name, text_or_empty, with_computed
 from queuetide.llm.bit_contexts import lane_groups, log_odds, slot_bounds, steps
 from queuetide.llm.mixer import Mixer
+from queuetide.llm.stored_odds import STRIPE_CELLS, FetchedOdds, StoredOdds, packed, unpacked, used_cells
+from queuetide.operators.skew import lookup
 from queuetide.session import materialize
 
-STRIPE_CELLS = 1 << 16
 TRAINING_RATE, SCORING_RATE = 0.01, 0.005
-MIXER_TASKS = 4
+
+# Texts are dealt by their hash into parts of about this size.
+PART_BYTES, MIN_PARTS = 1 << 23, 4
 
 # A vocabulary grows about as the square root of its corpus's size (Heaps' law), and so do the tables.
 SLOTS_PER_ROOT_BYTE, MIN_SLOT_BITS = 64, 18
 
+Odds = np.ndarray | FetchedOdds
+
 
 @dataclass(frozen=True)
 class OddsTable:
@@ -38,7 +46,7 @@ class OddsTable:
         """All stripes in one array. Contexts that were never counted have even odds."""
         table = _empty_table(self.slot_bits)
         for stripe, odds in self.stripes.items():
-            table[stripe] = _unpacked(odds)
+            table[stripe] = unpacked(odds)
         return table.reshape(-1)
 
 
@@ -46,52 +54,87 @@ class OddsTable:
 class MixingModel:
     """What the predictors have learned, and the mixer that a text starts with."""
 
-    table: OddsTable
+    table: OddsTable | StoredOdds
     mixer: Mixer
 
     def measure(self, texts: pa.Array, rate: float = SCORING_RATE) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the number of predicted bytes and their cost in nats."""
-        cells, sizes, costs = self.table.unpack(), np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for places, streams in lane_groups(texts):
-            sizes[places], mixer = [len(stream) for stream in streams], self.mixer.spread(len(streams))
-            for step in steps(streams, self.table.slot_bits):
-                costs[places[: len(step.live)]] += mixer.advance(cells, step, rate)
-        return sizes, costs
+        """For each text, the number of predicted bytes and their cost in nats. A stored table needs :func:`score`."""
+        return _measure(texts, self.table.unpack(), self.table.slot_bits, self.mixer, rate)
 
 
-def train(documents: DataFrame, max_slot_bits: int = 21, mixer_texts: int = 2000, text: str = "text") -> MixingModel:
+def train(
+    documents: DataFrame, max_broadcast_bits: int = 21, mixer_texts: int = 2000, text: str = "text"
+) -> MixingModel:
     """Count all whole texts, and fit the mixer's first weights on at most ``mixer_texts`` distinct ones.
 
-    The tables grow with the corpus until the largest has ``2 ** max_slot_bits`` slots, which bounds a task's memory
-    (176 MB by default) and the broadcast; beyond that more contexts share a slot, but all are counted. A null text is
-    empty, repeated rows count each time, and without rows every bit has the probability one half.
+    The tables grow with the corpus, without a bound. Tasks hold them whole only while the largest has at most
+    ``2 ** max_broadcast_bits`` slots (176 MB in all by default), which changes no result. A null text is empty,
+    repeated rows count each time, and without rows every bit has the probability one half.
     """
     texts = documents.select(text_or_empty(text).alias("text"))
-    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    slot_bits = min(max_slot_bits, max(MIN_SLOT_BITS, (SLOTS_PER_ROOT_BYTE * math.isqrt(n_bytes or 0)).bit_length()))
-    stripes = materialize(_counted_stripes(texts, slot_bits), "context-tables")
+    n_bytes = _count_bytes(texts)
+    slot_bits = max(MIN_SLOT_BITS, (SLOTS_PER_ROOT_BYTE * math.isqrt(n_bytes)).bit_length())
+    whole = slot_bits <= max_broadcast_bits
+    stripes = materialize(_counted_stripes(texts, slot_bits, whole), "context-tables")
+
+    def table(column: str) -> OddsTable | StoredOdds:
+        odds = stripes.select("stripe", F.col(column).alias("odds"))
+        return OddsTable(slot_bits, dict(odds.toLocalIterator())) if whole else StoredOdds(slot_bits, odds)
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(max(1, n_texts)))
+    draw = F.pmod(F.xxhash64("text"), F.lit(max(1, texts.count())))
     sample = texts.where(draw < mixer_texts).distinct().orderBy(draw, "text").limit(mixer_texts)
-    mixer = _fit_mixer(sample, _collect_table(stripes, "left_out", slot_bits))
-    return MixingModel(_collect_table(stripes, "counted", slot_bits), mixer)
+    mixer = _fit_mixer(sample, _count_bytes(sample), table("left_out"))
+    return MixingModel(table("counted"), mixer)
 
 
 def score(documents: DataFrame, model: MixingModel, text: str = "text") -> DataFrame:
     """Add ``score``, the log10 probability of the whole text and its end, and ``bits_per_byte``.
 
     The text is taken as its words, with A to Z in lower case; a null text is empty and costs only its end. Equal
-    texts get equal scores. Other columns pass through, unless a new one takes their name. Nothing is shuffled.
+    texts get equal scores. Other columns pass through, unless a new one takes their name. Nothing is shuffled, unless
+    the tables are too large to broadcast.
     """
+    if isinstance(model.table, StoredOdds):
+        return _score_by_join(documents, model.table, model.mixer, text)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> Iterator[list]:
-        sizes, costs = shared.value.measure(texts)
-        yield [-costs / math.log(10), costs / math.log(2) / sizes]
+        yield _scores(*shared.value.measure(texts))
 
     return with_computed(documents, text_or_empty(text), "score double, bits_per_byte double", compute)
 
 
+def _score_by_join(documents: DataFrame, table: StoredOdds, mixer: Mixer, text: str) -> DataFrame:
+    texts, digest, slot_bits = documents.select(text_or_empty(text).alias("text")), spare_name(), table.slot_bits
+
+    def compute(part: pa.Array, odds: Odds) -> pa.Table:
+        digests = pa.array([sha256(value.as_buffer()).digest() for value in part], pa.binary())
+        scores = _scores(*_measure(part, odds, slot_bits, mixer, SCORING_RATE))
+        return pa.table([digests, *scores], [digest, "score", "bits_per_byte"])
+
+    schema = f"{digest} binary, score double, bits_per_byte double"
+    scored = _map_parts(texts, _count_bytes(texts), table, compute, schema)
+    keyed = documents.withColumn(digest, F.unhex(F.sha2(text_or_empty(text), 256))).drop("score", "bits_per_byte")
+    return lookup(keyed, scored, [digest]).drop(digest)
+
+
+def _measure(texts: pa.Array, odds: Odds, slot_bits: int, start: Mixer, rate: float) -> tuple[np.ndarray, np.ndarray]:
+    sizes, costs = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    for places, streams in lane_groups(texts):
+        sizes[places], mixer = [len(stream) for stream in streams], start.spread(len(streams))
+        for step in steps(streams, slot_bits):
+            costs[places[: len(step.live)]] += mixer.advance(odds, step, rate)
+    return sizes, costs
+
+
+def _scores(sizes: np.ndarray, costs: np.ndarray) -> list[np.ndarray]:
+    return [-costs / math.log(10), costs / math.log(2) / sizes]
+
+
+def _count_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def _empty_table(slot_bits: int) -> np.ndarray:
     """A row per stripe. The last takes the second nibbles whose slots follow the last predictor's last."""
     # Workers are reused, and Arrow would keep what their earlier tasks have freed.
@@ -99,18 +142,13 @@ def _empty_table(slot_bits: int) -> np.ndarray:
     return np.zeros((math.ceil(16 * slot_bounds(slot_bits)[-1] / STRIPE_CELLS) + 1, STRIPE_CELLS), np.uint32)
 
 
-def _packed(stripe: np.ndarray) -> bytes:
-    return pa.compress(stripe, "zstd", asbytes=True)
-
+def _counted_stripes(texts: DataFrame, slot_bits: int, whole: bool) -> DataFrame:
+    """Per ``stripe`` the log-odds from all counts, and those for a nibble that is ``left_out`` of them.
 
-def _unpacked(stripe: bytes | pa.Buffer) -> np.ndarray:
-    return np.frombuffer(pa.decompress(stripe, 4 * STRIPE_CELLS, "zstd"), np.uint32)
-
-
-def _counted_stripes(texts: DataFrame, slot_bits: int) -> DataFrame:
-    """Per ``stripe`` the log-odds from all counts, and those for a nibble that is ``left_out`` of them."""
+    A task counts into a ``whole`` table, or else lists the cells that each portion of its texts uses.
+    """
 
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _empty_table(slot_bits)
         for _, streams in (group for batch in batches for group in lane_groups(batch["text"])):
             for step in steps(streams, slot_bits):
@@ -118,45 +156,93 @@ def _counted_stripes(texts: DataFrame, slot_bits: int) -> DataFrame:
                 step.cells[:, ~step.live] = counts.size - 1
                 np.add.at(counts.reshape(-1), step.cells.reshape(-1), np.uint32(1))
         for stripe in np.flatnonzero(counts.any(axis=1)):
-            yield pa.record_batch({"stripe": [stripe], "counts": [_packed(counts[stripe])]})
+            everywhere = pa.nulls(1, pa.binary())
+            yield pa.record_batch({"stripe": [stripe], "places": everywhere, "counts": [packed(counts[stripe])]})
+
+    def count_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(bytes_of(batch["text"])[1], PART_BYTES):
+                yield used_cells(batch["text"][part], slot_bits)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(STRIPE_CELLS, np.int64)
-        for packed in (value.as_buffer() for batch in batches for value in batch["counts"]):
-            counts += _unpacked(packed)
-        odds = {"counted": [_packed(log_odds(counts))], "left_out": [_packed(log_odds(counts, left_out=1))]}
+        for places, more in (row for batch in batches for row in zip(batch["places"], batch["counts"])):
+            if places.is_valid:
+                counts[np.frombuffer(places.as_buffer(), np.uint16)] += np.frombuffer(more.as_buffer(), np.uint32)
+            else:
+                counts += unpacked(more.as_buffer())
+        odds = {"counted": [packed(log_odds(counts))], "left_out": [packed(log_odds(counts, left_out=1))]}
         yield pa.record_batch({"stripe": [key[0].as_py()], **odds})
 
-    partial = texts.mapInArrow(count_partition, "stripe long, counts binary")
+    partial = texts.mapInArrow(count_whole if whole else count_used, "stripe long, places binary, counts binary")
     return partial.groupBy("stripe").applyInArrow(add_up, "stripe long, counted binary, left_out binary")
 
 
-def _collect_table(stripes: DataFrame, column: str, slot_bits: int) -> OddsTable:
-    return OddsTable(slot_bits, dict(stripes.select("stripe", column).toLocalIterator()))
+def _distinct_texts(batches: Iterable[pa.RecordBatch]) -> pa.Array:
+    return pa.chunked_array([batch["text"] for batch in batches]).unique().sort()
+
+
+def _map_parts(
+    texts: DataFrame,
+    n_bytes: int,
+    table: OddsTable | StoredOdds,
+    compute: Callable[[pa.Array, Odds], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Deal the distinct texts into parts, and store what ``compute`` makes of each part and the odds of its cells."""
+    slot_bits, n_parts = table.slot_bits, max(MIN_PARTS, math.ceil(n_bytes / PART_BYTES))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Copies meet in one part, so each batch sends only one of them.
+        return (pa.record_batch({"text": batch["text"].unique()}) for batch in batches)
+
+    def parts() -> GroupedData:
+        thinned = texts.mapInArrow(thin_out, "text string")
+        return thinned.withColumn("part", F.pmod(F.hash("text"), F.lit(n_parts))).groupBy("part")
 
+    if isinstance(table, OddsTable):
+        shared = texts.sparkSession.sparkContext.broadcast(table)
 
-def _fit_mixer(sample: DataFrame, left_out: OddsTable) -> Mixer:
-    """Each task learns online from its part of the sample, and their weights are averaged.
+        def with_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from compute(_distinct_texts(batches), shared.value.unpack()).to_batches()
 
-    The sample's own nibbles are left out of the counts; otherwise the mixer would trust contexts seen only there.
+        results = materialize(parts().applyInArrow(with_whole, schema), "mixed-parts")
+        shared.destroy()
+        return results
+
+    def request(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = used_cells(_distinct_texts(batches), slot_bits).drop_columns("counts")
+        yield used.append_column("part", pa.repeat(key[0], len(used)))
+
+    def with_fetched(part: pa.Table, answers: pa.Table) -> pa.Table:
+        return compute(_distinct_texts(part.to_batches()), FetchedOdds.of(answers))
+
+    fetched = table.fetch(parts().applyInArrow(request, "stripe long, places binary, part int"))
+    return materialize(parts().cogroup(fetched.groupBy("part")).applyInArrow(with_fetched, schema), "mixed-parts")
+
+
+def _fit_mixer(texts: DataFrame, n_bytes: int, left_out: OddsTable | StoredOdds) -> Mixer:
+    """A mixer learns online from each part of the texts, and Spark averages their weights.
+
+    The texts' own nibbles are left out of the counts; otherwise the mixer would trust contexts seen only there.
     """
-    shared = sample.sparkSession.sparkContext.broadcast(left_out)
+    slot_bits, untrained = left_out.slot_bits, Mixer.untrained()
 
-    def learn(part: pa.Table) -> pa.Table:
-        cells, mixer = shared.value.unpack(), Mixer.untrained()
+    def learn(part: pa.Array, odds: Odds) -> pa.Table:
+        mixer = Mixer.untrained()
         # The longest texts come first, since they end with few lanes and so with noisy steps.
-        for _, streams in reversed(list(lane_groups(part["text"].combine_chunks().sort()))):
-            for step in steps(streams, shared.value.slot_bits):
+        for _, streams in reversed(list(lane_groups(part))):
+            for step in steps(streams, slot_bits):
                 mixer = mixer.spread(len(step.live))
-                mixer.advance(cells, step, TRAINING_RATE)
+                mixer.advance(odds, step, TRAINING_RATE)
         mixer = mixer.spread(1)
-        return pa.table({"weights": [mixer.weights.reshape(-1)], "slopes": [mixer.slopes.reshape(-1)]})
+        values = np.append(mixer.weights, mixer.slopes)
+        return pa.table({"place": np.arange(len(values)), "value": values})
 
-    parts = sample.withColumn("part", F.pmod(F.hash("text"), F.lit(MIXER_TASKS))).groupBy("part")
-    learned = sorted(parts.applyInArrow(learn, "weights array<float>, slopes array<float>").collect())
-    shared.destroy()
-    untrained = Mixer.untrained()
-    if not learned:
+    learned = _map_parts(texts, n_bytes, left_out, learn, "place long, value float")
+    # Decimals add up to the same in any order.
+    means = sorted(learned.groupBy("place").agg(F.avg(F.col("value").cast("decimal(20, 10)"))).collect())
+    if not means:
         return untrained
-    weights, slopes = (np.array(column, np.float32) for column in zip(*learned))
-    return Mixer(weights.reshape(-1, *untrained.weights.shape[1:]), slopes).spread(1)
+    weights, slopes = np.split(np.array([mean for _, mean in means], np.float32), [untrained.weights.size])
+    return Mixer(weights.reshape(untrained.weights.shape), slopes.reshape(untrained.slopes.shape))

@@ -98,6 +98,25 @@ def test_odd_and_long_texts_score_the_same_in_any_company(spark):
         assert row.score == pytest.approx(-cost / math.log(10)) and row.score < 0 < row.bits_per_byte
 
 
+@pytest.mark.parametrize("n_training", [0, 100])
+def test_mixed_scores_do_not_depend_on_what_is_broadcast(spark, n_training):
+    texts = [*ODD_TEXTS, LONG_TEXTS[1], *(phrases(seed, 60) for seed in range(120))]
+    training, rows = documents(spark, texts[:n_training]), with_clashes(documents(spark, texts), "Score", "part")
+    joined, broadcast = (context_mixing.train(training, bits) for bits in (10, 21))
+    assert joined.table.slot_bits == broadcast.table.slot_bits
+    for one, other in zip(*(by_id(context_mixing.score(rows, model)) for model in (joined, broadcast)), strict=True):
+        assert one.asDict() == pytest.approx(other.asDict())
+
+
+@pytest.mark.alone
+def test_tables_grow_beyond_what_a_task_can_hold(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "SLOTS_PER_ROOT_BYTE", 1 << 26)
+    model = context_mixing.train(documents(spark, ["one two three"] * 30))
+    assert model.table.slot_bits == 31
+    seen, unseen = by_id(context_mixing.score(documents(spark, ["one two three", "quick jump"]), model))
+    assert seen.bits_per_byte < 1 < unseen.bits_per_byte
+
+
 def test_empty_tables(spark):
     nothing, text = documents(spark, []), documents(spark, ["ab"])
     model, counts = context_mixing.train(nothing), word_unigrams.count_words(nothing)
