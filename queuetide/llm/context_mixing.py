@@ -29,6 +29,9 @@ TRAINING_RATE, SCORING_RATE = 0.01, 0.005
 # Texts are dealt by their hash into parts of about this size.
 PART_BYTES, MIN_PARTS = 1 << 23, 4
 
+# The rates suit a mixer that learns from about this many texts, so more texts train more mixers.
+TEXTS_PER_MIXER = 500
+
 # A vocabulary grows about as the square root of its corpus's size (Heaps' law), and so do the tables.
 SLOTS_PER_ROOT_BYTE, MIN_SLOT_BITS = 64, 18
 
@@ -62,10 +65,8 @@ class MixingModel:
         return _measure(texts, self.table.unpack(), self.table.slot_bits, self.mixer, rate)
 
 
-def train(
-    documents: DataFrame, max_broadcast_bits: int = 21, mixer_texts: int = 2000, text: str = "text"
-) -> MixingModel:
-    """Count all whole texts, and fit the mixer's first weights on at most ``mixer_texts`` distinct ones.
+def train(documents: DataFrame, max_broadcast_bits: int = 21, text: str = "text") -> MixingModel:
+    """Count all whole texts, and fit the mixer's first weights on all distinct ones.
 
     The tables grow with the corpus, without a bound. Tasks hold them whole only while the largest has at most
     ``2 ** max_broadcast_bits`` slots (176 MB in all by default), which changes no result. A null text is empty,
@@ -81,9 +82,7 @@ def train(
         odds = stripes.select("stripe", F.col(column).alias("odds"))
         return OddsTable(slot_bits, dict(odds.toLocalIterator())) if whole else StoredOdds(slot_bits, odds)
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(max(1, texts.count())))
-    sample = texts.where(draw < mixer_texts).distinct().orderBy(draw, "text").limit(mixer_texts)
-    mixer = _fit_mixer(sample, _count_bytes(sample), table("left_out"))
+    mixer = _fit_mixer(texts, n_bytes, table("left_out"))
     return MixingModel(table("counted"), mixer)
 
 
@@ -222,16 +221,16 @@ def _map_parts(
 
 
 def _fit_mixer(texts: DataFrame, n_bytes: int, left_out: OddsTable | StoredOdds) -> Mixer:
-    """A mixer learns online from each part of the texts, and Spark averages their weights.
+    """Every distinct text goes to one of many mixers, which learn online. Spark averages their weights.
 
     The texts' own nibbles are left out of the counts; otherwise the mixer would trust contexts seen only there.
     """
     slot_bits, untrained = left_out.slot_bits, Mixer.untrained()
 
-    def learn(part: pa.Array, odds: Odds) -> pa.Table:
+    def learn(share: pa.Array, odds: Odds) -> pa.Table:
         mixer = Mixer.untrained()
         # The longest texts come first, since they end with few lanes and so with noisy steps.
-        for _, streams in reversed(list(lane_groups(part))):
+        for _, streams in reversed(list(lane_groups(share))):
             for step in steps(streams, slot_bits):
                 mixer = mixer.spread(len(step.live))
                 mixer.advance(odds, step, TRAINING_RATE)
@@ -239,7 +238,11 @@ def _fit_mixer(texts: DataFrame, n_bytes: int, left_out: OddsTable | StoredOdds)
         values = np.append(mixer.weights, mixer.slopes)
         return pa.table({"place": np.arange(len(values)), "value": values})
 
-    learned = _map_parts(texts, n_bytes, left_out, learn, "place long, value float")
+    def learn_all(part: pa.Array, odds: Odds) -> pa.Table:
+        n_mixers = math.ceil(len(part) / TEXTS_PER_MIXER)
+        return pa.concat_tables(learn(part[number::n_mixers], odds) for number in range(n_mixers))
+
+    learned = _map_parts(texts, n_bytes, left_out, learn_all, "place long, value float")
     # Decimals add up to the same in any order.
     means = sorted(learned.groupBy("place").agg(F.avg(F.col("value").cast("decimal(20, 10)"))).collect())
     if not means:

@@ -117,6 +117,29 @@ def test_tables_grow_beyond_what_a_task_can_hold(spark, monkeypatch):
     assert seen.bits_per_byte < 1 < unseen.bits_per_byte
 
 
+def test_the_mixer_learns_from_every_text(spark):
+    texts = [prose(seed, 3) for seed in range(2500)]
+    model = context_mixing.train(documents(spark, texts))
+    slot_bits, counts = model.table.slot_bits, np.zeros(len(model.table.unpack()), np.int64)
+
+    def steps_of(part: list[str]) -> list:
+        groups = reversed(list(bit_contexts.lane_groups(pa.array(sorted(part)))))
+        return [step for _, streams in groups for step in bit_contexts.steps(streams, slot_bits)]
+
+    for step in steps_of(texts):
+        np.add.at(counts, step.cells[:, step.live], 1)
+    odds, learned = bit_contexts.log_odds(counts, left_out=1), []
+    dealt = documents(spark, texts).selectExpr("text", f"pmod(hash(text), {context_mixing.MIN_PARTS})").collect()
+    parts = [sorted(text for text, part in dealt if part == number) for number in range(context_mixing.MIN_PARTS)]
+    for share in (part[half::2] for part in parts for half in (0, 1)):
+        mixer = Mixer.untrained()
+        for step in steps_of(share):
+            mixer = mixer.spread(len(step.live))
+            mixer.advance(odds, step, context_mixing.TRAINING_RATE)
+        learned.append(mixer.spread(1).weights)
+    assert model.mixer.weights == pytest.approx(np.mean(learned, axis=0), abs=1e-6)
+
+
 def test_empty_tables(spark):
     nothing, text = documents(spark, []), documents(spark, ["ab"])
     model, counts = context_mixing.train(nothing), word_unigrams.count_words(nothing)
