@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queuetide.llm import language_id, packing, quality_rules
+from queuetide.llm import language_fit, language_id, packing, quality_rules
 from queuetide.llm.batches import spare_name
 from queuetide.llm.jaccard_join import JaccardJoin
 from queuetide.llm.line_dedup import remove_copied_blocks
@@ -25,10 +25,14 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts that are null, have no letter or fit no one language.
 
-    A null or wrong ``lang`` drops no row. Without any label no language is known, and nothing is kept.
+    A text fits if its language explains it about as well, per character, as its own documents, which gibberish
+    and unlearned languages don't. A language with only a handful of labelled texts sets no such floor. A null or wrong
+    ``lang`` drops no row. Without any label no language is known, and nothing is kept.
     """
-    identified = language_id.identify(_with_row(docs), language_id.train(docs, multilingual_pieces()))
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    pieces = multilingual_pieces()
+    model, typical = language_id.train(docs, pieces), language_fit.typical_fits(docs, pieces)
+    judged = language_fit.judge(_with_row(docs), model, typical)
+    return judged.where(F.col("fits") & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,16 +45,24 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """The likeliest language of each text and its posterior probability, a few texts at a time."""
-        words, names = Words.split(texts), pa.array([*self.languages, UNDETERMINED])
+        words = Words.split(texts)
+        lettered, per_word = self.weigh(words)
+        for part in words.text_portions():
+            yield self.choose(np.array([part.total(row) for row in per_word]), part.total(lettered) > 0)
+
+    def weigh(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Which distinct words have a letter, and a row of their log-likelihoods per language; 0 for the others."""
         lettered = pc.match_substring_regex(words.distinct, LETTER).to_numpy(zero_copy_only=False)
         lattices = map(self.lattice, words.distinct_portions())
         per_word = np.hstack([[lattice.log_likelihoods(row) for row in self.log_probs] for lattice in lattices])
         per_word *= lettered
-        for part in words.text_portions():
-            totals = np.array([part.total(row) for row in per_word])
-            determined = part.total(lettered) > 0
-            posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-            yield names.take(np.where(determined, totals.argmax(axis=0), len(self.languages))), posterior * determined
+        return lettered, per_word
+
+    def choose(self, totals: np.ndarray, determined: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """From a row of log-likelihoods per language, each text's likeliest language and its posterior probability."""
+        names = pa.array([*self.languages, UNDETERMINED])
+        posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        return names.take(np.where(determined, totals.argmax(axis=0), len(self.languages))), posterior * determined
 
 
 def train(

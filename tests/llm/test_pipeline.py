@@ -3,7 +3,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from queuetide.llm import queries
-from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, by_id, prose, with_clashes
+from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, by_id, prose, stored, with_clashes
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -55,6 +55,17 @@ def test_each_stage_takes_odd_rows_and_keeps_clashing_columns(spark):
     assert sum(sequence.piece_starts.count(0) for sequence in sequences) == len(rows)
 
 
+def test_gibberish_and_unlearned_languages_are_dropped(spark, sample_dir):
+    sample = [row for row in stored(sample_dir) if len(set(row["text"].split())) >= 30]
+    known = [(row["doc_id"], row["text"], row["lang"]) for row in sample if row["lang"] in ("en", "fr")]
+    partly_labelled = [(doc_id, text, lang if doc_id % 3 else None) for doc_id, text, lang in known]
+    unlearned = [(row["doc_id"], row["text"], None) for row in sample if row["lang"] == "es"]
+    # The gibberish and the Russian sentence are made up for the test.
+    odd = [(-1, prose(1, 80), "en"), (-2, "xqzj kvvw pqgf zzxk", None), (-3, "кошка и собака спят дома", None)]
+    kept = corpus_pipeline.keep_identified_languages(spark, corpus(spark, [*partly_labelled, *unlearned, *odd]), "")
+    assert unlearned and [row.doc_id for row in by_id(kept)] == [doc_id for doc_id, _, _ in known]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
