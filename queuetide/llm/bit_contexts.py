@@ -1,17 +1,21 @@
 """Hashed-context bit predictors: where a byte's counts lie in their tables, and what the counts predict.
 
 A byte is predicted as two nibbles. Each context of a nibble hashes to a slot of 16 counts, one per value, from which
-follow the odds of each of the nibble's four bits given the bits before it.
+follow the odds of each of the nibble's four bits given the bits before it. A byte's *key* is 256 times the slot of its
+first nibble, plus the byte; it settles the cells of both nibbles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from queuetide.llm.batches import binaries, bytes_of, portions
+from queuetide.llm.tallies import Tally, joined, tally
+
 # The predictors see the last two bytes, the last four, and the word so far.
 ORDERS = (2, 4)
 PREDICTORS = len(ORDERS) + 1
@@ -26,7 +30,11 @@ DEEPEST = LOOKBACK - 1
 # Log-odds are stored as bytes, in this many steps per unit.
 STEPS_PER_UNIT = 12
 
+# Counting works on about this many bytes at a time.
+BYTES_AT_ONCE = 1 << 21
+
 END = ord("\n")
+_FOLDED = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 _PRIOR_COUNT = 0.2
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,14 +43,30 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 class Step:
     """One block of the texts that are still running, a row for each.
 
-    ``cells`` gives per predictor and byte the table cells of its two nibbles, ``depths`` the byte's place in its word,
-    and ``live`` whether the text reaches that far.
+    ``keys`` gives each byte's key per predictor, ``depths`` its place in its word, and ``live`` whether the text
+    reaches that far.
     """
 
-    cells: np.ndarray
+    keys: np.ndarray
     depths: np.ndarray
     live: np.ndarray
 
+    @property
+    def cells(self) -> np.ndarray:
+        """Per predictor and byte, the table cells of its two nibbles."""
+        return cells_of(self.keys)
+
+
+def cells_of(keys: np.ndarray) -> np.ndarray:
+    """The cells of each key's two nibbles, along a new last axis. The 16 slots of the second follow the first's."""
+    cells = np.empty((*keys.shape, 2), np.int64)
+    np.right_shift(keys, 4, out=cells[..., 0])
+    second = keys >> 8
+    second += 1
+    second <<= 4
+    np.add(second, keys & 255, out=cells[..., 1])
+    return cells
+
 
 def slot_bounds(slot_bits: int) -> list[int]:
     """Where each predictor's slots begin, and where the last one's end, if that one has ``2 ** slot_bits``."""
@@ -57,7 +81,7 @@ def lane_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     by_length = pc.array_sort_indices(pc.binary_length(texts)).to_numpy()
     for start in range(0, len(texts), LANES):
         places = by_length[start : start + LANES]
-        streams = [b" ".join(raw.lower().split()) + b"\n" for raw in texts.take(places).cast(pa.binary()).to_pylist()]
+        streams = _streams(texts.take(places))
         order = sorted(range(len(streams)), key=lambda lane: -len(streams[lane]))
         yield places[order], [streams[lane] for lane in order]
 
@@ -72,6 +96,26 @@ def steps(streams: list[bytes], slot_bits: int) -> Iterator[Step]:
         yield Step(*_locate(rows, slot_bits), np.arange(start, start + BLOCK) < running[:, None])
 
 
+def count_keys(texts: pa.Array, slot_bits: int) -> Tally:
+    """The distinct keys of the texts' :func:`steps`, and how often each occurs. There must be a text.
+
+    A key follows from a short run of bytes or from a word. Those are counted first, and only distinct ones are hashed.
+    """
+    runs, words = [], {ord(" "): [], END: []}
+    for part in portions(bytes_of(texts)[1] + LOOKBACK * np.arange(len(texts) + 1), BYTES_AT_ONCE):
+        streams = _streams(texts[part])
+        runs += _count_runs(streams)
+        firsts = [stream[: stream.find(b" ") + 1] or stream for stream in streams]
+        words[END].append(_words(firsts))
+        words[ord(" ")].append(_words([stream[len(first) :] for stream, first in zip(streams, firsts)]))
+    words = {before: pa.chunked_array(some).value_counts() for before, some in words.items()}
+    counted = [tally(*joined(keys for before in words for keys in _word_keys(words[before], before, slot_bits)))]
+    runs, counts = tally(*joined(runs))
+    for number, order in enumerate(ORDERS):
+        counted.append(tally(_keys((runs << 8) >> (64 - 8 * order), runs >> 56, number, slot_bits), counts))
+    return joined(counted)
+
+
 def log_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
     """For each cell, the log-odds of its nibble's four bits being what they are, as four bytes in one integer.
 
@@ -87,28 +131,82 @@ def log_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
     return odds.view(np.uint32).reshape(-1)
 
 
-def _locate(rows: bytes, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    data = np.frombuffer(rows, np.uint8)
-    last_eight = np.ndarray(len(data), "<u8", bytes(8) + rows, strides=(1,)).copy()
-    before = np.frombuffer(b" " + rows[:-1] + b" ", np.uint8)
-    word_bounds = np.flatnonzero((before == ord(" ")) | (before == END))
-    word_starts, word_sizes = word_bounds[:-1], word_bounds[1:] - word_bounds[:-1]
-    depths = np.minimum(np.arange(len(data)) - np.repeat(word_starts, word_sizes), DEEPEST).view(np.uint64)
-    # A long word is known by its length so far and its last eight bytes.
-    word = (last_eight >> (56 - 8 * np.minimum(depths, 7))) * _GOLDEN_RATIO + depths
+def _streams(texts: pa.Array) -> list[bytes]:
+    data, bounds = bytes_of(texts)
+    data = np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8)
+    spaces = data == ord(" ")
+    repeated = np.flatnonzero(spaces[:-1] & spaces[1:])
+    single, bounds = np.delete(data, repeated).tobytes(), bounds - np.searchsorted(repeated, bounds)
+    return [single[start:stop].strip() + b"\n" for start, stop in pairwise(bounds.tolist())]
+
+
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == END)
 
+
+def _last_eight(data: np.ndarray, before: int = END) -> np.ndarray:
+    """The eight bytes before each byte as one integer, the latest highest."""
+    return np.ndarray(len(data), "<u8", bytes([before]) * 8 + data.tobytes(), strides=(1,)).copy()
+
+
+def _depths(data: np.ndarray) -> np.ndarray:
+    """Each byte's place in its word, found by looking back twice as far each time."""
+    depths = np.append(False, ~_ends_word(data[:-1])).view(np.uint8)
+    for reach in (1 << bit for bit in range(DEEPEST.bit_length())):
+        depths[reach:] += (depths[reach:] == reach) * depths[:-reach]
+    return depths.clip(np.uint8(0), np.uint8(DEEPEST))
+
+
+def _word_contexts(last_eight: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """The word so far and the byte before it. A long word is known by its length so far and its last eight bytes."""
+    return (last_eight >> ((depths < 7) * (56 - 8 * depths))) * _GOLDEN_RATIO + depths
+
+
+def _keys(contexts: np.ndarray, values: np.ndarray, predictor: int, slot_bits: int) -> np.ndarray:
+    keys = contexts * _GOLDEN_RATIO
+    keys >>= 64 - slot_bits + SPARED_BITS[predictor]
+    keys += slot_bounds(slot_bits)[predictor]
+    keys <<= 8
+    keys += values
+    return keys.view(np.int64)
+
+
+def _locate(rows: bytes, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
     def predicted(values: np.ndarray) -> np.ndarray:
-        return values.reshape(-1, LOOKBACK + BLOCK)[:, LOOKBACK:]
-
-    contexts = [*(predicted(last_eight) >> (64 - 8 * order) for order in ORDERS), predicted(word)]
-    # The 16 slots of the second nibble follow that of the first.
-    second = predicted(data).astype(np.int64) + 16
-    first = (second >> 4) - 1
-    cells = np.empty((PREDICTORS, *second.shape, 2), np.int64)
-    for number, (context, spared, start) in enumerate(zip(contexts, SPARED_BITS, slot_bounds(slot_bits))):
-        slot = (context * _GOLDEN_RATIO >> (64 - slot_bits + spared)).view(np.int64)
-        slot += start
-        slot <<= 4
-        np.add(slot, first, out=cells[number, :, :, 0])
-        np.add(slot, second, out=cells[number, :, :, 1])
-    return cells, predicted(depths).view(np.int64)
+        return values.reshape(-1, LOOKBACK + BLOCK)[:, LOOKBACK:].copy()
+
+    data = np.frombuffer(rows, np.uint8)
+    last_eight, depths = predicted(_last_eight(data)), predicted(_depths(data))
+    contexts = [*(last_eight >> (64 - 8 * order) for order in ORDERS), _word_contexts(last_eight, depths)]
+    values = predicted(data).astype(np.uint64)
+    keys = np.stack([_keys(context, values, number, slot_bits) for number, context in enumerate(contexts)])
+    return keys, depths.astype(np.int64)
+
+
+def _count_runs(streams: list[bytes]) -> Iterator[Tally]:
+    """Tallies of each byte together with its longest context of fixed order, as the highest bytes of an integer."""
+    reach = max(ORDERS)
+    ends = np.cumsum([len(stream) + reach for stream in streams])
+    predicted = np.ones(ends[-1], bool)
+    predicted[ends[:, None] - np.arange(1, reach + 1)] = False
+    runs = np.ndarray(ends[-1], "<u8", (b"\n" * reach).join([b"", *streams, bytes(8)]), strides=(1,))
+    for start in range(0, len(runs), BYTES_AT_ONCE):
+        part = slice(start, start + BYTES_AT_ONCE)
+        some = (runs[part] << (56 - 8 * reach))[predicted[part]]
+        yield tally(some, np.ones(len(some), np.uint32))
+
+
+def _words(streams: list[bytes]) -> pa.Array:
+    """Every word with the byte that ends it."""
+    data = np.frombuffer(b"".join(streams), np.uint8)
+    return binaries(data, np.append(0, np.flatnonzero(_ends_word(data)) + 1)).cast(pa.binary())
+
+
+def _word_keys(counted: pa.StructArray, before: int, slot_bits: int) -> Iterator[Tally]:
+    """Tallies of the word predictor's keys, from the counts of words that follow the byte ``before``."""
+    words, counts = counted.field("values").cast(pa.large_binary()), counted.field("counts").to_numpy()
+    for part in portions(bytes_of(words)[1], BYTES_AT_ONCE):
+        data, bounds = bytes_of(words[part])
+        contexts = _word_contexts(_last_eight(np.where(_ends_word(data), before, data), before), _depths(data))
+        per_byte = np.repeat(counts[part].astype(np.uint32), np.diff(bounds))
+        yield tally(_keys(contexts, data, len(ORDERS), slot_bits), per_byte)

@@ -8,34 +8,50 @@ The tables grow with the corpus. Small ones are broadcast, and large ones are jo
 """
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuetide.llm.batches import bytes_of, portions, spare_name, text_or_empty, with_computed
 from queuetide.llm.bit_contexts import lane_groups, log_odds, slot_bounds, steps
 from queuetide.llm.mixer import Mixer
-from queuetide.llm.stored_odds import STRIPE_CELLS, FetchedOdds, StoredOdds, packed, unpacked, used_cells
+from queuetide.llm.stored_odds import (
+    STRIPE_CELLS,
+    FetchedOdds,
+    Odds,
+    StoredOdds,
+    cell_counts,
+    packed,
+    unpacked,
+    used_keys,
+)
 from queuetide.operators.skew import lookup
-from queuetide.session import materialize
+from queuetide.session import materialize, settings
 
 TRAINING_RATE, SCORING_RATE = 0.01, 0.005
 
 # Texts are dealt by their hash into parts of about this size.
 PART_BYTES, MIN_PARTS = 1 << 23, 4
 
+# About so much text lists its keys together. The more there is, the more of them repeat and are sent only once.
+BUNDLE_BYTES = 1 << 25
+
 # The rates suit a mixer that learns from about this many texts, so more texts train more mixers.
 TEXTS_PER_MIXER = 500
 
 # A vocabulary grows about as the square root of its corpus's size (Heaps' law), and so do the tables.
 SLOTS_PER_ROOT_BYTE, MIN_SLOT_BITS = 64, 18
 
-Odds = np.ndarray | FetchedOdds
+# By default shuffle files stay until a garbage collection. Threads share settings, so they take turns.
+_CLEAR_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_CLEARING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -141,39 +157,54 @@ def _empty_table(slot_bits: int) -> np.ndarray:
     return np.zeros((math.ceil(16 * slot_bounds(slot_bits)[-1] / STRIPE_CELLS) + 1, STRIPE_CELLS), np.uint32)
 
 
+def _bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The texts in runs of at most ``BUNDLE_BYTES``, whatever the size of the batches. A longer text is one run."""
+    held, size = [], 0
+    for batch in batches:
+        for part in portions(bytes_of(batch["text"])[1], BUNDLE_BYTES // 8):
+            texts = batch["text"][part]
+            if held and size + texts.nbytes > BUNDLE_BYTES:
+                yield pa.concat_arrays(held)
+                held, size = [], 0
+            held.append(texts)
+            size += texts.nbytes
+    if held:
+        yield pa.concat_arrays(held)
+
+
 def _counted_stripes(texts: DataFrame, slot_bits: int, whole: bool) -> DataFrame:
     """Per ``stripe`` the log-odds from all counts, and those for a nibble that is ``left_out`` of them.
 
-    A task counts into a ``whole`` table, or else lists the cells that each portion of its texts uses.
+    A task counts into a ``whole`` table, or else lists the keys that each bundle of its texts uses.
     """
 
     def count_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _empty_table(slot_bits)
         for _, streams in (group for batch in batches for group in lane_groups(batch["text"])):
             for step in steps(streams, slot_bits):
+                cells = step.cells
                 # What lies beyond the end of a text is counted in a cell that no context uses.
-                step.cells[:, ~step.live] = counts.size - 1
-                np.add.at(counts.reshape(-1), step.cells.reshape(-1), np.uint32(1))
+                cells[:, ~step.live] = counts.size - 1
+                np.add.at(counts.reshape(-1), cells.reshape(-1), np.uint32(1))
         for stripe in np.flatnonzero(counts.any(axis=1)):
-            everywhere = pa.nulls(1, pa.binary())
-            yield pa.record_batch({"stripe": [stripe], "places": everywhere, "counts": [packed(counts[stripe])]})
+            yield pa.record_batch({"stripe": [stripe], "counts": [packed(counts[stripe])]})
 
     def count_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(bytes_of(batch["text"])[1], PART_BYTES):
-                yield used_cells(batch["text"][part], slot_bits)
+        return (used_keys(bundle, slot_bits) for bundle in _bundles(batches))
+
+    def sum_whole(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        stripes = (unpacked(counts.as_buffer()) for batch in batches for counts in batch["counts"])
+        return sum(stripes, np.zeros(STRIPE_CELLS, np.int64))
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(STRIPE_CELLS, np.int64)
-        for places, more in (row for batch in batches for row in zip(batch["places"], batch["counts"])):
-            if places.is_valid:
-                counts[np.frombuffer(places.as_buffer(), np.uint16)] += np.frombuffer(more.as_buffer(), np.uint32)
-            else:
-                counts += unpacked(more.as_buffer())
+        counts = sum_whole(batches) if whole else cell_counts(batches)
         odds = {"counted": [packed(log_odds(counts))], "left_out": [packed(log_odds(counts, left_out=1))]}
         yield pa.record_batch({"stripe": [key[0].as_py()], **odds})
 
-    partial = texts.mapInArrow(count_whole if whole else count_used, "stripe long, places binary, counts binary")
+    if whole:
+        partial = texts.mapInArrow(count_whole, "stripe long, counts binary")
+    else:
+        partial = texts.mapInArrow(count_used, "stripe long, places binary, counts binary")
     return partial.groupBy("stripe").applyInArrow(add_up, "stripe long, counted binary, left_out binary")
 
 
@@ -195,29 +226,33 @@ def _map_parts(
         # Copies meet in one part, so each batch sends only one of them.
         return (pa.record_batch({"text": batch["text"].unique()}) for batch in batches)
 
-    def parts() -> GroupedData:
-        thinned = texts.mapInArrow(thin_out, "text string")
-        return thinned.withColumn("part", F.pmod(F.hash("text"), F.lit(n_parts))).groupBy("part")
-
+    parts = texts.mapInArrow(thin_out, "text string").withColumn("part", F.pmod(F.hash("text"), F.lit(n_parts)))
     if isinstance(table, OddsTable):
         shared = texts.sparkSession.sparkContext.broadcast(table)
 
         def with_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from compute(_distinct_texts(batches), shared.value.unpack()).to_batches()
 
-        results = materialize(parts().applyInArrow(with_whole, schema), "mixed-parts")
+        results = materialize(parts.groupBy("part").applyInArrow(with_whole, schema), "mixed-parts")
         shared.destroy()
         return results
 
     def request(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used = used_cells(_distinct_texts(batches), slot_bits).drop_columns("counts")
-        yield used.append_column("part", pa.repeat(key[0], len(used)))
+        used = used_keys(pa.concat_arrays([batch["text"] for batch in batches]), slot_bits).drop_columns("counts")
+        yield used.append_column("bundle", pa.repeat(key[0], len(used)))
 
-    def with_fetched(part: pa.Table, answers: pa.Table) -> pa.Table:
-        return compute(_distinct_texts(part.to_batches()), FetchedOdds.of(answers))
+    def with_fetched(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        odds = FetchedOdds.of(answers, slot_bits)
+        dealt = (bundle.filter(pc.equal(bundle["part"], part)) for part in bundle["part"].unique())
+        return pa.concat_tables(compute(_distinct_texts(part.to_batches()), odds) for part in dealt)
 
-    fetched = table.fetch(parts().applyInArrow(request, "stripe long, places binary, part int"))
-    return materialize(parts().cogroup(fetched.groupBy("part")).applyInArrow(with_fetched, schema), "mixed-parts")
+    # A task takes one bundle, and both uses of the bundles read the same shuffle.
+    n_bundles = min(n_parts, max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / BUNDLE_BYTES)))
+    bundles = parts.withColumn("bundle", F.col("part") % n_bundles).repartitionById(n_bundles, "bundle")
+    fetched = table.fetch(bundles.groupBy("bundle").applyInArrow(request, "stripe long, places binary, bundle int"))
+    paired = bundles.groupBy("bundle").cogroup(fetched.repartitionById(n_bundles, "bundle").groupBy("bundle"))
+    with _CLEARING, settings(texts.sparkSession, _CLEAR_SHUFFLES):
+        return materialize(paired.applyInArrow(with_fetched, schema), "mixed-parts")
 
 
 def _fit_mixer(texts: DataFrame, n_bytes: int, left_out: OddsTable | StoredOdds) -> Mixer:
@@ -233,7 +268,7 @@ def _fit_mixer(texts: DataFrame, n_bytes: int, left_out: OddsTable | StoredOdds)
         for _, streams in reversed(list(lane_groups(share))):
             for step in steps(streams, slot_bits):
                 mixer = mixer.spread(len(step.live))
-                mixer.advance(odds, step, TRAINING_RATE)
+                mixer.learn(odds, step, TRAINING_RATE)
         mixer = mixer.spread(1)
         values = np.append(mixer.weights, mixer.slopes)
         return pa.table({"place": np.arange(len(values)), "value": values})

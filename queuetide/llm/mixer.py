@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from queuetide.llm.bit_contexts import DEEPEST, PREDICTORS, STEPS_PER_UNIT, Step
+from queuetide.llm.stored_odds import Odds, odds_at
 
 # The place of a byte in its word (first, up to third, up to sixth, later) and that of a bit in its byte select the
 # set of weights.
@@ -42,30 +43,34 @@ class Mixer:
         means = (part.mean(axis=0, keepdims=True) for part in (self.weights, self.slopes))
         return Mixer(*(np.repeat(mean, lanes, axis=0) for mean in means))
 
-    def advance(self, table: np.ndarray, step: Step, rate: float) -> np.ndarray:
-        """Predict a block and return each lane's cost in nats; only then learn from it. Finished lanes are let go."""
+    def advance(self, table: Odds, step: Step, rate: float) -> np.ndarray:
+        """:meth:`learn` from a block, and return each lane's cost in nats."""
+        return np.log1p(self.learn(table, step, rate)).sum(axis=(1, 2))
+
+    def learn(self, table: Odds, step: Step, rate: float) -> np.ndarray:
+        """Predict a block and return the odds against each bit; only then learn from it. Finished lanes are let go."""
         lanes = len(step.live)
         self.weights, self.slopes = self.weights[:lanes], self.slopes[:lanes]
 
-        inputs = table.take(step.cells).view(np.int8).astype(np.float32)
+        inputs = odds_at(table, step).astype(np.float32)
         by_predictor = (self.weights / STEPS_PER_UNIT).transpose(2, 0, 1, 3).reshape(PREDICTORS, -1, 8)
         gated = by_predictor.take(_GATE_AT_DEPTH.take(step.depths) + GATES * np.arange(lanes)[:, None], axis=1)
         mixed = np.einsum("pi,pi->i", gated.reshape(PREDICTORS, -1), inputs.reshape(PREDICTORS, -1))
 
-        ramps = np.empty((lanes, len(KNOTS), len(mixed) // lanes), np.float32)
-        for number, knot in enumerate(KNOTS):
-            mixed.reshape(lanes, -1).clip(-knot, knot, out=ramps[:, number])
-        refined = (self.slopes[:, None] @ ramps).clip(-LARGEST_LOG_ODDS, LARGEST_LOG_ODDS)
-        against = np.exp(-refined).reshape(lanes, -1, 8)
+        ramps = np.empty((len(KNOTS), len(mixed)), np.float32)
+        for ramp, knot in zip(ramps, KNOTS):
+            mixed.clip(-knot, knot, out=ramp)
+        ramps = ramps.reshape(len(KNOTS), lanes, -1).transpose(1, 0, 2)
+        against = (-self.slopes[:, None] @ ramps).reshape(lanes, -1, 8)
+        np.exp(against.clip(-LARGEST_LOG_ODDS, LARGEST_LOG_ODDS, out=against), out=against)
         against[~step.live] = 0
-        cost = np.log1p(against).sum(axis=(1, 2))
 
         errors = against / (1 + against)
         inputs *= errors
         by_gate = _SELECTED_AT_DEPTH.take(step.depths, axis=0).transpose(0, 2, 1) @ inputs
         self.weights += _limited(rate / STEPS_PER_UNIT * by_gate.transpose(1, 2, 0, 3))
         self.slopes += _limited(rate * MAP_RATE * (ramps @ errors.reshape(lanes, -1, 1))[:, :, 0])
-        return cost
+        return against
 
 
 def _limited(change: np.ndarray) -> np.ndarray:

@@ -1,41 +1,49 @@
 """Context tables that are too large for a task. They stay a table of stripes, and a task gets only the cells it needs.
 
-Texts come in parts of bounded size. A part asks once for each distinct cell, so a frequent context is no hot key.
+Texts come in bundles of bounded size. A bundle asks once for each distinct key, so a frequent context is no hot key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import islice
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from queuetide.llm.batches import binaries, bytes_of
-from queuetide.llm.bit_contexts import lane_groups, steps
+from queuetide.llm.bit_contexts import Step, cells_of, count_keys, slot_bounds
+from queuetide.llm.tallies import spots_of
 
 STRIPE_CELLS = 1 << 16
-STEPS_AT_ONCE = 64
+STRIPE_KEYS = 16 * STRIPE_CELLS
+
+# A key's cells are at most this far apart. If they lie in two stripes, the key is listed in both.
+MARGIN = 256
+
+# No stored log-odds is -128.
+_CONTESTED = np.uint64(0x8080808080808080)
 
 
 @dataclass(frozen=True)
 class FetchedOdds:
-    """Some ``cells`` of a table and their ``odds``, followed by the even odds of all others."""
+    """The odds of some keys, hashed into ``levels`` for each predictor."""
 
-    cells: pd.Index
-    odds: np.ndarray
+    levels: list[list[np.ndarray]]
 
     @classmethod
-    def of(cls, answers: pa.Table) -> "FetchedOdds":
-        """From one part's rows of :meth:`StoredOdds.fetch`."""
-        places, bounds = _ragged(answers["places"], np.uint16)
-        cells = np.repeat(answers["stripe"].to_numpy() * STRIPE_CELLS, np.diff(bounds)) + places
-        return cls(pd.Index(cells), np.append(_ragged(answers["odds"], np.uint32)[0], np.uint32(0)))
+    def of(cls, answers: pa.Table, slot_bits: int) -> "FetchedOdds":
+        """From one bundle's rows of :meth:`StoredOdds.fetch`."""
+        keys, odds = _joined_halves(answers)
+        by_predictor = ((256 * start <= keys) & (keys < 256 * stop) for start, stop in pairwise(slot_bounds(slot_bits)))
+        return cls([_hashed(keys[own], odds[own]) for own in by_predictor])
+
+    def take(self, keys: np.ndarray) -> np.ndarray:
+        """Per predictor, the odds of both cells of each key, as the whole table gives them if the key was fetched."""
+        return np.stack([_look_up(levels, own) for levels, own in zip(self.levels, keys)])
 
-    def take(self, cells: np.ndarray) -> np.ndarray:
-        """The odds of the cells, as the whole table gives them."""
-        return self.odds.take(self.cells.get_indexer(cells.reshape(-1))).reshape(cells.shape)
+
+Odds = np.ndarray | FetchedOdds
 
 
 @dataclass(frozen=True)
@@ -46,20 +54,27 @@ class StoredOdds:
     stripes: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """To rows of ``part``, ``stripe`` and ``places``, add the ``odds``. Rows of uncounted stripes are left out."""
+        """To rows of ``bundle``, ``stripe`` and ``places``, add the ``odds``. Uncounted stripes have even odds."""
 
         def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            if not (len(asked) and len(stored)):
-                return asked.slice(0, 0).append_column("odds", pa.array([], pa.binary()))
-            places, bounds = _ragged(asked["places"], np.uint16)
-            odds = unpacked(stored["odds"][0].as_buffer()).take(places)
+            if not len(asked):
+                return asked.append_column("odds", pa.array([], pa.binary()))
+            stripe = unpacked(stored["odds"][0].as_buffer()) if len(stored) else np.zeros(STRIPE_CELLS, np.uint32)
+            places, bounds = _ragged(asked["places"].combine_chunks(), np.int32)
+            odds = np.pad(stripe, MARGIN).take(cells_of(places) + MARGIN).view(np.uint64)
             return asked.append_column("odds", binaries(odds, bounds).cast(pa.binary()))
 
-        by_stripe = requests.select("part", "stripe", "places").groupBy("stripe")
-        schema = "part int, stripe long, places binary, odds binary"
+        by_stripe = requests.select("bundle", "stripe", "places").groupBy("stripe")
+        schema = "bundle int, stripe long, places binary, odds binary"
         return by_stripe.cogroup(self.stripes.groupBy("stripe")).applyInArrow(answer, schema)
 
 
+def odds_at(table: Odds, step: Step) -> np.ndarray:
+    """Per predictor and byte of a step, the stored log-odds of its eight bits."""
+    odds = table.take(step.keys if isinstance(table, FetchedOdds) else step.cells)
+    return odds.view(np.int8).reshape(*step.keys.shape, 8)
+
+
 def packed(stripe: np.ndarray) -> bytes:
     """All cells of a stripe, compressed."""
     return pa.compress(stripe, "zstd", asbytes=True)
@@ -70,26 +85,70 @@ def unpacked(stripe: bytes | pa.Buffer) -> np.ndarray:
     return np.frombuffer(pa.decompress(stripe, 4 * STRIPE_CELLS, "zstd"), np.uint32)
 
 
-def used_cells(texts: pa.Array, slot_bits: int) -> pa.RecordBatch:
-    """Per ``stripe``, the ``places`` of the cells that the texts use (16 bits each) and their ``counts`` (32 bits)."""
-    cells, counts = np.empty(0, np.int64), np.empty(0, np.uint32)
-    used = (step.cells[:, step.live] for _, streams in lane_groups(texts) for step in steps(streams, slot_bits))
-    while some := list(islice(used, STEPS_AT_ONCE)):
-        more_cells, more_counts = np.unique(np.concatenate(some, axis=None), return_counts=True)
-        cells, counts = np.append(cells, more_cells), np.append(counts, more_counts.astype(np.uint32))
-        order = np.argsort(cells, kind="stable")
-        starts = _run_starts(cells[order])
-        cells, counts = cells[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.uint32)
-    starts = _run_starts(cells // STRIPE_CELLS)
-    columns = {"places": (cells % STRIPE_CELLS).astype(np.uint16), "counts": counts}
-    rows = {name: binaries(values, np.append(starts, len(cells))).cast(pa.binary()) for name, values in columns.items()}
-    return pa.record_batch({"stripe": cells[starts] // STRIPE_CELLS, **rows})
-
-
-def _run_starts(ascending: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ascending, prepend=-1))
-
-
-def _ragged(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = bytes_of(column.combine_chunks())
+def used_keys(texts: pa.Array, slot_bits: int) -> pa.RecordBatch:
+    """Per ``stripe``, the ``places`` of the texts' keys, counted from the stripe's first, and their ``counts``."""
+    keys, counts = count_keys(texts, slot_bits)
+    straddling = _straddling(keys)
+    stripes = np.append(keys // STRIPE_KEYS, keys[straddling] // STRIPE_KEYS + 1)
+    places = (np.append(keys, keys[straddling]) - stripes * STRIPE_KEYS).astype(np.int32)
+    columns = {"places": places, "counts": np.append(counts, counts[straddling]).astype(np.uint32)}
+    # Short integers are sorted in linear time.
+    stripes = stripes.astype(np.min_scalar_type(stripes.max()))
+    order = np.argsort(stripes, kind="stable")
+    distinct, starts = np.unique(stripes.take(order), return_index=True)
+    bounds = np.append(starts, len(order))
+    rows = {name: binaries(values.take(order), bounds).cast(pa.binary()) for name, values in columns.items()}
+    return pa.record_batch({"stripe": distinct.astype(np.int64), **rows})
+
+
+def cell_counts(used: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """The count of each cell of a stripe, from all its rows of :func:`used_keys`."""
+    counts = np.zeros(STRIPE_CELLS + 2 * MARGIN, np.int64)
+    for batch in used:
+        cells = cells_of(_ragged(batch["places"], np.int32)[0]) + MARGIN
+        np.add.at(counts, cells.reshape(-1), _ragged(batch["counts"], np.uint32)[0].astype(np.int64).repeat(2))
+    return counts[MARGIN:-MARGIN]
+
+
+def _straddling(keys: np.ndarray) -> np.ndarray:
+    """Where those keys are whose second cell lies in the next stripe."""
+    late = np.flatnonzero((keys & (STRIPE_KEYS - 1)) >= STRIPE_KEYS - 16 * MARGIN)
+    first, second = cells_of(keys[late]).T // STRIPE_CELLS
+    return late[first != second]
+
+
+def _joined_halves(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The answered keys and their odds. A key that two stripes have answered comes twice, each time with both cells."""
+    places, bounds = _ragged(answers["places"].combine_chunks(), np.int32)
+    keys = np.repeat(answers["stripe"].to_numpy() * STRIPE_KEYS, np.diff(bounds)) + places
+    odds = _ragged(answers["odds"].combine_chunks(), np.uint64)[0].copy()
+    halves = _straddling(keys)
+    one, other = halves[np.argsort(keys[halves])].reshape(-1, 2).T
+    odds[one] = odds[other] = odds[one] | odds[other]
+    return keys, odds
+
+
+def _hashed(keys: np.ndarray, odds: np.ndarray) -> list[np.ndarray]:
+    """Levels that hold the odds at their keys' spots. Keys that contest a spot go on to the next level."""
+    levels = []
+    while len(keys):
+        level = np.zeros(1 << max(18, (3 * len(keys)).bit_length()), np.uint64)
+        spots = spots_of(keys, len(level), len(levels))
+        level[spots] = odds
+        level[spots[level.take(spots) != odds]] = _CONTESTED
+        contested = np.flatnonzero(level.take(spots) == _CONTESTED)
+        keys, odds = keys.take(contested), odds.take(contested)
+        levels.append(level)
+    return levels
+
+
+def _look_up(levels: list[np.ndarray], keys: np.ndarray, level: int = 0) -> np.ndarray:
+    odds = levels[level].take(spots_of(keys, len(levels[level]), level))
+    if len(contested := np.flatnonzero(odds == _CONTESTED)):
+        odds.put(contested, _look_up(levels, keys.take(contested), level + 1))
+    return odds
+
+
+def _ragged(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = bytes_of(column)
     return data.view(dtype), bounds // np.dtype(dtype).itemsize

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from queuetide.llm import bit_contexts, context_mixing, queries, word_unigrams
+from queuetide.llm import bit_contexts, context_mixing, queries, stored_odds, word_unigrams
 from queuetide.llm.mixer import Mixer
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, ascii_lower, by_id, documents, prose, stored, with_clashes, words_of
 from tests.support import frame
@@ -108,6 +108,37 @@ def test_mixed_scores_do_not_depend_on_what_is_broadcast(spark, n_training):
         assert one.asDict() == pytest.approx(other.asDict())
 
 
+@pytest.mark.parametrize("slot_bits", [8, 23, 31])
+def test_counting_distinct_words_and_runs_gives_the_keys_of_every_byte(slot_bits):
+    # Made up for the test: white space and control characters in any order, and a word longer than one portion.
+    noise = ["".join(random.Random(size).choices("aB\0\x1cé \n\t\r\v\f", k=size)) for size in range(60)]
+    long_word = "xy" * (bit_contexts.BYTES_AT_ONCE // 2 + 9)
+    for texts in ([""], ["one"], [*(text or "" for text in ODD_TEXTS), *noise, long_word, prose(1, 5000)]):
+        groups = list(bit_contexts.lane_groups(pa.array(texts)))
+        for places, streams in groups:
+            assert streams == [b" ".join(texts[place].encode().lower().split()) + b"\n" for place in places]
+        each = [step.keys[:, step.live] for _, streams in groups for step in bit_contexts.steps(streams, slot_bits)]
+        expected = np.unique(np.concatenate(each, axis=None), return_counts=True)
+        assert sorted(zip(*bit_contexts.count_keys(pa.array(texts), slot_bits))) == list(zip(*expected))
+
+
+@pytest.mark.alone
+def test_parts_share_their_requests_and_keep_their_scores(spark, monkeypatch):
+    cores, asked, fetch = spark.sparkContext.defaultParallelism, [], stored_odds.StoredOdds.fetch
+
+    def counting_fetch(table, requests):
+        asked.append(requests.groupBy("stripe").count().groupBy().max("count").first()[0])
+        return fetch(table, requests)
+
+    texts = [prose(seed, 100) for seed in range(40 * cores)]
+    monkeypatch.setattr(context_mixing, "PART_BYTES", sum(map(len, texts)) // (4 * cores))
+    monkeypatch.setattr(stored_odds.StoredOdds, "fetch", counting_fetch)
+    training, rows = documents(spark, texts), documents(spark, [*texts, *ODD_TEXTS])
+    joined, broadcast = (by_id(context_mixing.score(rows, context_mixing.train(training, bits))) for bits in (10, 21))
+    assert joined == broadcast
+    assert asked == [cores, cores]
+
+
 @pytest.mark.alone
 def test_tables_grow_beyond_what_a_task_can_hold(spark, monkeypatch):
     monkeypatch.setattr(context_mixing, "SLOTS_PER_ROOT_BYTE", 1 << 26)
