@@ -1,14 +1,18 @@
 """Loading the objects that queued notifications announce, without ever listing the store."""
 
 import io
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuetide import storage
 from queuetide.operators import notifications
+from queuetide.operators.skew import running_before
 from queuetide.session import cached
 from queuetide.sinks.merge_tables import LogTable
 from queuetide.sources.queues import QueueSource
@@ -18,7 +22,15 @@ OBJECT = ["bucket_name", "object_key"]
 QUARANTINE = "delivery_id bigint, bucket_name string, object_key string, content string, reason string"
 
 BYTES_PER_READ = 4 << 20
+BYTES_PER_TASK = 64 << 20
 
+# Opening an object takes about as long as reading so many bytes.
+OPENING_BYTES = 64 << 10
+
+# Arrow unpacks objects with these endings, which it can do only from their start.
+_COMPRESSED = (".bz2", ".gz", ".lz4", ".zst")
+
+_RANGES = "bucket_name string, object_key string, start long, stop long, size long"
 _LINES = "bucket_name string, object_key string, line binary, reason string"
 
 # A bucket and key that could lead out of the store, or that name no file.
@@ -28,7 +40,8 @@ _BAD_PATH = r"(\A|/)\.{0,2}(/|\z)|\x00"
 class ObjectIngestJob(QueueJob):
     """Load each announced object of JSON lines once, into a table of ``row_schema`` with its bucket and key.
 
-    An object lies at ``store/BUCKET/KEY``, and a task reads it. Spark's state store counts an object's announcements,
+    An object lies at ``store/BUCKET/KEY``. Tasks take about ``BYTES_PER_TASK`` each, so they share a large object
+    unless it is compressed; it must not change meanwhile. Spark's state store counts an object's announcements,
     so only its first loads it. The quarantine takes, with a ``reason``, a ``not_a_notification`` message, a record
     with a ``bad_key``, a ``missing_object`` and a ``bad_line``. Messages are acknowledged after both are written.
     """
@@ -56,7 +69,7 @@ class ObjectIngestJob(QueueJob):
             unusable = without_records.withColumn("reason", F.lit("not_a_notification")).unionByName(
                 announced.where(~F.col("usable")).withColumn("reason", F.lit("bad_key")), allowMissingColumns=True
             )
-            with cached(self._parsed_lines(new_objects)) as lines:
+            with cached(self._ranges(new_objects)) as ranges, cached(self._parsed_lines(ranges)) as lines:
                 rejected = F.col("reason").isNotNull()
                 self.rows.write_once(lines.where(~rejected).select(*OBJECT, "row.*"), batch_id)
                 self.quarantine.append(unusable.unionByName(lines.where(rejected), allowMissingColumns=True), batch_id)
@@ -65,11 +78,23 @@ class ObjectIngestJob(QueueJob):
     def result(self) -> DataFrame:
         return self.rows.read()
 
-    def _parsed_lines(self, objects: DataFrame) -> DataFrame:
+    def _ranges(self, objects: DataFrame) -> DataFrame:
+        store, limit = self._store, BYTES_PER_TASK // 4
+        # Sorted, a partition that is computed again gives its ranges the same numbers.
+        spread = objects.repartition(self.spark.sparkContext.defaultParallelism, *OBJECT).sortWithinPartitions(*OBJECT)
+        ranges = spread.mapInArrow(lambda batches: _cut_ranges(store, limit, batches), _RANGES)
+        return ranges.withColumns({"number": F.monotonically_increasing_id(), "cost": F.col("size") + OPENING_BYTES})
+
+    def _dealt_by_cost(self, ranges: DataFrame) -> DataFrame:
+        """Spark would go by the size of the keys. Tasks get equal shares of the bytes instead, and every core one."""
+        total = ranges.agg(F.sum("cost")).first()[0] or 1
+        share = min(BYTES_PER_TASK, math.ceil(total / self.spark.sparkContext.defaultParallelism))
+        placed = running_before(ranges, [], F.col("number"), "before", F.sum, F.col("cost"))
+        return placed.repartitionById(math.ceil(total / share), (F.col("before") / share).cast("int"))
+
+    def _parsed_lines(self, ranges: DataFrame) -> DataFrame:
         store = self._store
-        # Keys are small and their objects aren't, so they get all cores however few bytes they make.
-        spread = objects.repartition(self.spark.sparkContext.defaultParallelism, *OBJECT)
-        lines = spread.mapInArrow(lambda batches: _read_lines(store, batches), _LINES)
+        lines = self._dealt_by_cost(ranges).mapInArrow(lambda batches: _read_lines(store, batches), _LINES)
         text = F.col("line").cast("string")
         row = F.from_json(text, f"{self._row_schema}, _bad_line string", {"columnNameOfCorruptRecord": "_bad_line"})
         content = F.col("row._bad_line")
@@ -91,19 +116,48 @@ def _per_object(announcements: DataFrame) -> DataFrame:
     return announcements.where("usable").groupBy(*OBJECT).agg(F.count("*").alias("total"))
 
 
+def _path(root: str, named: dict) -> str:
+    return "/".join([root, *(named[name] for name in OBJECT)])
+
+
+def _cut_ranges(store: str, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of up to ``limit`` bytes, of which an object's last has no ``stop``. A missing object has one too."""
+    file_system, root = storage.open_store(store)
+    for named in (row for batch in batches for row in batch.to_pylist()):
+        size = file_system.get_file_info(_path(root, named)).size or 0
+        cuts = [] if named["object_key"].endswith(_COMPRESSED) else range(limit, size, limit)
+        sizes = [stop - start for start, stop in pairwise([0, *cuts, size])]
+        columns = {name: pa.repeat(named[name], len(sizes)) for name in OBJECT}
+        stops = pa.array([*cuts, None], pa.int64())
+        yield pa.record_batch(columns | {"start": [0, *cuts], "stop": stops, "size": sizes})
+
+
 def _read_lines(store: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = storage.open_store(store)
 
     def rows(named: dict, lines: list[bytes | None], reason: str | None = None) -> pa.RecordBatch:
-        columns = {name: pa.repeat(value, len(lines)) for name, value in named.items()}
+        columns = {name: pa.repeat(named[name], len(lines)) for name in OBJECT}
         reasons = pa.repeat(pa.scalar(reason, pa.string()), len(lines))
         return pa.record_batch(columns | {"line": pa.array(lines, pa.binary()), "reason": reasons})
 
     for named in (row for batch in batches for row in batch.to_pylist()):
-        path = "/".join([root, *named.values()])
+        path = _path(root, named)
         if not file_system.get_file_info(path).is_file:
             yield rows(named, [None], "missing_object")
             continue
-        with io.BufferedReader(file_system.open_input_stream(path)) as content:
-            while lines := content.readlines(BYTES_PER_READ):
-                yield rows(named, [line.rstrip(b"\r\n") for line in lines if line.strip()])
+        for block in _line_blocks(file_system, path, named["start"], named["stop"] or math.inf):
+            yield rows(named, [line.rstrip(b"\r") for line in block.split(b"\n") if line.strip()])
+
+
+def _line_blocks(file_system: fs.FileSystem, path: str, start: int, stop: float) -> Iterator[bytes]:
+    """The whole lines whose first byte lies in a range, several at a time."""
+    opened = file_system.open_input_file(path) if start else file_system.open_input_stream(path)
+    with io.BufferedReader(opened) as content:
+        if start:
+            content.seek(start - 1)
+            start += len(content.readline()) - 1
+        while start < stop and (block := content.read(min(BYTES_PER_READ, stop - start))):
+            if not block.endswith(b"\n"):
+                block += content.readline()
+            start += len(block)
+            yield block

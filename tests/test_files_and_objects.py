@@ -3,8 +3,12 @@
 import gzip
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from queuetide.sources.queues import StoredQueues
 from queuetide.sources.text import folder_lines
+from queuetide.streaming import ingest
 from queuetide.streaming.ingest import ObjectIngestJob
 from queuetide.streaming.lines import TextWordCountJob
 from tests.crashes import run_with_crashes
@@ -54,3 +58,35 @@ def test_each_announced_object_is_loaded_once_and_the_unusable_is_quarantined(sp
         ],
     )
     assert_rows(job.acks.read().select("delivery_id"), [(number,) for number in range(5)])
+
+
+def ingested(spark, tmp_path, objects: dict[str, bytes]) -> ObjectIngestJob:
+    bucket = tmp_path / "store/b"
+    bucket.mkdir(parents=True)
+    for name, content in objects.items():
+        (bucket / name).write_bytes(content)
+    data_dir = write_tables(tmp_path / "data", queue_messages=[delivery(0, notification(*objects))], queues=[])
+    return ObjectIngestJob(StoredQueues(spark, data_dir), str(tmp_path / "job"), str(bucket.parent), "n int").drain()
+
+
+def json_lines(numbers: range, width: int) -> bytes:
+    return b"".join((b'{"n":%d}' % number).ljust(width - 1) + b"\n" for number in numbers)
+
+
+def test_tasks_share_a_large_object(spark, tmp_path):
+    rows = ingested(spark, tmp_path, {"large": json_lines(range(1600), 1 << 16)}).result()
+    assert_rows(rows.select("n"), [(number,) for number in range(1600)])
+    assert max(count for _, count in rows.groupBy(F.input_file_name()).count().collect()) <= 1024
+
+
+@pytest.mark.alone
+def test_tasks_grow_in_number_with_the_bytes_and_read_each_line_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "BYTES_PER_TASK", 64)
+    monkeypatch.setattr(ingest, "OPENING_BYTES", 16)
+    objects = {"aligned": json_lines(range(4), 16), "odd": json_lines(range(4, 21), 17), "empty": b""}
+    objects |= {"long": json_lines(range(21, 23), 50) + b'\r\n\n{"n":23}\r\n{"n":\n{"n":24}'}
+    objects |= {"packed.gz": gzip.compress(json_lines(range(25, 28), 99))}
+    job = ingested(spark, tmp_path, objects)
+    assert_rows(job.result().select("n"), [(number,) for number in range(28)])
+    assert_rows(job.quarantine.read().select("object_key", "content"), [("long", '{"n":')])
+    assert len(job.result().inputFiles()) > 12
